@@ -1,0 +1,183 @@
+"""Streams that trade completeness for speed and bounded state, by way of a watermark.
+
+Both jobs here send two kinds of rows down one query: what the stateful operator emits, and the readings
+that went into it. Their sinks use the readings to make up for what the operator does not tell.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from scalehouse import schemas
+from scalehouse.domain import THROUGHPUT_WINDOW_S, WATERMARK_DELAY_S
+from scalehouse.functions.measures import is_fault, mean_weight, total_weight
+from scalehouse.functions.times import period_start, seconds, utc_time
+from scalehouse.operators.dedup import keep_first
+from scalehouse.operators.joins import lacking_keys, union_all
+from scalehouse.plans.bronze import accepted_readings
+from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings
+from scalehouse.plans.staging import quality_gate
+from scalehouse.runtime import run_concurrently
+from scalehouse.sources.lakehouse import Lakehouse
+from scalehouse.sources.table import Origin, Table
+from scalehouse.streaming.runner import start_stream, stateful
+
+
+def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.select(F.struct("*").alias(kind))
+
+
+def _of_kind(batch: DataFrame, kind: str) -> DataFrame:
+    return batch.filter(F.isnotnull(kind)).select(f"{kind}.*")
+
+
+# Quick retries
+
+
+def with_ingest_watermark(stream: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Watermark a stream on the log's time, which a scale with a wrong clock cannot disturb."""
+    return stream.withWatermark("ingest_ts", f"{delay_s} seconds")
+
+
+def retry_free_table(lake: Lakehouse) -> Table:
+    """Accepted readings without their quick retries."""
+    return lake.table("live/retry_free_readings", schemas.READING)
+
+
+def start_retry_filter(
+    lake: Lakehouse, readings: DataFrame, every: str | None = None, allowance_s: int = WATERMARK_DELAY_S
+) -> StreamingQuery:
+    """Pass the first copy of each valid event, suppress those within the allowance, then forget the id.
+
+    The stream must be in ingest order to within the allowance; Spark discards what is further behind.
+    """
+    table, accepted = retry_free_table(lake), accepted_readings(readings)
+    ids = with_ingest_watermark(accepted.select("event_id", "ingest_ts"), allowance_s)
+    admitted = ids.dropDuplicatesWithinWatermark(["event_id"]).select("event_id")
+
+    def append_first_copies(batch: DataFrame, origin: Origin) -> None:
+        # Within a micro-batch the operator admits whichever copy it meets first, so it only picks the ids.
+        earliest = keep_first(_of_kind(batch, "reading"), ["event_id"], ARRIVAL_ORDER)
+        table.append(earliest.join(_of_kind(batch, "admitted"), "event_id", "left_semi"), origin)
+
+    both = union_all([_as_kind(admitted, "admitted"), _as_kind(accepted, "reading")])
+    return start_stream(both, lake.checkpoint("retry_filter"), stateful(append_first_copies), every)
+
+
+def retry_report(accepted: DataFrame, passed: DataFrame, allowance_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Per event in ``passed``: its ``copies`` in ``accepted``, those beyond the allowance, and how many passed."""
+    output = passed.groupBy("event_id").agg(F.min("ingest_ts").alias("first_ingest_ts"), F.count("*").alias("passed"))
+    is_slow = F.col("ingest_ts") >= F.col("first_ingest_ts") + seconds(allowance_s)
+    return (
+        accepted.select("event_id", "ingest_ts")
+        .join(output, "event_id")
+        .groupBy("event_id", "first_ingest_ts", "passed")
+        .agg(F.count("*").alias("copies"), F.count_if(is_slow).alias("slow_copies"))
+        .select("event_id", "first_ingest_ts", "copies", "slow_copies", "passed")
+    )
+
+
+# Provisional windows
+
+
+def windowed_throughput(
+    flagged: DataFrame, width_s: int = THROUGHPUT_WINDOW_S, delay_s: int = WATERMARK_DELAY_S
+) -> DataFrame:
+    """A stream of throughput windows, each emitted once when event time is ``delay_s`` past its end.
+
+    A retry counts once as long as its window is open. Ids leave the state together with their window.
+    """
+    weight = F.col("net_weight").try_cast(schemas.WEIGHT)
+    return (
+        flagged.withWatermark("event_ts", f"{delay_s} seconds")
+        .select(F.window("event_ts", f"{width_s} seconds"), "event_id", "site_id", weight, "device_status", "is_late")
+        .dropDuplicates(["event_id", "window"])
+        .groupBy("site_id", "window")
+        .agg(
+            F.count("*").alias("reading_count"),
+            total_weight("net_weight").alias("total_net_weight_kg"),
+            mean_weight(total_weight("net_weight"), F.count("*")).alias("avg_net_weight_kg"),
+            F.count_if(is_fault()).alias("fault_count"),
+            F.count_if("is_late").alias("late_count"),
+        )
+        .withColumns({"window_start": utc_time("window.start"), "window_end": utc_time("window.end")})
+        .select(*schemas.THROUGHPUT)
+    )
+
+
+def provisional_table(lake: Lakehouse) -> Table:
+    """Five-minute windows as they stood when they closed. They are never restated."""
+    return lake.table("live/provisional_windows", schemas.THROUGHPUT)
+
+
+def set_aside_table(lake: Lakehouse) -> Table:
+    """Readings that no provisional window holds, with the ``reason``, for the batch refresh."""
+    return lake.table("live/set_aside_readings", schemas.SILVER | {"reason": "string"})
+
+
+def start_provisional_windows(
+    lake: Lakehouse, readings: DataFrame, every: str | None = None, delay_s: int = WATERMARK_DELAY_S
+) -> StreamingQuery:
+    """Publish each five-minute window once, and set aside every staged reading that misses its window.
+
+    Readings are set aside as ``WINDOW_CLOSED``, as ``NO_EVENT_TIME``, or as ``CLOCK_AHEAD`` if they claim to
+    be from the future: one scale with a fast clock would otherwise close the windows of all the others.
+    """
+    published, set_aside = provisional_table(lake), set_aside_table(lake)
+    event_clock = lake.table("live/provisional_event_clock", {"newest_s": "bigint"})
+
+    unusable = F.when(F.isnull("event_ts"), "NO_EVENT_TIME")
+    unusable = unusable.when(F.col("event_ts") > F.col("ingest_ts") + seconds(delay_s), "CLOCK_AHEAD")
+    flagged = quality_gate(flag_readings(accepted_readings(readings))).withColumn("reason", unusable)
+    closed = windowed_throughput(flagged.filter(F.isnull("reason")), delay_s=delay_s)
+
+    def publish(batch: DataFrame, origin: Origin) -> None:
+        # Spark drops late rows silently. Its watermark is the newest event time of earlier batches less the
+        # delay, so keeping that time, committed last, tells exactly which rows it has dropped.
+        if event_clock.has_applied(origin):
+            return
+        windows, arrived = _of_kind(batch, "closed"), _of_kind(batch, "reading")
+        timed, missed = arrived.filter(F.isnull("reason")), arrived.filter(F.isnotnull("reason"))
+        earlier = event_clock.read()
+        newest_s = earlier.agg(F.max("newest_s")).first()[0]
+        if newest_s is not None:
+            missed = missed.unionByName(_too_late(timed, windows, newest_s - delay_s))
+        run_concurrently(lake.spark, lambda: published.append(windows, origin), lambda: set_aside.append(missed, origin))
+        times = earlier.union(timed.select(F.unix_seconds("event_ts")))
+        event_clock.replace(times.agg(F.max("newest_s").alias("newest_s")), origin)
+
+    both = union_all([_as_kind(closed, "closed"), _as_kind(flagged, "reading")])
+    return start_stream(both, lake.checkpoint("provisional_windows"), stateful(publish), every)
+
+
+def _too_late(readings: DataFrame, closing: DataFrame, watermark_s: int) -> DataFrame:
+    """The readings whose window ends by the watermark, unless it is only ``closing`` now, with them inside."""
+    start = F.col("window_start")
+    behind = (
+        readings.withColumn("window_start", period_start("event_ts", THROUGHPUT_WINDOW_S))
+        .filter(F.unix_seconds(start) + THROUGHPUT_WINDOW_S <= watermark_s)
+        .withColumns({"window_start": utc_time(start), "reason": F.lit("WINDOW_CLOSED")})
+    )
+    return lacking_keys(behind, closing, ["site_id", "window_start"]).drop("window_start")
+
+
+def provisional_report(published: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Each window as published, with how many deliveries for it were set aside.
+
+    A window that closed empty and only has such deliveries appears with ``published`` false.
+    """
+    window = ["site_id", "window_start"]
+    start = period_start(utc_time("event_ts"), THROUGHPUT_WINDOW_S).alias("window_start")
+    waiting = set_aside.groupBy("site_id", start).agg(F.count("*").alias("set_aside_count"))
+    counts = ("reading_count", "total_net_weight_kg", "fault_count", "late_count", "set_aside_count")
+    return (
+        union_all([published, waiting])
+        .groupBy(*window)
+        .agg(
+            *(F.zeroifnull(F.max(name)).alias(name) for name in counts),
+            F.max("avg_net_weight_kg").alias("avg_net_weight_kg"),
+            F.isnotnull(F.max("window_end")).alias("published"),
+        )
+        .withColumn("window_end", F.col("window_start") + seconds(THROUGHPUT_WINDOW_S))
+        .select(*schemas.THROUGHPUT, "published", "set_aside_count")
+    )
