@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scalehouse import period
 from scalehouse.analytics import anomalies, calibration, devices, models, production, sketches
 from scalehouse.plans import rollups
-from scalehouse.plans.queries import read_silver, read_staging
+from scalehouse.plans.derived import read_silver, read_staging
 from scalehouse.plans.star import Star
 from scalehouse.sources.inputs import read_readings
 from scalehouse.sources.lakehouse import Lakehouse

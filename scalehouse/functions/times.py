@@ -17,18 +17,19 @@ _SECONDS_PART = len("yyyy-MM-ddTHH:mm:ss")
 _OFFSET_PART = len("+HH:MM")
 
 
-def _in_utc(moment: datetime) -> datetime:
+def in_utc(moment: datetime) -> datetime:
+    """``moment`` in the UTC zone. A naive datetime is taken as UTC."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
 def instant_literal(moment: datetime) -> Column:
-    """``moment`` as an instant. A naive datetime is taken as UTC."""
-    return F.lit(_in_utc(moment).isoformat()).cast("timestamp")
+    """``moment`` as an instant."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp")
 
 
 def utc_literal(moment: datetime) -> Column:
-    """``moment`` as a UTC time. A naive datetime is taken as UTC."""
-    return F.lit(_in_utc(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    """``moment`` as a UTC time."""
+    return F.lit(in_utc(moment).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def seconds(count: int) -> Column:

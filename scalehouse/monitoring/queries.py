@@ -9,7 +9,7 @@ from scalehouse.monitoring import dashboard, panels
 from scalehouse.monitoring.panels import RECENT_READINGS, RECENT_WINDOWS, Sites
 from scalehouse.period import REPORT_DAY, REPORT_SITES, RUN_TIME
 from scalehouse.plans import bronze, gold, history, rollups
-from scalehouse.plans.queries import read_staging
+from scalehouse.plans.derived import read_staging
 from scalehouse.plans.staging import StagedChanges
 from scalehouse.plans.star import Star, device_rows
 from scalehouse.runtime import cached, run_concurrently

@@ -6,14 +6,23 @@ of their names, gives all times in UTC without a zone, and may embed another one
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def stated_names() -> set[str]:
+    """The names of all statements, including those that only serve as parts of others."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The complete SQL of the named result."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"No SQL states {name}.")
-    return _EMBEDDED.sub(lambda match: f"(\n{statement(match[1])})", path.read_text(encoding="utf-8"))
+    text = _files()[name].read_text(encoding="utf-8")
+    return _EMBEDDED.sub(lambda match: f"(\n{statement(match[1])})", text)

@@ -84,6 +84,13 @@ def publish_models(lake: Lakehouse) -> dict[str, DataFrame]:
     return models
 
 
+def publish_layers(lake: Lakehouse) -> None:
+    """Make every stored layer available to SQL: the models, and the tables that they come from."""
+    publish_models(lake)
+    for name in ("bronze", "dead_letters", "silver", "device_snapshot", "test_results"):
+        lake.tables()[name].read().createOrReplaceTempView(name)
+
+
 def derived_models(staging: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
     """The same models computed from ``staging`` without storing them, to test a batch before loading it."""
     derived = star.Star.derive(staging, run_time)

@@ -17,6 +17,7 @@ from scalehouse.operators.joins import lookup, union_all
 from scalehouse.operators.keys import new_ordinal_keys
 from scalehouse.period import EARLIER_RUNS, RUN_TIME
 from scalehouse.plans import bronze, gold, history, rollups, silver, staging, star
+from scalehouse.plans.derived import read_silver, read_staging
 from scalehouse.runtime import checkpointed, run_concurrently, scratch_folder
 from scalehouse.sources import log
 from scalehouse.sources.inputs import read_input, read_readings
@@ -26,16 +27,6 @@ from scalehouse.sources.replay import split_at
 from scalehouse.sources.table import Table
 
 
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Silver rows of the folder's readings, as a plan that later steps can prune."""
-    return silver.clean(read_readings(spark, data_dir))
-
-
-def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows of the folder's readings, as a plan that later steps can prune."""
-    return staging.stage(read_silver(spark, data_dir))
-
-
 def _published(table: Table, rows: DataFrame) -> DataFrame:
     table.replace(rows)
     return table.read()

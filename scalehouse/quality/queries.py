@@ -10,7 +10,7 @@ from scalehouse.operators.checks import require_passed, unaccepted_values
 from scalehouse.period import RUN_TIME
 from scalehouse.plans.bronze import accepted_readings, classify, rejected_readings
 from scalehouse.plans.gold import derived_models
-from scalehouse.plans.queries import read_silver, read_staging
+from scalehouse.plans.derived import read_silver, read_staging
 from scalehouse.plans.staging import stage
 from scalehouse.plans.star import Star
 from scalehouse.quality import accounting, audits, inspections

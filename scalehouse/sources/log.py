@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from scalehouse.schemas import LOG_METADATA, LOG_RECORD, PAYLOAD, ddl
 
+# The topic that the scales publish to.
+DEFAULT_TOPIC = "weigh.readings.raw"
+
 _KAFKA_COLUMNS = {
     "key": "msg_key",
     "value": "msg_value",

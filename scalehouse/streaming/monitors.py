@@ -17,7 +17,6 @@ from scalehouse.plans.bronze import accepted_readings, classify
 from scalehouse.plans.silver import ARRIVAL_ORDER
 from scalehouse.schemas import LOG_METADATA
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.log import decode
 from scalehouse.sources.table import Origin, Table
 from scalehouse.streaming.runner import start_stream, stateful
 
@@ -55,10 +54,10 @@ def alert_table(lake: Lakehouse) -> Table:
     return lake.table("live/alerts", ALERT)
 
 
-def start_alerts(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Raise an alert for each valid log record that is out of range or above its scale's capacity."""
+def start_alerts(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Raise an alert for each valid delivery that is out of range or above its scale's capacity."""
     alerts = (
-        accepted_readings(decode(log))
+        accepted_readings(readings)
         .withColumn("max_capacity_kg", device_capacity(F.col("device_id")))
         .withColumn("anomaly", weight_anomaly(F.col("max_capacity_kg")))
         .filter(F.isnotnull("anomaly"))
@@ -90,7 +89,7 @@ def start_device_state(lake: Lakehouse, readings: DataFrame, every: str | None =
         .select("*", "latest.site_id", "latest.device_status", F.col("latest.event_ts").alias("last_event_ts"))
         .select(*DEVICE_STATE)
         # Sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
-        .repartition("device_id")
+        .repartition(F.xxhash64("device_id"))
     )
     store = stateful(partial(upsert, device_state_table(lake)))
     return start_stream(states, lake.checkpoint("device_state"), store, every, output_mode="update")

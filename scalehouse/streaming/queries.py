@@ -19,6 +19,7 @@ from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.gold import refresh_gold
 from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
+from scalehouse.sources.log import decode
 from scalehouse.sources.replay import replay, split_at
 from scalehouse.streaming import exact, ingest, monitors, watermarked
 
@@ -82,7 +83,8 @@ def stream_weighing_sessions(spark: SparkSession, data_dir: str, stops: Stops =
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str, stops: Stops = ONE_STOP) -> DataFrame:
     """Raise alerts for implausible weights in the raw log, and return them."""
-    return monitors.alert_table(_replayed(spark, data_dir, "weigh_log", monitors.start_alerts, stops)).read()
+    lake = _replayed(spark, data_dir, "weigh_log", lambda lake, log: monitors.start_alerts(lake, decode(log)), stops)
+    return monitors.alert_table(lake).read()
 
 
 def stream_device_state(

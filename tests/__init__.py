@@ -1,0 +1 @@
+"""Tests of the library. Run them with ``python -m pytest tests``."""
