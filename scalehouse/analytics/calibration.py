@@ -1,29 +1,61 @@
 """Iterative statistics of the weights: control limits, load classes and each scale's bias.
 
-None of them iterates over readings. The readings are reduced once to the counts that the iteration needs.
-For limits and classes that is a histogram with one row per distinct weight. Staged weights are whole grams
-below 15 tonnes, so a group's histogram has a fixed upper size whatever share of the readings it holds,
-and all iterations run as windows behind a single shuffle.
+None of them iterates over readings. The readings are reduced once to the sums that the iteration needs,
+and each iteration is a join and an aggregation over those, for all scales at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.attributes import device_capacity
 from scalehouse.runtime import checkpointed
 
 _GRAMS_PER_KG = 1000
+_BAND_GRAMS = 100_000
 _WHOLE_NUMBER = "decimal(38,0)"
+_MOMENTS = ("n", "sum", "squares")
 
 # Where the light, medium and heavy classes start, as multiples of the scale's mean weight.
 _STARTING_CENTRES = (0.5, 1.0, 1.5)
 
 
-def _histogram(staging: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _weight_bands(staging: DataFrame, group: Column) -> DataFrame:
+    """Each group's net weights, in whole grams, in bands of 100 kg.
+
+    A band has its moments (count, sum and sum of squares) and the count of each distinct weight in it. The
+    quality gate keeps weights below 15 tonnes, so a group has some 150 bands at most, however large it is.
+    """
     grams = (F.col("net_weight_kg") * _GRAMS_PER_KG).cast("bigint").alias("grams")
-    return staging.groupBy(*keys, grams).agg(F.count("*").alias("readings"))
+    return checkpointed(
+        staging.groupBy(group.alias("group"), grams)
+        .agg(F.count("*").alias("readings"))
+        .groupBy("group", F.floor(F.col("grams") / _BAND_GRAMS).alias("band"))
+        .agg(
+            F.min("grams").alias("lightest"),
+            F.max("grams").alias("heaviest"),
+            F.collect_list(F.struct("grams", "readings")).alias("weights"),
+            *(F.sum(moment).alias(name) for name, moment in _moments_of_weight().items()),
+        )
+    )
+
+
+def _moments_of_weight() -> dict[str, Column]:
+    grams, readings = F.col("grams"), F.col("readings").cast("decimal(18,0)")
+    return {"n": F.col("readings"), "sum": readings * grams, "squares": readings * (grams * grams)}
+
+
+def _splitter(side_of: Callable[[Column], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives bands a ``side``, where the weights of each side form one interval.
+
+    Only the few bands that a boundary runs through are opened into their single weights.
+    """
+    divided = side_of(F.col("lightest")) != side_of(F.col("heaviest"))
+    opened = F.inline_outer(F.when(divided, F.col("weights")))
+    columns = {name: F.coalesce(moment, name) for name, moment in _moments_of_weight().items()}
+    columns["side"] = side_of(F.coalesce("grams", "lightest"))
+    return lambda bands: bands.select("*", opened).withColumns(columns)
 
 
 def control_limits(staging: DataFrame, deviations: int = 3, iterations: int = 10) -> DataFrame:
@@ -32,50 +64,55 @@ def control_limits(staging: DataFrame, deviations: int = 3, iterations: int = 10
     Each iteration drops, for good, the weights more than ``deviations`` standard deviations from the mean
     of those still kept. Once one drops nothing, the later ones change nothing.
     """
-    keys = ["device_id", "material_code"]
-    group = Window.partitionBy(*keys)
-    kept = F.col("kept").cast("decimal(18,0)")
-    moments = {
-        "n": F.sum("kept"),
-        "sum": F.sum(kept * F.col("grams")),
-        "squares": F.sum(kept * (F.col("grams") * F.col("grams"))),
-    }
-    # Whole numbers decide a weight that lies exactly on a limit; doubles take over where they would overflow.
-    outlier = F.coalesce(_beyond(deviations, _WHOLE_NUMBER), _beyond(deviations, "double"))
-    group_moments = {name: moment.over(group) for name, moment in moments.items()}
-    still_kept = F.when((F.col("kept") == 0) | outlier, 0).otherwise(F.col("kept"))
-
-    weights = _histogram(staging, keys).withColumn("kept", F.col("readings"))
+    bands = _weight_bands(staging, F.struct("device_id", "material_code"))
+    split = _splitter(lambda grams: (grams >= F.col("low")).cast("int") + (grams > F.col("high")).cast("int"))
+    totals = [F.sum(name).alias(name) for name in _MOMENTS]
+    carried = [F.first(name).alias(name) for name in ("low", "high", "reading_count")]
+    narrowed = [
+        F.greatest("low", _last_gram_within(-deviations)).alias("low"),
+        F.least("high", _last_gram_within(deviations)).alias("high"),
+    ]
+
+    kept = bands.groupBy("group").agg(
+        *totals, F.min("lightest").alias("low"), F.max("heaviest").alias("high"), F.sum("n").alias("reading_count")
+    )
     for _ in range(iterations):
-        weights = weights.withColumns(group_moments).withColumn("kept", still_kept)
-
-    scale = F.col("n").cast("double") * _GRAMS_PER_KG
-    mean = F.col("sum").cast("double") / scale
-    margin = deviations * F.sqrt(F.coalesce(_scaled_variance(_WHOLE_NUMBER), _scaled_variance("double"))) / scale
-    return (
-        weights.groupBy(*keys)
-        .agg(F.sum("readings").alias("reading_count"), *(moment.alias(name) for name, moment in moments.items()))
-        .select(
-            *keys,
-            "reading_count",
-            F.col("n").alias("kept_count"),
-            mean.alias("mean_kg"),
-            (mean - margin).alias("lower_kg"),
-            (mean + margin).alias("upper_kg"),
-        )
+        limits = kept.select("group", "reading_count", *narrowed)
+        kept = split(bands.join(limits, "group")).filter("side = 1").groupBy("group").agg(*totals, *carried)
+
+    reported = {"mean_kg": 0, "lower_kg": -deviations, "upper_kg": deviations}
+    return kept.select(
+        "group.*",
+        "reading_count",
+        F.col("n").alias("kept_count"),
+        *((_limit(distance) / _GRAMS_PER_KG).alias(name) for name, distance in reported.items()),
     )
 
 
 def _scaled_variance(kind: str) -> Column:
     """The population variance times n squared, which needs no division; null on overflow."""
-    n, total, squares = (F.col(name).cast(kind) for name in ("n", "sum", "squares"))
+    n, total, squares = (F.col(name).cast(kind) for name in _MOMENTS)
     return F.abs(F.try_multiply(n, squares) - F.try_multiply(total, total))
 
 
-def _beyond(deviations: int, kind: str) -> Column:
-    """Whether a weight is more than ``deviations`` from the mean, with both sides scaled by n and squared."""
-    distance = F.col("n").cast(kind) * F.col("grams") - F.col("sum").cast(kind)
-    return F.try_multiply(distance, distance) > F.try_multiply(_scaled_variance(kind), F.lit(deviations**2))
+def _limit(deviations: int) -> Column:
+    """The mean plus so many standard deviations, in grams."""
+    spread = F.sqrt(F.coalesce(_scaled_variance(_WHOLE_NUMBER), _scaled_variance("double")))
+    return (F.col("sum").cast("double") + deviations * spread) / F.col("n")
+
+
+def _last_gram_within(deviations: int) -> Column:
+    """The outermost whole gram that is not beyond :func:`_limit`.
+
+    A weight can lie exactly on a limit, as one in ten otherwise equal weights does. So the gram nearest to
+    the limit is tested in whole numbers, with both sides scaled by n and squared, unless that overflows.
+    """
+    outward, limit = 1 if deviations > 0 else -1, _limit(deviations)
+    nearest = F.rint(limit).cast("bigint")
+    distance = outward * (F.col("n").cast(_WHOLE_NUMBER) * nearest - F.col("sum"))
+    allowed = F.try_multiply(_scaled_variance(_WHOLE_NUMBER), F.lit(deviations**2))
+    beyond = F.coalesce(F.try_multiply(distance, F.abs(distance)) > allowed, outward * (nearest - limit) > 0)
+    return nearest - outward * beyond.cast("int")
 
 
 def load_classes(staging: DataFrame, iterations: int = 10) -> DataFrame:
@@ -83,35 +120,27 @@ def load_classes(staging: DataFrame, iterations: int = 10) -> DataFrame:
 
     A tie goes to the lower class, and a class that attracts no reading keeps its centre.
     """
-    device = Window.partitionBy("device_id")
-    grams, readings = F.col("grams").cast("double"), F.col("readings")
-    classes = range(1, len(_STARTING_CENTRES) + 1)
+    classes = dict(enumerate(_STARTING_CENTRES, start=1))
+
+    def nearest_class(grams: Column) -> Column:
+        distances = [F.abs(grams - F.col(f"centre_{number}")) for number in classes]
+        return F.array_position(F.array(*distances), F.least(*distances))
 
-    distances = [F.abs(grams - F.col(f"centre_{number}")) for number in classes]
-    nearest = F.array_position(F.array(*distances), F.least(*distances))
-    moved = {}
+    bands, split = _weight_bands(staging, F.col("device_id")), _splitter(nearest_class)
+    grams, moved, described = F.col("sum").cast("double"), [], []
     for number in classes:
-        members = F.when(F.col("nearest") == number, readings)
-        size = F.sum(members).over(device)
-        moved[f"size_{number}"] = size
-        moved[f"centre_{number}"] = F.coalesce(F.sum(members * grams).over(device) / size, f"centre_{number}")
-
-    mean = F.sum(readings * grams).over(device) / F.sum(readings).over(device)
-    weights = _histogram(staging, ["device_id"]).withColumn("mean", mean)
-    weights = weights.withColumns({f"centre_{n}": F.col("mean") * start for n, start in zip(classes, _STARTING_CENTRES)})
-    for _ in range(iterations):
-        weights = weights.withColumn("nearest", nearest).withColumns(moved)
+        member, centre, size = F.col("side") == number, f"centre_{number}", f"size_{number}"
+        members = F.sum(F.when(member, F.col("n")))
+        moved += [members.alias(size), F.coalesce(F.sum(F.when(member, grams)) / members, F.first(centre)).alias(centre)]
+        described.append(F.struct(F.lit(number), F.zeroifnull(size), F.col(centre) / _GRAMS_PER_KG))
 
-    described = (
-        F.struct(
-            F.lit(number).alias("load_class"),
-            F.zeroifnull(f"size_{number}").alias("reading_count"),
-            (F.col(f"centre_{number}") / _GRAMS_PER_KG).alias("centre_kg"),
-        )
-        for number in classes
+    mean = F.sum(grams) / F.sum("n")
+    centres = bands.groupBy("group").agg(*((mean * start).alias(f"centre_{n}") for n, start in classes.items()))
+    for _ in range(iterations):
+        centres = split(bands.join(centres, "group")).groupBy("group").agg(*moved)
+    return centres.select("group", F.inline(F.array(*described))).toDF(
+        "device_id", "load_class", "reading_count", "centre_kg"
     )
-    outcome = weights.groupBy("device_id").agg(*(F.first(name).alias(name) for name in moved))
-    return outcome.select("device_id", F.inline(F.array(*described)))
 
 
 def scale_bias(staging: DataFrame, iterations: int = 10) -> DataFrame:

@@ -31,7 +31,7 @@ def fault_risk(staging: DataFrame, cutoff: datetime, prior_weight: float = 30.0)
     cut-off. Each level is shrunk toward the coarser one as if that had ``prior_weight`` examples, so a scale
     with little history is judged like the fleet. Training is a single aggregation.
     """
-    examples = (
+    examples = checkpointed(
         in_event_order(staging, "device_status")
         .with_previous(previous_status=F.col("device_status"))
         .with_next(next_ts=F.col("event_ts"), next_is_fault=is_fault())

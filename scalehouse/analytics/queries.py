@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scalehouse import period
 from scalehouse.analytics import anomalies, calibration, devices, models, production, sketches
 from scalehouse.plans import rollups
-from scalehouse.plans.derived import read_silver, read_staging
-from scalehouse.plans.star import Star
+from scalehouse.plans.derived import read_report_star, read_silver, read_staging
 from scalehouse.sources.inputs import read_readings
 from scalehouse.sources.lakehouse import Lakehouse
 
@@ -17,7 +16,7 @@ from scalehouse.sources.lakehouse import Lakehouse
 
 def tonnage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net weight by region, site and material category, with subtotals and a grand total."""
-    return production.tonnage_rollup(Star.derive(read_staging(spark, data_dir), period.RUN_TIME))
+    return production.tonnage_rollup(read_report_star(spark, data_dir))
 
 
 def weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

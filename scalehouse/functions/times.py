@@ -12,7 +12,7 @@ HOUR_S = 3600
 DAY_S = 86400
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-_EVENT_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
+_EVENT_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 _SECONDS_PART = len("yyyy-MM-ddTHH:mm:ss")
 _OFFSET_PART = len("+HH:MM")
 
@@ -76,7 +76,10 @@ def parse_event_time(text: Column) -> Column:
     The separator is ``T`` or a space, and text without a zone means UTC. Any other text, and any
     impossible date or time, gives null.
     """
+    clock = F.substring(text, 1, _SECONDS_PART).try_cast("timestamp_ntz")
+    # Spark is ten times slower at parsing a zone than the rest of a time, so the offset is applied by hand.
     tail = F.substring(text, -_OFFSET_PART, _OFFSET_PART)
-    zone = F.when(tail.startswith("+") | tail.startswith("-"), tail).otherwise("Z")
-    whole_seconds = F.concat(F.substring(text, 1, _SECONDS_PART), zone)
-    return F.when(text.rlike(_EVENT_TIME), whole_seconds.try_cast("timestamp"))
+    has_offset = ~text.endswith("+00:00") & F.substring(tail, 1, 1).isin("+", "-")
+    minutes_ahead = F.when(has_offset, tail.try_cast("interval hour to minute").cast("bigint")).otherwise(0)
+    instant = F.timestamp_seconds(elapsed_seconds(F.expr(_EPOCH), clock) - minutes_ahead * 60)
+    return F.when(text.rlike(_EVENT_TIME), instant)

@@ -9,9 +9,9 @@ from scalehouse.monitoring import dashboard, panels
 from scalehouse.monitoring.panels import RECENT_READINGS, RECENT_WINDOWS, Sites
 from scalehouse.period import REPORT_DAY, REPORT_SITES, RUN_TIME
 from scalehouse.plans import bronze, gold, history, rollups
-from scalehouse.plans.derived import read_staging
+from scalehouse.plans.derived import read_report_star, read_staging
 from scalehouse.plans.staging import StagedChanges
-from scalehouse.plans.star import Star, device_rows
+from scalehouse.plans.star import device_rows
 from scalehouse.runtime import cached, run_concurrently
 from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
@@ -21,7 +21,7 @@ def kpi_summary(
     spark: SparkSession, data_dir: str, sites: Sites = REPORT_SITES, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Headline figures of the fact table for the chosen sites."""
-    return panels.kpi_summary(_star_of_sites(spark, data_dir, sites), sites, as_of)
+    return panels.kpi_summary(read_report_star(spark, data_dir), sites, as_of)
 
 
 def recent_throughput(
@@ -49,7 +49,7 @@ def recent_readings(
     spark: SparkSession, data_dir: str, sites: Sites = REPORT_SITES, limit: int = RECENT_READINGS
 ) -> DataFrame:
     """The newest weighings at the chosen sites, read through the star schema."""
-    return panels.recent_readings(_star_of_sites(spark, data_dir, sites), sites, limit)
+    return panels.recent_readings(read_report_star(spark, data_dir), sites, limit)
 
 
 def device_board(spark: SparkSession, data_dir: str, sites: Sites = REPORT_SITES) -> DataFrame:
@@ -90,8 +90,3 @@ def dashboard_refresh(
             lambda: history.adopt_history(lake.device_snapshot, read_input(spark, data_dir, "device_versions")),
         )
     return dashboard.describe_panels(dashboard.refresh_dashboard(lake, sites, day, as_of))
-
-
-def _star_of_sites(spark: SparkSession, data_dir: str, sites: Sites) -> Star:
-    """A star of the chosen sites alone. Its keys differ from the full star's, but no panel shows keys."""
-    return Star.derive(panels.at_sites(read_staging(spark, data_dir), sites), RUN_TIME)

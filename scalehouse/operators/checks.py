@@ -1,10 +1,11 @@
 """Data tests: list what offends one test, or count the failures of many in a single pass."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.operators.joins import union_all
@@ -90,32 +91,20 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
     Each model is scanned once, and the suspects of all checks go through one partially aggregated shuffle.
     """
-    by_model = {name: [check for check in checks if check.model == name] for name in {c.model for c in checks}}
-    suspects = union_all(
-        models[name].select(F.lit(name).alias("model"), F.posexplode(F.array(*map(_evidence, own))))
-        for name, own in sorted(by_model.items())
-    )
+    checks = sorted(checks, key=_model_of)
     findings = (
-        suspects.filter(F.isnotnull("col"))
-        .groupBy("model", "pos", "col")
-        .count()
-        .groupBy("model", "pos")
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("count") > 1).alias("repeats"))
+        union_all(_suspects(models, checks))
+        .groupBy("check_no", "evidence")
+        .agg(F.count("*").alias("n"))
+        .groupBy("check_no")
+        .agg(F.sum("n").alias("rows"), F.count("*").alias("values"), F.count_if(F.col("n") > 1).alias("repeats"))
     )
-
-    listing = [
-        {"model": name, "pos": pos, "column_name": check.column_name, "test": check.test}
-        for name, own in sorted(by_model.items())
-        for pos, check in enumerate(own)
-    ]
-    entries = F.from_json(F.lit(json.dumps(listing)), "array<struct<model string, pos int, column_name string, test string>>")
     failures = F.zeroifnull(
         F.expr("CASE test WHEN 'unique' THEN repeats WHEN 'accepted_values' THEN `values` ELSE `rows` END")
     )
     return (
-        suspects.sparkSession.range(1, numPartitions=1)
-        .select(F.inline(entries))
-        .join(findings, ["model", "pos"], "left")
+        _listing(findings.sparkSession, checks)
+        .join(findings, "check_no", "left")
         .withColumns({"failures": failures, "passed": failures == 0})
         .select(*TEST_RESULT)
     )
@@ -129,6 +118,28 @@ def require_passed(report: DataFrame) -> None:
         raise QualityError("Failed checks:\n" + "\n".join(sorted(lines)))
 
 
+def _model_of(check: Check) -> str:
+    return check.model
+
+
+def _listing(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, so that those without any finding are reported too."""
+    entries = [{"model": check.model, "column_name": check.column_name, "test": check.test} for check in checks]
+    parsed = F.from_json(F.lit(json.dumps(entries)), "array<struct<model string, column_name string, test string>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("check_no", "entry"))
+    return numbered.select("check_no", "entry.*")
+
+
+def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """Per model, the evidence of each suspect row under the number of its check. ``checks`` are by model."""
+    first_no = 0
+    for model, own in groupby(checks, _model_of):
+        evidence = [_evidence(check) for check in own]
+        found = models[model].select(F.posexplode(F.array(*evidence))).filter("col IS NOT NULL")
+        yield found.select((F.col("pos") + first_no).alias("check_no"), F.col("col").alias("evidence"))
+        first_no += len(evidence)
+
+
 def _evidence(check: Check) -> Column:
     """What a suspect row is counted under: its value, or one shared value where only rows are counted."""
     counts_values = check.test in ("unique", "accepted_values")

@@ -1,5 +1,6 @@
 """Keyed merges into stored tables. They shuffle and write in proportion to the batch, not the table."""
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +11,24 @@ from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin, Table
 
 
-def _differs(new: Column, stored: Column) -> Column:
-    return new != stored
-
-
 def upsert(
     table: Table,
     rows: DataFrame,
     origin: Origin | None = None,
     *,
     compare: Sequence[str] | None = None,
-    replaces: Callable[[Column, Column], Column] = _differs,
+    replaces: Callable[[Column, Column], Column] = operator.ne,
     remember: Sequence[str] = (),
+    null_keys: bool = False,
 ) -> None:
     """Merge ``rows``, which hold each key once: insert new keys, replace stored rows whole, delete nothing.
 
     A row replaces the stored one if ``replaces(new, stored)`` holds for the structs of their ``compare``
     columns; by default, if any column differs. So merging the same rows again writes no rows. The table's
     change feed shows the keys of replaced rows, and their ``remember`` columns.
+
+    ``rows`` are read several times, so cache them if they are costly. Set ``null_keys`` if a null is a key
+    like any other; the joins then cannot reuse a partitioning by key that ``rows`` already have.
     """
     if table.has_applied(origin):
         return
@@ -35,18 +36,17 @@ def upsert(
         table.append(rows, origin)
         return
 
-    keys = table.keys
-    compared = F.struct(*(compare or table.schema))
-    with cached(rows):
-        stored = narrow_to_keys(table.read(), rows, keys).select(
-            *keys, compared.alias("_stored"), F.struct(*keys, *remember).alias("_replaced")
-        )
-        paired = join_null_safe(rows, stored, keys, "left")
-        with cached(paired.filter(F.isnull("_stored") | replaces(compared, F.col("_stored"))).drop("_stored")) as won:
-            written, replaced = won.agg(F.count("*"), F.count("_replaced")).first()
-            if written or origin:
-                removed = won.filter(F.isnotnull("_replaced")).select("_replaced.*") if replaced else None
-                table.merge(won.drop("_replaced"), removed, origin)
+    keys, join = list(table.keys), join_null_safe if null_keys else _plain_join
+    compared, wins = F.struct(*(compare or table.schema)), F.col("wins")
+    stored = narrow_to_keys(table.read(), rows, keys).select(*keys, *remember, compared.alias("stored"))
+    contests = join(stored, rows.select(*keys, compared.alias("new")), keys, "inner").select(
+        *keys, *remember, replaces(F.col("new"), F.col("stored")).alias("wins")
+    )
+    with cached(contests):
+        won, lost = contests.agg(F.count_if(wins), F.count_if(~wins)).first()
+        added = join(rows, contests.filter(~wins).select(*keys), keys, "left_anti") if lost else rows
+        if origin or won or rows.count() > lost:
+            table.merge(added, contests.filter(wins).drop("wins") if won else None, origin)
 
 
 def accumulate(
@@ -75,3 +75,7 @@ def accumulate(
         with cached(having_keys(table.read(), touched, keys)) as stored:
             continued = stored if restart is None else lacking_keys(stored, restart, keys)
             table.merge(combine(union_all([continued, deltas])), stored.select(*keys), origin)
+
+
+def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    return left.join(right, keys, how)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scalehouse.period import RUN_TIME
 from scalehouse.plans.silver import clean
 from scalehouse.plans.staging import stage
+from scalehouse.plans.star import Star
 from scalehouse.sources.inputs import read_readings
 
 
@@ -15,3 +17,8 @@ def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows of the folder's readings."""
     return stage(read_silver(spark, data_dir))
+
+
+def read_report_star(spark: SparkSession, data_dir: str) -> Star:
+    """The folder's star for reports that show no keys. Only the fact pays for deduplication."""
+    return Star.derive(read_staging(spark, data_dir), RUN_TIME, members_from=read_readings(spark, data_dir))

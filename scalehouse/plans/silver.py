@@ -11,7 +11,7 @@ from scalehouse.functions.times import instant_literal, parse_event_time
 from scalehouse.operators.dedup import keep_first
 from scalehouse.operators.merge import upsert
 from scalehouse.plans.bronze import accepted_readings, quarantine, rejected_readings
-from scalehouse.runtime import run_concurrently
+from scalehouse.runtime import cached, run_concurrently
 from scalehouse.schemas import SILVER
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
@@ -40,8 +40,11 @@ def flag_readings(readings: DataFrame, loaded_at: datetime | None = None) -> Dat
 
 
 def silver_readings(accepted: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-    """The earliest copy of each event among validated readings, flagged."""
-    return flag_readings(keep_first(accepted, ["event_id"], ARRIVAL_ORDER), loaded_at)
+    """The earliest copy of each event among validated readings, flagged.
+
+    Flagging comes first so that the time is parsed once and the shuffle carries it instead of its text.
+    """
+    return keep_first(flag_readings(accepted, loaded_at), ["event_id"], ARRIVAL_ORDER)
 
 
 def clean(readings: DataFrame) -> DataFrame:
@@ -55,14 +58,12 @@ def upsert_silver(silver: Table, accepted: DataFrame, origin: Origin | None = No
     Retries are recognised without a time limit. An earlier copy that arrives later displaces the stored
     one, whichever site or status that is filed under. On a full tie the stored row stays.
     """
-    upsert(
-        silver,
-        silver_readings(accepted),
-        origin,
-        compare=ARRIVAL_ORDER,
-        replaces=operator.lt,
-        remember=DISPLACED_COLUMNS,
-    )
+    rows = silver_readings(accepted)
+    if silver.version == 0:
+        silver.append(rows, origin)
+        return
+    with cached(rows):
+        upsert(silver, rows, origin, compare=ARRIVAL_ORDER, replaces=operator.lt, remember=DISPLACED_COLUMNS)
 
 
 def follow_bronze(lake: Lakehouse) -> None:

@@ -13,6 +13,7 @@ from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.merge import upsert
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.silver import ARRIVAL_ORDER, DISPLACED_COLUMNS, flag_readings
+from scalehouse.runtime import cached
 from scalehouse.schemas import STAGING, WEIGHT
 from scalehouse.sources.table import Origin, Table
 
@@ -47,7 +48,8 @@ def corrections(readings: DataFrame) -> DataFrame:
 
 def apply_corrections(target: Table, readings: DataFrame) -> None:
     """Merge corrected readings into a stored copy of staging. A correction replaces the whole row."""
-    upsert(target, corrections(readings))
+    with cached(corrections(readings)) as updates:
+        upsert(target, updates)
 
 
 @dataclass(frozen=True)

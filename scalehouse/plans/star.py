@@ -16,7 +16,7 @@ from scalehouse.operators.joins import having_keys, lookup
 from scalehouse.operators.keys import new_ordinal_keys
 from scalehouse.operators.merge import accumulate, upsert
 from scalehouse.plans.staging import StagedChanges, changes_after_high_water, stage
-from scalehouse.runtime import cached, checkpointed, run_concurrently
+from scalehouse.runtime import checkpointed, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Table
 
@@ -90,9 +90,14 @@ class Star:
     materials: DataFrame
 
     @classmethod
-    def derive(cls, staging: DataFrame, run_time: datetime) -> "Star":
-        """The star of ``staging``, without storing it. One pass finds the members of both dimensions."""
-        members = checkpointed(staging.select("site_id", "material_code").distinct())
+    def derive(cls, staging: DataFrame, run_time: datetime, members_from: DataFrame | None = None) -> "Star":
+        """The star of ``staging``, without storing it.
+
+        One pass finds the members of both dimensions. A report that shows no keys can take them from
+        ``members_from``, any superset of staging that is cheaper to read, such as the raw readings.
+        """
+        source = staging if members_from is None else members_from
+        members = checkpointed(source.select("site_id", "material_code").distinct())
         sites, materials = run_concurrently(
             staging.sparkSession, lambda: site_rows(members, run_time), lambda: material_rows(members, run_time)
         )
@@ -160,11 +165,10 @@ def load_fact(lake: Lakehouse, staging: DataFrame, run_time: datetime) -> None:
     Rows that the fact already holds keep their load time, so a repeated or retried run changes nothing.
     """
     changes = changes_after_high_water(staging, lake.fact, "silver_ts", inclusive=True)
-    with cached(changes.added):
-        run_concurrently(
-            lake.spark,
-            lambda: update_dimension(lake.dim_site, site_rows, changes, run_time),
-            lambda: update_dimension(lake.dim_material, material_rows, changes, run_time),
-        )
-        rows = fact_rows(changes.added, lake.dim_site.read(), lake.dim_material.read(), run_time)
-        upsert(lake.fact, rows, compare=["silver_ts"], replaces=operator.gt)
+    run_concurrently(
+        lake.spark,
+        lambda: update_dimension(lake.dim_site, site_rows, changes, run_time),
+        lambda: update_dimension(lake.dim_material, material_rows, changes, run_time),
+    )
+    rows = fact_rows(changes.added, lake.dim_site.read(), lake.dim_material.read(), run_time)
+    upsert(lake.fact, rows, compare=["silver_ts"], replaces=operator.gt)

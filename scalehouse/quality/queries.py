@@ -10,9 +10,7 @@ from scalehouse.operators.checks import require_passed, unaccepted_values
 from scalehouse.period import RUN_TIME
 from scalehouse.plans.bronze import accepted_readings, classify, rejected_readings
 from scalehouse.plans.gold import derived_models
-from scalehouse.plans.derived import read_silver, read_staging
-from scalehouse.plans.staging import stage
-from scalehouse.plans.star import Star
+from scalehouse.plans.derived import read_report_star, read_silver, read_staging
 from scalehouse.quality import accounting, audits, inspections
 from scalehouse.quality.suite import ACCEPTED_CODES, run_data_tests
 from scalehouse.runtime import checkpointed
@@ -32,7 +30,7 @@ def quality_audit_report(
 ) -> DataFrame:
     """Run the four hourly audits. ``strict`` raises if any limit is breached."""
     readings, silver = read_readings(spark, data_dir), read_silver(spark, data_dir)
-    fact = Star.derive(stage(silver), as_of).fact
+    fact = read_report_star(spark, data_dir).fact
     report = audits.audit_report(accepted_readings(readings), rejected_readings(readings), silver, fact, as_of)
     return _enforced(report, strict)
 

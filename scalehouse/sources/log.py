@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.schemas import LOG_METADATA, LOG_RECORD, PAYLOAD, ddl
 
 # The topic that the scales publish to.
@@ -60,8 +61,8 @@ def decode(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # The parser reports one mistyped member like a broken payload, so those few get a second look.
     is_object = F.isnotnull("parsed") & (F.isnull("parsed._flawed") | F.json_object_keys("parsed._flawed").isNotNull())
     return (
-        log.withColumn("parsed", _evaluated_once(parsed))
-        .withColumn("reading", _evaluated_once(F.when(is_object, F.col("parsed"))))
+        log.withColumn("parsed", evaluated_once(parsed))
+        .withColumn("reading", evaluated_once(F.when(is_object, F.col("parsed"))))
         .select(
             *(f"reading.{name}" for name in PAYLOAD),
             *LOG_METADATA,
@@ -97,11 +98,3 @@ def publish_to_kafka(
     settings = {"kafka.bootstrap.servers": servers, "topic": topic}
     records = encode(readings).selectExpr("msg_key AS key", "msg_value AS value")
     records.write.format("kafka").options(**settings | dict(options or {})).save()
-
-
-def _evaluated_once(value: Column) -> Column:
-    """``value`` as a one-row generator, which later filters cannot be pushed through.
-
-    Otherwise every field that a filter mentions would get its own copy of the JSON parser.
-    """
-    return F.explode(F.array(value))

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from scalehouse.functions.times import instant_literal
 from scalehouse.runtime import scratch_folder
 
+# Small row groups let even an instalment of a few files be read by many tasks.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """Cut rows at rising instants of a column without nulls. Together the parts are all the rows."""
@@ -34,7 +37,7 @@ def replay(
     spark = instalments[0].sparkSession
     inbox = f"{scratch_folder(spark)}/inbox"
     for index, instalment in enumerate(instalments):
-        instalment.write.mode("append").parquet(inbox)
+        instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
         start(spark.readStream.schema(instalment.schema).parquet(inbox)).awaitTermination()
         if after_each:
             after_each(index)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S, WATERMARK_DELAY_S
+from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
 from scalehouse.functions.times import period_start, seconds, utc_time
 from scalehouse.operators.dedup import keep_first
@@ -128,7 +129,8 @@ def start_provisional_windows(
 
     unusable = F.when(F.isnull("event_ts"), "NO_EVENT_TIME")
     unusable = unusable.when(F.col("event_ts") > F.col("ingest_ts") + seconds(delay_s), "CLOCK_AHEAD")
-    flagged = quality_gate(flag_readings(accepted_readings(readings))).withColumn("reason", unusable)
+    flagged = quality_gate(flag_readings(accepted_readings(readings)))
+    flagged = flagged.withColumn("event_ts", evaluated_once(F.col("event_ts"))).withColumn("reason", unusable)
     closed = windowed_throughput(flagged.filter(F.isnull("reason")), delay_s=delay_s)
 
     def publish(batch: DataFrame, origin: Origin) -> None:

@@ -86,7 +86,7 @@ def test_change_feed(table, pairs):
 
 def test_upserting_the_same_rows_again_writes_nothing(table, pairs):
     for _ in range(2):
-        upsert(table, pairs(("a", 1), ("b", None), (None, 3)))
+        upsert(table, pairs(("a", 1), ("b", None), (None, 3)), null_keys=True)
     assert table.version == 1
 
 
