@@ -131,7 +131,8 @@ def load_classes(staging: DataFrame, iterations: int = 10) -> DataFrame:
     for number in classes:
         member, centre, size = F.col("side") == number, f"centre_{number}", f"size_{number}"
         members = F.sum(F.when(member, F.col("n")))
-        moved += [members.alias(size), F.coalesce(F.sum(F.when(member, grams)) / members, F.first(centre)).alias(centre)]
+        mean_of_members = F.sum(F.when(member, grams)) / members
+        moved += [members.alias(size), F.coalesce(mean_of_members, F.first(centre)).alias(centre)]
         described.append(F.struct(F.lit(number), F.zeroifnull(size), F.col(centre) / _GRAMS_PER_KG))
 
     mean = F.sum(grams) / F.sum("n")

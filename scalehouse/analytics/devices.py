@@ -131,9 +131,10 @@ def silence_gaps(readings: DataFrame, as_of: datetime, limit_s: int = domain.MAX
         .groupBy("device_id", period_start("ingest_ts", limit_s).alias("period"))
         .agg(F.min("ingest_ts").alias("first_arrival"), F.max("ingest_ts").alias("silent_from"))
     )
+    next_arrival = F.lead("first_arrival").over(Window.partitionBy("device_id").orderBy("period"))
     micros = F.unix_micros(F.coalesce("silent_until", instant_literal(as_of))) - F.unix_micros("silent_from")
     return (
-        periods.withColumn("silent_until", F.lead("first_arrival").over(Window.partitionBy("device_id").orderBy("period")))
+        periods.withColumn("silent_until", next_arrival)
         .filter(micros > limit_s * _MICROS)
         .select("device_id", "silent_from", "silent_until", F.floor(micros / _MICROS).alias("silence_s"))
     )
@@ -146,7 +147,7 @@ def tare_drift(staging: DataFrame) -> DataFrame:
     mean_to_latest = (F.max(time) - F.sum(time.cast("decimal(12,0)")) / F.count("*")).cast("double")
     return (
         staging.filter(~F.col("is_late"))
-        .select("device_id", F.col("tare_weight_kg").cast("double").alias("tare"), epoch_seconds("event_ts").alias("time"))
+        .withColumns({"tare": F.col("tare_weight_kg").cast("double"), "time": epoch_seconds("event_ts")})
         .groupBy("device_id")
         .agg(
             F.count("*").alias("reading_count"),

@@ -1,12 +1,12 @@
 """Reports on what the sites weighed: tonnage, distributions, shifts, trends, peaks and restatements."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scalehouse import domain
 from scalehouse.functions.measures import is_fault, ratio, total_weight
 from scalehouse.functions.times import HOUR_S, period_number, period_start, seconds, utc_time
-from scalehouse.operators.joins import join_null_safe, lookup
+from scalehouse.operators.joins import lookup
 from scalehouse.plans.star import Star
 from scalehouse.runtime import checkpointed
 
@@ -34,7 +34,7 @@ def tonnage_rollup(star: Star) -> DataFrame:
         )
     )
 
-    def path(depth):
+    def path(depth: Column) -> Column:
         return F.when(depth >= 0, F.slice(F.array(*_TONNAGE_LEVELS), 1, depth)).alias("parent")
 
     parents = groups.filter(F.col("depth") < len(_TONNAGE_LEVELS)).select(

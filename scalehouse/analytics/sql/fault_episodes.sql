@@ -21,5 +21,6 @@ episodes AS (
 )
 SELECT *,
     date_sub('second', started_at, recovered_at) AS repair_s,
-    date_sub('second', lag(recovered_at) OVER (PARTITION BY device_id ORDER BY episode_no), started_at) AS since_previous_s
+    date_sub('second', lag(recovered_at) OVER (PARTITION BY device_id ORDER BY episode_no), started_at)
+        AS since_previous_s
 FROM episodes

@@ -5,7 +5,9 @@ grid AS (
     FROM (SELECT DISTINCT site_id, event_ts::DATE::TIMESTAMP AS midnight FROM reading)
 ),
 hourly AS (
-    SELECT grid.site_id, hour_start, count(event_id) AS reading_count, coalesce(sum(net_weight_kg), 0) AS total_net_weight_kg
+    SELECT grid.site_id, hour_start,
+        count(event_id) AS reading_count,
+        coalesce(sum(net_weight_kg), 0) AS total_net_weight_kg
     FROM grid
     LEFT JOIN reading ON grid.site_id IS NOT DISTINCT FROM reading.site_id AND hour_start = date_trunc('hour', event_ts)
     GROUP BY ALL

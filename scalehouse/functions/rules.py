@@ -1,4 +1,4 @@
-"""The rules that a reading is judged by: validity, quality flags and weight anomalies."""
+"""The rules that a reading is held to: validity, quality flags and weight anomalies."""
 
 from collections.abc import Mapping
 
@@ -30,7 +30,7 @@ def validity_rules() -> dict[str, Column]:
 
 
 def reject_reason(rules: Mapping[str, Column] | None = None) -> Column:
-    """Why a reading is rejected; null for a valid one. Pass ``rules`` to judge by your own."""
+    """Why a reading is rejected; null for a valid one. Pass ``rules`` to apply your own."""
     return first_match(rules or validity_rules())
 
 

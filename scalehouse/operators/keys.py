@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scalehouse.operators.joins import lacking_keys
 from scalehouse.operators.ordering import number_rows
+from scalehouse.sources.table import Table
 
 
 def new_ordinal_keys(rows: DataFrame, member: str, key: str, given: DataFrame | None = None) -> DataFrame:
@@ -18,3 +19,11 @@ def new_ordinal_keys(rows: DataFrame, member: str, key: str, given: DataFrame |
         members = lacking_keys(members, given, [member])
         highest = given.agg(F.max(key)).first()[0]
     return number_rows(members, [F.asc_nulls_last(member)], key, after=highest or 0).select(key, member)
+
+
+def extend_keys(table: Table, rows: DataFrame) -> None:
+    """Append to a stored table of ``(key, member)`` the members of ``rows`` that it lacks."""
+    key, member = table.schema
+    new_keys = new_ordinal_keys(rows, member, key, table.read())
+    if not new_keys.isEmpty():
+        table.append(new_keys)

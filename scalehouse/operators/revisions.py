@@ -1,0 +1,26 @@
+"""Time travel: compare a stored table with an earlier version of itself."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scalehouse.operators.joins import join_null_safe, narrow_to_keys
+from scalehouse.sources.table import Table
+
+
+def revisions_since(table: Table, version: int, columns: Sequence[str]) -> DataFrame:
+    """One row per key and column whose value differs from that at ``version``, with both values as text.
+
+    Only rows written since then can differ, so the old version is scanned for their keys alone.
+    """
+    keys = list(table.keys)
+
+    def values(rows: DataFrame, name: str) -> DataFrame:
+        as_text = rows.select(*keys, *(F.col(column).cast("string") for column in columns))
+        return as_text.unpivot(keys, list(columns), "column_name", name)
+
+    written = table.changes(after=version).added
+    earlier = narrow_to_keys(table.read(version=version), written, keys)
+    both = join_null_safe(values(earlier, "old_value"), values(written, "new_value"), [*keys, "column_name"], "inner")
+    return both.filter("old_value IS DISTINCT FROM new_value")

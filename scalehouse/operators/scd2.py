@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scalehouse.functions.attributes import surrogate_key
 from scalehouse.functions.times import utc_literal
+from scalehouse.operators.joins import lookup
 
 
 def snapshot_changes(
@@ -33,7 +34,6 @@ def snapshot_changes(
             "valid_to": F.lit(None).cast("timestamp_ntz"),
         }
     )
-    closed = open_versions.drop("valid_to").join(
-        moves.select(key, F.coalesce("updated_at", now).alias("valid_to")), key
-    )
+    closing_times = moves.select(key, F.coalesce("updated_at", now).alias("valid_to"))
+    closed = lookup(open_versions.drop("valid_to"), closing_times, [key], "inner")
     return opened.select(*history.columns).unionByName(closed)

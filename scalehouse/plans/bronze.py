@@ -41,20 +41,20 @@ def quarantine(dead_letters: Table, rejected: DataFrame, origin: Origin | None =
 
 
 def land(lake: Lakehouse, readings: DataFrame, origin: Origin | None = None) -> None:
-    """Judge each reading once and append it to Bronze or to the dead letters.
+    """Validate each reading once and append it to Bronze or to the dead letters.
 
     Each table records ``origin`` by itself, so a retry after a stop between the two writes only makes up
     for the one that is missing.
     """
     is_rejected = F.isnotnull("reject_reason")
-    judged = classify(readings)
+    classified = classify(readings)
     if "raw_payload" in readings.columns:
-        judged = judged.withColumn("raw_payload", F.when(is_rejected, F.col("raw_payload")))
-    with cached(judged):
+        classified = classified.withColumn("raw_payload", F.when(is_rejected, F.col("raw_payload")))
+    with cached(classified):
         run_concurrently(
             lake.spark,
-            lambda: lake.bronze.append(judged.filter(~is_rejected), origin),
-            lambda: quarantine(lake.dead_letters, judged.filter(is_rejected), origin),
+            lambda: lake.bronze.append(classified.filter(~is_rejected), origin),
+            lambda: quarantine(lake.dead_letters, classified.filter(is_rejected), origin),
         )
 
 

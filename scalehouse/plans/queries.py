@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse import schemas
-from scalehouse.domain import REFRESH_PERIOD_S
+from scalehouse.domain import REFRESH_PERIOD_S, SHIFTS
 from scalehouse.functions.times import period_start, seconds, utc_literal
 from scalehouse.operators.joins import lookup, union_all
-from scalehouse.operators.keys import new_ordinal_keys
+from scalehouse.operators.keys import extend_keys
+from scalehouse.operators.revisions import revisions_since
 from scalehouse.period import EARLIER_RUNS, RUN_TIME
 from scalehouse.plans import bronze, gold, history, rollups, silver, staging, star
 from scalehouse.plans.derived import read_silver, read_staging
@@ -32,8 +33,10 @@ def _published(table: Table, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
-def _everything(spark: SparkSession, data_dir: str) -> staging.StagedChanges:
-    return staging.StagedChanges(read_staging(spark, data_dir), complete=True)
+def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
+    lake = Lakehouse.scratch(spark)
+    lake.silver.replace(read_silver(spark, data_dir))
+    return lake
 
 
 def _runs(
@@ -83,12 +86,12 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*schemas.REJECTED_READING)
 
 
-def bronze_compaction(spark: SparkSession, data_dir: str, appends: int = 3) -> DataFrame:
-    """Land the log's partitions in separate appends, compact Bronze, and describe each day before and after."""
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each shift's readings in an append of its own, compact Bronze, and describe each day."""
     table = Lakehouse.scratch(spark).bronze
     accepted = bronze.accepted_readings(read_readings(spark, data_dir))
-    for turn in range(appends):
-        table.append(accepted.filter(F.pmod("kafka_partition", F.lit(appends)) == turn))
+    for shift in SHIFTS:
+        table.append(accepted.filter(F.col("shift") == shift))
     before = bronze.files_per_day(table.read()).withColumnRenamed("files", "files_before")
     table.compact()
     compacted = table.read()
@@ -109,13 +112,12 @@ def union_evolving_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver in one batch, partitioned by site and status, and return the table."""
-    return _published(Lakehouse.scratch(spark).silver, read_silver(spark, data_dir))
+    return _with_silver(spark, data_dir).silver.read()
 
 
 def silver_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the re-sent readings into stored Silver, and return it with what happened to each event."""
-    lake = Lakehouse.scratch(spark)
-    lake.silver.replace(read_silver(spark, data_dir))
+    lake = _with_silver(spark, data_dir)
     before = lake.silver.version
     silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
 
@@ -126,6 +128,15 @@ def silver_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*schemas.SILVER, outcome.alias("outcome"))
 
 
+def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare Silver with its version before the re-sent readings: which codes of which events were revised."""
+    lake = _with_silver(spark, data_dir)
+    before = lake.silver.version
+    silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
+    codes = ["device_id", "site_id", "material_code", "device_status", "operator_id"]
+    return revisions_since(lake.silver, before, codes)
+
+
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed view of the Silver rows that pass both quality flags, and return it."""
     return staging.publish_staging(read_silver(spark, data_dir))
@@ -163,7 +174,7 @@ def dim_material(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TI
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the device dimension: each scale's current site, status, capacity and calibration state."""
     table = Lakehouse.scratch(spark).dim_device
-    star.update_devices(table, _everything(spark, data_dir))
+    star.update_devices(table, staging.StagedChanges(read_staging(spark, data_dir), complete=True))
     return table.read().select(*schemas.DIM_DEVICE)
 
 
@@ -178,14 +189,13 @@ def dimension_keys_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     members = checkpointed(read_staging(spark, data_dir).select("site_id", "material_code").distinct())
 
     def extend(dimension: str, schema: schemas.Schema) -> DataFrame:
-        key, member = schema
-        given = read_input(spark, data_dir, f"{dimension}_keys")
-        new = new_ordinal_keys(members, member, key, given)
-        table = lake.table(f"gold/{dimension}_keys", {**schema, "is_new": "boolean"})
-        extended = given.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-        return _published(table, extended).select(
-            F.lit(dimension).alias("dimension"), F.col(key).alias("surrogate_key"), F.col(member).alias("member"), "is_new"
-        )
+        table = lake.table(f"gold/{dimension}_keys", schema)
+        given = _published(table, read_input(spark, data_dir, f"{dimension}_keys"))
+        before = table.version
+        extend_keys(table, members)
+        parts = {False: given, True: table.changes(after=before).added}
+        keys = union_all(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in parts.items())
+        return keys.select(F.lit(dimension), "*").toDF("dimension", "surrogate_key", "member", "is_new")
 
     return union_all(
         run_concurrently(
@@ -314,8 +324,7 @@ def join_device_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_full_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build and test the whole reporting layer from stored Silver, and describe what was published."""
-    lake = Lakehouse.scratch(spark)
-    lake.silver.replace(read_silver(spark, data_dir))
+    lake = _with_silver(spark, data_dir)
     test_results = gold.build_gold(lake, run_time)
     return gold.describe_models(gold.stored_models(lake), test_results)
 
@@ -336,3 +345,12 @@ def gold_scheduled_refresh(
         tables = gold.stored_tables(lake) | {"device_snapshot": lake.device_snapshot.read()}
         reports.append(gold.describe_models(tables, test_results).withColumn("run_no", F.lit(run_no)))
     return union_all(reports).select("run_no", "model", "row_count", "total_net_weight_kg", "failed_tests")
+
+
+def gold_catch_up_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Carry re-sent readings, some of which displace counted ones, into a built Gold; return the daily rollup."""
+    lake = _with_silver(spark, data_dir)
+    gold.build_models(lake, staging.changes_in_silver(lake.silver, after=None), run_time)
+    silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
+    gold.refresh_gold(lake, run_time)
+    return lake.site_daily.read().select(*schemas.SITE_DAILY)

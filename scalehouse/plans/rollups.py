@@ -16,7 +16,7 @@ from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
 from scalehouse.functions.times import instant_literal, period_start, seconds
-from scalehouse.operators.joins import having_keys, lacking_keys, union_all
+from scalehouse.operators.joins import having_keys, join_null_safe, lacking_keys, narrow_to_keys, union_all
 from scalehouse.operators.merge import accumulate
 from scalehouse.plans.staging import StagedChanges, changes_after_high_water
 from scalehouse.runtime import cached, checkpointed
@@ -160,9 +160,9 @@ def refresh_site_daily(lake: Lakehouse, staging: DataFrame, run_no: int, run_tim
 def _update_tallies(
     table: Table, grain: _Grain, changes: StagedChanges, run_no: int, finish: Callable[[DataFrame], DataFrame]
 ) -> None:
-    readings = grain.assign(changes.added)
+    deltas = grain.tally(grain.assign(changes.added), run_no)
     if changes.complete:
-        table.replace(finish(grain.tally(readings, run_no)), changes.origin)
+        table.replace(finish(deltas), changes.origin)
         return
 
     # A maximum cannot be taken back, so the few groups that lost a reading are counted afresh.
@@ -170,9 +170,11 @@ def _update_tallies(
     if changes.displaced is not None:
         stale = checkpointed(grain.assign(changes.displaced).select(*grain.keys).distinct())
         same_days = grain.assign(changes.staged_on(stale.select(F.to_date(grain.bucket).alias("day"))))
-        readings = lacking_keys(readings, stale, grain.keys).unionByName(having_keys(same_days, stale, grain.keys))
+        recounts = grain.tally(narrow_to_keys(same_days, stale, grain.keys), run_no)
+        recounts = join_null_safe(recounts, stale, grain.keys, "left_semi")
+        deltas = lacking_keys(deltas, stale, grain.keys).unionByName(recounts)
 
     def combine(tallies: DataFrame) -> DataFrame:
         return finish(tallies.groupBy(*grain.keys).agg(*_combined()))
 
-    accumulate(table, grain.tally(readings, run_no), combine, changes.origin, stale)
+    accumulate(table, deltas, combine, changes.origin, stale)

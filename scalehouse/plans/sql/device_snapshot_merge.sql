@@ -7,7 +7,7 @@ renewed AS (
         WHERE version.device_id = device.device_id AND valid_to IS NULL AND valid_from >= device.updated_at
     )
 ),
-judged AS (
+decided AS (
     SELECT version.*, renewed.updated_at,
         CASE
             WHEN valid_to IS NOT NULL THEN 'KEPT'
@@ -25,7 +25,7 @@ merged AS (
             ELSE valid_to
         END AS valid_to,
         outcome
-    FROM judged
+    FROM decided
     UNION ALL
     SELECT device_id, NULL, site_id, device_status, updated_at, NULL, 'OPENED' FROM renewed
 )

@@ -1,6 +1,6 @@
 -- Each staged reading with the keys of its device, material and site.
 SELECT event_id, device_sk, material_sk, site_sk,
-    reading.* EXCLUDE (event_id, device_id, site_id, material_code, event_ts, ingest_ts, silver_ts, dq_gross_ok, dq_net_matches),
+    gross_weight_kg, tare_weight_kg, net_weight_kg, unit_of_measure, device_status, operator_id, shift, is_late,
     event_ts, ingest_ts, silver_ts,
     TIMESTAMP '2024-01-31 00:15:00' AS gold_loaded_at
 FROM {{staging_view}} AS reading

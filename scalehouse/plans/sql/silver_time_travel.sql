@@ -1,0 +1,11 @@
+-- The codes that differ between Silver before and after the re-sent readings.
+SELECT *
+FROM (
+    SELECT event_id,
+        unnest(['device_id', 'site_id', 'material_code', 'device_status', 'operator_id']) AS column_name,
+        unnest([old.device_id, old.site_id, old.material_code, old.device_status, old.operator_id]) AS old_value,
+        unnest([new.device_id, new.site_id, new.material_code, new.device_status, new.operator_id]) AS new_value
+    FROM {{silver_build}} AS old
+    JOIN {{silver_upsert_batch}} AS new USING (event_id)
+)
+WHERE old_value IS DISTINCT FROM new_value

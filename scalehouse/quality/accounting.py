@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.domain import MAX_REJECT_RATE
+from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.functions.measures import rate
 from scalehouse.functions.rules import passes_quality_gate
 from scalehouse.functions.times import utc_date
-from scalehouse.operators.joins import union_all
+from scalehouse.operators.joins import lookup, narrow_to_keys, union_all
 from scalehouse.operators.ordering import Ordered
-from scalehouse.schemas import LOG_POSITION
+from scalehouse.runtime import checkpointed
+from scalehouse.schemas import LOG_POSITION, PAYLOAD
 
 
 def ingest_mix(classified: DataFrame) -> DataFrame:
@@ -24,6 +26,25 @@ def ingest_mix(classified: DataFrame) -> DataFrame:
     )
 
 
+def payload_drift(log: DataFrame) -> DataFrame:
+    """Top-level members that payloads carry beyond the declared twelve (``UNDECLARED``) or lack (``MISSING``).
+
+    Decoding passes over both in silence, so this is how a change of firmware gets noticed.
+    """
+    members, declared = F.col("members"), F.lit(list(PAYLOAD))
+    differing = F.array_except(F.array_union(members, declared), F.array_intersect(members, declared))
+    return (
+        log.select("ingest_ts", evaluated_once(F.json_object_keys(F.col("msg_value").cast("string"))).alias("members"))
+        .select("ingest_ts", F.explode(differing).alias("member"))
+        .groupBy("member", F.when(F.col("member").isin(*PAYLOAD), "MISSING").otherwise("UNDECLARED").alias("drift"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("ingest_ts").alias("first_ingest_ts"),
+            F.max("ingest_ts").alias("last_ingest_ts"),
+        )
+    )
+
+
 def offset_gaps(log: DataFrame) -> DataFrame:
     """The offset ranges missing inside each log partition, with the times of the records around them."""
     offset, next_offset = F.col("kafka_offset"), F.col("next_offset")
@@ -92,14 +113,14 @@ def reject_hotspots(classified: DataFrame, limit: float = MAX_REJECT_RATE) -> Da
 
 def trace_dead_letters(dead_letters: DataFrame, accepted: DataFrame) -> DataFrame:
     """For each rejected log record, whether a valid copy of its event arrived before it, after it, or never."""
-    letters = dead_letters.select(
-        *LOG_POSITION, "event_id", "reject_reason", F.col("ingest_ts").alias("rejected_at")
-    ).distinct()
-    first_valid = accepted.groupBy("event_id").agg(F.min("ingest_ts").alias("accepted_at"))
+    columns = (*LOG_POSITION, "event_id", "reject_reason", F.col("ingest_ts").alias("rejected_at"))
+    letters = checkpointed(dead_letters.select(*columns).distinct())
+    valid_copies = narrow_to_keys(accepted, letters.select("event_id").distinct(), ["event_id"])
+    first_valid = valid_copies.groupBy("event_id").agg(F.min("ingest_ts").alias("accepted_at"))
     outcome = (
         F.when(F.isnull("event_id"), "NO_ID")
         .when(F.isnull("accepted_at"), "LOST")
         .when(F.col("accepted_at") <= F.col("rejected_at"), "ALREADY_ACCEPTED")
         .otherwise("RECOVERED")
     )
-    return letters.join(first_valid, "event_id", "left").select(*letters.columns, "accepted_at", outcome.alias("outcome"))
+    return lookup(letters, first_valid, ["event_id"]).select(*letters.columns, "accepted_at", outcome.alias("outcome"))

@@ -86,6 +86,11 @@ def ingest_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.ingest_mix(classify(decode(read_input(spark, data_dir, "weigh_log"))))
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the JSON members that log records carry beyond the declared schema or lack, and since when."""
+    return accounting.payload_drift(read_input(spark, data_dir, "weigh_log"))
+
+
 def log_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offset ranges missing from each partition of the raw log."""
     return accounting.offset_gaps(read_input(spark, data_dir, "weigh_log"))

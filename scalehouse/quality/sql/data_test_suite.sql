@@ -5,7 +5,8 @@ device AS {{dim_device}},
 material AS {{dim_material}},
 site AS {{dim_site}},
 counted (model, column_name, test, failures) AS (
-    SELECT 'staging_view', 'event_id', 'unique', count(*) FROM (SELECT 1 FROM staged GROUP BY event_id HAVING count(event_id) > 1)
+    SELECT 'staging_view', 'event_id', 'unique', count(*)
+        FROM (SELECT 1 FROM staged GROUP BY event_id HAVING count(event_id) > 1)
     UNION ALL SELECT 'staging_view', 'event_id', 'not_null', count(*) - count(event_id) FROM staged
     UNION ALL SELECT 'staging_view', 'device_id', 'not_null', count(*) - count(device_id) FROM staged
     UNION ALL SELECT 'staging_view', 'site_id', 'not_null', count(*) - count(site_id) FROM staged

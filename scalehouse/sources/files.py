@@ -12,25 +12,26 @@ class Usage(NamedTuple):
     bytes: int
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Storage:
+    """The file system that holds ``root``."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    def names(self, pattern: str) -> list[str]:
+        """The last part of each path that matches a glob ``pattern``."""
+        return [status.getPath().getName() for status in self._file_system.globStatus(self._path(pattern)) or []]
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._file_system.exists(self._path(path))
 
-def usage(spark: SparkSession, folder: str) -> Usage:
-    """Number and total size of the files under ``folder``."""
-    file_system, location = _locate(spark, folder)
-    summary = file_system.getContentSummary(location)
-    return Usage(summary.getFileCount(), summary.getLength())
+    def usage(self, folder: str) -> Usage:
+        """Number and total size of the files under ``folder``."""
+        summary = self._file_system.getContentSummary(self._path(folder))
+        return Usage(summary.getFileCount(), summary.getLength())
 
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents where they are missing."""
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    def make_folder(self, folder: str) -> None:
+        """Create ``folder`` and its parents where they are missing."""
+        self._file_system.mkdirs(self._path(folder))

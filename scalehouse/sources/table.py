@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.schemas import Schema, ddl
-from scalehouse.sources import files
+from scalehouse.sources.files import Storage
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 COMPACT_EVERY = 64
@@ -87,6 +87,8 @@ class Table:
         self.path = path.rstrip("/")
         self.declared_schema = schema
         self.keys = tuple(keys)
+        self._storage = Storage(spark, self.path)
+        self._known_committed: frozenset[_Batch] = frozenset()
 
     # State
 
@@ -133,7 +135,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table's folder if it is missing. A table that was never written reads as empty."""
-        files.make_folder(self.spark, f"{self.path}/rows")
+        self._storage.make_folder(f"{self.path}/rows")
 
     def append(self, rows: DataFrame, origin: Origin | None = None) -> None:
         """Add rows, unless ``origin`` has been applied already."""
@@ -157,7 +159,7 @@ class Table:
         ``everything`` also rewrites well-sized batches, which clears all withdrawn keys.
         """
         live = _live(self._committed())
-        usage = {batch: files.usage(self.spark, self._folder("rows", batch)) for batch in live}
+        usage = {batch: self._storage.usage(self._folder("rows", batch)) for batch in live}
 
         def needs_rewrite(batch: _Batch) -> bool:
             data_files = max(usage[batch].files - 1, 1)
@@ -206,12 +208,17 @@ class Table:
         return f"{self.path}/{part}/{batch.folder}"
 
     def _batches_in(self, part: str) -> list[_Batch]:
-        folders = files.glob(self.spark, f"{self.path}/{part}/batch=*")
-        return [_Batch.of_folder(folder.split("/")[-1]) for folder in folders]
+        return sorted(map(_Batch.of_folder, self._storage.names(f"{self.path}/{part}/batch=*")))
 
     def _committed(self) -> list[_Batch]:
-        markers = files.glob(self.spark, f"{self.path}/rows/batch=*/_SUCCESS")
-        return sorted(_Batch.of_folder(marker.split("/")[-2]) for marker in markers)
+        known = self._known_committed
+        committed = [
+            batch
+            for batch in self._batches_in("rows")
+            if batch in known or self._storage.exists(f"{self._folder('rows', batch)}/_SUCCESS")
+        ]
+        self._known_committed = frozenset(committed)
+        return committed
 
     def _scan(self, part: str, batches: Sequence[_Batch], schema: Schema) -> DataFrame:
         reader = self.spark.read.schema(ddl({**schema, "batch": "string"}))
@@ -255,7 +262,7 @@ class Table:
 
     def _write(self, batch: _Batch, rows: DataFrame, removed: DataFrame | None) -> None:
         if removed is not None:
-            removed.write.parquet(self._folder("removed", batch))
+            removed.hint("rebalance").write.parquet(self._folder("removed", batch))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -1,4 +1,4 @@
-"""Live monitors that judge every delivery as it comes: weight alerts, device state and reject rates."""
+"""Live monitors that look at every delivery as it comes: weight alerts, device state and reject rates."""
 
 from datetime import datetime
 from functools import partial
@@ -96,7 +96,7 @@ def start_device_state(lake: Lakehouse, readings: DataFrame, every: str | None =
 
 
 def mark_stale(states: DataFrame, as_of: datetime, limit_s: int = domain.MAX_FRESHNESS_LAG_S) -> DataFrame:
-    """Add ``is_stale``. It is judged when reading, because a silent scale sends nothing that could update it."""
+    """Add ``is_stale``. It is worked out when reading, because a silent scale sends nothing that could update it."""
     return states.withColumn("is_stale", F.col("last_ingest_ts") + seconds(limit_s) < instant_literal(as_of))
 
 
@@ -133,5 +133,5 @@ def start_reject_rate(
         )
         accumulate(table, counts, total, origin)
 
-    judged = classify(readings).select("site_id", "ingest_ts", "reject_reason")
-    return start_stream(judged, lake.checkpoint("reject_rate"), add, every)
+    classified = classify(readings).select("site_id", "ingest_ts", "reject_reason")
+    return start_stream(classified, lake.checkpoint("reject_rate"), add, every)

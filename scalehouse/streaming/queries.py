@@ -30,7 +30,11 @@ TWO_STOPS = EARLIER_RUNS
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[Lakehouse, DataFrame], StreamingQuery], stops: Stops
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[Lakehouse, DataFrame], StreamingQuery],
+    stops: Stops,
 ) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
     replay(split_at(read_input(spark, data_dir, table), "ingest_ts", stops), partial(start, lake))

@@ -14,7 +14,7 @@ from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
 from scalehouse.functions.times import period_start, seconds, utc_time
 from scalehouse.operators.dedup import keep_first
-from scalehouse.operators.joins import lacking_keys, union_all
+from scalehouse.operators.joins import lacking_keys, lookup, union_all
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings
 from scalehouse.plans.staging import quality_gate
@@ -66,15 +66,23 @@ def start_retry_filter(
 
 
 def retry_report(accepted: DataFrame, passed: DataFrame, allowance_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Per event in ``passed``: its ``copies`` in ``accepted``, those beyond the allowance, and how many passed."""
-    output = passed.groupBy("event_id").agg(F.min("ingest_ts").alias("first_ingest_ts"), F.count("*").alias("passed"))
-    is_slow = F.col("ingest_ts") >= F.col("first_ingest_ts") + seconds(allowance_s)
+    """Per event its ``copies`` in ``accepted``, how many came beyond the allowance, and how many ``passed``."""
+    arrival, deadline = F.col("ingest_ts"), F.col("deadline")
+    slowly_retried = (
+        accepted.groupBy("event_id")
+        .agg((F.min(arrival) + seconds(allowance_s)).alias("deadline"), F.max(arrival).alias("last_arrival"))
+        .filter(F.col("last_arrival") >= deadline)
+    )
+    copies = lookup(accepted.select("event_id", arrival), slowly_retried, ["event_id"])
     return (
-        accepted.select("event_id", "ingest_ts")
-        .join(output, "event_id")
-        .groupBy("event_id", "first_ingest_ts", "passed")
-        .agg(F.count("*").alias("copies"), F.count_if(is_slow).alias("slow_copies"))
-        .select("event_id", "first_ingest_ts", "copies", "slow_copies", "passed")
+        union_all([copies, passed.select("event_id")])
+        .groupBy("event_id")
+        .agg(
+            F.min(arrival).alias("first_ingest_ts"),
+            F.count(arrival).alias("copies"),
+            F.count_if(arrival >= deadline).alias("slow_copies"),
+            F.count_if(arrival.isNull()).alias("passed"),
+        )
     )
 
 
@@ -144,7 +152,9 @@ def start_provisional_windows(
         newest_s = earlier.agg(F.max("newest_s")).first()[0]
         if newest_s is not None:
             missed = missed.unionByName(_too_late(timed, windows, newest_s - delay_s))
-        run_concurrently(lake.spark, lambda: published.append(windows, origin), lambda: set_aside.append(missed, origin))
+        run_concurrently(
+            lake.spark, lambda: published.append(windows, origin), lambda: set_aside.append(missed, origin)
+        )
         times = earlier.union(timed.select(F.unix_seconds("event_ts")))
         event_clock.replace(times.agg(F.max("newest_s").alias("newest_s")), origin)
 

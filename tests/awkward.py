@@ -107,7 +107,9 @@ def _retry(rng: random.Random, original: dict) -> dict:
 
 def _log(rng: random.Random, readings: list[dict]) -> list[dict]:
     payloads = {row["kafka_offset"]: _payload(rng, row) for row in readings}
-    return [{"msg_value": payloads[row["kafka_offset"]]} | {name: row[name] for name in LOG_METADATA} for row in readings]
+    return [
+        {"msg_value": payloads[row["kafka_offset"]]} | {name: row[name] for name in LOG_METADATA} for row in readings
+    ]
 
 
 def _payload(rng: random.Random, row: dict) -> bytes | None:

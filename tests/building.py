@@ -32,7 +32,9 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text if "-" in text else f"2024-01-01 {text}")
 
 
-def reading(event_id: str | None = "e1", at: str | datetime = "10:07:23", kg: float = 1000.25, delay_s: float = 1, **changes):
+def reading(
+    event_id: str | None = "e1", at: str | datetime = "10:07:23", kg: float = 1000.25, delay_s: float = 1, **changes
+) -> dict:
     """A sound reading of ``kg`` net at a position of its own, which arrives ``delay_s`` after time ``at``."""
     time = utc(at) if isinstance(at, str) else at
     return {

@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
+from operator import itemgetter
 from statistics import fmean, mean, pvariance
 
 import pytest
@@ -15,6 +16,12 @@ from scalehouse.sources.table import Origin
 from tests.building import frame, reading, staged
 from tests.comparing import assert_rows_equal, records, rows, stated_result
 
+MILLISECOND = timedelta(milliseconds=1)
+
+
+def exact_weight(row):
+    return Fraction(row["net_weight_kg"])
+
 
 def grouped(items, key, value):
     groups = defaultdict(list)
@@ -38,7 +45,7 @@ def data_dir(request):
 
 def test_weight_quantiles(spark, data_dir):
     staging = records(stated_result("staging_view", data_dir).select(["site_id", "material_code", "net_weight_kg"]))
-    weights = grouped(staging, lambda row: (row["site_id"], row["material_code"]), lambda row: row["net_weight_kg"])
+    weights = grouped(staging, itemgetter("site_id", "material_code"), itemgetter("net_weight_kg"))
     for site, material, count, least, most, p50, p90, p99 in rows(queries.approx_weight_quantiles(spark, data_dir)):
         own = weights.pop((site, material))
         assert (count, least, most) == (len(own), min(own), max(own))
@@ -48,7 +55,7 @@ def test_weight_quantiles(spark, data_dir):
 
 def test_lag_quantiles(spark, data_dir):
     timed = [row for row in records(stated_result("silver_build", data_dir)) if row["event_ts"]]
-    lags = grouped(timed, lambda row: row["device_id"], lambda row: (row["ingest_ts"] - row["event_ts"]) // timedelta(milliseconds=1))
+    lags = grouped(timed, itemgetter("device_id"), lambda row: (row["ingest_ts"] - row["event_ts"]) // MILLISECOND)
     for device, count, late, most, p50, p95, p99 in rows(queries.approx_ingest_lag(spark, data_dir)):
         own = lags.pop(device)
         assert (count, late, most) == (len(own), sum(lag > 300_000 for lag in own), max(own))
@@ -116,7 +123,7 @@ def weighings(spark):
 
 def test_control_limits(weighings):
     expected = []
-    groups = grouped(records(weighings), lambda r: (r["device_id"], r["material_code"]), lambda r: Fraction(r["net_weight_kg"]))
+    groups = grouped(records(weighings), itemgetter("device_id", "material_code"), exact_weight)
     for key, weights in groups.items():
         kept = weights
         for _ in range(10):
@@ -130,7 +137,7 @@ def test_control_limits(weighings):
 
 def test_load_classes(weighings):
     expected = []
-    for device, weights in grouped(records(weighings), lambda r: r["device_id"], lambda r: Fraction(r["net_weight_kg"])).items():
+    for device, weights in grouped(records(weighings), itemgetter("device_id"), exact_weight).items():
         centres = [mean(weights) * Fraction(halves, 2) for halves in (1, 2, 3)]
         for _ in range(10):
             members = [[], [], []]

@@ -62,7 +62,11 @@ def test_refreshes_equal_a_full_build_in_any_arrival_order(lake):
 
 def test_displaced_reading_leaves_nothing_behind(lake):
     elsewhere = {"site_id": "SITE_B", "device_id": "SCL-SITE_B-02", "device_status": "FAULT"}
-    first = [reading("moved", "2024-01-05 08:00:00", **elsewhere), reading("light", kg=5), reading("heavy", kg=900, delay_s=9)]
+    first = [
+        reading("moved", "2024-01-05 08:00:00", **elsewhere),
+        reading("light", kg=5),
+        reading("heavy", kg=900, delay_s=9),
+    ]
     earlier_copies = [reading("moved", kg=7), reading("heavy", kg=6, delay_s=0, device_status="FAULT")]
     deliver(lake, first)
     gold.build_gold(lake, NOON)

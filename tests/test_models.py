@@ -74,8 +74,8 @@ def test_health_clusters_are_tight(spark, large_dir):
     devices = records(queries.device_health_clusters(spark, large_dir))
     staging = stated_result("staging_view", large_dir).select(["device_id", "device_status", "is_late"]).to_pandas()
     expected = [
-        (device, len(own), own.device_status.eq("FAULT").mean(), own.device_status.eq("CALIB_WARN").mean(), own.is_late.eq(True).mean())
-        for device, own in staging.groupby("device_id")
+        (device, len(own), *(own.device_status.eq(s).mean() for s in ("FAULT", "CALIB_WARN")), own.late.mean())
+        for device, own in staging.assign(late=staging.is_late.eq(True)).groupby("device_id")
         if len(own) >= 20
     ]
     assert_rows_equal([list(row.values())[:5] for row in devices], expected)

@@ -30,7 +30,8 @@ def test_limits_break_ties_the_same_way_every_time(staging):
     recent = panels.recent_throughput(throughput(staging, NOON), sites, limit=2)
     assert rows(recent, "row_rank", "site_id") == [(1, "SITE_A"), (2, "SITE_B")]
     assert rows(panels.throughput_pivot(recent, sites)) == [(utc("10:05:00"), 1, 1, 0)]
-    assert rows(panels.recent_readings(Star.derive(staging, NOON), None, 2), "row_rank", "event_id") == [(1, "e0"), (2, "e1")]
+    newest = panels.recent_readings(Star.derive(staging, NOON), None, limit=2)
+    assert rows(newest, "row_rank", "event_id") == [(1, "e0"), (2, "e1")]
 
 
 def test_history_of_one_device(spark, awkward_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scalehouse.operators.asof import join_as_of
 from scalehouse.operators.joins import having_keys, lacking_keys, lookup, narrow_to_keys
-from scalehouse.operators.keys import new_ordinal_keys
+from scalehouse.operators.keys import extend_keys
 from scalehouse.operators.ordering import Ordered, number_rows
 from scalehouse.operators.sessions import merge_sessions
 from scalehouse.schemas import SITE_KEYS
@@ -65,15 +65,19 @@ def test_hot_key_is_cut_into_balanced_slices(skewed):
 
 
 def test_rows_are_numbered_across_slices(skewed):
-    assert rows(number_rows(skewed, ["step"], "number", after=40), "step", "number") == [(n, n + 41) for n in range(900)]
+    numbered = number_rows(skewed, ["step"], "number", after=40)
+    assert rows(numbered, "step", "number") == [(step, step + 41) for step in range(900)]
     assert rows(number_rows(skewed.limit(0), ["step"], "number")) == []
 
 
-def test_new_members_are_numbered_in_code_point_order_after_the_given(spark):
+def test_new_members_are_numbered_in_code_point_order_after_the_given(spark, lake):
     members = frame(spark, [(m,) for m in ["b", None, "\U0001f9f1", "Ａ", "B", "old", "b"]], {"site_id": "string"})
-    given = frame(spark, [(2, "old"), (7, "unused")], SITE_KEYS)
-    expected = [(8, "B"), (9, "b"), (10, "Ａ"), (11, "\U0001f9f1"), (12, None)]
-    assert rows(new_ordinal_keys(members, "site_id", "site_sk", given)) == expected
+    given, table = [(2, "old"), (7, "unused")], lake.table("keys", SITE_KEYS)
+    table.append(frame(spark, given, SITE_KEYS))
+    for _ in range(2):
+        extend_keys(table, members)
+    assert rows(table.read()) == [*given, (8, "B"), (9, "b"), (10, "Ａ"), (11, "\U0001f9f1"), (12, None)]
+    assert table.version == 2
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -105,12 +109,14 @@ def test_as_of_join_equals_a_search_of_all_versions(spark, seed):
     probes = [(key, time) for key in ("a", "b", "unknown", None) for time in [None, *range(-2, 1150)]]
 
     def search(key, time):
-        valid = [(s, v) for k, v, s, e in spans if k == key and time is not None and s <= time and (e is None or time < e)]
+        started = [span for span in spans if span[0] == key and time is not None and span[2] <= time]
+        valid = [(start, version) for _, version, start, end in started if end is None or time < end]
         return max(valid)[1] if valid else None
 
+    probe_schema = {"n": "int", "key": "string", "at": "timestamp_ntz"}
     version_schema = {"key": "string", "id": "string", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"}
     joined = join_as_of(
-        frame(spark, [(n, k, second(t)) for n, (k, t) in enumerate(probes)], {"n": "int", "key": "string", "at": "timestamp_ntz"}),
+        frame(spark, [(n, key, second(time)) for n, (key, time) in enumerate(probes)], probe_schema),
         frame(spark, [(k, v, second(s), second(e)) for k, v, s, e in spans], version_schema),
         key="key",
         time="at",
@@ -122,8 +128,10 @@ def test_as_of_join_equals_a_search_of_all_versions(spark, seed):
 
 
 def test_sessions_join_at_exactly_the_gap_and_absorb_what_they_cover(spark):
-    spans = [("a", 0, 0), ("a", 300, 300), ("a", 601, 601), ("b", 0, 2000), ("b", 900, 900), ("b", 2300, 2400), ("b", 2701, 2701)]
+    spans = [("a", 0, 0), ("a", 300, 300), ("a", 601, 601)]
+    spans += [("b", 0, 2000), ("b", 900, 900), ("b", 2300, 2400), ("b", 2701, 2701)]
     schema = {"key": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "n": "int"}
-    merged = merge_sessions(frame(spark, [(k, second(s), second(e), 1) for k, s, e in spans], schema), "key", 300, ["n"])
+    singles = frame(spark, [(key, second(start), second(end), 1) for key, start, end in spans], schema)
+    merged = merge_sessions(singles, "key", 300, ["n"])
     expected = [("a", 0, 300, 2), ("a", 601, 601, 1), ("b", 0, 2400, 3), ("b", 2701, 2701, 1)]
     assert_rows_equal(rows(merged), [(k, second(s), second(e), n) for k, s, e, n in expected])

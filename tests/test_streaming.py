@@ -112,9 +112,11 @@ def test_retry_filter_passes_the_first_copy_and_forgets_it(lake, monkeypatch):
         [reading(delay_s=30.999), reading("e2", delay_s=200)],
         [reading(delay_s=500)],
     ]
-    replay([frame(lake.spark, part) for part in instalments], crashing_once(watermarked.start_retry_filter, lake, monkeypatch))
+    start = crashing_once(watermarked.start_retry_filter, lake, monkeypatch)
+    replay([frame(lake.spark, part) for part in instalments], start)
     passed = rows(watermarked.retry_free_table(lake).read(), "event_id", "ingest_ts")
-    assert [(event, (at - utc("10:07:23")).total_seconds()) for event, at in passed] == [("e1", 1), ("e1", 500), ("e2", 200)]
+    delays = [(event, (arrival - utc("10:07:23")).total_seconds()) for event, arrival in passed]
+    assert delays == [("e1", 1), ("e1", 500), ("e2", 200)]
 
 
 def test_retry_report_accounts_for_every_event(spark, awkward_dir):
@@ -152,10 +154,11 @@ def test_provisional_window_is_published_once_after_the_delay(lake):
 
 
 def test_every_reading_is_either_published_or_set_aside(lake, monkeypatch):
-    rng, origin = random.Random(5), utc("10:00:00")
+    rng = random.Random(5)
+    weighings = [(rng.choice(["SITE_A", None]), utc("10:00:00") + timedelta(seconds=20 * n)) for n in range(240)]
     readings = [
-        reading(f"e{n}", origin + timedelta(seconds=20 * n), delay_s=rng.choice([1, 100, 900]), site_id=rng.choice(["A", None]))
-        for n in range(240)
+        reading(f"e{n}", time, delay_s=rng.choice([1, 100, 900]), site_id=site)
+        for n, (site, time) in enumerate(weighings)
     ]
     readings.sort(key=lambda row: row["ingest_ts"])
     instalments = [readings[:80], readings[80:160], [*readings[160:], reading("flush", "23:00:00")]]
@@ -164,7 +167,7 @@ def test_every_reading_is_either_published_or_set_aside(lake, monkeypatch):
 
     published = watermarked.provisional_table(lake).read()
     report = records(watermarked.provisional_report(published, watermarked.set_aside_table(lake).read()))
-    expected = Counter((row["site_id"], origin + timedelta(minutes=int(row["event_id"][1:]) // 15 * 5)) for row in readings)
-    assert {(row["site_id"], row["window_start"]): row["reading_count"] + row["set_aside_count"] for row in report} == expected
+    accounted = {(row["site_id"], row["window_start"]): row["reading_count"] + row["set_aside_count"] for row in report}
+    assert accounted == Counter((site, time.replace(minute=time.minute // 5 * 5, second=0)) for site, time in weighings)
     assert sum(row["set_aside_count"] for row in report) > 0
     assert published.count() == sum(row["published"] for row in report)
