@@ -31,7 +31,9 @@ _DECILE_RANGE_SIGMAS = 2.563
 # A scale that always shows the same weight is still allowed to vary by this share of it, or this many kg.
 _MIN_RELATIVE_SPREAD = 0.01
 _MIN_SPREAD_KG = 0.1
-_QUANTILE_ACCURACY = 1000
+# Quantiles are taken over weights in steps of 0.2%. A group then has under 5000 values to count, and unlike
+# a sketch's, the result does not depend on how the rows are partitioned.
+_LOG_STEP = 0.002
 
 
 def anomaly_scores(staging: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
@@ -87,7 +89,8 @@ def _spread(readings: DataFrame, keys: Sequence[str], **habits: str) -> DataFram
     """Per group with enough history, the median and a robust standard deviation of each named weight."""
     measures = []
     for weight, habit in habits.items():
-        deciles = F.percentile_approx(weight, [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
+        steps = F.percentile(F.rint(F.log1p(weight) / _LOG_STEP).cast("int"), [0.1, 0.5, 0.9])
+        deciles = [F.expm1(steps[index] * _LOG_STEP) for index in range(3)]
         sigma = (deciles[2] - deciles[0]) / _DECILE_RANGE_SIGMAS
         floor = F.greatest(deciles[1] * _MIN_RELATIVE_SPREAD, F.lit(_MIN_SPREAD_KG))
         measures += [deciles[1].alias(f"{habit}_median"), F.greatest(sigma, floor).alias(f"{habit}_sigma")]

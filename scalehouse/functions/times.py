@@ -47,6 +47,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_S).cast("int"))
 
 
+def date_of(column: str, kind: str) -> Column:
+    """The UTC date of a column that holds instants, UTC times or dates, as its type ``kind`` says."""
+    return utc_date(column) if kind == "timestamp" else F.to_date(column)
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Whole seconds between two UTC times, cut toward zero."""
     return (end - start).cast("bigint")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -34,21 +35,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def narrow_to_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``.
-
-    Put this before a join of a large table with a batch, so that the table is scanned but not shuffled.
-    Keys travel as 8-byte hashes, which makes the row count a true bound on the broadcast. Beyond the
-    bound all rows pass, and the join that follows does the work alone.
-    """
-    if wanted.count() * _FIELD_BYTES > max_bytes:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_key_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
-
-
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, null keys included."""
     return join_null_safe(narrow_to_keys(rows, wanted, keys), wanted.select(*keys), keys, "left_semi")

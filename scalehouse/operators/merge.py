@@ -6,11 +6,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import having_keys, join_null_safe, lacking_keys, narrow_to_keys, union_all
+from scalehouse.operators.joins import having_keys, join_null_safe, lacking_keys, union_all
+from scalehouse.operators.pruning import narrow_to_days, narrow_to_keys
 from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin, Table
 
 
+def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` are in ``wanted``. Of a time series, only the days wanted are read."""
+    rows = table.read()
+    for time in set(table.sort_by).intersection(keys):
+        rows = narrow_to_days(rows, time, wanted.select(time))
+    return having_keys(rows, wanted, keys)
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -72,7 +81,7 @@ def accumulate(
         touched = deltas if restart is None else union_all([deltas.select(*keys), restart.select(*keys)])
         if origin is None and touched.isEmpty():
             return
-        with cached(having_keys(table.read(), touched, keys)) as stored:
+        with cached(stored_rows(table, touched, keys)) as stored:
             continued = stored if restart is None else lacking_keys(stored, restart, keys)
             table.merge(combine(union_all([continued, deltas])), stored.select(*keys), origin)
 

@@ -1,0 +1,57 @@
+"""Cheap ways to discard most of a large table before it meets a batch. Neither ever drops a wanted row."""
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from scalehouse.functions.times import DAY_S, date_of, utc_time
+
+# 2^21 words of 64 bits let about one stranger in thirty through when there are 16 million keys.
+FILTER_WORDS = 2**21
+MAX_DAY_RANGES = 32
+
+_BITS_PER_KEY = 3
+_MAX_DAYS = 1000
+
+
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose key is not in ``wanted``. Follow it with an exact join.
+
+    The wanted keys are folded into a blocked Bloom filter with one row per 64-bit word. The broadcast thus
+    has at most ``words`` rows of two numbers however many keys there are; more keys only let more rows pass.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftrightunsigned(key_hash, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftrightunsigned(key_hash, 6 * index).bitwiseAND(63).cast("int") for index in range(_BITS_PER_KEY))
+    one = F.lit(1).cast("bigint")
+    mask = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(bloom), may_be_wanted, "left_semi")
+
+
+def narrow_to_days(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
+    """Drop the ``rows`` whose ``time`` is on none of the UTC dates that the one column of ``wanted`` touches.
+
+    The dates become a few ranges that a Parquet scan can skip files by. If they are too many or too
+    scattered for that, all rows pass.
+    """
+    days = wanted.select(F.unix_date(date_of(*wanted.dtypes[0]))).dropna().distinct().take(_MAX_DAYS + 1)
+    numbers = {number for (number,) in days}
+    starts = sorted(day for day in numbers if day - 1 not in numbers)
+    ends = sorted(day + 1 for day in numbers if day + 1 not in numbers)
+    if len(numbers) > _MAX_DAYS or len(starts) > MAX_DAY_RANGES:
+        return rows
+
+    column, kind = F.col(time), dict(rows.dtypes)[time]
+
+    def midnight(day: int) -> Column:
+        instant = F.timestamp_seconds(F.lit(day * DAY_S))
+        return instant if kind == "timestamp" else utc_time(instant).cast(kind)
+
+    ranges = ((column >= midnight(start)) & (column < midnight(end)) for start, end in zip(starts, ends))
+    return rows.filter(reduce(operator.or_, ranges, F.lit(False)))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import join_null_safe, narrow_to_keys
+from scalehouse.operators.joins import join_null_safe
+from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.sources.table import Table
 
 

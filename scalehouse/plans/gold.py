@@ -24,7 +24,8 @@ def build_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
     """Rebuild dimensions, fact and rollups from all of stored Silver, and return the test results.
 
     Any earlier build is replaced and keys are numbered afresh. The device history, which cannot be derived
-    again, is left alone. :func:`refresh_gold` can continue from the result.
+    again, is left alone. :func:`refresh_gold` can continue from the result, but a build that stopped
+    halfway has to be run again.
     """
     build_models(lake, changes_in_silver(lake.silver, after=None), run_time)
     return check_gold(lake, run_time)

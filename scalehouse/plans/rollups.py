@@ -16,8 +16,9 @@ from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
 from scalehouse.functions.times import instant_literal, period_start, seconds
-from scalehouse.operators.joins import having_keys, join_null_safe, lacking_keys, narrow_to_keys, union_all
-from scalehouse.operators.merge import accumulate
+from scalehouse.operators.joins import join_null_safe, lacking_keys, union_all
+from scalehouse.operators.merge import accumulate, stored_rows
+from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.plans.staging import StagedChanges, changes_after_high_water
 from scalehouse.runtime import cached, checkpointed
 from scalehouse.sources.lakehouse import Lakehouse
@@ -139,7 +140,7 @@ def settle_site_daily(lake: Lakehouse, run_time: datetime) -> None:
         return
     changed = union_all(rows for rows in (changes.added, changes.removed) if rows is not None)
     with cached(changed.select(*_SITE_DAY).distinct()) as days:
-        daily.merge(_finish_days(having_keys(detail.read(), days, _SITE_DAY), run_time), days, origin)
+        daily.merge(_finish_days(stored_rows(detail, days, _SITE_DAY), run_time), days, origin)
 
 
 def refresh_throughput(lake: Lakehouse, staging: DataFrame, run_no: int, run_time: datetime) -> None:
@@ -169,7 +170,7 @@ def _update_tallies(
     stale = None
     if changes.displaced is not None:
         stale = checkpointed(grain.assign(changes.displaced).select(*grain.keys).distinct())
-        same_days = grain.assign(changes.staged_on(stale.select(F.to_date(grain.bucket).alias("day"))))
+        same_days = grain.assign(changes.staged_on(stale.select(grain.bucket)))
         recounts = grain.tally(narrow_to_keys(same_days, stale, grain.keys), run_no)
         recounts = join_null_safe(recounts, stale, grain.keys, "left_semi")
         deltas = lacking_keys(deltas, stale, grain.keys).unionByName(recounts)

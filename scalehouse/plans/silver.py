@@ -69,7 +69,7 @@ def upsert_silver(silver: Table, accepted: DataFrame, origin: Origin | None = No
 def follow_bronze(lake: Lakehouse) -> None:
     """Upsert into Silver whatever the stored Bronze table has gained since Silver last looked."""
     origin = Origin("bronze", lake.bronze.version)
-    if not lake.silver.has_applied(origin):
+    if origin.position > 0 and not lake.silver.has_applied(origin):
         gained = lake.bronze.changes(lake.silver.position(origin.source), origin.position)
         upsert_silver(lake.silver, gained.added, origin)
 

@@ -2,15 +2,15 @@
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.rules import passes_quality_gate
-from scalehouse.functions.times import DAY_S, utc_literal, utc_time
+from scalehouse.functions.times import utc_literal, utc_time
 from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.merge import upsert
+from scalehouse.operators.pruning import narrow_to_days
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.silver import ARRIVAL_ORDER, DISPLACED_COLUMNS, flag_readings
 from scalehouse.runtime import cached
@@ -20,8 +20,6 @@ from scalehouse.sources.table import Origin, Table
 STAGING_VIEW = "staging_view"
 SILVER_SOURCE = "silver"
 
-_MAX_DAY_FILTERS = 64
-
 
 def quality_gate(silver: DataFrame) -> DataFrame:
     """The Silver rows that pass both quality flags. Late rows and rows without a time stay."""
@@ -68,17 +66,8 @@ class StagedChanges:
     origin: Origin | None = None
 
     def staged_on(self, days: DataFrame) -> DataFrame:
-        """At least the staged rows whose event date is in the one column of ``days``.
-
-        A few days become time ranges that the Parquet scan can skip by; many days mean a full scan.
-        """
-        numbers = days.select(F.unix_date(days.columns[0])).dropna().distinct().take(_MAX_DAY_FILTERS + 1)
-        if len(numbers) > _MAX_DAY_FILTERS:
-            return stage(self.silver)
-        midnights = [(F.lit(day * DAY_S), F.lit((day + 1) * DAY_S)) for (day,) in numbers]
-        time = F.col("event_ts")
-        ranges = ((time >= F.timestamp_seconds(start)) & (time < F.timestamp_seconds(end)) for start, end in midnights)
-        return stage(self.silver.filter(reduce(operator.or_, ranges, F.lit(False))))
+        """At least the staged rows of the event dates that the one column of ``days`` touches."""
+        return stage(narrow_to_days(self.silver, "event_ts", days))
 
 
 def changes_in_silver(silver: Table, after: int | None, up_to: int | None = None) -> StagedChanges:

@@ -11,9 +11,9 @@ from scalehouse.functions.measures import rate
 from scalehouse.functions.rules import gross_in_range
 from scalehouse.functions.times import utc_time
 from scalehouse.operators.checks import broken_rules, orphans, repeated_values
-from scalehouse.operators.joins import narrow_to_keys, union_all
+from scalehouse.operators.joins import union_all
 from scalehouse.operators.ordering import Ordered
-from scalehouse.runtime import checkpointed
+from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.schemas import LOG_POSITION, PAYLOAD
 
 
@@ -23,7 +23,7 @@ def repeated_events(readings: DataFrame) -> DataFrame:
     One variant means harmless retries; more mean copies that disagree. A first pass over the ids alone
     keeps the payloads of unrepeated events, the great majority, out of the shuffles.
     """
-    repeated = checkpointed(repeated_values(readings, "event_id"))
+    repeated = repeated_values(readings, "event_id")
     deliveries = (
         narrow_to_keys(readings.filter(F.isnotnull("event_id")), repeated, ["event_id"])
         .groupBy(*PAYLOAD, *LOG_POSITION, "ingest_ts")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from scalehouse import schemas
 from scalehouse.runtime import scratch_folder
-from scalehouse.sources.layouts import DatedTable, SiteStatusTable
+from scalehouse.sources.layouts import DatedTable, SeriesTable, SiteStatusTable
 from scalehouse.sources.table import Table
 
 
@@ -37,16 +37,17 @@ class Lakehouse:
             rebalance=True,
         )
         bookkeeping = schemas.REFRESH_STAMP | schemas.ROLLUP_LINEAGE
-        self.throughput = self.table(
-            "gold/agg_throughput_5m", schemas.THROUGHPUT | bookkeeping, ["site_id", "window_start"]
+        self.throughput = self.series(
+            "gold/agg_throughput_5m", schemas.THROUGHPUT | bookkeeping, ["site_id"], "window_start"
         )
-        self.site_daily = self.table(
-            "gold/agg_site_daily", schemas.SITE_DAILY | bookkeeping, ["site_id", "event_date"]
+        self.site_daily = self.series(
+            "gold/agg_site_daily", schemas.SITE_DAILY | bookkeeping, ["site_id"], "event_date"
         )
-        self.site_daily_detail = self.table(
+        self.site_daily_detail = self.series(
             "gold/site_daily_detail",
             schemas.SITE_DAILY_DETAIL | schemas.ROLLUP_LINEAGE,
-            ["site_id", "event_date", "device_id", "material_code"],
+            ["site_id", "device_id", "material_code"],
+            "event_date",
         )
         self.test_results = self.table("gold/test_results", schemas.TEST_RESULT | {"tested_at": "timestamp"})
 
@@ -59,6 +60,10 @@ class Lakehouse:
         """An unpartitioned table under the root, such as ``live/alerts``."""
         return Table(self.spark, f"{self.root}/{name}", schema, keys)
 
+    def series(self, name: str, schema: schemas.Schema, per: Sequence[str], time: str) -> Table:
+        """A table under the root with one row for each value of the ``per`` columns and ``time``."""
+        return SeriesTable(self.spark, f"{self.root}/{name}", schema, [*per, time], time=time)
+
     def tables(self) -> dict[str, Table]:
         """The standing tables by attribute name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}

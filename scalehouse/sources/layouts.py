@@ -1,15 +1,23 @@
-"""Tables whose files are partitioned, or whose columns may grow."""
+"""Tables whose files are sorted or partitioned, or whose columns may grow."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalehouse.functions.times import utc_date
+from scalehouse.functions.times import date_of
 from scalehouse.schemas import Schema
 from scalehouse.sources.table import Table
 
 
+class SeriesTable(Table):
+    """A table whose files are sorted by its ``time`` column, so that time filters skip by Parquet statistics."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], *, time: str):
+        super().__init__(spark, path, schema, keys)
+        self.sort_by = (time,)
+
+
 class DatedTable(Table):
     """A table with one folder per UTC date of its ``time`` column; the folders are named ``date_column``.
 
@@ -35,8 +43,7 @@ class DatedTable(Table):
 
     def _to_files(self, rows: DataFrame) -> DataFrame:
         (time,), (date_column,) = self.sort_by, self.partition_by
-        day = utc_date(time) if self.schema[time] == "timestamp" else F.to_date(time)
-        return super()._to_files(rows).withColumn(date_column, day)
+        return super()._to_files(rows).withColumn(date_column, date_of(time, self.schema[time]))
 
 
 class SiteStatusTable(Table):

@@ -59,7 +59,8 @@ def decode(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     parsed = F.from_json(F.col("msg_value").cast("string"), ddl({**PAYLOAD, "_flawed": "string"}), _STRICT_JSON)
     # The parser reports one mistyped member like a broken payload, so those few get a second look.
-    is_object = F.isnotnull("parsed") & (F.isnull("parsed._flawed") | F.json_object_keys("parsed._flawed").isNotNull())
+    well_formed = F.expr("json_object_keys(parsed._flawed) IS NOT NULL AND try_parse_json(parsed._flawed) IS NOT NULL")
+    is_object = F.isnotnull("parsed") & (F.isnull("parsed._flawed") | well_formed)
     return (
         log.withColumn("parsed", evaluated_once(parsed))
         .withColumn("reading", evaluated_once(F.when(is_object, F.col("parsed"))))

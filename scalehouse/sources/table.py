@@ -156,7 +156,8 @@ class Table:
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, everything: bool = False) -> None:
         """Rewrite each run of batches with small files as one batch with files near ``target_bytes``.
 
-        ``everything`` also rewrites well-sized batches, which clears all withdrawn keys.
+        A large batch that was compacted before waits until as much again has come, so that no row is rewritten
+        often. ``everything`` rewrites the whole table, which also clears all withdrawn keys.
         """
         live = _live(self._committed())
         usage = {batch: self._storage.usage(self._folder("rows", batch)) for batch in live}
@@ -165,10 +166,18 @@ class Table:
             data_files = max(usage[batch].files - 1, 1)
             return everything or usage[batch].bytes / data_files < target_bytes / 2
 
+        def size(batches: Sequence[_Batch]) -> int:
+            return sum(usage[batch].bytes for batch in batches)
+
+        def can_wait(batch: _Batch, newer: Sequence[_Batch]) -> bool:
+            return batch.source == _COMPACTION and (not newer or size([batch]) > max(size(newer), target_bytes))
+
         for rewrite, group in groupby(live, needs_rewrite):
             run = list(group)
-            if rewrite and (len(run) > 1 or run[0].source != _COMPACTION):
-                self._rewrite(run, math.ceil(sum(usage[batch].bytes for batch in run) / target_bytes))
+            while run and not everything and can_wait(run[0], run[1:]):
+                del run[0]
+            if rewrite and run:
+                self._rewrite(run, math.ceil(size(run) / target_bytes))
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded batches and of failed attempts, for a retention job to expire.

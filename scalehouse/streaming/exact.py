@@ -14,7 +14,8 @@ from scalehouse import schemas
 from scalehouse.domain import SESSION_GAP_S
 from scalehouse.functions.measures import is_fault
 from scalehouse.functions.times import period_number, seconds
-from scalehouse.operators.joins import having_keys, lacking_keys, narrow_to_keys, union_all
+from scalehouse.operators.joins import having_keys, lacking_keys, union_all
+from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.operators.sessions import merge_sessions
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.rollups import update_throughput
@@ -39,7 +40,7 @@ _SESSION_TOTALS = ("reading_count", "fault_count", "total_net_weight_kg")
 
 def throughput_table(lake: Lakehouse) -> Table:
     """One row per site and five-minute window of event time."""
-    return lake.table("live/throughput", schemas.THROUGHPUT | schemas.ROLLUP_LINEAGE, ["site_id", "window_start"])
+    return lake.series("live/throughput", schemas.THROUGHPUT | schemas.ROLLUP_LINEAGE, ["site_id"], "window_start")
 
 
 def start_throughput(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -102,7 +102,7 @@ def mark_stale(states: DataFrame, as_of: datetime, limit_s: int = domain.MAX_FRE
 
 def reject_rate_table(lake: Lakehouse) -> Table:
     """One row per site and sliding hour of ingest time."""
-    return lake.table("live/reject_rate", REJECT_WINDOW, ["site_id", "window_start"])
+    return lake.series("live/reject_rate", REJECT_WINDOW, ["site_id"], "window_start")
 
 
 def start_reject_rate(

@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session whose time zone is not UTC, because no result may depend on it."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run many tiny jobs, on which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

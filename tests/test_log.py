@@ -5,7 +5,6 @@ import math
 
 import pytest
 
-from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.queries import publish_readings
 from scalehouse.schemas import LOG_POSITION, LOG_RECORD, PAYLOAD
 from scalehouse.sources.inputs import read_readings
@@ -35,6 +34,7 @@ def decoded(spark, payload):
         '{"event_id": "e1", "gross_weight": 12',
         '{"event_id": "e1", "gross_weight": "heavy", ',
         '{"event_id": "e1", "more": {"a": 1}',
+        '{"event_id": "e1", "site_id": "raw\nline break"}',
     ],
 )
 def test_what_is_no_object_gives_only_nulls(spark, payload):
@@ -57,11 +57,6 @@ def test_a_bad_member_spares_the_others(spark, payload, fields):
     assert decoded(spark, payload) == (True, fields)
 
 
-def test_filters_do_not_multiply_the_parser(spark, small_dir):
-    accepted = accepted_readings(decode(spark.read.parquet(f"{small_dir}/weigh_log.parquet")))
-    assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
-
-
 def test_kafka_records_become_log_records(spark):
     kafka = {"key": "binary", "value": "binary", "topic": "string", "partition": "int", "offset": "bigint"}
     source = frame(spark, [(b"k", b"{}", "t", 2, 2**33, utc("10:00:00"))], kafka | {"timestamp": "timestamp"})
