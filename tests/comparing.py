@@ -1,6 +1,7 @@
 """Compare results as bags of rows, with times in UTC and a tolerance for doubles only."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -39,16 +40,17 @@ def in_order(tuples: Iterable[Sequence]) -> list[tuple]:
 
 def assert_rows_equal(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Fail unless both hold the same rows equally often."""
-    actual, expected = in_order(actual), in_order(expected)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or (len(got) == len(wanted) and all(map(_same, got, wanted))), f"{got}\n!= {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    got, wanted = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    surplus, missing = in_order((got - wanted).elements()), in_order((wanted - got).elements())
+    assert len(surplus) == len(missing), f"{got.total()} rows, not {wanted.total()}: {surplus[:2]} for {missing[:2]}"
+    for found, stated in zip(surplus, missing):
+        assert len(found) == len(stated) and all(map(_same, found, stated)), f"{found}\n!= {stated}"
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Fail unless both results have the same columns in the same order, and the same rows."""
     assert actual.schema.names == expected.schema.names
-    assert_rows_equal(rows(actual), rows(expected))
+    assert_rows_equal(*([tuple(row.values()) for row in records(result)] for result in (actual, expected)))
 
 
 def stated_result(name: str, data_dir: str) -> pa.Table:

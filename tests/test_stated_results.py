@@ -1,5 +1,7 @@
 """Every ready-made query whose result plain SQL can state must return exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scalehouse.catalog import ready_made_queries
@@ -10,13 +12,29 @@ QUERIES = ready_made_queries()
 STATED = [name for name in QUERIES if name in stated_names()]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases by folder and query. One small query keeps few cores busy, so they overlap."""
+
+    def run(name, data_dir):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["folder"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-def test_query_returns_what_its_sql_states(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(QUERIES[name](spark, data_dir), stated_result(name, data_dir))
+def test_query_returns_what_its_sql_states(results, request, folder, name):
+    assert_same(results[folder, name].result(), stated_result(name, request.getfixturevalue(folder)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_other_queries_give_no_rows_without_input(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_other_queries_give_no_rows_without_input(results, folder, name):
+    assert results[folder, name].result().num_rows == 0
