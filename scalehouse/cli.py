@@ -20,7 +20,7 @@ from scalehouse.runtime import build_session, cached
 from scalehouse.schemas import READING, ddl
 from scalehouse.sources import log
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.streaming import exact, monitors, watermarked
+from scalehouse.streaming import exact, monitors, provisional, retries
 from scalehouse.streaming.ingest import start_ingestion
 
 LIVE_JOBS = {
@@ -29,8 +29,8 @@ LIVE_JOBS = {
     "reject-rate": monitors.start_reject_rate,
     "throughput": exact.start_throughput,
     "sessions": exact.start_sessions,
-    "retry-filter": watermarked.start_retry_filter,
-    "provisional-windows": watermarked.start_provisional_windows,
+    "retry-filter": retries.start_retry_filter,
+    "provisional-windows": provisional.start_provisional_windows,
 }
 
 _SHOWN_ROWS = 50

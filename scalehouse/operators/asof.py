@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import join_null_safe, union_all
+from scalehouse.operators.joins import join_null_safe, lookup, union_all
 from scalehouse.operators.ordering import Ordered, number_rows
 from scalehouse.runtime import checkpointed
 
@@ -74,23 +74,20 @@ def _best_covering(points: DataFrame, ranges: DataFrame) -> DataFrame:
     point lies in exactly one block per length. That makes the search an equi-join whose size grows with
     the logarithm of the longest range, however many ranges overlap.
     """
+    # At each level a range is a run of whole blocks. Only a block at its end that lacks its twin is kept,
+    # because twins make up one block of the next level.
+    unpaired = F.expr("array(if((low & 1) = 1, low, NULL), if((high & 1) = 1, high - 1, NULL))")
     blocks = checkpointed(
         ranges.filter("low < high")
         .withColumn("level", F.expr("explode(sequence(0, length(bin(high - low)) - 1))"))
-        .selectExpr(
-            "level", "version", "shiftright(low - 1, level) + 1 AS low", "shiftright(high, level) AS high"
-        )
+        .selectExpr("level", "version", "shiftright(low - 1, level) + 1 AS low", "shiftright(high, level) AS high")
         .filter("low < high")
-        .withColumn("block", F.expr("explode(array(if(low % 2 = 1, low, NULL), if(high % 2 = 1, high - 1, NULL)))"))
+        .withColumn("block", F.explode(unpaired))
         .filter("block IS NOT NULL")
         .groupBy("level", "block")
         .agg(F.max("version").alias("version"))
     )
     top_level = blocks.agg(F.max("level")).first()[0] or 0
-    return (
-        points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
-        .withColumn("block", F.expr("shiftright(place, level)"))
-        .join(blocks, ["level", "block"], "left")
-        .groupBy(*points.columns)
-        .agg(F.max("version").alias("version"))
-    )
+    probes = points.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(top_level))))
+    found = lookup(probes.withColumn("block", F.expr("shiftright(place, level)")), blocks, ["level", "block"])
+    return found.groupBy(*points.columns).agg(F.max("version").alias("version"))

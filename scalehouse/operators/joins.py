@@ -52,7 +52,7 @@ def lookup(
     how: str = "left",
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Attach the columns of a flat ``table`` with one row per key, in a left or an inner join.
+    """Attach the columns of a ``table`` with one row per key, in a left or an inner join.
 
     The table is computed once, measured, and broadcast if it is small. Otherwise the join is shuffled,
     and each of the most frequent keys of ``rows`` is salted over many tasks. Null keys match nothing.
@@ -70,6 +70,8 @@ def lookup(
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    rows, *text_bytes = table.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    """Fixed-width fields are counted, and the others measured as text."""
+    varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
+    sizes = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    rows, *text_bytes = table.agg(F.count("*"), *sizes).first()
     return rows * _FIELD_BYTES * (len(table.columns) + 1) + sum(size or 0 for size in text_bytes)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.functions.times import instant_literal
-from scalehouse.runtime import scratch_folder
+from scalehouse.runtime import scratch_folder, setting
+from scalehouse.sources.files import Storage
 
 # Small row groups let even an instalment of a few files be read by many tasks.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
+_PARTITION_BYTES = 16 * 1024 * 1024
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -38,6 +41,14 @@ def replay(
     inbox = f"{scratch_folder(spark)}/inbox"
     for index, instalment in enumerate(instalments):
         instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
-        start(spark.readStream.schema(instalment.schema).parquet(inbox)).awaitTermination()
+        with setting(spark, _SHUFFLE_PARTITIONS, str(_partitions_for(spark, inbox))):
+            query = start(spark.readStream.schema(instalment.schema).parquet(inbox))
+        query.awaitTermination()
         if after_each:
             after_each(index)
+
+
+def _partitions_for(spark: SparkSession, inbox: str) -> int:
+    """No more partitions than the data needs. Spark cannot merge those of a stream, and each has a state store."""
+    needed = max(spark.sparkContext.defaultParallelism, Storage(spark, inbox).usage(inbox).bytes // _PARTITION_BYTES)
+    return min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

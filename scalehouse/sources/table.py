@@ -69,6 +69,10 @@ class _Batch(NamedTuple):
         last, first, position, attempt, source = folder.removeprefix("batch=").split("_", 4)
         return cls(int(last), int(first), int(position), attempt, source)
 
+    @property
+    def compacted(self) -> bool:
+        return self.source == _COMPACTION
+
     @property
     def folder(self) -> str:
         """The folder name; names sort in the order of writing."""
@@ -115,8 +119,7 @@ class Table:
 
     def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
         """The rows now, or at an earlier ``version``. ``where`` may also use the partition columns."""
-        batches = [batch for batch in self._committed() if version is None or batch.last <= version]
-        return self._rows(_live(batches), where)
+        return self._rows(self._live(version), where)
 
     def changes(self, after: int | None, up_to: int | None = None) -> Changes:
         """What the writes after version ``after`` did. Only their folders are read."""
@@ -124,7 +127,7 @@ class Table:
         steps = [
             batch
             for batch in self._committed()
-            if after and after < batch.first <= batch.last <= up_to and batch.source != _COMPACTION
+            if after and after < batch.first <= batch.last <= up_to and not batch.compacted
         ]
         if not after or len(steps) != up_to - after:
             return Changes(self.read(version=up_to), complete=True)
@@ -159,7 +162,7 @@ class Table:
         A large batch that was compacted before waits until as much again has come, so that no row is rewritten
         often. ``everything`` rewrites the whole table, which also clears all withdrawn keys.
         """
-        live = _live(self._committed())
+        live = self._live()
         usage = {batch: self._storage.usage(self._folder("rows", batch)) for batch in live}
 
         def needs_rewrite(batch: _Batch) -> bool:
@@ -170,7 +173,7 @@ class Table:
             return sum(usage[batch].bytes for batch in batches)
 
         def can_wait(batch: _Batch, newer: Sequence[_Batch]) -> bool:
-            return batch.source == _COMPACTION and (not newer or size([batch]) > max(size(newer), target_bytes))
+            return batch.compacted and (not newer or size([batch]) > max(size(newer), target_bytes))
 
         for rewrite, group in groupby(live, needs_rewrite):
             run = list(group)
@@ -186,12 +189,12 @@ class Table:
         """
         committed = self._committed()
         bookmarks = {batch.source: batch for batch in committed if batch.source not in (_DIRECT, _COMPACTION)}
-        needed = {*_live(committed), *bookmarks.values()}
-        version = self.version
+        needed = {*self._live(), *bookmarks.values()}
 
         def is_obsolete(batch: _Batch) -> bool:
-            may_be_running = batch not in committed and (batch.last > version or batch.source == _COMPACTION)
-            return batch not in needed and not may_be_running
+            # An unfinished write or compaction may still be running until another one has got as far.
+            overtaken = any(done.compacted == batch.compacted and done.last >= batch.last for done in committed)
+            return overtaken and batch not in needed
 
         return [
             self._folder(part, batch)
@@ -229,6 +232,18 @@ class Table:
         self._known_committed = frozenset(committed)
         return committed
 
+    def _live(self, version: int | None = None) -> list[_Batch]:
+        """The batches of a version that no wider or compacted one supersedes, oldest first."""
+        batches = (batch for batch in self._committed() if version is None or batch.last <= version)
+        live: list[_Batch] = []
+        for batch in sorted(batches, key=lambda b: (-b.last, b.first, not b.compacted, b.attempt)):
+            if not live or batch.last < live[-1].first:
+                live.append(batch)
+        versions = version or max((batch.last for batch in live), default=0)
+        if sum(batch.last - batch.first + 1 for batch in live) != versions:
+            raise LookupError(f"Version {versions} of {self.path} does not exist, or some of it has been expired.")
+        return live[::-1]
+
     def _scan(self, part: str, batches: Sequence[_Batch], schema: Schema) -> DataFrame:
         reader = self.spark.read.schema(ddl({**schema, "batch": "string"}))
         return reader.option("basePath", f"{self.path}/{part}").parquet(*(self._folder(part, b) for b in batches))
@@ -256,7 +271,7 @@ class Table:
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         self._write(_Batch.new(first, last, origin or Origin(_DIRECT, 0)), rows, removed)
-        if sum(batch.last == last and batch.source != _COMPACTION for batch in self._committed()) > 1:
+        if sum(batch.last == last and not batch.compacted for batch in self._committed()) > 1:
             raise RuntimeError(f"Two writers committed version {last} of {self.path}; only one of them counts.")
         if last % COMPACT_EVERY == 0:
             self.compact()
@@ -276,12 +291,3 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(self._folder("rows", batch))
-
-
-def _live(batches: Sequence[_Batch]) -> list[_Batch]:
-    """The batches that no wider or compacted one supersedes, oldest first."""
-    live: list[_Batch] = []
-    for batch in sorted(batches, key=lambda b: (-b.last, b.first, b.source != _COMPACTION, b.attempt)):
-        if not live or batch.last < live[-1].first:
-            live.append(batch)
-    return live[::-1]

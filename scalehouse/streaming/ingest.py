@@ -10,15 +10,17 @@ from scalehouse.plans.silver import follow_bronze, upsert_silver
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.log import decode
 from scalehouse.sources.table import Origin
-from scalehouse.streaming.runner import start_stream
+from scalehouse.streaming.runner import Handler, start_stream, with_ingest_watermark
 
-# Landing and full ingestion share their progress, so an installation can move from one to the other.
-_LOG_STREAM = "log"
+
+def _follow_log(lake: Lakehouse, log: DataFrame, handle: Handler, every: str | None) -> StreamingQuery:
+    """Landing and full ingestion share their progress, so an installation can move from one to the other."""
+    return start_stream(decode(with_ingest_watermark(log)), lake.checkpoint("log"), handle, every)
 
 
 def start_landing(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Decode and validate a stream of log records, appending each to Bronze or to the dead letters."""
-    return start_stream(decode(log), lake.checkpoint(_LOG_STREAM), partial(land, lake), every)
+    return _follow_log(lake, log, partial(land, lake), every)
 
 
 def start_ingestion(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -35,7 +37,7 @@ def start_ingestion(lake: Lakehouse, log: DataFrame, every: str | None = None) -
         follow_bronze(lake)
 
     follow_bronze(lake)
-    return start_stream(decode(log), lake.checkpoint(_LOG_STREAM), ingest, every)
+    return _follow_log(lake, log, ingest, every)
 
 
 def start_silver(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,7 +1,7 @@
-"""Streams that trade completeness for speed and bounded state, by way of a watermark.
+"""Provisional throughput windows: published once, as soon as the watermark passes them, with bounded state.
 
-Both jobs here send two kinds of rows down one query: what the stateful operator emits, and the readings
-that went into it. Their sinks use the readings to make up for what the operator does not tell.
+Spark drops what comes behind the watermark without telling. So the query carries two kinds of rows, the closed
+windows and the readings that went in, and the sink sets aside the readings that missed their window.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,7 @@ from scalehouse.domain import THROUGHPUT_WINDOW_S, WATERMARK_DELAY_S
 from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
 from scalehouse.functions.times import period_start, seconds, utc_time
-from scalehouse.operators.dedup import keep_first
-from scalehouse.operators.joins import lacking_keys, lookup, union_all
+from scalehouse.operators.joins import lacking_keys, union_all
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings
 from scalehouse.plans.staging import quality_gate
@@ -32,80 +31,25 @@ def _of_kind(batch: DataFrame, kind: str) -> DataFrame:
     return batch.filter(F.isnotnull(kind)).select(f"{kind}.*")
 
 
-# Quick retries
-
-
-def with_ingest_watermark(stream: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Watermark a stream on the log's time, which a scale with a wrong clock cannot disturb."""
-    return stream.withWatermark("ingest_ts", f"{delay_s} seconds")
-
-
-def retry_free_table(lake: Lakehouse) -> Table:
-    """Accepted readings without their quick retries."""
-    return lake.table("live/retry_free_readings", schemas.READING)
-
-
-def start_retry_filter(
-    lake: Lakehouse, readings: DataFrame, every: str | None = None, allowance_s: int = WATERMARK_DELAY_S
-) -> StreamingQuery:
-    """Pass the first copy of each valid event, suppress those within the allowance, then forget the id.
-
-    The stream must be in ingest order to within the allowance; Spark discards what is further behind.
-    """
-    table, accepted = retry_free_table(lake), accepted_readings(readings)
-    ids = with_ingest_watermark(accepted.select("event_id", "ingest_ts"), allowance_s)
-    admitted = ids.dropDuplicatesWithinWatermark(["event_id"]).select("event_id")
-
-    def append_first_copies(batch: DataFrame, origin: Origin) -> None:
-        # Within a micro-batch the operator admits whichever copy it meets first, so it only picks the ids.
-        earliest = keep_first(_of_kind(batch, "reading"), ["event_id"], ARRIVAL_ORDER)
-        table.append(earliest.join(_of_kind(batch, "admitted"), "event_id", "left_semi"), origin)
-
-    both = union_all([_as_kind(admitted, "admitted"), _as_kind(accepted, "reading")])
-    return start_stream(both, lake.checkpoint("retry_filter"), stateful(append_first_copies), every)
-
-
-def retry_report(accepted: DataFrame, passed: DataFrame, allowance_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Per event its ``copies`` in ``accepted``, how many came beyond the allowance, and how many ``passed``."""
-    arrival, deadline = F.col("ingest_ts"), F.col("deadline")
-    slowly_retried = (
-        accepted.groupBy("event_id")
-        .agg((F.min(arrival) + seconds(allowance_s)).alias("deadline"), F.max(arrival).alias("last_arrival"))
-        .filter(F.col("last_arrival") >= deadline)
-    )
-    copies = lookup(accepted.select("event_id", arrival), slowly_retried, ["event_id"])
-    return (
-        union_all([copies, passed.select("event_id")])
-        .groupBy("event_id")
-        .agg(
-            F.min(arrival).alias("first_ingest_ts"),
-            F.count(arrival).alias("copies"),
-            F.count_if(arrival >= deadline).alias("slow_copies"),
-            F.count_if(arrival.isNull()).alias("passed"),
-        )
-    )
-
-
-# Provisional windows
-
-
 def windowed_throughput(
     flagged: DataFrame, width_s: int = THROUGHPUT_WINDOW_S, delay_s: int = WATERMARK_DELAY_S
 ) -> DataFrame:
     """A stream of throughput windows, each emitted once when event time is ``delay_s`` past its end.
 
-    A retry counts once as long as its window is open. Ids leave the state together with their window.
+    An event counts once per window, by its earliest copy. That is an aggregate too, so copies are combined
+    before the shuffle and ids leave the state together with their window.
     """
-    weight = F.col("net_weight").try_cast(schemas.WEIGHT)
+    weight = F.col("net_weight").try_cast(schemas.WEIGHT).alias("net_weight_kg")
     return (
         flagged.withWatermark("event_ts", f"{delay_s} seconds")
-        .select(F.window("event_ts", f"{width_s} seconds"), "event_id", "site_id", weight, "device_status", "is_late")
-        .dropDuplicates(["event_id", "window"])
+        .groupBy("event_id", F.window("event_ts", f"{width_s} seconds"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "site_id", weight, "device_status", "is_late")).alias("first_copy"))
+        .select("window", "first_copy.*")
         .groupBy("site_id", "window")
         .agg(
             F.count("*").alias("reading_count"),
-            total_weight("net_weight").alias("total_net_weight_kg"),
-            mean_weight(total_weight("net_weight"), F.count("*")).alias("avg_net_weight_kg"),
+            total_weight().alias("total_net_weight_kg"),
+            mean_weight(total_weight(), F.count("*")).alias("avg_net_weight_kg"),
             F.count_if(is_fault()).alias("fault_count"),
             F.count_if("is_late").alias("late_count"),
         )
@@ -142,8 +86,8 @@ def start_provisional_windows(
     closed = windowed_throughput(flagged.filter(F.isnull("reason")), delay_s=delay_s)
 
     def publish(batch: DataFrame, origin: Origin) -> None:
-        # Spark drops late rows silently. Its watermark is the newest event time of earlier batches less the
-        # delay, so keeping that time, committed last, tells exactly which rows it has dropped.
+        # The watermark is the newest event time of earlier batches less the delay, so keeping that time,
+        # committed last, tells exactly which rows Spark has dropped.
         if event_clock.has_applied(origin):
             return
         windows, arrived = _of_kind(batch, "closed"), _of_kind(batch, "reading")

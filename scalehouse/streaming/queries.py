@@ -21,7 +21,7 @@ from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.log import decode
 from scalehouse.sources.replay import replay, split_at
-from scalehouse.streaming import exact, ingest, monitors, watermarked
+from scalehouse.streaming import exact, ingest, monitors, provisional, retries
 
 Stops = Sequence[datetime]
 
@@ -107,13 +107,13 @@ def stream_reject_rate(spark: SparkSession, data_dir: str, stops: Stops = ONE_ST
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str, stops: Stops = ONE_STOP) -> DataFrame:
     """Suppress quick retries with bounded state, and report per event how many copies came and passed."""
-    lake = _replayed(spark, data_dir, "weigh_readings", watermarked.start_retry_filter, stops)
+    lake = _replayed(spark, data_dir, "weigh_readings", retries.start_retry_filter, stops)
     accepted = accepted_readings(read_readings(spark, data_dir))
-    return watermarked.retry_report(accepted, watermarked.retry_free_table(lake).read())
+    return retries.retry_report(accepted, retries.retry_free_table(lake).read())
 
 
 def stream_provisional_windows(spark: SparkSession, data_dir: str, stops: Stops = TWO_STOPS) -> DataFrame:
     """Publish each five-minute window once as it closes; return them with the deliveries set aside."""
-    lake = _replayed(spark, data_dir, "weigh_readings", watermarked.start_provisional_windows, stops)
-    published, set_aside = watermarked.provisional_table(lake), watermarked.set_aside_table(lake)
-    return watermarked.provisional_report(published.read(), set_aside.read())
+    lake = _replayed(spark, data_dir, "weigh_readings", provisional.start_provisional_windows, stops)
+    published, set_aside = provisional.provisional_table(lake), provisional.set_aside_table(lake)
+    return provisional.provisional_report(published.read(), set_aside.read())

@@ -6,12 +6,18 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from scalehouse.domain import WATERMARK_DELAY_S
 from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin
 
 Handler = Callable[[DataFrame, Origin], None]
 
 
+def with_ingest_watermark(stream: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+    """Watermark a stream on the log's time. By itself that drops nothing; progress reports show how far it is."""
+    return stream.withWatermark("ingest_ts", f"{delay_s} seconds")
+
+
 def start_stream(
     stream: DataFrame, checkpoint: str, handle: Handler, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:

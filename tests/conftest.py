@@ -2,12 +2,12 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from scalehouse import Lakehouse, build_session
+from scalehouse.runtime import setting
 from tests.awkward import awkward_tables
 from tests.building import write_data_folder
 
@@ -54,16 +54,6 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that a few rows are cut up as a large table would be."""

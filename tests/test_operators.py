@@ -15,10 +15,10 @@ from scalehouse.operators.keys import extend_keys
 from scalehouse.operators.ordering import Ordered, number_rows
 from scalehouse.operators.pruning import narrow_to_days, narrow_to_keys
 from scalehouse.operators.sessions import merge_sessions
+from scalehouse.runtime import setting
 from scalehouse.schemas import SITE_KEYS
 from tests.building import frame, utc
 from tests.comparing import assert_rows_equal, assert_same, rows
-from tests.conftest import setting
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 

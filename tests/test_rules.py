@@ -10,9 +10,9 @@ from scalehouse.functions import attributes, times
 from scalehouse.functions.measures import mean_weight
 from scalehouse.plans.bronze import accepted_readings, classify, rejected_readings
 from scalehouse.plans.silver import flag_readings
+from scalehouse.runtime import setting
 from tests.building import frame, reading, staged, utc
 from tests.comparing import rows
-from tests.conftest import setting
 
 
 def evaluate(spark, function, values, kind="string"):

@@ -16,7 +16,7 @@ from scalehouse.sources.inputs import read_input
 from scalehouse.sources.log import decode
 from scalehouse.sources.replay import replay
 from scalehouse.sources.table import Table
-from scalehouse.streaming import exact, ingest, monitors, queries, watermarked
+from scalehouse.streaming import exact, ingest, monitors, provisional, queries, retries
 from tests.building import frame, log_record, reading, utc
 from tests.comparing import assert_same, records, rows, stated_result
 
@@ -110,13 +110,14 @@ def test_retry_filter_passes_the_first_copy_and_forgets_it(lake, monkeypatch):
     instalments = [
         [reading(delay_s=delay) for delay in (9, 5, 1, 7)],
         [reading(delay_s=30.999), reading("e2", delay_s=200)],
-        [reading(delay_s=500)],
+        [reading(delay_s=500), reading("far behind", delay_s=2)],
     ]
-    start = crashing_once(watermarked.start_retry_filter, lake, monkeypatch)
+    start = crashing_once(retries.start_retry_filter, lake, monkeypatch)
     replay([frame(lake.spark, part) for part in instalments], start)
-    passed = rows(watermarked.retry_free_table(lake).read(), "event_id", "ingest_ts")
+    passed = rows(retries.retry_free_table(lake).read(), "event_id", "ingest_ts")
     delays = [(event, (arrival - utc("10:07:23")).total_seconds()) for event, arrival in passed]
-    assert delays == [("e1", 1), ("e1", 500), ("e2", 200)]
+    assert delays == [("e1", 1), ("e1", 500), ("e2", 200), ("far behind", 2)]
+    assert rows(retries.recent_ids_table(lake).read(), "event_id") == [("e1",)]
 
 
 def test_retry_report_accounts_for_every_event(spark, awkward_dir):
@@ -135,7 +136,7 @@ def test_retry_report_accounts_for_every_event(spark, awkward_dir):
 def test_provisional_window_is_published_once_after_the_delay(lake):
     stream(
         lake,
-        watermarked.start_provisional_windows,
+        provisional.start_provisional_windows,
         [
             reading("first", "10:01:00"),
             reading("almost closes", "10:05:29"),
@@ -145,8 +146,8 @@ def test_provisional_window_is_published_once_after_the_delay(lake):
         [reading("in time", "10:02:00", delay_s=200), reading("first", "10:01:00"), reading("closes", "10:05:30")],
         [reading("too late", "10:03:00", delay_s=200), reading("still open", "10:06:00")],
     )
-    assert rows(watermarked.provisional_table(lake).read(), "window_start", "reading_count") == [(utc("10:00:00"), 2)]
-    assert rows(watermarked.set_aside_table(lake).read(), "event_id", "reason") == [
+    assert rows(provisional.provisional_table(lake).read(), "window_start", "reading_count") == [(utc("10:00:00"), 2)]
+    assert rows(provisional.set_aside_table(lake).read(), "event_id", "reason") == [
         ("fast clock", "CLOCK_AHEAD"),
         ("no time", "NO_EVENT_TIME"),
         ("too late", "WINDOW_CLOSED"),
@@ -162,11 +163,11 @@ def test_every_reading_is_either_published_or_set_aside(lake, monkeypatch):
     ]
     readings.sort(key=lambda row: row["ingest_ts"])
     instalments = [readings[:80], readings[80:160], [*readings[160:], reading("flush", "23:00:00")]]
-    start = crashing_once(watermarked.start_provisional_windows, lake, monkeypatch)
+    start = crashing_once(provisional.start_provisional_windows, lake, monkeypatch)
     replay([frame(lake.spark, part) for part in instalments], start)
 
-    published = watermarked.provisional_table(lake).read()
-    report = records(watermarked.provisional_report(published, watermarked.set_aside_table(lake).read()))
+    published = provisional.provisional_table(lake).read()
+    report = records(provisional.provisional_report(published, provisional.set_aside_table(lake).read()))
     accounted = {(row["site_id"], row["window_start"]): row["reading_count"] + row["set_aside_count"] for row in report}
     assert accounted == Counter((site, time.replace(minute=time.minute // 5 * 5, second=0)) for site, time in weighings)
     assert sum(row["set_aside_count"] for row in report) > 0

@@ -140,6 +140,15 @@ def test_tables_compact_themselves_and_survive_retention(table, pairs, monkeypat
     assert rows(table.read()) == [("a", 2)]
     assert table.has_applied(Origin("s", 2))
     assert table.changes(1).complete
+    with pytest.raises(LookupError):
+        table.read(version=2)
+
+
+def test_second_writer_is_noticed(spark, table, pairs, monkeypatch):
+    rival, write = Table(spark, table.path, PAIR), table._write
+    monkeypatch.setattr(table, "_write", lambda *batch: (rival.append(pairs(("b", 2))), write(*batch)))
+    with pytest.raises(RuntimeError, match="Two writers"):
+        table.append(pairs(("a", 1)))
 
 
 def test_silver_keeps_any_site_id_and_prunes_by_site(spark, lake):
