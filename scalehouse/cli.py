@@ -202,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, _root_option, _log_options, _trigger_option)
     add(live, _root_option, _log_options, _trigger_option).add_argument("job", choices=LIVE_JOBS)
     add(catch_up, _root_option, _readings_option).add_argument(
-        "--batch-no", type=int, required=True, help="rising number of the batch; a repeat is skipped"
+        "--batch-no", type=int, required=True, help="number of the batch; a repeat is skipped"
     )
     add(publish, _readings_option, _log_options)
     for run in (build, refresh, check, audit):

@@ -64,7 +64,7 @@ def lookup(
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_KEY_SHARE).first()[0]
     ways = F.when(key_hash.isin(hot_hashes), _SALTS).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 

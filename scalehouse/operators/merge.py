@@ -6,18 +6,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import having_keys, join_null_safe, lacking_keys, union_all
+from scalehouse.operators.joins import join_null_safe, lacking_keys, union_all
 from scalehouse.operators.pruning import narrow_to_days, narrow_to_keys
 from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin, Table
 
 
+def stored_candidates(table: Table, wanted: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` are in ``wanted``, and a few more, without shuffling the table.
+
+    Of a table that is sorted by one of the keys, only the days wanted are read.
+    """
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for time in set(table.sort_by).intersection(keys):
+            rows = narrow_to_days(rows, time, wanted.select(time))
+        return narrow_to_keys(rows, wanted, keys)
+
+    return table.read(narrow, version)
+
+
 def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose ``keys`` are in ``wanted``. Of a time series, only the days wanted are read."""
-    rows = table.read()
-    for time in set(table.sort_by).intersection(keys):
-        rows = narrow_to_days(rows, time, wanted.select(time))
-    return having_keys(rows, wanted, keys)
+    """Exactly the rows of ``table`` whose ``keys`` are in ``wanted``, null keys included."""
+    return join_null_safe(stored_candidates(table, wanted, keys), wanted.select(*keys), keys, "left_semi")
 
 
 def upsert(
@@ -47,7 +58,7 @@ def upsert(
 
     keys, join = list(table.keys), join_null_safe if null_keys else _plain_join
     compared, wins = F.struct(*(compare or table.schema)), F.col("wins")
-    stored = narrow_to_keys(table.read(), rows, keys).select(*keys, *remember, compared.alias("stored"))
+    stored = stored_candidates(table, rows, keys).select(*keys, *remember, compared.alias("stored"))
     contests = join(stored, rows.select(*keys, compared.alias("new")), keys, "inner").select(
         *keys, *remember, replaces(F.col("new"), F.col("stored")).alias("wins")
     )

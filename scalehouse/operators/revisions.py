@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.operators.joins import join_null_safe
-from scalehouse.operators.pruning import narrow_to_keys
+from scalehouse.operators.merge import stored_candidates
 from scalehouse.sources.table import Table
 
 
@@ -22,6 +22,6 @@ def revisions_since(table: Table, version: int, columns: Sequence[str]) -> DataF
         return as_text.unpivot(keys, list(columns), "column_name", name)
 
     written = table.changes(after=version).added
-    earlier = narrow_to_keys(table.read(version=version), written, keys)
+    earlier = stored_candidates(table, written, keys, version)
     both = join_null_safe(values(earlier, "old_value"), values(written, "new_value"), [*keys, "column_name"], "inner")
     return both.filter("old_value IS DISTINCT FROM new_value")

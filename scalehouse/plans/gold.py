@@ -48,7 +48,8 @@ def refresh_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
     feeds = {position: changes_in_silver(lake.silver, position, version) for position in set(behind.values())}
     with ExitStack() as caches:
         for changes in feeds.values():
-            caches.enter_context(cached(changes.added))
+            if not changes.complete:
+                caches.enter_context(cached(changes.added))
         _update_models(lake, {table: feeds[position] for table, position in behind.items()}, run_time)
     return check_gold(lake, run_time)
 

@@ -21,6 +21,7 @@ from scalehouse.plans import bronze, gold, history, rollups, silver, staging, st
 from scalehouse.plans.derived import read_silver, read_staging
 from scalehouse.runtime import checkpointed, run_concurrently, scratch_folder
 from scalehouse.sources import log
+from scalehouse.sources.files import Storage
 from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.layouts import EvolvingTable
@@ -42,10 +43,15 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
 def _runs(
     staged: DataFrame, earlier_runs: Sequence[datetime], run_time: datetime
 ) -> Iterator[tuple[int, datetime, DataFrame]]:
-    """Number, time and visible rows of each run. The last run sees everything."""
-    for run_no, cutoff in enumerate(earlier_runs, start=1):
-        yield run_no, cutoff, staged.filter(F.col("silver_ts") < utc_literal(cutoff))
-    yield len(earlier_runs) + 1, run_time, staged
+    """Number, time and visible staged rows of each run. The last run sees everything.
+
+    Staging is stored while the runs last, so that they share one deduplication and their filters reach a scan.
+    """
+    with Storage.temporary_folder(staged.sparkSession) as folder:
+        stored = _published(Table(staged.sparkSession, folder, dict(staged.dtypes)), staged)
+        for run_no, cutoff in enumerate(earlier_runs, start=1):
+            yield run_no, cutoff, stored.filter(F.col("silver_ts") < utc_literal(cutoff))
+        yield len(earlier_runs) + 1, run_time, stored
 
 
 # The log
@@ -211,14 +217,16 @@ def fact_weighments(spark: SparkSession, data_dir: str, run_time: datetime = RUN
 
 def agg_site_daily(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the daily rollup: how much each site weighed, on how many scales, with how many faults."""
-    table = Lakehouse.scratch(spark).table("reports/site_daily", schemas.SITE_DAILY | schemas.REFRESH_STAMP)
-    return _published(table, rollups.site_daily(read_staging(spark, data_dir), run_time))
+    lake = Lakehouse.scratch(spark)
+    rollups.refresh_site_daily(lake, read_staging(spark, data_dir), 1, run_time)
+    return lake.site_daily.read().drop(*schemas.ROLLUP_LINEAGE)
 
 
 def agg_throughput_5m(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the five-minute rollup: readings, net weight, faults and late arrivals per site."""
-    table = Lakehouse.scratch(spark).table("reports/throughput", schemas.THROUGHPUT | schemas.REFRESH_STAMP)
-    return _published(table, rollups.throughput(read_staging(spark, data_dir), run_time))
+    lake = Lakehouse.scratch(spark)
+    rollups.refresh_throughput(lake, read_staging(spark, data_dir), 1, run_time)
+    return lake.throughput.read().drop(*schemas.ROLLUP_LINEAGE)
 
 
 # Incremental maintenance
@@ -232,7 +240,7 @@ def fact_incremental_merge(
 ) -> DataFrame:
     """Load the fact run by run from its high-water mark, with keys that never change, and return it."""
     lake = Lakehouse.scratch(spark)
-    for _, time, visible in _runs(_stored_staging(lake, data_dir), earlier_runs, run_time):
+    for _, time, visible in _runs(read_staging(spark, data_dir), earlier_runs, run_time):
         star.load_fact(lake, visible, time)
     return lake.fact.read()
 
@@ -245,7 +253,8 @@ def daily_rollup_refresh(
 ) -> DataFrame:
     """Maintain the daily rollup run by run, so that late readings correct their own day, and return it."""
     lake = Lakehouse.scratch(spark)
-    for run_no, time, visible in _runs(_stored_staging(lake, data_dir), earlier_runs, run_time):
+    staged = read_staging(spark, data_dir).select(*rollups.INPUT_COLUMNS)
+    for run_no, time, visible in _runs(staged, earlier_runs, run_time):
         rollups.refresh_site_daily(lake, visible, run_no, time)
     return lake.site_daily.read().drop(*schemas.REFRESH_STAMP)
 
@@ -258,16 +267,12 @@ def throughput_rollup_refresh(
 ) -> DataFrame:
     """Maintain the five-minute rollup run by run, filing late readings under their window, and return it."""
     lake = Lakehouse.scratch(spark)
-    for run_no, time, visible in _runs(_stored_staging(lake, data_dir), earlier_runs, run_time):
+    staged = read_staging(spark, data_dir).select(*rollups.INPUT_COLUMNS)
+    for run_no, time, visible in _runs(staged, earlier_runs, run_time):
         rollups.refresh_throughput(lake, visible, run_no, time)
     return lake.throughput.read().drop(*schemas.REFRESH_STAMP)
 
 
-def _stored_staging(lake: Lakehouse, data_dir: str) -> DataFrame:
-    """Staging as a table, so that several runs share one deduplication and their time filters reach a scan."""
-    return _published(lake.table("silver/staged_readings", schemas.STAGING), read_staging(lake.spark, data_dir))
-
-
 # Device history
 
 

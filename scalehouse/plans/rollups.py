@@ -24,6 +24,18 @@ from scalehouse.runtime import cached, checkpointed
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
 
+# The columns of staging that the rollups read.
+INPUT_COLUMNS = (
+    "site_id",
+    "device_id",
+    "material_code",
+    "net_weight_kg",
+    "device_status",
+    "event_ts",
+    "is_late",
+    "silver_ts",
+)
+
 _SITE_DAY = ("site_id", "event_date")
 
 # How two tallies of the same group are combined.

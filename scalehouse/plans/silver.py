@@ -77,9 +77,9 @@ def follow_bronze(lake: Lakehouse) -> None:
 def apply_catch_up(lake: Lakehouse, readings: DataFrame, batch_no: int) -> None:
     """Upsert a batch that bypassed the log, such as a standby gateway's, and quarantine its rejects.
 
-    Batches are numbered by the caller in rising order. Applying a number again changes nothing.
+    Batches are numbered by the caller, in any order. Applying a number again changes nothing.
     """
-    origin = Origin("catch-up", batch_no)
+    origin = Origin(f"catch-up-{batch_no:d}", 0)
     run_concurrently(
         lake.spark,
         lambda: quarantine(lake.dead_letters, rejected_readings(readings), origin),

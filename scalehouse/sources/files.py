@@ -1,9 +1,13 @@
-"""Folder listings through Hadoop's file system API, so that they work on any storage Spark can read."""
+"""Folder operations through Hadoop's file system API, so that they work on any storage Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from scalehouse.runtime import scratch_folder
+
 
 class Usage(NamedTuple):
     """How much lies under a folder."""
@@ -19,6 +23,18 @@ class Storage:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary_folder(cls, spark: SparkSession) -> Iterator[str]:
+        """A new folder in the shared space, which is made for the block and removed after it."""
+        folder = scratch_folder(spark)
+        storage = cls(spark, folder)
+        storage.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            storage._file_system.delete(storage._path(folder), True)
+
     def names(self, pattern: str) -> list[str]:
         """The last part of each path that matches a glob ``pattern``."""
         return [status.getPath().getName() for status in self._file_system.globStatus(self._path(pattern)) or []]

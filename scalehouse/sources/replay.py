@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.functions.times import instant_literal
-from scalehouse.runtime import scratch_folder, setting
+from scalehouse.runtime import setting
 from scalehouse.sources.files import Storage
 
 # Small row groups let even an instalment of a few files be read by many tasks.
@@ -38,14 +38,14 @@ def replay(
     the index of the instalment just processed.
     """
     spark = instalments[0].sparkSession
-    inbox = f"{scratch_folder(spark)}/inbox"
-    for index, instalment in enumerate(instalments):
-        instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
-        with setting(spark, _SHUFFLE_PARTITIONS, str(_partitions_for(spark, inbox))):
-            query = start(spark.readStream.schema(instalment.schema).parquet(inbox))
-        query.awaitTermination()
-        if after_each:
-            after_each(index)
+    with Storage.temporary_folder(spark) as inbox:
+        for index, instalment in enumerate(instalments):
+            instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
+            with setting(spark, _SHUFFLE_PARTITIONS, str(_partitions_for(spark, inbox))):
+                query = start(spark.readStream.schema(instalment.schema).parquet(inbox))
+            query.awaitTermination()
+            if after_each:
+                after_each(index)
 
 
 def _partitions_for(spark: SparkSession, inbox: str) -> int:

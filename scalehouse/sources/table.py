@@ -15,17 +15,19 @@ A table has one writer at a time. Readers and compaction may run beside it.
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.schemas import Schema, ddl
 from scalehouse.sources.files import Storage
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 COMPACT_EVERY = 64
 
@@ -117,9 +119,12 @@ class Table:
 
     # Reading
 
-    def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
-        """The rows now, or at an earlier ``version``. ``where`` may also use the partition columns."""
-        return self._rows(self._live(version), where)
+    def read(self, narrow: Narrowing | None = None, version: int | None = None) -> DataFrame:
+        """The rows now, or at an earlier ``version``.
+
+        ``narrow`` filters the scan itself: it sees the partition columns, and comes before any join.
+        """
+        return self._rows(self._live(version), narrow)
 
     def changes(self, after: int | None, up_to: int | None = None) -> Changes:
         """What the writes after version ``after`` did. Only their folders are read."""
@@ -131,7 +136,7 @@ class Table:
         ]
         if not after or len(steps) != up_to - after:
             return Changes(self.read(version=up_to), complete=True)
-        removed = self._removed(steps)
+        removed = self._removed(steps, self.schema)
         return Changes(self._rows(steps), None if removed is None else removed.drop("batch"))
 
     # Writing
@@ -248,21 +253,24 @@ class Table:
         reader = self.spark.read.schema(ddl({**schema, "batch": "string"}))
         return reader.option("basePath", f"{self.path}/{part}").parquet(*(self._folder(part, b) for b in batches))
 
-    def _removed(self, batches: Sequence[_Batch]) -> DataFrame | None:
+    def _removed(self, batches: Sequence[_Batch], columns: Iterable[str]) -> DataFrame | None:
         withdrawing = sorted(set(batches).intersection(self._batches_in("removed"))) if self.keys else []
-        return self._scan("removed", withdrawing, self.schema) if withdrawing else None
+        if not withdrawing:
+            return None
+        return self._scan("removed", withdrawing, {name: self.schema[name] for name in columns})
 
-    def _rows(self, batches: Sequence[_Batch], where: Column | None = None) -> DataFrame:
+    def _rows(self, batches: Sequence[_Batch], narrow: Narrowing | None = None) -> DataFrame:
         if not batches:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         rows = self._from_files(self._scan("rows", batches, self._file_schema()))
-        removed = self._removed(batches[1:])
+        rows = narrow(rows) if narrow else rows
+        removed = self._removed(batches[1:], self.keys)
         if removed is not None:
             conditions = [F.col(f"kept.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in self.keys]
             conditions.append(F.col("kept.batch") < F.col("gone.batch"))
             rows = rows.alias("kept").join(removed.alias("gone"), conditions, "left_anti")
-        return (rows if where is None else rows.filter(where)).select(*self.schema)
+        return rows.select(*self.schema)
 
     def _commit(
         self, first: int, last: int, added: DataFrame, removed: DataFrame | None, origin: Origin | None
@@ -280,7 +288,7 @@ class Table:
         rows = self._to_files(self._rows(run))
         # The hash lets a range end inside a partition that is larger than one file.
         rows = rows.repartitionByRange(max(file_count, 1), *self.partition_by, *self.sort_by, F.hash(*rows.columns))
-        removed = self._removed(run) if run[0].first > 1 else None
+        removed = self._removed(run, self.keys) if run[0].first > 1 else None
         still_removed = None if removed is None else removed.select(*self.keys).distinct()
         self._write(_Batch.new(run[0].first, run[-1].last, Origin(_COMPACTION, 0)), rows, still_removed)
 

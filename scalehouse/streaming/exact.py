@@ -84,7 +84,7 @@ def update_sessions(table: Table, changes: StagedChanges) -> None:
 
     events = union_all(rows for rows in (changes.added, changes.displaced) if rows is not None)
     with cached(events.select("device_id", F.to_date("event_ts").alias("day")).distinct()) as days:
-        nearby = checkpointed(_sessions_near(narrow_to_keys(table.read(), days, ["device_id"]), days))
+        nearby = checkpointed(table.read(lambda sessions: _sessions_near(sessions, days)))
 
     readings, intact = changes.added, nearby
     if changes.displaced is not None:
@@ -96,8 +96,8 @@ def _sessions_near(sessions: DataFrame, days: DataFrame) -> DataFrame:
     """The runs that come within one gap of a ``day`` of their scale."""
     gap = seconds(SESSION_GAP_S)
     reached = F.sequence(F.to_date(F.col("session_start") - gap), F.to_date(F.col("session_end") + gap))
-    near = sessions.withColumn("day", F.explode(reached)).join(days, ["device_id", "day"], "left_semi")
-    return near.drop("day").distinct()
+    candidates = narrow_to_keys(sessions.withColumn("day", F.explode(reached)), days, days.columns)
+    return candidates.join(days, days.columns, "left_semi").drop("day").distinct()
 
 
 def _dissolve(sessions: DataFrame, changes: StagedChanges) -> tuple[DataFrame, DataFrame]:

@@ -1,10 +1,12 @@
 """Scratch space is always where every executor can reach it."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from scalehouse.runtime import run_concurrently, scratch_folder
+from scalehouse.sources.files import Storage
 
 
 def cluster_session(settings):
@@ -23,6 +25,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch_folder(cluster_session({}))
 
 
+def test_temporary_folder_removes_only_itself(spark):
+    with Storage.temporary_folder(spark) as neighbour:
+        with Storage.temporary_folder(spark) as folder:
+            spark.range(1).write.parquet(f"{folder}/rows")
+        assert Path(neighbour.removeprefix("file:")).exists() and not Path(folder.removeprefix("file:")).exists()
+
+
 def test_concurrent_actions_keep_the_callers_job_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "weighing")

@@ -166,7 +166,7 @@ def test_silver_keeps_any_site_id_and_prunes_by_site(spark, lake):
 
 def test_dated_table_can_be_read_by_day(spark, lake):
     lake.bronze.append(frame(spark, [reading("a", "2024-01-01 23:59:58"), reading("b", "2024-01-01 23:59:59")]))
-    assert rows(lake.bronze.read(where=F.col("ingest_date") == "2024-01-02"), "event_id") == [("b",)]
+    assert rows(lake.bronze.read(lambda scan: scan.filter("ingest_date = '2024-01-02'")), "event_id") == [("b",)]
 
 
 def test_evolving_table_gains_columns_in_any_order(spark, tmp_path, pairs):
