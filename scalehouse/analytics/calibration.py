@@ -68,6 +68,7 @@ def control_limits(staging: DataFrame, deviations: int = 3, iterations: int = 10
     split = _splitter(lambda grams: (grams >= F.col("low")).cast("int") + (grams > F.col("high")).cast("int"))
     totals = [F.sum(name).alias(name) for name in _MOMENTS]
     carried = [F.first(name).alias(name) for name in ("low", "high", "reading_count")]
+    dispersion = _dispersion()
     narrowed = [
         F.greatest("low", _last_gram_within(-deviations)).alias("low"),
         F.least("high", _last_gram_within(deviations)).alias("high"),
@@ -77,11 +78,11 @@ def control_limits(staging: DataFrame, deviations: int = 3, iterations: int = 10
         *totals, F.min("lightest").alias("low"), F.max("heaviest").alias("high"), F.sum("n").alias("reading_count")
     )
     for _ in range(iterations):
-        limits = kept.select("group", "reading_count", *narrowed)
+        limits = kept.withColumns(dispersion).select("group", "reading_count", *narrowed)
         kept = split(bands.join(limits, "group")).filter("side = 1").groupBy("group").agg(*totals, *carried)
 
     reported = {"mean_kg": 0, "lower_kg": -deviations, "upper_kg": deviations}
-    return kept.select(
+    return kept.withColumns(dispersion).select(
         "group.*",
         "reading_count",
         F.col("n").alias("kept_count"),
@@ -89,16 +90,20 @@ def control_limits(staging: DataFrame, deviations: int = 3, iterations: int = 10
     )
 
 
-def _scaled_variance(kind: str) -> Column:
-    """The population variance times n squared, which needs no division; null on overflow."""
-    n, total, squares = (F.col(name).cast(kind) for name in _MOMENTS)
-    return F.abs(F.try_multiply(n, squares) - F.try_multiply(total, total))
+def _dispersion() -> dict[str, Column]:
+    """The population variance times n squared, exact or null on overflow, and the standard deviation times n."""
+
+    def scaled_variance(kind: str) -> Column:
+        n, total, squares = (F.col(name).cast(kind) for name in _MOMENTS)
+        return F.abs(F.try_multiply(n, squares) - F.try_multiply(total, total))
+
+    exact = scaled_variance(_WHOLE_NUMBER)
+    return {"scaled_variance": exact, "scaled_deviation": F.sqrt(F.coalesce(exact, scaled_variance("double")))}
 
 
 def _limit(deviations: int) -> Column:
     """The mean plus so many standard deviations, in grams."""
-    spread = F.sqrt(F.coalesce(_scaled_variance(_WHOLE_NUMBER), _scaled_variance("double")))
-    return (F.col("sum").cast("double") + deviations * spread) / F.col("n")
+    return (F.col("sum").cast("double") + deviations * F.col("scaled_deviation")) / F.col("n")
 
 
 def _last_gram_within(deviations: int) -> Column:
@@ -110,7 +115,7 @@ def _last_gram_within(deviations: int) -> Column:
     outward, limit = 1 if deviations > 0 else -1, _limit(deviations)
     nearest = F.rint(limit).cast("bigint")
     distance = outward * (F.col("n").cast(_WHOLE_NUMBER) * nearest - F.col("sum"))
-    allowed = F.try_multiply(_scaled_variance(_WHOLE_NUMBER), F.lit(deviations**2))
+    allowed = F.try_multiply("scaled_variance", F.lit(deviations**2))
     beyond = F.coalesce(F.try_multiply(distance, F.abs(distance)) > allowed, outward * (nearest - limit) > 0)
     return nearest - outward * beyond.cast("int")
 

@@ -185,7 +185,7 @@ class Table:
             while run and not everything and can_wait(run[0], run[1:]):
                 del run[0]
             if rewrite and run:
-                self._rewrite(run, math.ceil(size(run) / target_bytes))
+                self._rewrite(run, size(run) / target_bytes)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded batches and of failed attempts, for a retention job to expire.
@@ -284,10 +284,18 @@ class Table:
         if last % COMPACT_EVERY == 0:
             self.compact()
 
-    def _rewrite(self, run: Sequence[_Batch], file_count: int) -> None:
-        rows = self._to_files(self._rows(run))
+    def _regrouped(self, rows: DataFrame, files: float) -> DataFrame:
+        """``rows``, which would fill so many ``files``, in tasks that each write whole files."""
+        if self.partition_by:
+            largest_share = rows.groupBy(*self.partition_by).count().agg(F.max("count") / F.sum("count")).first()[0]
+            if (largest_share or 0) * files <= 1:
+                return rows.repartition(*self.partition_by)
         # The hash lets a range end inside a partition that is larger than one file.
-        rows = rows.repartitionByRange(max(file_count, 1), *self.partition_by, *self.sort_by, F.hash(*rows.columns))
+        order = (*self.partition_by, *self.sort_by, F.hash(*rows.columns))
+        return rows.repartitionByRange(max(math.ceil(files), 1), *order)
+
+    def _rewrite(self, run: Sequence[_Batch], files: float) -> None:
+        rows = self._regrouped(self._to_files(self._rows(run)), files)
         removed = self._removed(run, self.keys) if run[0].first > 1 else None
         still_removed = None if removed is None else removed.select(*self.keys).distinct()
         self._write(_Batch.new(run[0].first, run[-1].last, Origin(_COMPACTION, 0)), rows, still_removed)

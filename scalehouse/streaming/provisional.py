@@ -17,7 +17,6 @@ from scalehouse.operators.joins import lacking_keys, union_all
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings
 from scalehouse.plans.staging import quality_gate
-from scalehouse.runtime import run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
 from scalehouse.streaming.runner import start_stream, stateful
@@ -92,15 +91,18 @@ def start_provisional_windows(
             return
         windows, arrived = _of_kind(batch, "closed"), _of_kind(batch, "reading")
         timed, missed = arrived.filter(F.isnull("reason")), arrived.filter(F.isnotnull("reason"))
-        earlier = event_clock.read()
-        newest_s = earlier.agg(F.max("newest_s")).first()[0]
+        (newest_s,) = event_clock.read().first() or (None,)
         if newest_s is not None:
             missed = missed.unionByName(_too_late(timed, windows, newest_s - delay_s))
-        run_concurrently(
-            lake.spark, lambda: published.append(windows, origin), lambda: set_aside.append(missed, origin)
-        )
-        times = earlier.union(timed.select(F.unix_seconds("event_ts")))
-        event_clock.replace(times.agg(F.max("newest_s").alias("newest_s")), origin)
+
+        time_s = F.when(F.isnull("reading.reason"), F.unix_seconds("reading.event_ts"))
+        window_count, reading_count, now_s = batch.agg(F.count("closed"), F.count("reading"), F.max(time_s)).first()
+        if window_count:
+            published.append(windows, origin)
+        if reading_count:
+            set_aside.append(missed, origin)
+        if now_s is not None and (newest_s is None or now_s > newest_s):
+            event_clock.replace(lake.spark.range(now_s, now_s + 1, numPartitions=1).toDF("newest_s"), origin)
 
     both = union_all([_as_kind(closed, "closed"), _as_kind(flagged, "reading")])
     return start_stream(both, lake.checkpoint("provisional_windows"), stateful(publish), every)

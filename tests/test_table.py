@@ -104,6 +104,13 @@ def test_compaction_reaches_the_target_size(spark, table):
     assert set(table.read().inputFiles()) == files
 
 
+def test_compaction_splits_a_day_that_is_larger_than_one_file(spark, lake):
+    one_instant = frame(spark, [reading()]).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    lake.bronze.append(one_instant.withColumn("event_id", F.md5(F.col("number").cast("string"))).repartition(24))
+    lake.bronze.compact(target_bytes=300_000)
+    assert 3 <= len(lake.bronze.read().inputFiles()) <= 5 and lake.bronze.read().count() == 30_000
+
+
 def test_partial_compaction_keeps_keys_withdrawn(spark, table, pairs):
     table.append(spark.range(0, 5000, 1, 1).selectExpr("string(id) AS key", "id AS value"))
     well_sized = set(table.read().inputFiles())
