@@ -35,12 +35,12 @@ def flag_weight_anomalies(
     )
 
 
-def device_load(silver: DataFrame) -> DataFrame:
-    """Per scale and hour: readings, anomalies, and the plausible loads against the scale's capacity."""
+def device_load(silver: DataFrame, hours: int = 1) -> DataFrame:
+    """Per scale and span of ``hours``: readings, anomalies, and the plausible loads against the scale's capacity."""
     load = F.when(F.col("dq_gross_ok"), F.col("gross_weight"))
     return (
         flag_weight_anomalies(silver)
-        .groupBy("device_id", period_start("event_ts", HOUR_S).alias("hour_start"))
+        .groupBy("device_id", period_start("event_ts", hours * HOUR_S).alias("hour_start"))
         .agg(
             F.count("*").alias("reading_count"),
             F.count_if("is_anomaly").alias("anomaly_count"),

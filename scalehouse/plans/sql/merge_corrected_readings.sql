@@ -3,9 +3,11 @@ WITH target AS {{staging_view}},
 updates AS (
     WITH weigh_readings AS (SELECT * FROM resent_readings),
     flagged AS (
-        SELECT DISTINCT ON (event_id) *
+        SELECT *
         FROM {{flagged_copies}}
-        ORDER BY event_id, ingest_ts DESC, kafka_partition DESC, kafka_offset DESC
+        QUALIFY row_number() OVER (
+            PARTITION BY event_id ORDER BY ingest_ts DESC, kafka_partition DESC, kafka_offset DESC
+        ) = 1
     )
     SELECT * FROM {{gated_and_typed}}
 )

@@ -1,4 +1,4 @@
 -- The earliest accepted copy of each event.
-SELECT DISTINCT ON (event_id) *
+SELECT *
 FROM {{flagged_copies}}
-ORDER BY event_id, ingest_ts, kafka_partition, kafka_offset
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingest_ts, kafka_partition, kafka_offset) = 1
