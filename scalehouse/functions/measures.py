@@ -19,7 +19,7 @@ def total_weight(weight: Column | str = "net_weight_kg") -> Column:
 def mean_weight(total: Column, count: Column) -> Column:
     """``total / count``, rounded half up to grams.
 
-    ``avg`` rounds to seven decimals first, which tips near-ties in large groups the wrong way. A dividend
+    ``avg`` is itself rounded to seven decimals, which tips near-ties in large groups the wrong way. A dividend
     of 22 digits leaves the quotient 19 decimals.
     """
     return F.try_divide(total.cast("decimal(22,3)"), count).cast(WEIGHT)

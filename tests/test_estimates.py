@@ -110,6 +110,7 @@ def weighings(spark):
         "SCL-TIED-02": [75.0, 125.0],
         "SCL-CONSTANT-03": [333.33] * 7,
         "SCL-NEGATIVE-01": [-0.002, -0.009],
+        "SCL-PADDED- 2 ": [410.5, 77.0],
         "no capacity": [10.0],
     }
     readings = [
@@ -150,11 +151,14 @@ def test_load_classes(weighings):
 
 
 def test_scale_bias(weighings):
-    capacities = {"01": 5000, "02": 10000, "03": 2000}
+    def capacity(device):
+        scale_number = [*device.split("-"), "", ""][2].strip().lstrip("0")
+        return {"1": 5000, "2": 10000, "3": 2000}.get(scale_number)
+
     points = [
-        (device, material, math.log(weight / capacities[device[-2:]]))
+        (device, material, math.log(weight / capacity(device)))
         for device, material, weight in rows(weighings, "device_id", "material_code", "net_weight_kg")
-        if weight > 0 and material is not None and device[-2:] in capacities
+        if weight > 0 and material is not None and capacity(device)
     ]
     by_device = grouped(points, lambda point: point[0], lambda point: point[1:])
     by_material = grouped(points, lambda point: point[1], lambda point: point[::2])
