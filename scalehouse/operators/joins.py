@@ -45,12 +45,18 @@ def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(rows, unwanted.select(*keys), keys, "left_anti")
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """``table`` computed once and measured. It is marked for broadcast if it is small; else joins shuffle it."""
+    table = checkpointed(table)
+    return F.broadcast(table) if _is_small(table, max_bytes) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Attach the columns of a ``table`` with one row per key, in a left or an inner join.
 
@@ -58,7 +64,7 @@ def lookup(
     and each of the most frequent keys of ``rows`` is salted over many tasks. Null keys match nothing.
     """
     table = checkpointed(table)
-    if _size_in_bytes(table) <= max_bytes:
+    if _is_small(table, max_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
@@ -69,9 +75,10 @@ def lookup(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _is_small(table: DataFrame, max_bytes: int | None) -> bool:
     """Fixed-width fields are counted, and the others measured as text."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
     sizes = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in varying)
     rows, *text_bytes = table.agg(F.count("*"), *sizes).first()
-    return rows * _FIELD_BYTES * (len(table.columns) + 1) + sum(size or 0 for size in text_bytes)
+    total = rows * _FIELD_BYTES * (len(table.columns) + 1) + sum(size or 0 for size in text_bytes)
+    return total <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)

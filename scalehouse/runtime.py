@@ -73,7 +73,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    # With new column identities, the result can be joined with the rows that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -51,3 +51,11 @@ class Storage:
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents where they are missing."""
         self._file_system.mkdirs(self._path(folder))
+
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file. It is an error if there is one already."""
+        stream = self._file_system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
