@@ -9,21 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from scalehouse.llm.fitting import adam
+from scalehouse.llm.fitting import minimise
 
-_MAX_EMISSION = 40
+_MAX_SCORE = 40
+_RIDGE = 0.1
 
 
-def forward_backward(emissions: np.ndarray, first: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
-    """Each token's probability of label 1, and the expected number of neighbours that both have it."""
-    odds = np.exp(np.clip(emissions, -_MAX_EMISSION, _MAX_EMISSION))
+def forward_backward(emissions: np.ndarray, first: np.ndarray, coupling: float) -> tuple[np.ndarray, float, float]:
+    """Each token's probability of label 1, the expected pairs of such neighbours, and the log partition function."""
+    odds = np.exp(emissions)
     bonds, ones = np.where(first, 1, np.exp(coupling)), np.ones(len(odds))
     forward = _scan(odds * bonds, odds, ones)
     backward = _scan((odds * np.roll(bonds, -1))[::-1], odds[::-1], ones)[::-1]
     both = bonds[1:] * forward[:-1] * backward[1:]
     pairs = both / (1 + forward[:-1] + backward[1:] + both)
     joint = forward * backward
-    return joint / (joint + odds), float(pairs.sum(where=~first[1:]))
+    return joint / (joint + odds), pairs.sum(where=~first[1:]), np.log1p(forward).sum()
 
 
 def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -56,7 +57,7 @@ class Crf:
         return forward_backward(self._emissions(features)[words], first, self.coupling)[0]
 
     def _emissions(self, features: np.ndarray) -> np.ndarray:
-        return np.append(self.weights, 0)[features].sum(axis=1) + self.bias
+        return np.clip(np.append(self.weights, 0)[features].sum(axis=1) + self.bias, -_MAX_SCORE, _MAX_SCORE)
 
     @classmethod
     def fit(
@@ -65,16 +66,20 @@ class Crf:
         """Maximise the conditional likelihood of the tokens' ``labels``, with a Gaussian prior on the weights."""
         used, words = np.unique(words, return_inverse=True)
         features, observed_pairs = features[used], np.count_nonzero(labels[:-1] & labels[1:] & ~first[1:])
-        weights, coupling = np.zeros(n_features), np.zeros(1)
-        bias = np.log([(np.count_nonzero(labels) + 1) / (np.count_nonzero(~labels) + 100)])
-        ridge = 0.1
 
-        def gradients() -> list[np.ndarray]:
-            emissions = cls(weights, bias[0], coupling[0])._emissions(features)
-            marginals, pairs = forward_backward(emissions[words], first, coupling[0])
+        def field(point: np.ndarray) -> Crf:
+            return cls(point[:-2], float(point[-2]), float(np.clip(point[-1], -_MAX_SCORE, _MAX_SCORE)))
+
+        def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+            model = field(point)
+            emissions = model._emissions(features)[words]
+            marginals, pairs, log_total = forward_backward(emissions, first, model.coupling)
             errors = np.bincount(words, marginals - labels, len(features))
             by_feature = np.bincount(features.ravel() + 1, np.repeat(errors, features.shape[1]), n_features + 1)[1:]
-            return [by_feature + ridge * weights, errors.sum(keepdims=True), pairs - observed_pairs + coupling]
+            pull = _RIDGE * (point - prior)
+            value = log_total - emissions[labels].sum() - model.coupling * observed_pairs + pull @ (point - prior) / 2
+            return value, np.append(by_feature, [errors.sum(), pairs - observed_pairs]) + pull
 
-        adam([weights, bias, coupling], gradients, steps=80, rate=0.5)
-        return cls(weights, float(bias[0]), float(coupling[0]))
+        base_rate = (np.count_nonzero(labels) + 1) / (np.count_nonzero(~labels) + 100)
+        prior = np.append(np.zeros(n_features), [np.log(base_rate), 0])
+        return field(minimise(loss, prior, steps=60))

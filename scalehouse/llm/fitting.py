@@ -1,5 +1,6 @@
 """Small optimisers for the models that are fitted on bounded samples."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -21,23 +22,47 @@ def adam(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.n
             values -= scale * mean / (np.sqrt(square) + 1e-8)
 
 
+def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
+    """The minimum of a convex ``objective``, which returns its value and gradient, by L-BFGS from ``point`` on."""
+    value, gradient = objective(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
+    for _ in range(steps):
+        direction = _quasi_newton_step(gradient, history)
+        while (trial := objective(point + direction))[0] > value + 1e-4 * gradient @ direction:
+            direction /= 4
+        if direction @ (trial[1] - gradient) < 1e-9:
+            break
+        history.append((direction, trial[1] - gradient))
+        point, (value, gradient) = point + direction, trial
+    return point
+
+
+def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    if not history:
+        return -gradient / (np.linalg.norm(gradient) + 1)
+    step, shares = -gradient, []
+    for move, change in reversed(history):
+        shares.append(move @ step / (move @ change))
+        step -= shares[-1] * change
+    move, change = history[-1]
+    step *= move @ change / (change @ change)
+    for move, change in history:
+        step += (shares.pop() - change @ step / (move @ change)) * move
+    return step
+
+
 def fit_calibration(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:
     """Logistic weights for the columns of ``features``, then a bias. Targets are smoothed as by Platt (1999)."""
     design = np.column_stack([features, np.ones(len(labels))])
     positives = np.count_nonzero(labels)
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
 
-    def loss(weights: np.ndarray) -> float:
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = design @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits) + ridge * weights @ weights / 2
-
-    weights = np.zeros(design.shape[1])
-    for _ in range(30):
-        chances = sigmoid(design @ weights)
-        curvature = design.T * (chances * (1 - chances)) @ design + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (chances - targets) + ridge * weights)
-        weights = min((weights - share * step for share in (1, 0.3, 0.1, 0)), key=loss)
-    return weights
+        value = np.sum(np.logaddexp(0, logits) - targets * logits) + ridge * weights @ weights / 2
+        return value, (sigmoid(logits) - targets) @ design + ridge * weights
+
+    return minimise(loss, np.zeros(design.shape[1]), steps=100)
 
 
 def calibrated(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
