@@ -1,8 +1,13 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scalehouse.llm.exchange import CHUNK_ROWS
+from scalehouse.llm.tasks import Columns, in_chunks, map_batches
 from scalehouse.operators.joins import lookup
 from scalehouse.runtime import checkpointed
 
@@ -20,8 +25,22 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _directed(links: DataFrame) -> DataFrame:
+    """Edges from a ``node`` to a smaller ``root`` that connect what the links connect."""
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    return checkpointed(edges.filter(F.col("node") != F.col("root")).distinct())
+    return checkpointed(map_batches(edges.distinct(), _local_stars, "node long, root long"))
+
+
+def _local_stars(batches: Iterator[Columns]) -> Iterator[Columns]:
+    """Turn what each chunk of edges connects by itself into stars, which saves steps."""
+    for edges in in_chunks(batches, CHUNK_ROWS):
+        ids, ends = np.unique([edges["node"], edges["root"]], return_inverse=True)
+        parents = np.arange(len(ids))
+        while not np.array_equal(*(roots := parents[ends.reshape(2, -1)])):
+            np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+            while not np.array_equal(parents, parents[parents]):
+                parents = parents[parents]
+        below = parents != np.arange(len(ids))
+        yield {"node": ids[below], "root": ids[parents[below]]}
 
 
 def _are_stars(edges: DataFrame) -> bool:
