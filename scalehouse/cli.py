@@ -5,51 +5,71 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scalehouse.catalog import ready_made_queries
 from scalehouse.functions.times import in_utc
 from scalehouse.monitoring.dashboard import describe_panels, refresh_dashboard
 from scalehouse.operators.checks import QualityError, require_passed
 from scalehouse.plans import gold
+from scalehouse.plans.dead_letters import replay_dead_letters
 from scalehouse.plans.history import snapshot_devices
+from scalehouse.plans.publishing import publish_layers
 from scalehouse.plans.silver import apply_catch_up
 from scalehouse.quality.audits import audit_lakehouse
 from scalehouse.runtime import build_session, cached
 from scalehouse.schemas import READING, ddl
 from scalehouse.sources import log
 from scalehouse.sources.lakehouse import Lakehouse
+from scalehouse.sources.layouts import Period
 from scalehouse.streaming import exact, monitors, provisional, retries
 from scalehouse.streaming.ingest import start_ingestion
 
+# Live tables with a stream of their own, and those that follow Silver.
 LIVE_JOBS = {
     "alerts": monitors.start_alerts,
     "device-state": monitors.start_device_state,
     "reject-rate": monitors.start_reject_rate,
-    "throughput": exact.start_throughput,
-    "sessions": exact.start_sessions,
     "retry-filter": retries.start_retry_filter,
-    "provisional-windows": provisional.start_provisional_windows,
 }
+FOLLOWERS = {
+    "throughput": exact.follow_throughput,
+    "sessions": exact.follow_sessions,
+    "provisional-windows": provisional.follow_provisional_windows,
+}
+# The live tables that grow by appends. The others are rewritten as they change, and gather no small files.
+APPENDED_LIVE_TABLES = (
+    monitors.alert_table,
+    retries.retry_free_table,
+    provisional.provisional_table,
+    provisional.set_aside_table,
+)
 
 _SHOWN_ROWS = 50
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the log into Bronze, the dead letters and Silver."""
-    start_ingestion(Lakehouse(spark, args.root), _log_stream(spark, args), args.every).awaitTermination()
+    followers = [FOLLOWERS[name] for name in args.live]
+    last_stage = start_ingestion(_lake(spark, args), _log_stream(spark, args), args.every, followers)
+    if args.every:
+        spark.streams.awaitAnyTermination()
+    else:
+        last_stage.awaitTermination()
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live table current from the log."""
     readings = log.decode(_log_stream(spark, args)).select(*READING)
-    LIVE_JOBS[args.job](Lakehouse(spark, args.root), readings, args.every).awaitTermination()
+    LIVE_JOBS[args.job](_lake(spark, args), readings, args.every).awaitTermination()
 
 
 def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert a batch of readings that bypassed the log into Silver."""
-    apply_catch_up(Lakehouse(spark, args.root), _readings(spark, args), args.batch_no)
+    apply_catch_up(_lake(spark, args), _readings(spark, args), args.batch_no)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,47 +82,56 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild Gold from all of Silver and test it."""
-    _report(gold.build_gold(Lakehouse(spark, args.root), args.at), args)
+    _run_and_test(gold.build_gold, spark, args)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take what is new in Silver into Gold and test it."""
-    _report(gold.refresh_gold(Lakehouse(spark, args.root), args.at), args)
+    _run_and_test(gold.refresh_gold, spark, args)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the device dimension into the device history."""
-    lake = Lakehouse(spark, args.root)
+    lake = _lake(spark, args)
     snapshot_devices(lake.device_snapshot, lake.dim_device.read(), args.at)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the data tests on Gold as it is."""
-    _report(gold.check_gold(Lakehouse(spark, args.root), args.at), args)
+    _run_and_test(gold.check_gold, spark, args)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit reject rate, null rate, freshness and the gap between Silver and Gold."""
-    _report(audit_lakehouse(Lakehouse(spark, args.root), args.at), args)
+    _report(audit_lakehouse(_lake(spark, args), args.at), args)
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the dashboard's panel tables."""
     day = args.day or args.at.date()
-    _show(describe_panels(refresh_dashboard(Lakehouse(spark, args.root), args.sites, day, args.at, args.device)))
+    _show(describe_panels(refresh_dashboard(_lake(spark, args), args.sites, day, args.at, args.device)))
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compact the Bronze, Silver and Gold tables, and print the folders that are no longer needed."""
-    for table in Lakehouse(spark, args.root).tables().values():
-        table.compact(everything=args.everything)
-        for folder in table.obsolete_folders():
-            print(folder)
+    """Merge the small files of every table. Run it while no other job writes."""
+    lake = _lake(spark, args)
+    for table in [*lake.tables().values(), *(table_of(lake) for table_of in APPENDED_LIVE_TABLES)]:
+        table.compact()
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the codes of new dead letters, and replay the valid ones into Bronze and Silver."""
+    _show(replay_dead_letters(_lake(spark, args)).groupBy("replay_no", "outcome").count().orderBy(F.desc("replay_no")))
+
+
+def register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the layers in the catalog as bronze.*, silver.* and gold.*, with their newest partitions."""
+    publish_layers(_lake(spark, args))
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run Spark SQL over the stored layers."""
-    gold.publish_layers(Lakehouse(spark, args.root))
+    """Run Spark SQL over the published layers."""
+    register(spark, args)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -122,6 +151,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.root, args.period)
+
+
 def _log_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
         return log.stream_kafka_log(spark, args.kafka, args.topic, dict(args.option))
@@ -143,6 +176,12 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         _show(rows)
 
 
+def _run_and_test(job: Callable, spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = _lake(spark, args)
+    data_tests = job(lake, args.at)
+    _report(data_tests.union(lake.range_results.read().select(*data_tests.columns)), args)
+
+
 def _report(checks: DataFrame, args: argparse.Namespace) -> None:
     with cached(checks):
         _show(checks)
@@ -152,6 +191,9 @@ def _report(checks: DataFrame, args: argparse.Namespace) -> None:
 
 def _root_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder of the lakehouse")
+    parser.add_argument(
+        "--period", choices=get_args(Period), default="week", help="event time per folder; always the same for a root"
+    )
 
 
 def _log_options(parser: argparse.ArgumentParser) -> None:
@@ -199,7 +241,9 @@ def _parser() -> argparse.ArgumentParser:
             option(command)
         return command
 
-    add(ingest, _root_option, _log_options, _trigger_option)
+    add(ingest, _root_option, _log_options, _trigger_option).add_argument(
+        "--live", nargs="+", choices=FOLLOWERS, default=[], help="live tables that follow Silver"
+    )
     add(live, _root_option, _log_options, _trigger_option).add_argument("job", choices=LIVE_JOBS)
     add(catch_up, _root_option, _readings_option).add_argument(
         "--batch-no", type=int, required=True, help="number of the batch; a repeat is skipped"
@@ -214,7 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--day", type=date.fromisoformat, help="day of the site totals; the run's by default")
     command.add_argument("--device", help="show the history of this scale only")
 
-    add(compact, _root_option).add_argument("--everything", action="store_true", help="rewrite well-sized files too")
+    for run in (compact, replay, register):
+        add(run, _root_option)
     add(sql, _root_option, _output_option).add_argument("statement")
 
     command = add(query, _output_option)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scalehouse import domain
 
+QUALITY_GATE = "dq_gross_ok AND dq_net_matches"
+
 
 def first_match(conditions: Mapping[str, Column]) -> Column:
     """Name of the first condition that is true; null when none is."""
@@ -47,7 +49,7 @@ def net_matches(tolerance: float = domain.NET_TOLERANCE_KG) -> Column:
 
 def passes_quality_gate() -> Column:
     """Whether a Silver row may go on to Gold. Lateness and a missing time do not hold it back."""
-    return F.expr("dq_gross_ok AND dq_net_matches")
+    return F.expr(QUALITY_GATE)
 
 
 def arrived_late(after_s: int = domain.LATE_AFTER_S) -> Column:

@@ -31,13 +31,16 @@ def refresh_dashboard(
     """Write each panel to a table of its own under ``dashboard/``, and return them as delivered.
 
     The panels run side by side. One that is empty, or even fails, does not keep the others from arriving.
+    Of the fact they read only the newest days, and the rows without a time, which no rollup holds.
     """
-    star, devices = Star.stored(lake), lake.dim_device.read()
+    devices, tallies = lake.dim_device.read(), lake.site_daily_detail.read()
     queries = {
-        "kpi_summary": lambda: panels.kpi_summary(star, sites, as_of),
+        "kpi_summary": lambda: panels.kpi_summary(Star.stored(lake, F.isnull("event_date")), sites, as_of, tallies),
         "recent_throughput": lambda: panels.recent_throughput(lake.throughput.read(), sites),
         "site_totals_for_day": lambda: panels.site_totals_for_day(lake.site_daily.read(), sites, day),
-        "recent_readings": lambda: panels.recent_readings(star, sites),
+        "recent_readings": lambda: panels.recent_readings(
+            Star.stored(lake, panels.on_recent_days(tallies, sites)), sites
+        ),
         "device_board": lambda: panels.device_board(devices, sites),
         "device_list": lambda: panels.device_list(devices),
         "device_history": lambda: panels.device_history(lake.device_snapshot.read(), device_id),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,18 +31,39 @@ def facts_at_sites(star: Star, sites: Sites) -> DataFrame:
     return lookup(star.fact, at_sites(star.sites, sites).select(*SITE_KEYS), ["site_sk"], "inner")
 
 
-def kpi_summary(star: Star, sites: Sites, as_of: datetime) -> DataFrame:
-    """One row of headline figures: volume, weight, faults, late arrivals and seconds since the last arrival."""
-    return facts_at_sites(star, sites).agg(
-        F.count("*").alias("total_readings"),
-        total_weight().alias("total_net_kg"),
-        mean_weight(total_weight(), F.count("*")).alias("avg_net_kg"),
-        F.count_if(is_fault()).alias("fault_count"),
-        F.count_if("is_late").alias("late_count"),
-        elapsed_seconds(F.max("ingest_ts"), utc_literal(as_of)).alias("freshness_lag_s"),
+def kpi_summary(star: Star, sites: Sites, as_of: datetime, tallies: DataFrame | None = None) -> DataFrame:
+    """One row of headline figures: volume, weight, faults, late arrivals and seconds since the last arrival.
+
+    ``tallies`` are rows of the daily rollup's detail. They stand for readings that ``star`` then leaves out.
+    """
+    parts = facts_at_sites(star, sites).select(
+        F.lit(1).alias("reading_count"),
+        F.col("net_weight_kg").alias("total_net_weight_kg"),
+        is_fault().cast("int").alias("fault_count"),
+        F.col("is_late").cast("int").alias("late_count"),
+        F.col("ingest_ts").alias("max_ingest_ts"),
+    )
+    if tallies is not None:
+        parts = parts.union(at_sites(tallies, sites).filter(F.isnotnull("site_id")).select(*parts.columns))
+    readings, weight = F.zeroifnull(F.sum("reading_count")), total_weight("total_net_weight_kg")
+    return parts.agg(
+        readings.alias("total_readings"),
+        weight.alias("total_net_kg"),
+        mean_weight(weight, readings).alias("avg_net_kg"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("fault_count", "late_count")),
+        elapsed_seconds(F.max("max_ingest_ts"), utc_literal(as_of)).alias("freshness_lag_s"),
     )
 
 
+def on_recent_days(tallies: DataFrame, sites: Sites, limit: int = RECENT_READINGS) -> Column:
+    """A condition on ``event_date`` for the days that, by the daily rollup's detail, hold the newest readings."""
+    shown = at_sites(tallies, sites).dropna(subset=["site_id", "material_code"])
+    days = shown.groupBy(F.unix_date("event_date").alias("day")).sum("reading_count").orderBy(F.desc("day")).take(limit)
+    totals = accumulate(readings for _, readings in days)
+    enough = (F.unix_date("event_date") >= day for (day, _), total in zip(days, totals) if total >= limit)
+    return next(enough, F.lit(True))
+
+
 def recent_throughput(throughput: DataFrame, sites: Sites, limit: int = RECENT_WINDOWS) -> DataFrame:
     """The newest ``limit`` rows of the five-minute rollup, over all chosen sites together."""
     rows = at_sites(throughput, sites).select("window_start", "site_id", "reading_count")

@@ -86,14 +86,25 @@ def expression(model: str, column: str, holds: Column) -> Check:
     return Check(model, column, "expression", ~holds)
 
 
-def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def run_checks(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], only: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """One row per check with its number of ``failures``. A failing check never stops the others.
 
     Each model is scanned once, and the suspects of all checks go through one partially aggregated shuffle.
+    ``only`` may give, for a column, the sole values that can be repeated; its uniqueness tests skip all others.
     """
-    checks = sorted(checks, key=_model_of)
+
+    def input_of(check: Check) -> tuple[str, str]:
+        return check.model, check.column_name if check.test == "unique" and check.column_name in (only or {}) else ""
+
+    checks = sorted(checks, key=input_of)
+    inputs = [
+        (models[model].join(only[column], column, "left_semi") if column else models[model], list(own))
+        for (model, column), own in groupby(checks, input_of)
+    ]
     findings = (
-        union_all(_suspects(models, checks))
+        union_all(_suspects(inputs))
         .groupBy("check_no", "evidence")
         .agg(F.count("*").alias("n"))
         .groupBy("check_no")
@@ -110,6 +121,28 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+def range_results(model: str, rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """For each column, how many of its values were checked and how many lie outside its range, from one scan."""
+    outside = {name: accepted_range(model, name, *bounds).suspect for name, bounds in ranges.items()}
+    counts = [F.struct(F.lit(name), F.count(name), F.count_if(outside[name])) for name in ranges]
+    return _results(rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts")), model, "accepted_range")
+
+
+def relationship_results(model: str, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key column, how many rows have a key, and how many have one that the column's parent table lacks.
+
+    Rows are counted per key first, so only distinct keys meet the parents.
+    """
+
+    def counts(key: str, parent: DataFrame) -> DataFrame:
+        used = rows.filter(F.isnotnull(key)).select(key, F.lit(1).alias("rows"))
+        per_key = union_all([used, parent.select(key, F.lit(True).alias("listed"))]).groupBy(key)
+        keys = per_key.agg(F.count("rows").alias("rows"), F.count("listed").alias("listed"))
+        return keys.agg(F.lit(key), F.zeroifnull(F.sum("rows")), F.expr("zeroifnull(sum(if(listed = 0, rows, 0)))"))
+
+    return union_all(_results(counts(key, parent), model, "relationships") for key, parent in parents.items())
+
+
 def require_passed(report: DataFrame) -> None:
     """Raise :class:`QualityError` if any row of a test or audit report has ``passed`` false."""
     failed = report.filter(~F.col("passed")).drop("passed").collect()
@@ -118,8 +151,9 @@ def require_passed(report: DataFrame) -> None:
         raise QualityError("Failed checks:\n" + "\n".join(sorted(lines)))
 
 
-def _model_of(check: Check) -> str:
-    return check.model
+def _results(counts: DataFrame, model: str, test: str) -> DataFrame:
+    named = counts.toDF("column_name", "checked_rows", "failures")
+    return named.withColumns({"model": F.lit(model), "test": F.lit(test), "passed": F.col("failures") == 0})
 
 
 def _listing(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -130,12 +164,12 @@ def _listing(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return numbered.select("check_no", "entry.*")
 
 
-def _suspects(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """Per model, the evidence of each suspect row under the number of its check. ``checks`` are by model."""
+def _suspects(inputs: Sequence[tuple[DataFrame, Sequence[Check]]]) -> Iterator[DataFrame]:
+    """For each table with its checks, the evidence of each suspect row under the running number of its check."""
     first_no = 0
-    for model, own in groupby(checks, _model_of):
+    for rows, own in inputs:
         evidence = [_evidence(check) for check in own]
-        found = models[model].select(F.posexplode(F.array(*evidence))).filter("col IS NOT NULL")
+        found = rows.select(F.posexplode(F.array(*evidence))).filter("col IS NOT NULL")
         yield found.select((F.col("pos") + first_no).alias("check_no"), F.col("col").alias("evidence"))
         first_no += len(evidence)
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.runtime import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -37,7 +36,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is in ``wanted``, null keys included."""
-    return join_null_safe(narrow_to_keys(rows, wanted, keys), wanted.select(*keys), keys, "left_semi")
+    return join_null_safe(rows, wanted.select(*keys), keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

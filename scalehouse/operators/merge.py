@@ -1,72 +1,78 @@
-"""Keyed merges into stored tables. They shuffle and write in proportion to the batch, not the table."""
+"""Keyed merges into stored tables. They rewrite only the partitions in which a stored row changes."""
 
 import operator
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import join_null_safe, lacking_keys, union_all
-from scalehouse.operators.pruning import narrow_to_days, narrow_to_keys
+from scalehouse.operators.joins import broadcast_if_small, having_keys, join_null_safe, lacking_keys, union_all
 from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin, Table
 
+Comparison = Callable[[Column, Column], Column]
 
-def stored_candidates(table: Table, wanted: DataFrame, keys: Sequence[str], version: int | None = None) -> DataFrame:
-    """The rows of ``table`` whose ``keys`` are in ``wanted``, and a few more, without shuffling the table.
 
-    Of a table that is sorted by one of the keys, only the days wanted are read.
-    """
+class Contest(NamedTuple):
+    """The new rows that go into a table, and the stored rows that they replace, if there are any."""
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        for time in set(table.sort_by).intersection(keys):
-            rows = narrow_to_days(rows, time, wanted.select(time))
-        return narrow_to_keys(rows, wanted, keys)
+    added: DataFrame
+    replaced: DataFrame | None = None
 
-    return table.read(narrow, version)
 
+def contest(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], compare: Sequence[str], replaces: Comparison
+) -> Contest:
+    """Hold new ``rows``, which have each key once, against the ``stored`` ones. A null is a key like any other.
 
-def stored_rows(table: Table, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows of ``table`` whose ``keys`` are in ``wanted``, null keys included."""
-    return join_null_safe(stored_candidates(table, wanted, keys), wanted.select(*keys), keys, "left_semi")
+    A row replaces the stored one if ``replaces(new, stored)`` holds for the structs of their ``compare`` columns.
+    The stored rows are not shuffled as long as the keys of the batch fit in a broadcast.
+    """
+    challengers = broadcast_if_small(rows.select(*keys, F.struct(*compare).alias("_new")))
+    met = join_null_safe(stored, challengers, keys, "inner")
+    met = broadcast_if_small(met.withColumn("_lost", replaces(F.col("_new"), F.struct(*compare))).drop("_new"))
+    lost, held = met.agg(F.count_if("_lost"), F.count_if(~F.col("_lost"))).first()
+    added = lacking_keys(rows, met.filter("NOT _lost"), keys) if held else rows
+    return Contest(added, met.filter("_lost").drop("_lost") if lost else None)
 
 
 def upsert(
-    table: Table,
-    rows: DataFrame,
-    origin: Origin | None = None,
-    *,
-    compare: Sequence[str] | None = None,
-    replaces: Callable[[Column, Column], Column] = operator.ne,
-    remember: Sequence[str] = (),
-    null_keys: bool = False,
+    table: Table, rows: DataFrame, compare: Sequence[str] | None = None, replaces: Comparison = operator.ne
 ) -> None:
-    """Merge ``rows``, which hold each key once: insert new keys, replace stored rows whole, delete nothing.
+    """Insert new keys and replace stored rows whole, by default if any column differs; see :func:`contest`.
+
+    Merging the same rows again writes nothing. ``rows`` are read several times, so cache them if they are costly.
+    """
+    table.recover()
+    if not table.is_written():
+        table.append(rows)
+        return
+    added, replaced = contest(table.read(), rows, table.keys, compare or list(table.schema), replaces)
+    if replaced is not None:
+        remove(table, replaced)
+    if not added.isEmpty():
+        table.append(added)
+
 
-    A row replaces the stored one if ``replaces(new, stored)`` holds for the structs of their ``compare``
-    columns; by default, if any column differs. So merging the same rows again writes no rows. The table's
-    change feed shows the keys of replaced rows, and their ``remember`` columns.
+def remove(table: Table, unwanted: DataFrame) -> None:
+    """Take rows out of a table. ``unwanted`` has their keys, and the columns that decide their partitions."""
+    table.edit(table.partitions_of(unwanted), lambda stored: lacking_keys(stored, unwanted, table.keys))
 
-    ``rows`` are read several times, so cache them if they are costly. Set ``null_keys`` if a null is a key
-    like any other; the joins then cannot reuse a partitioning by key that ``rows`` already have.
+
+def replace_groups(
+    table: Table, groups: DataFrame, renew: Callable[[DataFrame], DataFrame], origin: Origin | None = None
+) -> None:
+    """Replace the stored rows that match ``groups`` in all its columns by what ``renew`` makes of them.
+
+    Those columns must decide a row's partition. Only the partitions of the groups are read and written.
     """
     if table.has_applied(origin):
         return
-    if table.version == 0:
-        table.append(rows, origin)
-        return
-
-    keys, join = list(table.keys), join_null_safe if null_keys else _plain_join
-    compared, wins = F.struct(*(compare or table.schema)), F.col("wins")
-    stored = stored_candidates(table, rows, keys).select(*keys, *remember, compared.alias("stored"))
-    contests = join(stored, rows.select(*keys, compared.alias("new")), keys, "inner").select(
-        *keys, *remember, replaces(F.col("new"), F.col("stored")).alias("wins")
-    )
-    with cached(contests):
-        won, lost = contests.agg(F.count_if(wins), F.count_if(~wins)).first()
-        added = join(rows, contests.filter(~wins).select(*keys), keys, "left_anti") if lost else rows
-        if origin or won or rows.count() > lost:
-            table.merge(added, contests.filter(wins).drop("wins") if won else None, origin)
+    partitions = table.partitions_of(groups)
+    stored = table.read(table.in_partitions(partitions))
+    renewed = renew(having_keys(stored, groups, groups.columns)).select(*table.schema)
+    table.rewrite(partitions, lacking_keys(stored, groups, groups.columns).union(renewed), origin)
 
 
 def accumulate(
@@ -76,26 +82,20 @@ def accumulate(
     origin: Origin | None = None,
     restart: DataFrame | None = None,
 ) -> None:
-    """Fold pre-aggregated ``deltas`` into the stored rows with the same keys; other rows are not touched.
+    """Fold pre-aggregated ``deltas`` into the stored rows with the same keys; other rows stay as they are.
 
     ``combine`` gets stored rows and deltas stacked, and returns one row per key. The stored rows of the
     keys in ``restart`` are discarded instead of combined, and vanish unless ``deltas`` has them.
     """
     if table.has_applied(origin):
         return
-    if table.version == 0:
+    if not table.is_written():
         table.append(combine(deltas), origin)
         return
 
-    keys = table.keys
-    with cached(deltas):
-        touched = deltas if restart is None else union_all([deltas.select(*keys), restart.select(*keys)])
-        if origin is None and touched.isEmpty():
-            return
-        with cached(stored_rows(table, touched, keys)) as stored:
-            continued = stored if restart is None else lacking_keys(stored, restart, keys)
-            table.merge(combine(union_all([continued, deltas])), stored.select(*keys), origin)
-
+    def renew(stored: DataFrame) -> DataFrame:
+        return combine(union_all([stored if restart is None else lacking_keys(stored, restart, table.keys), deltas]))
 
-def _plain_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    return left.join(right, keys, how)
+    with cached(deltas):
+        touched = union_all(rows.select(*table.keys) for rows in (deltas, restart) if rows is not None)
+        replace_groups(table, touched, renew, origin)

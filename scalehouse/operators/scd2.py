@@ -1,5 +1,6 @@
 """Type-2 history: versions that are valid from ``valid_from`` up to but excluding ``valid_to``."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,12 @@ from scalehouse.operators.joins import lookup
 
 
 def snapshot_changes(
-    history: DataFrame, current: DataFrame, key: str, run_time: datetime, close_missing: bool = True
+    history: DataFrame,
+    current: DataFrame,
+    key: str,
+    run_time: datetime,
+    close_missing: bool = True,
+    correct: Sequence[str] = (),
 ) -> DataFrame:
     """The versions that a snapshot of ``current`` opens or closes, with the columns of ``history``.
 
@@ -19,20 +25,24 @@ def snapshot_changes(
     a new version if it has no open one, or was updated after all its open ones began; those then close at
     the update time. With ``close_missing``, open versions of keys that have left ``current`` close at
     ``run_time``. Only open versions are read, so the work does not grow with the length of the history.
+
+    A key that was not updated, but differs from its newest open version in an attribute named in ``correct``,
+    gets a new version too. That one begins at ``run_time``.
     """
     now = utc_literal(run_time)
     open_versions = history.filter(F.isnull("valid_to"))
-    open_since = open_versions.groupBy(key).agg(F.max("valid_from").alias("open_since"))
-    moves = current.join(open_since, key, "full" if close_missing else "left").filter(
-        "updated_at IS NULL OR open_since IS NULL OR updated_at > open_since"
+    attributes = F.struct(F.col(key), *correct)
+    newest = F.max(F.struct("valid_from", attributes.alias("attributes"))).alias("open")
+    is_update = F.expr("updated_at IS NULL OR open IS NULL OR updated_at > open.valid_from")
+    moves = (
+        current.join(open_versions.groupBy(key).agg(newest), key, "full" if close_missing else "left")
+        .filter(is_update | (attributes != F.col("open.attributes")))
+        .withColumn("scd_id", surrogate_key(*map(F.col, [key, "updated_at", *correct]), now))
+        .withColumn("updated_at", F.when(is_update, F.col("updated_at")).otherwise(F.greatest("open.valid_from", now)))
     )
 
     opened = moves.filter(F.isnotnull("updated_at")).withColumns(
-        {
-            "scd_id": surrogate_key(F.col(key), F.col("updated_at"), now),
-            "valid_from": F.col("updated_at"),
-            "valid_to": F.lit(None).cast("timestamp_ntz"),
-        }
+        {"valid_from": F.col("updated_at"), "valid_to": F.lit(None).cast("timestamp_ntz")}
     )
     closing_times = moves.select(key, F.coalesce("updated_at", now).alias("valid_to"))
     closed = lookup(open_versions.drop("valid_to"), closing_times, [key], "inner")

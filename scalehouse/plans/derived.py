@@ -1,11 +1,17 @@
 """Layers derived straight from a data folder, as lazy plans from which each query prunes its own columns."""
 
+from collections.abc import Iterator, Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scalehouse.functions.times import utc_literal
 from scalehouse.period import RUN_TIME
 from scalehouse.plans.silver import clean
 from scalehouse.plans.staging import stage
 from scalehouse.plans.star import Star
+from scalehouse.sources.files import as_parquet
 from scalehouse.sources.inputs import read_readings
 
 
@@ -22,3 +28,16 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_report_star(spark: SparkSession, data_dir: str) -> Star:
     """The folder's star for reports that show no keys. Only the fact pays for deduplication."""
     return Star.derive(read_staging(spark, data_dir), RUN_TIME, members_from=read_readings(spark, data_dir))
+
+
+def staged_runs(
+    staged: DataFrame, earlier_runs: Sequence[datetime], run_time: datetime
+) -> Iterator[tuple[int, datetime, DataFrame]]:
+    """Number, time and visible staged rows of each run. The last run sees everything.
+
+    Staging is stored first, so that the runs share one deduplication and their filters reach a scan.
+    """
+    stored = as_parquet(staged)
+    for run_no, cutoff in enumerate(earlier_runs, start=1):
+        yield run_no, cutoff, stored.filter(F.col("silver_ts") < utc_literal(cutoff))
+    yield len(earlier_runs) + 1, run_time, stored

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from scalehouse import schemas
 from scalehouse.functions.measures import total_weight
 from scalehouse.functions.times import instant_literal
-from scalehouse.operators.joins import union_all
+from scalehouse.operators.joins import broadcast_if_small, union_all
 from scalehouse.plans import rollups, star
 from scalehouse.plans.history import snapshot_devices
+from scalehouse.plans.silver import last_load
 from scalehouse.plans.staging import SILVER_SOURCE, STAGING_VIEW, StagedChanges, changes_in_silver, stage
-from scalehouse.quality.suite import run_data_tests
+from scalehouse.quality.suite import SILVER_MODEL, run_data_tests, run_range_and_relationship_tests
 from scalehouse.runtime import cached, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.table import Table
+from scalehouse.sources.table import Origin, Table
+
+_UNIQUE_UP_TO = "unique-events"
 
 
 def build_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
@@ -27,7 +30,7 @@ def build_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
     again, is left alone. :func:`refresh_gold` can continue from the result, but a build that stopped
     halfway has to be run again.
     """
-    build_models(lake, changes_in_silver(lake.silver, after=None), run_time)
+    build_models(lake, changes_in_silver(lake, after=None), run_time)
     return check_gold(lake, run_time)
 
 
@@ -39,26 +42,48 @@ def build_models(lake: Lakehouse, everything: StagedChanges, run_time: datetime)
 def refresh_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
     """Take what is new in stored Silver into history, dimensions, fact and rollups; return the test results.
 
-    Every table commits, together with its rows, the Silver version that it has reached. So a run that
+    Every table records, together with its rows, the load of Silver that it has reached. So a run that
     stopped halfway is completed by the next one, and a repeated run changes no model.
     """
-    version = lake.silver.version
-    reached = {table: table.position(SILVER_SOURCE) for table in _followers(lake)}
-    behind = {table: position for table, position in reached.items() if position != version}
-    feeds = {position: changes_in_silver(lake.silver, position, version) for position in set(behind.values())}
+    load_no = last_load(lake)
+    behind = {
+        table: table.positions().get(SILVER_SOURCE)
+        for table in _followers(lake)
+        if not table.has_applied(Origin(SILVER_SOURCE, load_no))
+    }
+    feeds = {position: changes_in_silver(lake, position, load_no) for position in set(behind.values())}
     with ExitStack() as caches:
         for changes in feeds.values():
             if not changes.complete:
                 caches.enter_context(cached(changes.added))
         _update_models(lake, {table: feeds[position] for table, position in behind.items()}, run_time)
-    return check_gold(lake, run_time)
 
+        untested = feeds.get(lake.test_results.positions().get(_UNIQUE_UP_TO, 0))
+        return check_gold(lake, run_time, None if untested is None or untested.complete else untested.added)
+
+
+def check_gold(lake: Lakehouse, run_time: datetime, new_rows: DataFrame | None = None) -> DataFrame:
+    """Run the data tests, and the range and relationship tests. Both are stored, and the former returned.
+
+    ``new_rows`` may name all that was added since event ids were last found unique. Only their ids can have been
+    repeated since, so neither staging nor the fact is shuffled then, and the results still hold for all rows.
+    """
+    silver = lake.silver.read()
+    models = {SILVER_MODEL: silver, STAGING_VIEW: stage(silver), **stored_tables(lake)}
+    only = {} if new_rows is None else {"event_id": broadcast_if_small(new_rows.select("event_id"))}
+
+    def store(table: Table, results: DataFrame) -> None:
+        table.replace(results.withColumn("tested_at", instant_literal(run_time)))
 
-def check_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
-    """Publish the models, run the data tests on them, and store the outcome in place of the last one."""
-    results = run_data_tests(publish_models(lake))
-    lake.test_results.replace(results.withColumn("tested_at", instant_literal(run_time)))
-    return lake.test_results.read().select(*schemas.TEST_RESULT)
+    run_concurrently(
+        lake.spark,
+        lambda: store(lake.test_results, run_data_tests(models, only)),
+        lambda: store(lake.range_results, run_range_and_relationship_tests(models)),
+    )
+    results = lake.test_results.read().select(*schemas.TEST_RESULT)
+    unique = results.filter("test = 'unique' AND column_name = 'event_id' AND NOT passed").isEmpty()
+    lake.test_results.record(Origin(_UNIQUE_UP_TO, lake.fact.positions().get(SILVER_SOURCE, 0) if unique else 0))
+    return results
 
 
 def stored_models(lake: Lakehouse) -> dict[str, DataFrame]:
@@ -78,21 +103,6 @@ def stored_tables(lake: Lakehouse) -> dict[str, DataFrame]:
     }
 
 
-def publish_models(lake: Lakehouse) -> dict[str, DataFrame]:
-    """Make the stored models available to SQL as views of their names, and return them."""
-    models = stored_models(lake)
-    for name, rows in models.items():
-        rows.createOrReplaceTempView(name)
-    return models
-
-
-def publish_layers(lake: Lakehouse) -> None:
-    """Make every stored layer available to SQL: the models, and the tables that they come from."""
-    publish_models(lake)
-    for name in ("bronze", "dead_letters", "silver", "device_snapshot", "test_results"):
-        lake.tables()[name].read().createOrReplaceTempView(name)
-
-
 def derived_models(staging: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
     """The same models computed from ``staging`` without storing them, to test a batch before loading it."""
     derived = star.Star.derive(staging, run_time)
@@ -137,7 +147,7 @@ def _update_models(
     lake: Lakehouse, pending: Mapping[Table, StagedChanges], run_time: datetime, rebuild: bool = False
 ) -> None:
     """Apply to each table the changes that it is missing, in four chains that do not depend on each other."""
-    run_no = lake.test_results.version + 1
+    run_no = last_load(lake)
 
     def update(table: Table, job: Callable[[StagedChanges], None]) -> None:
         if table in pending:
@@ -157,14 +167,18 @@ def _update_models(
     def devices_then_history() -> None:
         update(lake.dim_device, lambda changes: star.update_devices(lake.dim_device, changes))
         if not rebuild:
-            snapshot_devices(lake.device_snapshot, lake.dim_device.read(), run_time)
+            snapshot_devices(lake.device_snapshot, lake.dim_device.read(), run_time, correct=True)
 
-    def windows() -> None:
-        update(lake.throughput, lambda changes: rollups.update_throughput(lake.throughput, changes, run_no, run_time))
+    def windows(changes: StagedChanges) -> None:
+        rollups.update_throughput(lake.throughput, changes, run_no, run_time)
 
-    def days() -> None:
-        detail = lake.site_daily_detail
-        update(detail, lambda changes: rollups.update_site_daily_detail(detail, changes, run_no))
-        rollups.settle_site_daily(lake, run_time)
+    def days(changes: StagedChanges) -> None:
+        rollups.update_site_daily(lake, changes, run_no, run_time)
 
-    run_concurrently(lake.spark, keys_then_fact, devices_then_history, windows, days)
+    run_concurrently(
+        lake.spark,
+        keys_then_fact,
+        devices_then_history,
+        lambda: update(lake.throughput, windows),
+        lambda: update(lake.site_daily_detail, days),
+    )

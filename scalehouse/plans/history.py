@@ -12,22 +12,29 @@ from scalehouse.operators.asof import join_as_of
 from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.scd2 import snapshot_changes
 from scalehouse.plans.star import LOAD_ORDER
-from scalehouse.runtime import cached
+from scalehouse.runtime import checkpointed
 from scalehouse.schemas import DEVICE_SNAPSHOT
-from scalehouse.sources.table import Table
+from scalehouse.sources.layouts import DatedTable
 
 
-def adopt_history(history: Table, versions: DataFrame) -> None:
+def adopt_history(history: DatedTable, versions: DataFrame) -> None:
     """Make versions that were kept elsewhere the content of the history table."""
     history.replace(versions.withColumns(device_attributes()))
 
 
-def snapshot_devices(history: Table, devices: DataFrame, run_time: datetime) -> None:
-    """Merge the device dimension into the stored history. Only opened and closed versions are written."""
-    with cached(snapshot_changes(history.read(), devices, "device_id", run_time)) as changed:
-        written, closed = changed.agg(F.count("*"), F.count("valid_to")).first()
-        if written:
-            history.merge(changed, changed.filter(F.isnotnull("valid_to")).select("scd_id") if closed else None)
+def snapshot_devices(history: DatedTable, devices: DataFrame, run_time: datetime, correct: bool = False) -> None:
+    """Merge the device dimension into the stored history. Earlier periods of closed versions are not touched.
+
+    With ``correct``, an open version that disagrees with the dimension, because its reading was displaced, gives
+    way to a corrected one at ``run_time``.
+    """
+    history.recover()
+    open_versions = history.read(F.isnull(history.date_column))
+    tracked = ["site_id", "device_status"] if correct else []
+    changed = checkpointed(snapshot_changes(open_versions, devices, "device_id", run_time, correct=tracked))
+    partitions = history.partitions_of(changed.union(changed.withColumn("valid_to", F.lit(None))))
+    untouched = history.read(history.in_partitions(partitions)).join(changed, "scd_id", "left_anti")
+    history.rewrite(partitions, untouched.unionByName(changed))
 
 
 def backfill_history(staging: DataFrame, period_s: int = REFRESH_PERIOD_S) -> DataFrame:

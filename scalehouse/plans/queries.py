@@ -4,24 +4,23 @@ Each function takes a session and a folder of input tables (see ``sources.inputs
 Jobs that store tables do so in a lakehouse of their own under ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse import schemas
 from scalehouse.domain import REFRESH_PERIOD_S, SHIFTS
-from scalehouse.functions.times import period_start, seconds, utc_literal
+from scalehouse.functions.times import period_start, seconds
 from scalehouse.operators.joins import lookup, union_all
 from scalehouse.operators.keys import extend_keys
-from scalehouse.operators.revisions import revisions_since
 from scalehouse.period import EARLIER_RUNS, RUN_TIME
-from scalehouse.plans import bronze, gold, history, rollups, silver, staging, star
-from scalehouse.plans.derived import read_silver, read_staging
+from scalehouse.plans import bronze, dead_letters, gold, history, publishing, rollups, silver, staging, star
+from scalehouse.plans.derived import read_silver, read_staging, staged_runs
 from scalehouse.runtime import checkpointed, run_concurrently, scratch_folder
 from scalehouse.sources import log
-from scalehouse.sources.files import Storage
+from scalehouse.sources.files import as_parquet
 from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.layouts import EvolvingTable
@@ -36,24 +35,10 @@ def _published(table: Table, rows: DataFrame) -> DataFrame:
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
-    lake.silver.replace(read_silver(spark, data_dir))
+    silver.build_silver(lake, read_silver(spark, data_dir))
     return lake
 
 
-def _runs(
-    staged: DataFrame, earlier_runs: Sequence[datetime], run_time: datetime
-) -> Iterator[tuple[int, datetime, DataFrame]]:
-    """Number, time and visible staged rows of each run. The last run sees everything.
-
-    Staging is stored while the runs last, so that they share one deduplication and their filters reach a scan.
-    """
-    with Storage.temporary_folder(staged.sparkSession) as folder:
-        stored = _published(Table(staged.sparkSession, folder, dict(staged.dtypes)), staged)
-        for run_no, cutoff in enumerate(earlier_runs, start=1):
-            yield run_no, cutoff, stored.filter(F.col("silver_ts") < utc_literal(cutoff))
-        yield len(earlier_runs) + 1, run_time, stored
-
-
 # The log
 
 
@@ -98,7 +83,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = bronze.accepted_readings(read_readings(spark, data_dir))
     for shift in SHIFTS:
         table.append(accepted.filter(F.col("shift") == shift))
-    before = bronze.files_per_day(table.read()).withColumnRenamed("files", "files_before")
+    before = checkpointed(bronze.files_per_day(table.read())).withColumnRenamed("files", "files_before")
     table.compact()
     compacted = table.read()
     after = bronze.files_per_day(compacted).withColumnRenamed("files", "files_after")
@@ -124,23 +109,26 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the re-sent readings into stored Silver, and return it with what happened to each event."""
     lake = _with_silver(spark, data_dir)
-    before = lake.silver.version
+    before = silver.last_load(lake)
     silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
 
-    changes = lake.silver.changes(after=before)
-    touched = union_all(rows.select("event_id") for rows in (changes.added, changes.removed) if rows is not None)
-    outcome = F.expr("CASE count WHEN 1 THEN 'INSERTED' WHEN 2 THEN 'REPLACED' ELSE 'KEPT' END")
-    stored = lake.silver.read().join(touched.groupBy("event_id").count(), "event_id", "left")
+    stored = lookup(lake.silver.scan(), lake.displaced.read().select("event_id", "displaced_by"), ["event_id"])
+    touched = F.when(F.isnull("displaced_by"), "INSERTED").otherwise("REPLACED")
+    outcome = F.when(F.col("load_no") > before, touched).otherwise("KEPT")
     return stored.select(*schemas.SILVER, outcome.alias("outcome"))
 
 
-def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare Silver with its version before the re-sent readings: which codes of which events were revised."""
-    lake = _with_silver(spark, data_dir)
-    before = lake.silver.version
-    silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
-    codes = ["device_id", "site_id", "material_code", "device_status", "operator_id"]
-    return revisions_since(lake.silver, before, codes)
+def dead_letter_replay(spark: SparkSession, data_dir: str, repairs: Mapping[str, Column] | None = None) -> DataFrame:
+    """Repair the codes of stored dead letters, replay them into Bronze and Silver, and return each one's outcome."""
+    lake = Lakehouse.scratch(spark)
+    run_concurrently(
+        spark,
+        lambda: bronze.land(lake, read_readings(spark, data_dir)),
+        lambda: silver.build_silver(lake, read_silver(spark, data_dir)),
+    )
+    return dead_letters.replay_dead_letters(lake, repairs).select(
+        *schemas.LOG_POSITION, "event_id", "reject_reason", "device_status", "shift", "remaining_reason", "outcome"
+    )
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,16 +138,16 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent readings as corrections into stored staging; return it with each event's outcome."""
-    target = Lakehouse.scratch(spark).table("silver/corrected_readings", schemas.STAGING, ["event_id"])
+    layout = {"time": "event_ts", "date_column": "event_date"}
+    target = Lakehouse.scratch(spark).dated("silver/corrected_readings", schemas.STAGING, ["event_id"], **layout)
     known = _published(target, read_staging(spark, data_dir)).select("event_id", F.lit(True).alias("known"))
     resent = read_input(spark, data_dir, "resent_readings")
-    staging.apply_corrections(target, resent)
-
-    outcomes = (
+    outcomes = checkpointed(
         staging.corrections(resent)
         .join(known, "event_id", "left")
         .select("event_id", F.when(F.col("known"), "UPDATED").otherwise("INSERTED").alias("outcome"))
     )
+    staging.apply_corrections(target, resent)
     return target.read().join(outcomes, "event_id", "left").fillna({"outcome": "KEPT"})
 
 
@@ -195,11 +183,10 @@ def dimension_keys_extend(spark: SparkSession, data_dir: str) -> DataFrame:
     members = checkpointed(read_staging(spark, data_dir).select("site_id", "material_code").distinct())
 
     def extend(dimension: str, schema: schemas.Schema) -> DataFrame:
-        table = lake.table(f"gold/{dimension}_keys", schema)
-        given = _published(table, read_input(spark, data_dir, f"{dimension}_keys"))
-        before = table.version
+        table, given = lake.table(f"gold/{dimension}_keys", schema), read_input(spark, data_dir, f"{dimension}_keys")
+        table.replace(given)
         extend_keys(table, members)
-        parts = {False: given, True: table.changes(after=before).added}
+        parts = {False: given, True: table.read().subtract(given)}
         keys = union_all(rows.withColumn("is_new", F.lit(is_new)) for is_new, rows in parts.items())
         return keys.select(F.lit(dimension), "*").toDF("dimension", "surrogate_key", "member", "is_new")
 
@@ -212,7 +199,8 @@ def dimension_keys_extend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_weighments(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the fact table: one row per validated weighing, keyed to device, material and site."""
-    return _published(Lakehouse.scratch(spark).fact, star.Star.derive(read_staging(spark, data_dir), run_time).fact)
+    staged = as_parquet(read_staging(spark, data_dir))
+    return _published(Lakehouse.scratch(spark).fact, star.Star.derive(staged, run_time).fact)
 
 
 def agg_site_daily(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -240,7 +228,7 @@ def fact_incremental_merge(
 ) -> DataFrame:
     """Load the fact run by run from its high-water mark, with keys that never change, and return it."""
     lake = Lakehouse.scratch(spark)
-    for _, time, visible in _runs(read_staging(spark, data_dir), earlier_runs, run_time):
+    for _, time, visible in staged_runs(read_staging(spark, data_dir), earlier_runs, run_time):
         star.load_fact(lake, visible, time)
     return lake.fact.read()
 
@@ -254,7 +242,7 @@ def daily_rollup_refresh(
     """Maintain the daily rollup run by run, so that late readings correct their own day, and return it."""
     lake = Lakehouse.scratch(spark)
     staged = read_staging(spark, data_dir).select(*rollups.INPUT_COLUMNS)
-    for run_no, time, visible in _runs(staged, earlier_runs, run_time):
+    for run_no, time, visible in staged_runs(staged, earlier_runs, run_time):
         rollups.refresh_site_daily(lake, visible, run_no, time)
     return lake.site_daily.read().drop(*schemas.REFRESH_STAMP)
 
@@ -268,7 +256,7 @@ def throughput_rollup_refresh(
     """Maintain the five-minute rollup run by run, filing late readings under their window, and return it."""
     lake = Lakehouse.scratch(spark)
     staged = read_staging(spark, data_dir).select(*rollups.INPUT_COLUMNS)
-    for run_no, time, visible in _runs(staged, earlier_runs, run_time):
+    for run_no, time, visible in staged_runs(staged, earlier_runs, run_time):
         rollups.refresh_throughput(lake, visible, run_no, time)
     return lake.throughput.read().drop(*schemas.REFRESH_STAMP)
 
@@ -342,20 +330,33 @@ def gold_scheduled_refresh(
 ) -> DataFrame:
     """Refresh Gold run by run while Silver grows, and describe the stored tables after each run."""
     lake = Lakehouse.scratch(spark)
-    loads = split_at(checkpointed(read_silver(spark, data_dir)), "silver_ts", earlier_runs)
+    loads = split_at(as_parquet(read_silver(spark, data_dir)), "silver_ts", earlier_runs)
     reports = []
     for run_no, (load, time) in enumerate(zip(loads, [*earlier_runs, run_time]), start=1):
-        lake.silver.append(load)
+        silver.merge_into_silver(lake, load, origin=None, rivals=None)
         test_results = gold.refresh_gold(lake, time).filter(F.col("model") != staging.STAGING_VIEW)
         tables = gold.stored_tables(lake) | {"device_snapshot": lake.device_snapshot.read()}
-        reports.append(gold.describe_models(tables, test_results).withColumn("run_no", F.lit(run_no)))
+        reports.append(checkpointed(gold.describe_models(tables, test_results)).withColumn("run_no", F.lit(run_no)))
     return union_all(reports).select("run_no", "model", "row_count", "total_net_weight_kg", "failed_tests")
 
 
 def gold_catch_up_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Carry re-sent readings, some of which displace counted ones, into a built Gold; return the daily rollup."""
     lake = _with_silver(spark, data_dir)
-    gold.build_models(lake, staging.changes_in_silver(lake.silver, after=None), run_time)
+    gold.refresh_gold(lake, run_time - timedelta(seconds=REFRESH_PERIOD_S))
     silver.apply_catch_up(lake, read_input(spark, data_dir, "resent_readings"), batch_no=1)
     gold.refresh_gold(lake, run_time)
     return lake.site_daily.read().select(*schemas.SITE_DAILY)
+
+
+def publish_named_layers(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = EARLIER_RUNS[-1:], run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Load and publish all layers batch by batch, and measure them by name from another session after each load."""
+    lake, reports = Lakehouse.scratch(spark), []
+    loads = split_at(read_readings(spark, data_dir), "ingest_ts", cuts)
+    for load_no, (readings, time) in enumerate(zip(loads, [*cuts, run_time]), start=1):
+        publishing.load_and_publish(lake, readings, load_no, time)
+        measured = publishing.measure_layers(spark.newSession()).select(F.lit(load_no).alias("load_no"), "*")
+        reports.append(spark.createDataFrame(measured.toArrow()))
+    return union_all(reports)

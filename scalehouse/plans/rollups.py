@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S
 from scalehouse.functions.measures import is_fault, mean_weight, total_weight
-from scalehouse.functions.times import instant_literal, period_start, seconds
-from scalehouse.operators.joins import join_null_safe, lacking_keys, union_all
-from scalehouse.operators.merge import accumulate, stored_rows
-from scalehouse.operators.pruning import narrow_to_keys
+from scalehouse.functions.times import instant_literal, period_start, seconds, utc_literal
+from scalehouse.operators.joins import broadcast_if_small, having_keys, lacking_keys, union_all
+from scalehouse.operators.merge import accumulate, replace_groups
 from scalehouse.plans.staging import StagedChanges, changes_after_high_water
-from scalehouse.runtime import cached, checkpointed
+from scalehouse.runtime import checkpointed
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.table import Origin, Table
+from scalehouse.sources.table import Table
 
 # The columns of staging that the rollups read.
 INPUT_COLUMNS = (
@@ -33,6 +32,7 @@ INPUT_COLUMNS = (
     "device_status",
     "event_ts",
     "is_late",
+    "ingest_ts",
     "silver_ts",
 )
 
@@ -45,6 +45,7 @@ _COMBINERS = {
     "max_net_weight_kg": F.max,
     "fault_count": F.sum,
     "late_count": F.sum,
+    "max_ingest_ts": F.max,
     "max_silver_ts": F.max,
     "first_run": F.min,
     "last_run": F.max,
@@ -73,11 +74,15 @@ class _Grain:
             F.max("net_weight_kg").alias("max_net_weight_kg"),
             F.count_if(is_fault()).alias("fault_count"),
             F.count_if("is_late").alias("late_count"),
+            F.max("ingest_ts").alias("max_ingest_ts"),
             F.max("silver_ts").alias("max_silver_ts"),
             F.lit(run_no).alias("first_run"),
             F.lit(run_no).alias("last_run"),
         )
 
+    def combine(self, tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*self.keys).agg(*_combined())
+
 
 def _windows(width_s: int) -> _Grain:
     return _Grain(("site_id",), "window_start", lambda time: period_start(time, width_s))
@@ -116,7 +121,7 @@ def _finish_days(detail: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def throughput(staging: DataFrame, run_time: datetime, width_s: int = THROUGHPUT_WINDOW_S) -> DataFrame:
+def throughput(staging: DataFrame, run_time: datetime | None, width_s: int = THROUGHPUT_WINDOW_S) -> DataFrame:
     """Readings, net weight, faults and late arrivals per site and clock-aligned window of event time."""
     grain = _windows(width_s)
     windows = _finish_windows(grain.tally(grain.assign(staging)), run_time, width_s)
@@ -132,27 +137,35 @@ def site_daily(staging: DataFrame, run_time: datetime) -> DataFrame:
 def update_throughput(table: Table, changes: StagedChanges, run_no: int, run_time: datetime | None = None) -> None:
     """File new readings under their event-time windows, adding to what those already hold."""
     grain = _windows(THROUGHPUT_WINDOW_S)
-    _update_tallies(table, grain, changes, run_no, lambda tallies: _finish_windows(tallies, run_time))
-
+    deltas, stale = _deltas(table, grain, changes, run_no)
+    if changes.complete:
+        table.replace(_finish_windows(deltas, run_time), changes.origin)
+    else:
+        accumulate(table, deltas, lambda rows: _finish_windows(grain.combine(rows), run_time), changes.origin, stale)
 
-def update_site_daily_detail(table: Table, changes: StagedChanges, run_no: int) -> None:
-    """File new readings under their day, device and material. Follow with :func:`settle_site_daily`."""
-    _update_tallies(table, _DAY_DETAIL, changes, run_no, lambda tallies: tallies)
 
+def update_site_daily(lake: Lakehouse, changes: StagedChanges, run_no: int, run_time: datetime) -> None:
+    """File new readings under their day, device and material, and recompute the days that this changes.
 
-def settle_site_daily(lake: Lakehouse, run_time: datetime) -> None:
-    """Recompute the days whose detail has changed since the daily rollup last looked."""
+    The detail is written last. A run that stops before that is repeated from the same detail, with the same result.
+    """
     daily, detail = lake.site_daily, lake.site_daily_detail
-    origin = Origin("detail", detail.version)
-    if origin.position == 0 or daily.has_applied(origin):
-        return
-    changes = detail.changes(daily.position(origin.source), origin.position)
+    deltas, stale = _deltas(detail, _DAY_DETAIL, changes, run_no)
+    deltas = checkpointed(deltas)
     if changes.complete:
-        daily.replace(_finish_days(changes.added, run_time), origin)
+        daily.replace(_finish_days(deltas, run_time))
+        detail.replace(deltas, changes.origin)
         return
-    changed = union_all(rows for rows in (changes.added, changes.removed) if rows is not None)
-    with cached(changed.select(*_SITE_DAY).distinct()) as days:
-        daily.merge(_finish_days(stored_rows(detail, days, _SITE_DAY), run_time), days, origin)
+
+    days = union_all(rows.select(*_SITE_DAY) for rows in (deltas, stale) if rows is not None)
+
+    def renew(stored: DataFrame) -> DataFrame:
+        continued = stored if stale is None else lacking_keys(stored, stale, _DAY_DETAIL.keys)
+        tallies = checkpointed(_DAY_DETAIL.combine(continued.unionByName(deltas)))
+        replace_groups(daily, days, lambda _: _finish_days(tallies, run_time))
+        return tallies
+
+    replace_groups(detail, days, renew, changes.origin)
 
 
 def refresh_throughput(lake: Lakehouse, staging: DataFrame, run_no: int, run_time: datetime) -> None:
@@ -162,32 +175,34 @@ def refresh_throughput(lake: Lakehouse, staging: DataFrame, run_no: int, run_tim
 
 
 def refresh_site_daily(lake: Lakehouse, staging: DataFrame, run_no: int, run_time: datetime) -> None:
-    """Refresh the daily rollup from its own high-water mark."""
-    # A run that stopped between its two writes is finished first, or its readings would count twice.
-    settle_site_daily(lake, run_time)
-    changes = changes_after_high_water(staging, lake.site_daily, "max_silver_ts")
-    update_site_daily_detail(lake.site_daily_detail, changes, run_no)
-    settle_site_daily(lake, run_time)
+    """Refresh the daily rollup from the high-water mark of its stored detail."""
+    changes = changes_after_high_water(staging, lake.site_daily_detail, "max_silver_ts")
+    update_site_daily(lake, changes, run_no, run_time)
 
 
-def _update_tallies(
-    table: Table, grain: _Grain, changes: StagedChanges, run_no: int, finish: Callable[[DataFrame], DataFrame]
-) -> None:
+def _deltas(table: Table, grain: _Grain, changes: StagedChanges, run_no: int) -> tuple[DataFrame, DataFrame | None]:
+    """The tallies to add to the stored ones, and the groups, if any, whose stored tallies are void."""
     deltas = grain.tally(grain.assign(changes.added), run_no)
-    if changes.complete:
-        table.replace(finish(deltas), changes.origin)
-        return
+    if changes.mark is not None:
+        deltas = deltas.unionByName(_missed_at_mark(table, grain, changes, run_no))
+    if changes.displaced is None:
+        return deltas, None
 
     # A maximum cannot be taken back, so the few groups that lost a reading are counted afresh.
-    stale = None
-    if changes.displaced is not None:
-        stale = checkpointed(grain.assign(changes.displaced).select(*grain.keys).distinct())
-        same_days = grain.assign(changes.staged_on(stale.select(grain.bucket)))
-        recounts = grain.tally(narrow_to_keys(same_days, stale, grain.keys), run_no)
-        recounts = join_null_safe(recounts, stale, grain.keys, "left_semi")
-        deltas = lacking_keys(deltas, stale, grain.keys).unionByName(recounts)
-
-    def combine(tallies: DataFrame) -> DataFrame:
-        return finish(tallies.groupBy(*grain.keys).agg(*_combined()))
-
-    accumulate(table, deltas, combine, changes.origin, stale)
+    stale = broadcast_if_small(grain.assign(changes.displaced).select(*grain.keys).distinct())
+    remaining = having_keys(grain.assign(changes.staged_on(stale.select(grain.bucket))), stale, grain.keys)
+    return lacking_keys(deltas, stale, grain.keys).unionByName(grain.tally(remaining, run_no)), stale
+
+
+def _missed_at_mark(table: Table, grain: _Grain, changes: StagedChanges, run_no: int) -> DataFrame:
+    """What the groups with readings at the high-water mark lack of them, found by counting those groups again."""
+    loaded, mark = F.col("silver_ts"), utc_literal(changes.mark)
+    readings = grain.assign(changes.staged_on(None).filter(loaded <= mark))
+    groups = broadcast_if_small(readings.filter(loaded == mark).select(*grain.keys).distinct())
+    recounts = grain.tally(having_keys(readings, groups, grain.keys), run_no)
+    taken_back = having_keys(table.read(), groups, grain.keys).select(*grain.keys, *_negated_sums())
+    return grain.combine(union_all([recounts, taken_back])).filter("reading_count > 0")
+
+
+def _negated_sums() -> list[Column]:
+    return [(-F.col(name)).alias(name) for name, combine in _COMBINERS.items() if combine in (F.sum, total_weight)]

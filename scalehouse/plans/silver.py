@@ -3,24 +3,26 @@
 import operator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.rules import arrived_late, gross_in_range, net_matches
 from scalehouse.functions.times import instant_literal, parse_event_time
 from scalehouse.operators.dedup import keep_first
-from scalehouse.operators.merge import upsert
+from scalehouse.operators.merge import contest, remove
 from scalehouse.plans.bronze import accepted_readings, quarantine, rejected_readings
 from scalehouse.runtime import cached, run_concurrently
 from scalehouse.schemas import SILVER
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.table import Origin, Table
+from scalehouse.sources.table import Origin
 
 # The log position breaks ties, so the surviving copy never depends on how the input is partitioned.
 ARRIVAL_ORDER = ("ingest_ts", "kafka_partition", "kafka_offset")
 
-# What downstream tables need to know about a displaced copy to find the figures that it went into.
-DISPLACED_COLUMNS = ("device_id", "site_id", "material_code", "event_ts")
+# What it takes to find a stored copy in its folder, and the figures that it went into.
+_LOCATION = ("event_id", "device_id", "site_id", "material_code", "device_status", "event_ts", "load_no")
+_LOADS = "load"
+_REBUILDS = "rebuild"
 
 
 def flag_readings(readings: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -52,26 +54,64 @@ def clean(readings: DataFrame) -> DataFrame:
     return silver_readings(accepted_readings(readings))
 
 
-def upsert_silver(silver: Table, accepted: DataFrame, origin: Origin | None = None) -> None:
-    """Merge validated readings into a Silver table, so that each event keeps its earliest copy.
+def last_load(lake: Lakehouse) -> int:
+    """The number of Silver's latest complete load; 0 before the first."""
+    return lake.silver.positions().get(_LOADS, 0)
 
-    Retries are recognised without a time limit. An earlier copy that arrives later displaces the stored
-    one, whichever site or status that is filed under. On a full tie the stored row stays.
+
+def last_rebuild(lake: Lakehouse) -> int:
+    """The number of the latest load that replaced all of Silver; 0 if none did."""
+    return lake.silver.positions().get(_REBUILDS, 0)
+
+
+def build_silver(lake: Lakehouse, rows: DataFrame) -> None:
+    """Make Silver rows the whole table. Whatever follows Silver then starts afresh; its stream needs new state."""
+    lake.silver.recover()
+    load_no = last_load(lake) + 1
+    lake.silver.replace(rows.withColumn("load_no", F.lit(load_no)), Origin(_REBUILDS, load_no), Origin(_LOADS, load_no))
+
+
+def upsert_silver(lake: Lakehouse, accepted: DataFrame, origin: Origin | None = None) -> None:
+    """Merge a batch of validated readings into Silver, so that each event keeps its earliest copy.
+
+    Retries are recognised without a time limit, by one scan of Silver's key columns.
     """
-    rows = silver_readings(accepted)
-    if silver.version == 0:
-        silver.append(rows, origin)
-        return
-    with cached(rows):
-        upsert(silver, rows, origin, compare=ARRIVAL_ORDER, replaces=operator.lt, remember=DISPLACED_COLUMNS)
+    if not lake.silver.has_applied(origin):
+        with cached(silver_readings(accepted)) as rows:
+            merge_into_silver(lake, rows, origin, F.lit(True) if lake.silver.is_written() else None)
 
 
-def follow_bronze(lake: Lakehouse) -> None:
-    """Upsert into Silver whatever the stored Bronze table has gained since Silver last looked."""
-    origin = Origin("bronze", lake.bronze.version)
-    if origin.position > 0 and not lake.silver.has_applied(origin):
-        gained = lake.bronze.changes(lake.silver.position(origin.source), origin.position)
-        upsert_silver(lake.silver, gained.added, origin)
+def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, rivals: Column | None) -> None:
+    """Load Silver rows, one per event. ``rivals`` says where Silver may hold copies of them; None if nowhere.
+
+    An earlier copy displaces the stored one, whichever period, site or status that is filed under. On a full tie the
+    stored row stays. What followers need to know is noted first, and the append that completes the load comes last.
+    """
+    added, displaced = rows, None
+    if rivals is not None:
+        stored = lake.silver.scan().filter(rivals).select(*_LOCATION, *ARRIVAL_ORDER)
+        added, displaced = contest(stored, rows, ["event_id"], ARRIVAL_ORDER, operator.lt)
+
+    load_no = last_load(lake) + 1
+    origin = origin or Origin("batch", load_no)
+    periods = rows.select(lake.silver.period_of("event_ts", "timestamp").alias("event_period")).distinct()
+    load = {"load_no": F.lit(load_no), "source": F.lit(origin.source)}
+    lake.silver_loads.append(periods.coalesce(1).withColumns(load))
+    if displaced is not None:
+        lake.displaced.append(displaced.withColumn("displaced_by", F.lit(load_no)).hint("rebalance"))
+        remove(lake.silver, displaced)
+    lake.silver.append(added.withColumn("load_no", F.lit(load_no)), origin, Origin(_LOADS, load_no))
+
+
+def loaded_by_others(lake: Lakehouse, source: str) -> Column | None:
+    """A condition for the Silver rows that did not come from ``source``; None if there are none."""
+    if lake.silver.positions().keys() <= {source, _LOADS}:
+        return None
+    loads = lake.silver_loads.read(F.col("source") != source)
+    numbers = [number for (number,) in loads.select("load_no").distinct().collect()]
+    if last_rebuild(lake):
+        return F.col("load_no").isin(last_rebuild(lake), *numbers)
+    return F.col("load_no").isin(*numbers) & lake.silver.in_periods(loads.select("event_period"))
 
 
 def apply_catch_up(lake: Lakehouse, readings: DataFrame, batch_no: int) -> None:
@@ -83,5 +123,5 @@ def apply_catch_up(lake: Lakehouse, readings: DataFrame, batch_no: int) -> None:
     run_concurrently(
         lake.spark,
         lambda: quarantine(lake.dead_letters, rejected_readings(readings), origin),
-        lambda: upsert_silver(lake.silver, accepted_readings(readings), origin),
+        lambda: upsert_silver(lake, accepted_readings(readings), origin),
     )

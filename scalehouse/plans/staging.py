@@ -1,36 +1,49 @@
 """Staging: the trustworthy Silver rows in reporting types. Every Gold model reads it."""
 
-import operator
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.functions.rules import passes_quality_gate
+from scalehouse.functions.rules import QUALITY_GATE
 from scalehouse.functions.times import utc_literal, utc_time
 from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.merge import upsert
-from scalehouse.operators.pruning import narrow_to_days
 from scalehouse.plans.bronze import accepted_readings
-from scalehouse.plans.silver import ARRIVAL_ORDER, DISPLACED_COLUMNS, flag_readings
+from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, last_load, last_rebuild
 from scalehouse.runtime import cached
 from scalehouse.schemas import STAGING, WEIGHT
+from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
 
 STAGING_VIEW = "staging_view"
 SILVER_SOURCE = "silver"
 
+# Staging is stated in SQL, so that the catalog can hold it as a view.
+_CONVERSIONS = {
+    WEIGHT: f"try_cast({{}} AS {WEIGHT})",
+    "timestamp_ntz": "timestampadd(MICROSECOND, unix_micros({}), TIMESTAMP_NTZ '1970-01-01')",
+}
+_STAGED_COLUMNS = [
+    f"{_CONVERSIONS.get(kind, '{}').format(name.removesuffix('_kg'))} AS {name}" for name, kind in STAGING.items()
+]
+
 
 def quality_gate(silver: DataFrame) -> DataFrame:
     """The Silver rows that pass both quality flags. Late rows and rows without a time stay."""
-    return silver.filter(passes_quality_gate())
+    return silver.filter(QUALITY_GATE)
 
 
 def stage(silver: DataFrame) -> DataFrame:
     """Gated rows with exact decimal weights and zone-less UTC times."""
-    weights = {f"{name}_kg": F.col(name).try_cast(WEIGHT) for name in ("gross_weight", "tare_weight", "net_weight")}
-    times = {name: utc_time(name) for name in ("event_ts", "ingest_ts", "silver_ts")}
-    return quality_gate(silver).withColumns(weights | times).select(*STAGING)
+    return quality_gate(silver).selectExpr(*_STAGED_COLUMNS)
+
+
+def staging_statement(silver_name: str) -> str:
+    """:func:`stage` as a query of the named Silver table."""
+    return f"SELECT {', '.join(_STAGED_COLUMNS)} FROM {silver_name} WHERE {QUALITY_GATE}"
 
 
 def publish_staging(silver: DataFrame, name: str = STAGING_VIEW) -> DataFrame:
@@ -56,45 +69,45 @@ class StagedChanges:
 
     ``added`` are new staged rows; if ``complete``, they are all of staging and the table starts afresh.
     ``displaced`` locates copies that were withdrawn from Silver because an earlier one turned up. Figures
-    that they went into are counted again from ``silver``. ``origin`` is the bookmark to commit.
+    that they went into are counted again from ``staged_on(days)``, which gives at least the staged rows of the
+    event dates in the one column of ``days``, or all for None. ``origin`` is the position to record.
+
+    ``mark`` is set if ``added`` are the rows after a high-water mark. Some rows at the mark may then be new too.
     """
 
     added: DataFrame
     complete: bool = False
     displaced: DataFrame | None = None
-    silver: DataFrame | None = None
+    staged_on: Callable[[DataFrame | None], DataFrame] | None = None
     origin: Origin | None = None
-
-    def staged_on(self, days: DataFrame) -> DataFrame:
-        """At least the staged rows of the event dates that the one column of ``days`` touches."""
-        return stage(narrow_to_days(self.silver, "event_ts", days))
+    mark: datetime | None = None
 
 
-def changes_in_silver(silver: Table, after: int | None, up_to: int | None = None) -> StagedChanges:
-    """The changes since Silver's version ``after``. Exact in whatever order readings arrived."""
-    origin = Origin(SILVER_SOURCE, silver.version if up_to is None else up_to)
-    changes = silver.changes(after, origin.position)
-    if changes.removed is None:
-        return StagedChanges(stage(changes.added), changes.complete, origin=origin)
-    displaced = changes.removed.select("event_id", *DISPLACED_COLUMNS).withColumn("event_ts", utc_time("event_ts"))
-    return StagedChanges(stage(changes.added), False, displaced, silver.read(version=origin.position), origin)
+def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = None) -> StagedChanges:
+    """What the loads after number ``after`` did to Silver. Only the periods that they added to are read."""
+    silver, load_no = lake.silver, F.col("load_no")
+    origin = Origin(SILVER_SOURCE, last_load(lake) if up_to is None else up_to)
 
+    def staged_on(days: DataFrame | None) -> DataFrame:
+        loaded = load_no <= origin.position
+        return stage(silver.read(loaded if days is None else loaded & silver.in_periods(days)))
 
-def changes_for(target: Table, silver: Table) -> StagedChanges:
-    """The changes in Silver since the bookmark that ``target`` last committed."""
-    return changes_in_silver(silver, target.position(SILVER_SOURCE))
+    if not after or after < last_rebuild(lake):
+        return StagedChanges(staged_on(None), complete=True, origin=origin)
+    is_new = load_no.between(after + 1, origin.position)
+    added = stage(silver.read(is_new & silver.in_periods(lake.silver_loads.read(is_new).select("event_period"))))
+    displaced = lake.displaced.read((load_no <= after) & F.col("displaced_by").between(after + 1, origin.position))
+    displaced = displaced.drop("load_no", "displaced_by").withColumn("event_ts", utc_time("event_ts"))
+    return StagedChanges(added, False, None if displaced.isEmpty() else displaced, staged_on, origin)
 
 
-def changes_after_high_water(
-    staging: DataFrame, target: Table, mark_column: str, inclusive: bool = False
-) -> StagedChanges:
+def changes_after_high_water(staging: DataFrame, target: Table, mark_column: str) -> StagedChanges:
     """The staged rows loaded after the newest ``mark_column`` in ``target``; all of them if it is empty.
 
-    This serves sources without a change feed, provided that rows become visible in ``silver_ts`` order.
-    ``inclusive`` takes the rows at the mark again, for targets whose merge ignores what it already has.
+    This serves staged rows from elsewhere, provided that none becomes visible after one with a later ``silver_ts``.
     """
-    mark = target.read().agg(F.max(mark_column)).first()[0] if target.version else None
+    target.recover()
+    mark = target.read().agg(F.max(mark_column)).first()[0] if target.is_written() else None
     if mark is None:
         return StagedChanges(staging, complete=True)
-    beyond = operator.ge if inclusive else operator.gt
-    return StagedChanges(staging.filter(beyond(F.col("silver_ts"), utc_literal(mark))))
+    return StagedChanges(staging.filter(F.col("silver_ts") > utc_literal(mark)), staged_on=lambda _: staging, mark=mark)

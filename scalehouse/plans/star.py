@@ -5,17 +5,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse import schemas
 from scalehouse.functions import attributes
-from scalehouse.functions.times import instant_literal
+from scalehouse.functions.times import instant_literal, utc_literal
 from scalehouse.operators.dedup import keep_last
-from scalehouse.operators.joins import having_keys, lookup
+from scalehouse.operators.joins import broadcast_if_small, having_keys, lookup
 from scalehouse.operators.keys import new_ordinal_keys
-from scalehouse.operators.merge import accumulate, upsert
-from scalehouse.plans.staging import StagedChanges, changes_after_high_water, stage
+from scalehouse.operators.merge import accumulate, remove, upsert
+from scalehouse.plans.staging import StagedChanges, changes_after_high_water
 from scalehouse.runtime import checkpointed, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Table
@@ -104,9 +104,9 @@ class Star:
         return cls(fact_rows(staging, sites, materials, run_time), sites, materials)
 
     @classmethod
-    def stored(cls, lake: Lakehouse) -> "Star":
-        """The star as it is stored."""
-        return cls(lake.fact.read(), lake.dim_site.read(), lake.dim_material.read())
+    def stored(cls, lake: Lakehouse, where: Column | None = None) -> "Star":
+        """The star as it is stored, with the fact rows for which ``where`` holds."""
+        return cls(lake.fact.read(where), lake.dim_site.read(), lake.dim_material.read())
 
 
 def update_dimension(
@@ -117,16 +117,19 @@ def update_dimension(
     renumber: bool = False,
 ) -> None:
     """Give keys to the new members of the site or material dimension; ``renumber`` starts again from 1."""
-    if renumber or table.version == 0:
+    table.recover()
+    if renumber or not table.is_written():
         table.replace(rows_for(changes.added, run_time, None), changes.origin)
         return
     newcomers = rows_for(changes.added, run_time, table.read())
-    if changes.origin or not newcomers.isEmpty():
+    if newcomers.isEmpty():
+        table.record(changes.origin)
+    else:
         table.append(newcomers, changes.origin)
 
 
 def update_devices(table: Table, changes: StagedChanges) -> None:
-    """Bring the device dimension up to date, rewriting only devices that were heard from."""
+    """Bring the device dimension up to date, changing only devices that were heard from."""
     if changes.complete:
         table.replace(device_rows(changes.added, lineage=True), changes.origin)
         return
@@ -134,10 +137,10 @@ def update_devices(table: Table, changes: StagedChanges) -> None:
     candidates, restart = changes.added, None
     if changes.displaced is not None:
         gone = changes.displaced.select(F.col("event_id").alias("last_event_id"))
-        orphaned = checkpointed(table.read().join(gone, "last_event_id", "left_semi").select("device_id"))
+        orphaned = broadcast_if_small(table.read().join(gone, "last_event_id", "left_semi").select("device_id"))
         if not orphaned.isEmpty():
             restart = orphaned
-            candidates = candidates.unionByName(having_keys(stage(changes.silver), orphaned, ["device_id"]))
+            candidates = candidates.unionByName(having_keys(changes.staged_on(None), orphaned, ["device_id"]))
 
     def latest(devices: DataFrame) -> DataFrame:
         return keep_last(devices, ["device_id"], ["updated_at", *schemas.DEVICE_LINEAGE])
@@ -149,26 +152,30 @@ def update_fact(lake: Lakehouse, changes: StagedChanges, run_time: datetime) ->
     """Merge Silver's changes into the fact on ``event_id``, after both dimensions have taken them in.
 
     Silver has already matched the keys: an added event is new unless it is also displaced. So the stored
-    fact is not read.
+    fact is only read on the dates that lose a row.
     """
     rows = fact_rows(changes.added, lake.dim_site.read(), lake.dim_material.read(), run_time)
     if changes.complete:
         lake.fact.replace(rows, changes.origin)
-    else:
-        outdated = None if changes.displaced is None else changes.displaced.select("event_id")
-        lake.fact.merge(rows, outdated, changes.origin)
+    elif not lake.fact.has_applied(changes.origin):
+        if changes.displaced is not None:
+            remove(lake.fact, broadcast_if_small(changes.displaced))
+        lake.fact.append(rows, changes.origin)
 
 
 def load_fact(lake: Lakehouse, staging: DataFrame, run_time: datetime) -> None:
-    """Load the fact from its own high-water mark, for a staging source without a change feed.
+    """Load the fact and its dimensions from the fact's high-water mark, for staged rows from elsewhere.
 
     Rows that the fact already holds keep their load time, so a repeated or retried run changes nothing.
     """
-    changes = changes_after_high_water(staging, lake.fact, "silver_ts", inclusive=True)
+    mark = changes_after_high_water(staging, lake.fact, "silver_ts").mark
+    changes = StagedChanges(staging if mark is None else staging.filter(F.col("silver_ts") >= utc_literal(mark)))
+    devices = device_rows(changes.added, lineage=True)
     run_concurrently(
         lake.spark,
         lambda: update_dimension(lake.dim_site, site_rows, changes, run_time),
         lambda: update_dimension(lake.dim_material, material_rows, changes, run_time),
+        lambda: upsert(lake.dim_device, devices, ["updated_at", *schemas.DEVICE_LINEAGE], operator.gt),
     )
     rows = fact_rows(changes.added, lake.dim_site.read(), lake.dim_material.read(), run_time)
-    upsert(lake.fact, rows, compare=["silver_ts"], replaces=operator.gt)
+    upsert(lake.fact, rows, ["silver_ts"], operator.gt)

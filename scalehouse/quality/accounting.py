@@ -8,9 +8,8 @@ from scalehouse.functions.evaluation import evaluated_once
 from scalehouse.functions.measures import rate
 from scalehouse.functions.rules import passes_quality_gate
 from scalehouse.functions.times import utc_date
-from scalehouse.operators.joins import lookup, union_all
+from scalehouse.operators.joins import broadcast_if_small, lookup, union_all
 from scalehouse.operators.ordering import Ordered
-from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.runtime import checkpointed
 from scalehouse.schemas import LOG_POSITION, PAYLOAD
 
@@ -116,7 +115,7 @@ def trace_dead_letters(dead_letters: DataFrame, accepted: DataFrame) -> DataFram
     """For each rejected log record, whether a valid copy of its event arrived before it, after it, or never."""
     columns = (*LOG_POSITION, "event_id", "reject_reason", F.col("ingest_ts").alias("rejected_at"))
     letters = checkpointed(dead_letters.select(*columns).distinct())
-    valid_copies = narrow_to_keys(accepted, letters, ["event_id"])
+    valid_copies = accepted.join(broadcast_if_small(letters.select("event_id").distinct()), "event_id", "left_semi")
     first_valid = valid_copies.groupBy("event_id").agg(F.min("ingest_ts").alias("accepted_at"))
     outcome = (
         F.when(F.isnull("event_id"), "NO_ID")

@@ -11,9 +11,8 @@ from scalehouse.functions.measures import rate
 from scalehouse.functions.rules import gross_in_range
 from scalehouse.functions.times import utc_time
 from scalehouse.operators.checks import broken_rules, orphans, repeated_values
-from scalehouse.operators.joins import union_all
+from scalehouse.operators.joins import lookup, union_all
 from scalehouse.operators.ordering import Ordered
-from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.schemas import LOG_POSITION, PAYLOAD
 
 
@@ -25,7 +24,7 @@ def repeated_events(readings: DataFrame) -> DataFrame:
     """
     repeated = repeated_values(readings, "event_id")
     deliveries = (
-        narrow_to_keys(readings.filter(F.isnotnull("event_id")), repeated, ["event_id"])
+        lookup(readings, repeated.select("event_id"), ["event_id"], "inner")
         .groupBy(*PAYLOAD, *LOG_POSITION, "ingest_ts")
         .agg(F.count("*").alias("occurrences"))
     )
@@ -35,14 +34,13 @@ def repeated_events(readings: DataFrame) -> DataFrame:
         F.min("ingest_ts").alias("first_ingest_ts"),
         F.max("ingest_ts").alias("last_ingest_ts"),
     )
-    events = variants.groupBy("event_id").agg(
+    return variants.groupBy("event_id").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("variants"),
         F.min("first_ingest_ts").alias("first_ingest_ts"),
         F.max("last_ingest_ts").alias("last_ingest_ts"),
     )
-    return events.filter("occurrences > 1")
 
 
 def null_rates(rows: DataFrame, columns: Sequence[str], limit: float = domain.MAX_NULL_RATE) -> DataFrame:

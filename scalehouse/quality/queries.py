@@ -4,35 +4,76 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scalehouse.domain import MAX_NULL_RATE
 from scalehouse.operators.checks import require_passed, unaccepted_values
-from scalehouse.period import RUN_TIME
-from scalehouse.plans.bronze import accepted_readings, classify, rejected_readings
-from scalehouse.plans.gold import derived_models
-from scalehouse.plans.derived import read_report_star, read_silver, read_staging
-from scalehouse.quality import accounting, audits, inspections
-from scalehouse.quality.suite import ACCEPTED_CODES, run_data_tests
-from scalehouse.runtime import checkpointed
+from scalehouse.operators.joins import union_all
+from scalehouse.period import EARLIER_RUNS, RUN_TIME
+from scalehouse.plans.bronze import accepted_readings, classify, land, rejected_readings
+from scalehouse.plans.derived import read_silver, read_staging, staged_runs
+from scalehouse.plans.gold import derived_models, stored_tables
+from scalehouse.plans.silver import build_silver
+from scalehouse.plans.staging import stage
+from scalehouse.plans.star import Star, load_fact
+from scalehouse.quality import accounting, audits, inspections, suite
+from scalehouse.runtime import checkpointed, run_concurrently
 from scalehouse.schemas import PAYLOAD
+from scalehouse.sources.files import as_parquet
 from scalehouse.sources.inputs import read_input, read_readings
+from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.log import decode
 
 
 def data_test_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run the 30 declared tests on staging and the Gold models. ``strict`` raises if any has failed."""
-    models = derived_models(checkpointed(read_staging(spark, data_dir)), RUN_TIME)
-    return _enforced(run_data_tests(models), strict)
+    models = derived_models(as_parquet(read_staging(spark, data_dir)), RUN_TIME)
+    return _enforced(suite.run_data_tests(models), strict)
 
 
 def quality_audit_report(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME, strict: bool = False
 ) -> DataFrame:
-    """Run the four hourly audits. ``strict`` raises if any limit is breached."""
-    readings, silver = read_readings(spark, data_dir), read_silver(spark, data_dir)
-    fact = read_report_star(spark, data_dir).fact
-    report = audits.audit_report(accepted_readings(readings), rejected_readings(readings), silver, fact, as_of)
-    return _enforced(report, strict)
+    """Store the layers, and run the four hourly audits on them. ``strict`` raises if any limit is breached."""
+    lake = Lakehouse.scratch(spark)
+
+    def silver_and_fact() -> None:
+        silver = as_parquet(read_silver(spark, data_dir))
+        run_concurrently(
+            spark, lambda: build_silver(lake, silver), lambda: lake.fact.replace(Star.derive(stage(silver), as_of).fact)
+        )
+
+    run_concurrently(spark, lambda: land(lake, read_readings(spark, data_dir)), silver_and_fact)
+    return _enforced(audits.audit_lakehouse(lake, as_of), strict)
+
+
+def range_relationship_tests(
+    spark: SparkSession,
+    data_dir: str,
+    ranges: suite.Ranges = suite.RANGES,
+    relationships: suite.Relationships = suite.RELATIONSHIPS,
+    strict: bool = False,
+) -> DataFrame:
+    """Test the weights in stored Silver and the fact, and the fact's keys against current and stale dimensions.
+
+    The fact is loaded in three runs. ``dimension_run`` says after which of them the dimensions were taken.
+    """
+    lake, dimensions = Lakehouse.scratch(spark), ("dim_site", "dim_material", "dim_device")
+    build_silver(lake, read_silver(spark, data_dir))
+    for run_no, time, visible in staged_runs(stage(lake.silver.read()), EARLIER_RUNS, RUN_TIME):
+        load_fact(lake, visible, time)
+        if run_no == 1:
+            stale = {name: checkpointed(lake.tables()[name].read()) for name in dimensions}
+
+    models = {suite.SILVER_MODEL: lake.silver.read(), **stored_tables(lake)}
+    runs = {None: (models, ranges, {}), run_no: (models, {}, relationships), 1: (models | stale, {}, relationships)}
+    report = union_all(
+        suite.run_range_and_relationship_tests(tables, *tests).withColumn("dimension_run", F.lit(run).cast("int"))
+        for run, (tables, *tests) in runs.items()
+        if any(tests)
+    )
+    columns = ("model", "column_name", "test", "dimension_run", "checked_rows", "failures", "passed")
+    return _enforced(report.select(*columns), strict)
 
 
 def hourly_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +97,7 @@ def check_accepted_values(
     spark: SparkSession, data_dir: str, accepted: Mapping[str, Sequence[str]] | None = None
 ) -> DataFrame:
     """List the codes in incoming readings that are outside their lists; by default site, status and shift."""
-    return unaccepted_values(read_readings(spark, data_dir), accepted or ACCEPTED_CODES)
+    return unaccepted_values(read_readings(spark, data_dir), accepted or suite.ACCEPTED_CODES)
 
 
 def check_weight_rules(spark: SparkSession, data_dir: str, rules: Mapping[str, Column] | None = None) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse import domain
-from scalehouse.operators.checks import Check, accepted_values, expression, not_null, run_checks, unique
+from scalehouse.operators import checks
+from scalehouse.operators.checks import Check, accepted_values, expression, not_null, unique
+from scalehouse.operators.joins import union_all
+from scalehouse.schemas import RANGE_RESULT
+
+Ranges = Mapping[str, Mapping[str, tuple[float, float]]]
+Relationships = Mapping[str, Mapping[str, str]]
+
+SILVER_MODEL = "silver_build"
 
 # Columns that must be both unique and filled.
 _IDENTIFIERS = {
@@ -28,6 +36,21 @@ _REQUIRED = {
 # The codes that a staged reading is expected to carry.
 ACCEPTED_CODES = {"site_id": tuple(domain.SITES), "device_status": domain.STATUSES, "shift": domain.SHIFTS}
 
+_WEIGHT_RANGES = {
+    "gross_weight": (domain.MIN_GROSS_KG, domain.MAX_GROSS_KG),
+    "tare_weight": (0, domain.MAX_GROSS_KG),
+    "net_weight": (0, domain.MAX_GROSS_KG),
+}
+
+# Model -> column -> least and greatest plausible value.
+RANGES = {
+    SILVER_MODEL: _WEIGHT_RANGES,
+    "fact_weighments": {f"{name}_kg": bounds for name, bounds in _WEIGHT_RANGES.items()},
+}
+
+# Model -> key column -> the model that must list each key.
+RELATIONSHIPS = {"fact_weighments": {"device_sk": "dim_device", "material_sk": "dim_material", "site_sk": "dim_site"}}
+
 
 def declared_checks() -> list[Check]:
     """The 30 tests on staging, dimensions, fact and rollups."""
@@ -41,6 +64,17 @@ def declared_checks() -> list[Check]:
     ]
 
 
-def run_data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome of every declared test. Pass it to ``require_passed`` to fail a run on it."""
-    return run_checks(models, declared_checks())
+def run_data_tests(models: Mapping[str, DataFrame], only: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """The outcome of every declared test; see ``run_checks``. Pass it to ``require_passed`` to fail a run on it."""
+    return checks.run_checks(models, declared_checks(), only)
+
+
+def run_range_and_relationship_tests(
+    models: Mapping[str, DataFrame], ranges: Ranges = RANGES, relationships: Relationships = RELATIONSHIPS
+) -> DataFrame:
+    """For every range and relationship, the rows checked and those that offend it. Nulls never fail."""
+    results = [checks.range_results(model, models[model], columns) for model, columns in ranges.items()]
+    for model, keys in relationships.items():
+        parents = {key: models[parent] for key, parent in keys.items()}
+        results.append(checks.relationship_results(model, models[model], parents))
+    return union_all(results).select(*RANGE_RESULT)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+MAX_CONCURRENT_ACTIONS = 16
+
 # Results never depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -41,12 +43,15 @@ def build_session(
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting inside the block only."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,6 +100,6 @@ def run_concurrently(spark: SparkSession, *tasks: Callable[[], T]) -> list[T]:
 
     Every task runs to its end. Results come in the order given; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

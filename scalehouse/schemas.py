@@ -39,6 +39,7 @@ UPGRADED_READING = {
     "deck_temp_c": "double",
     "diagnostic_note": "string",
 }
+INSPECTION = {"inspection_id": "bigint", "event_id": "string", "finding": "string", "inspected_at": "timestamp"}
 SITE_KEYS = {"site_sk": "bigint", "site_id": "string"}
 MATERIAL_KEYS = {"material_sk": "bigint", "material_code": "string"}
 DEVICE_VERSION = {
@@ -54,6 +55,7 @@ DEVICE_VERSION = {
 
 REJECTED_READING = {**READING, "reject_reason": "string"}
 DEAD_LETTER = {**REJECTED_READING, "raw_payload": "binary"}
+REPLAYED_LETTER = {**REJECTED_READING, "remaining_reason": "string", "outcome": "string", "replay_no": "int"}
 SILVER = {
     **READING,
     "event_ts": "timestamp",
@@ -62,6 +64,13 @@ SILVER = {
     "is_late": "boolean",
     "silver_ts": "timestamp",
 }
+# Which periods of Silver each load added rows to, and where the copies were that it displaced.
+SILVER_LOAD = {"load_no": "int", "source": "string", "event_period": "date"}
+DISPLACED = {
+    **{name: SILVER[name] for name in ("event_id", "device_id", "site_id", "material_code", "event_ts")},
+    "load_no": "int",
+    "displaced_by": "int",
+}
 STAGING = {
     "event_id": "string",
     "device_id": "string",
@@ -147,6 +156,7 @@ SITE_DAILY_DETAIL = {
     "max_net_weight_kg": WEIGHT,
     "fault_count": "bigint",
     "late_count": "bigint",
+    "max_ingest_ts": "timestamp_ntz",
 }
 REFRESH_STAMP = {"refreshed_at": "timestamp"}
 
@@ -161,3 +171,5 @@ TEST_RESULT = {
     "failures": "bigint",
     "passed": "boolean",
 }
+RANGE_RESULT = {**TEST_RESULT, "checked_rows": "bigint"}
+TEST_STAMP = {"tested_at": "timestamp"}

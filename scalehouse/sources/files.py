@@ -1,19 +1,25 @@
 """Folder operations through Hadoop's file system API, so that they work on any storage Spark can read."""
 
+import re
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import AbstractContextManager, closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from scalehouse.runtime import scratch_folder
+from scalehouse.runtime import scratch_folder, shared_folder
 
 
-class Usage(NamedTuple):
-    """How much lies under a folder."""
+def literal_path(path: str) -> str:
+    """``path`` in the form that Spark's readers do not take for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
-    files: int
-    bytes: int
+
+def as_parquet(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike with a checkpoint, readers skip what they do not need."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 class Storage:
@@ -24,38 +30,57 @@ class Storage:
         self._file_system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
-    @contextmanager
-    def temporary_folder(cls, spark: SparkSession) -> Iterator[str]:
+    def temporary_folder(cls, spark: SparkSession) -> AbstractContextManager[str]:
         """A new folder in the shared space, which is made for the block and removed after it."""
-        folder = scratch_folder(spark)
-        storage = cls(spark, folder)
-        storage.make_folder(folder)
+        return cls(spark, shared_folder(spark)).new_folder_in(shared_folder(spark))
+
+    @contextmanager
+    def new_folder_in(self, parent: str, keep_if: str | None = None) -> Iterator[str]:
+        """A folder that is made for the block. It is removed after it, unless it then holds the file ``keep_if``."""
+        folder = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
         try:
             yield folder
         finally:
-            storage._file_system.delete(storage._path(folder), True)
+            if not (keep_if and self.exists(f"{folder}/{keep_if}")):
+                self._file_system.delete(self._path(folder), True)
+
+    def absolute(self, path: str) -> str:
+        """``path`` with its scheme and from the top folder on."""
+        return self._file_system.makeQualified(self._path(path)).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last part of each path that matches a glob ``pattern``."""
-        return [status.getPath().getName() for status in self._file_system.globStatus(self._path(pattern)) or []]
+    def names(self, folder: str) -> list[str]:
+        """The names of the files and folders in ``folder``; none if it is missing."""
+        listing = self._file_system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [status.getPath().getName() for status in listing]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._file_system.exists(self._path(path))
 
-    def usage(self, folder: str) -> Usage:
-        """Number and total size of the files under ``folder``."""
-        summary = self._file_system.getContentSummary(self._path(folder))
-        return Usage(summary.getFileCount(), summary.getLength())
-
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents where they are missing."""
         self._file_system.mkdirs(self._path(folder))
 
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path(path))) as stream:
+            return stream.readAllBytes()
+
     def write(self, path: str, content: bytes) -> None:
         """Create a small file. It is an error if there is one already."""
-        stream = self._file_system.create(self._path(path), False)
-        try:
+        with closing(self._file_system.create(self._path(path), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        if not self._file_system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def move_contents(self, source: str, target: str) -> None:
+        """Move the data files under ``source`` to the same places under ``target``, beside those that are there."""
+        self.make_folder(target)
+        for name in self.names(source):
+            if not name.startswith(("_", ".")):
+                move = self.move_contents if self.exists(f"{target}/{name}") else self.move
+                move(f"{source}/{name}", f"{target}/{name}")

@@ -8,6 +8,8 @@ INPUT_TABLES = {
     "weigh_log": schemas.LOG_RECORD,
     "weigh_readings": schemas.READING,
     "resent_readings": schemas.READING,
+    "inspected_readings": schemas.READING,
+    "inspections": schemas.INSPECTION,
     "upgraded_readings": schemas.UPGRADED_READING,
     "device_versions": schemas.DEVICE_VERSION,
     "site_keys": schemas.SITE_KEYS,

@@ -6,35 +6,38 @@ from pyspark.sql import SparkSession
 
 from scalehouse import schemas
 from scalehouse.runtime import scratch_folder
-from scalehouse.sources.layouts import DatedTable, SeriesTable, SiteStatusTable
+from scalehouse.sources.layouts import DatedTable, Period, SilverTable
 from scalehouse.sources.table import Table
 
 
 class Lakehouse:
-    """Names, schemas, keys and file layouts of the Bronze, Silver and Gold tables under ``root``."""
+    """Names, schemas, keys and file layouts of the Bronze, Silver and Gold tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``period`` is how much event time one folder of Silver and of the rollups holds. It must stay the same for an
+    installation. Choose ``"day"`` where a site fills a file in a day.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, period: Period = "week"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.period = period
 
-        self.bronze = DatedTable(
-            spark, f"{self.root}/bronze/readings", schemas.READING, time="ingest_ts", date_column="ingest_date"
-        )
+        by_arrival = {"time": "ingest_ts", "date_column": "ingest_date", "rebalance": False}
+        self.bronze = self.dated("bronze/readings", schemas.READING, **by_arrival)
         self.dead_letters = self.table("bronze/dead_letters", schemas.DEAD_LETTER)
-        self.silver = SiteStatusTable(spark, f"{self.root}/silver/readings", schemas.SILVER, ["event_id"])
+        self.replayed_letters = self.table("bronze/replayed_letters", schemas.REPLAYED_LETTER)
+
+        self.silver = SilverTable(spark, f"{self.root}/silver/readings", period)
+        self.silver_loads = self.table("silver/loads", schemas.SILVER_LOAD)
+        self.displaced = self.table("silver/displaced", schemas.DISPLACED)
 
         self.dim_site = self.table("gold/dim_site", schemas.DIM_SITE)
         self.dim_material = self.table("gold/dim_material", schemas.DIM_MATERIAL)
         self.dim_device = self.table("gold/dim_device", schemas.DIM_DEVICE | schemas.DEVICE_LINEAGE, ["device_id"])
-        self.device_snapshot = self.table("gold/device_snapshot", schemas.DEVICE_SNAPSHOT, ["scd_id"])
-        self.fact = DatedTable(
-            spark,
-            f"{self.root}/gold/fact_weighments",
-            schemas.FACT,
-            ["event_id"],
-            time="event_ts",
-            date_column="event_date",
-            rebalance=True,
+        by_closing = {"time": "valid_to", "date_column": "closed_in", "period": period}
+        self.device_snapshot = self.dated("gold/device_snapshot", schemas.DEVICE_SNAPSHOT, ["scd_id"], **by_closing)
+        self.fact = self.dated(
+            "gold/fact_weighments", schemas.FACT, ["event_id"], time="event_ts", date_column="event_date"
         )
         bookkeeping = schemas.REFRESH_STAMP | schemas.ROLLUP_LINEAGE
         self.throughput = self.series(
@@ -49,7 +52,8 @@ class Lakehouse:
             ["site_id", "device_id", "material_code"],
             "event_date",
         )
-        self.test_results = self.table("gold/test_results", schemas.TEST_RESULT | {"tested_at": "timestamp"})
+        self.test_results = self.table("gold/test_results", schemas.TEST_RESULT | schemas.TEST_STAMP)
+        self.range_results = self.table("gold/range_results", schemas.RANGE_RESULT | schemas.TEST_STAMP)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lakehouse":
@@ -60,9 +64,13 @@ class Lakehouse:
         """An unpartitioned table under the root, such as ``live/alerts``."""
         return Table(self.spark, f"{self.root}/{name}", schema, keys)
 
-    def series(self, name: str, schema: schemas.Schema, per: Sequence[str], time: str) -> Table:
+    def dated(self, name: str, schema: schemas.Schema, keys: Sequence[str] = (), **layout) -> DatedTable:
+        """A table under the root that is partitioned by time."""
+        return DatedTable(self.spark, f"{self.root}/{name}", schema, keys, **layout)
+
+    def series(self, name: str, schema: schemas.Schema, per: Sequence[str], time: str) -> DatedTable:
         """A table under the root with one row for each value of the ``per`` columns and ``time``."""
-        return SeriesTable(self.spark, f"{self.root}/{name}", schema, [*per, time], time=time)
+        return self.dated(name, schema, [*per, time], time=time, date_column="period", period=self.period)
 
     def tables(self) -> dict[str, Table]:
         """The standing tables by attribute name."""

@@ -1,25 +1,21 @@
 """Tables whose files are sorted or partitioned, or whose columns may grow."""
 
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.functions.times import date_of
-from scalehouse.schemas import Schema
-from scalehouse.sources.table import Table
+from scalehouse.schemas import SILVER, Schema
+from scalehouse.sources.files import literal_path
+from scalehouse.sources.table import Origin, Table
 
-
-class SeriesTable(Table):
-    """A table whose files are sorted by its ``time`` column, so that time filters skip by Parquet statistics."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], *, time: str):
-        super().__init__(spark, path, schema, keys)
-        self.sort_by = (time,)
+Period = Literal["day", "week", "month"]
 
 
 class DatedTable(Table):
-    """A table with one folder per UTC date of its ``time`` column; the folders are named ``date_column``.
+    """A table with one folder per UTC ``period`` of its ``time`` column, named ``date_column`` after its first day.
 
     Rows that come in time order fill few folders per task as they are. Others need ``rebalance``.
     """
@@ -33,64 +29,66 @@ class DatedTable(Table):
         *,
         time: str,
         date_column: str,
-        rebalance: bool = False,
+        period: Period = "day",
+        rebalance: bool = True,
     ):
         super().__init__(spark, path, schema, keys)
-        self.partition_by, self.sort_by, self.rebalance = (date_column,), (time,), rebalance
+        self.time, self.date_column, self.period = time, date_column, period
+        self.partition_by, self.sort_by, self.rebalance = {date_column: "date"}, (time,), rebalance
+
+    def period_of(self, time: str, kind: str) -> Column:
+        """The first day of the period that a column of the type ``kind`` falls in."""
+        return date_of(time, kind) if self.period == "day" else F.trunc(date_of(time, kind), self.period)
 
-    def _file_schema(self) -> Schema:
-        return {**self.schema, self.partition_by[0]: "date"}
+    def in_periods(self, times: DataFrame) -> Column:
+        """A condition under which :meth:`read` skips the periods that the one column of ``times`` does not touch."""
+        periods = {day for (day,) in times.select(F.unix_date(self.period_of(*times.dtypes[0]))).distinct().collect()}
+        return F.coalesce(F.unix_date(self.date_column).isin(*periods - {None}), F.lit(False)) | (
+            F.isnull(self.date_column) & F.lit(None in periods)
+        )
 
-    def _to_files(self, rows: DataFrame) -> DataFrame:
-        (time,), (date_column,) = self.sort_by, self.partition_by
-        return super()._to_files(rows).withColumn(date_column, date_of(time, self.schema[time]))
+    def partition_values(self) -> dict[str, Column]:
+        return {self.date_column: self.period_of(self.time, self.schema[self.time])}
 
 
-class SiteStatusTable(Table):
-    """A table with one folder per site and status, sorted by event time. Busy sites get several files.
+class SilverTable(DatedTable):
+    """Silver, with one folder per period of event time, site and status. Busy sites get several files.
 
-    Site ids are unchecked text, and an empty, very long or non-ASCII one does not survive as a folder name.
-    Such rows share one folder and keep their id inside the file. Filters on ``site_id`` still skip folders.
+    Site ids are unchecked text, and an empty, very long or non-ASCII one does not survive as a folder name. Such
+    sites share one folder; ``site_id`` is always exact. The files also hold the ``load_no`` that brought each row.
     """
 
-    partition_by = ("site_id", "device_status")
-    sort_by = ("event_ts",)
-    rebalance = True
+    _PLAIN_ID = r"\A[A-Z][A-Z0-9_-]{0,63}\z"
 
-    _PLAIN_ID = r"\A[A-Z0-9][A-Z0-9_-]{0,63}\z"
-    _OTHER_SITES = "~other"
+    def __init__(self, spark: SparkSession, path: str, period: Period):
+        super().__init__(spark, path, SILVER, ["event_id"], time="event_ts", date_column="event_period", period=period)
+        self.partition_by = {**self.partition_by, "site": "string", "device_status": "string"}
 
-    def _file_schema(self) -> Schema:
-        return {**self.schema, "exact_site_id": "string"}
+    @property
+    def file_schema(self) -> Schema:
+        return {**super().file_schema, "load_no": "int"}
 
-    def _to_files(self, rows: DataFrame) -> DataFrame:
+    def partition_values(self) -> dict[str, Column]:
         site = F.col("site_id")
-        unfit = ~site.rlike(self._PLAIN_ID)
-        folder = F.when(unfit, self._OTHER_SITES).otherwise(site)
-        return super()._to_files(rows).withColumns({"exact_site_id": F.when(unfit, site), "site_id": folder})
-
-    def _from_files(self, rows: DataFrame) -> DataFrame:
-        shared = F.col("site_id").eqNullSafe(self._OTHER_SITES)
-        return rows.filter(~shared).union(rows.filter(shared).withColumn("site_id", F.col("exact_site_id")))
+        return {**super().partition_values(), "site": F.when(site.rlike(self._PLAIN_ID), site).otherwise("~other")}
 
 
 class EvolvingTable(Table):
-    """A table that gains the new columns of whatever is written to it. Stored files are left alone.
+    """A table that gains the new columns of whatever is appended to it. Stored files are left alone.
 
-    Every batch is written with all columns known by then, so the newest batch tells the whole schema and
-    no reader has to merge the footers of all files. A column keeps the type that it first came with.
+    A column keeps the type that it first came with. Other readers see all columns with Spark's ``mergeSchema``.
     """
 
-    @property
-    def schema(self) -> Schema:
-        batches = self._committed()
-        newest = self.spark.read.parquet(self._folder("rows", batches[-1])).dtypes if batches else []
-        return {**self.declared_schema, **dict(newest)}
-
-    def _to_files(self, rows: DataFrame) -> DataFrame:
-        known, arriving = self.schema, dict(rows.dtypes)
-        retyped = sorted(name for name, kind in arriving.items() if known.get(name, kind) != kind)
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path, schema)
+        if self.is_written():
+            self.schema = {**schema, **dict(spark.read.parquet(literal_path(self.path), mergeSchema=True).dtypes)}
+
+    def append(self, rows: DataFrame, origin: Origin | None = None, *further: Origin) -> None:
+        arriving = dict(rows.dtypes)
+        retyped = sorted(name for name, kind in arriving.items() if self.schema.get(name, kind) != kind)
         if retyped:
             raise ValueError(f"{self.path} can gain columns, but cannot change the type of {retyped}.")
-        missing = {name: F.lit(None).cast(kind) for name, kind in known.items() if name not in arriving}
-        return rows.withColumns(missing).select(*{**known, **arriving})
+        missing = {name: F.lit(None) for name in self.schema if name not in arriving}
+        self.schema = {**self.schema, **arriving}
+        super().append(rows.withColumns(missing), origin, *further)

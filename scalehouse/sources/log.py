@@ -14,6 +14,10 @@ from scalehouse.schemas import LOG_METADATA, LOG_RECORD, PAYLOAD, ddl
 # The topic that the scales publish to.
 DEFAULT_TOPIC = "weigh.readings.raw"
 
+# How much one micro-batch takes from a folder, and from a topic.
+MAX_BATCH_BYTES = 4 * 1024**3
+MAX_BATCH_RECORDS = 50_000_000
+
 _KAFKA_COLUMNS = {
     "key": "msg_key",
     "value": "msg_value",
@@ -33,17 +37,29 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*LOG_RECORD)
 
 
+def kafka_options(servers: str, topic: str, options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """How to read a topic from its earliest offset in bounded micro-batches, unless ``options`` say otherwise."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return {**settings, "maxOffsetsPerTrigger": str(MAX_BATCH_RECORDS), **(options or {})}
+
+
+def folder_options(options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """``options`` for streaming a folder, with a bound on the size of a micro-batch if they set none."""
+    options = dict(options or {})
+    bounded = {"maxfilespertrigger", "maxbytespertrigger"}.intersection(map(str.lower, options))
+    return options if bounded else {"maxBytesPerTrigger": str(MAX_BATCH_BYTES), **options}
+
+
 def stream_kafka_log(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream a topic from its earliest offset. Needs Spark's Kafka connector on the class path."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka_columns(spark.readStream.format("kafka").options(**settings | dict(options or {})).load())
+    """Stream a topic; see :func:`kafka_options`. Needs Spark's Kafka connector on the class path."""
+    return from_kafka_columns(spark.readStream.format("kafka").options(**kafka_options(servers, topic, options)).load())
 
 
 def stream_log_folder(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """Stream a log folder from its first file. ``options`` such as ``maxBytesPerTrigger`` bound a batch."""
-    return spark.readStream.schema(ddl(LOG_RECORD)).options(**options or {}).parquet(folder)
+    """Stream a log folder from its first file. A backlog is worked off in several micro-batches."""
+    return spark.readStream.schema(ddl(LOG_RECORD)).options(**folder_options(options)).parquet(folder)
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Replay a stored table as a stream, for backfills and for rehearsing restarts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from itertools import pairwise
 
@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.functions.times import instant_literal
-from scalehouse.runtime import setting
 from scalehouse.sources.files import Storage
+from scalehouse.sources.log import folder_options
 
 # Small row groups let even an instalment of a few files be read by many tasks.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
-_PARTITION_BYTES = 16 * 1024 * 1024
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def split_at(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -31,24 +29,18 @@ def replay(
     instalments: Sequence[DataFrame],
     start: Callable[[DataFrame], StreamingQuery],
     after_each: Callable[[int], object] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Deliver instalments one by one to a streaming job, which is stopped and resumed between them.
 
     ``start`` gets the stream, and must start a query that ends when it has caught up. ``after_each`` gets
-    the index of the instalment just processed.
+    the index of the instalment just processed. Micro-batches are bounded, by default or by ``options``.
     """
     spark = instalments[0].sparkSession
     with Storage.temporary_folder(spark) as inbox:
         for index, instalment in enumerate(instalments):
             instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
-            with setting(spark, _SHUFFLE_PARTITIONS, str(_partitions_for(spark, inbox))):
-                query = start(spark.readStream.schema(instalment.schema).parquet(inbox))
-            query.awaitTermination()
+            reader = spark.readStream.schema(instalment.schema).options(**folder_options(options))
+            start(reader.parquet(inbox)).awaitTermination()
             if after_each:
                 after_each(index)
-
-
-def _partitions_for(spark: SparkSession, inbox: str) -> int:
-    """No more partitions than the data needs. Spark cannot merge those of a stream, and each has a state store."""
-    needed = max(spark.sparkContext.defaultParallelism, Storage(spark, inbox).usage(inbox).bytes // _PARTITION_BYTES)
-    return min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS)))

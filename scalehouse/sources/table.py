@@ -1,309 +1,227 @@
-"""Parquet tables that can be appended to, merged into and replaced safely, using only Spark's own writer.
+"""Tables as plain Parquet folders, which any reader can open, and whose writes can be retried safely.
 
-Overwriting Parquet in place is not atomic, and rewriting a partition to change one row does not scale.
-So every write goes to a new folder, which counts once Spark has put its ``_SUCCESS`` marker there::
+Every write first puts its rows aside, in a work folder next to the table, and then notes there what is to be done
+with them. Only after that is the table touched: appended files are moved in, and replaced partitions are written
+with Spark's overwrite modes. Both can be repeated, so the table's next writer finishes what a stop interrupted.
 
-    <table>/rows/batch=<name>/...     the rows that the write added
-    <table>/removed/batch=<name>/...  the keys whose earlier rows it withdrew, if any
-
-A read is a scan of the counting folders, anti-joined with the withdrawn keys. A batch covers a range of
-table versions, and a wider range supersedes the batches inside it; that is how a table is replaced or
-compacted. Nothing is deleted here: see :meth:`Table.obsolete_folders`.
-
-A table has one writer at a time. Readers and compaction may run beside it.
+A table has one writer at a time. There are no snapshots: a reader may see a write half done, and a DataFrame that
+was made before a partition was replaced has to be made again.
 """
 
+import json
 import math
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from scalehouse.runtime import run_concurrently
 from scalehouse.schemas import Schema, ddl
-from scalehouse.sources.files import Storage
-
-Narrowing = Callable[[DataFrame], DataFrame]
+from scalehouse.sources.files import Storage, literal_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-COMPACT_EVERY = 64
 
-_DIRECT = "direct"
-_COMPACTION = "compaction"
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Origin(NamedTuple):
-    """How far an upstream source had been read for a write. It is committed together with the rows."""
+    """The batch of an upstream source that a write comes from."""
 
     source: str
     position: int
 
 
-@dataclass(frozen=True)
-class Changes:
-    """What happened to a table since some version.
+class Table:
+    """A Parquet table with a declared schema. ``keys`` identify a row; append-only tables have none.
 
-    ``removed`` is None if nothing was withdrawn. ``complete`` says that ``added`` is the whole table,
-    because the reader is new or the table was replaced; whatever was derived before is then void.
+    A partition is named by the path of its folder, such as ``event_date=2024-01-09``. Its values must be fit for
+    that. The one partition of an unpartitioned table has the empty name.
     """
 
-    added: DataFrame
-    removed: DataFrame | None = None
-    complete: bool = False
-
-
-class _Batch(NamedTuple):
-    last: int
-    first: int
-    position: int
-    attempt: str
-    source: str
-
-    @classmethod
-    def new(cls, first: int, last: int, origin: Origin) -> "_Batch":
-        return cls(last, first, origin.position, uuid.uuid4().hex[:8], origin.source)
-
-    @classmethod
-    def of_folder(cls, folder: str) -> "_Batch":
-        last, first, position, attempt, source = folder.removeprefix("batch=").split("_", 4)
-        return cls(int(last), int(first), int(position), attempt, source)
-
-    @property
-    def compacted(self) -> bool:
-        return self.source == _COMPACTION
-
-    @property
-    def folder(self) -> str:
-        """The folder name; names sort in the order of writing."""
-        return f"batch={self.last:010d}_{self.first}_{self.position}_{self.attempt}_{self.source}"
-
-
-class Table:
-    """A Parquet table with a declared schema. ``keys`` identify a row; append-only tables have none."""
-
-    partition_by: tuple[str, ...] = ()
+    partition_by: Schema = {}
     sort_by: tuple[str, ...] = ()
     rebalance = False
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.declared_schema = schema
+        self.schema = schema
         self.keys = tuple(keys)
+        parent, slash, name = self.path.rpartition("/")
+        self._work = f"{parent}{slash}_{name}"
         self._storage = Storage(spark, self.path)
-        self._known_committed: frozenset[_Batch] = frozenset()
-
-    # State
-
-    @property
-    def schema(self) -> Schema:
-        """The columns that :meth:`read` returns."""
-        return self.declared_schema
-
-    @property
-    def version(self) -> int:
-        """The number of writes so far."""
-        return max((batch.last for batch in self._committed()), default=0)
-
-    def position(self, source: str) -> int | None:
-        """How far ``source`` has been applied; None if it never was."""
-        return max((batch.position for batch in self._committed() if batch.source == source), default=None)
-
-    def has_applied(self, origin: Origin | None) -> bool:
-        """Whether a write with this origin would be a repeat."""
-        reached = self.position(origin.source) if origin else None
-        return reached is not None and reached >= origin.position
 
     # Reading
 
-    def read(self, narrow: Narrowing | None = None, version: int | None = None) -> DataFrame:
-        """The rows now, or at an earlier ``version``.
-
-        ``narrow`` filters the scan itself: it sees the partition columns, and comes before any join.
-        """
-        return self._rows(self._live(version), narrow)
-
-    def changes(self, after: int | None, up_to: int | None = None) -> Changes:
-        """What the writes after version ``after`` did. Only their folders are read."""
-        up_to = self.version if up_to is None else up_to
-        steps = [
-            batch
-            for batch in self._committed()
-            if after and after < batch.first <= batch.last <= up_to and not batch.compacted
-        ]
-        if not after or len(steps) != up_to - after:
-            return Changes(self.read(version=up_to), complete=True)
-        removed = self._removed(steps, self.schema)
-        return Changes(self._rows(steps), None if removed is None else removed.drop("batch"))
-
-    # Writing
-
-    def create(self) -> None:
-        """Make the table's folder if it is missing. A table that was never written reads as empty."""
-        self._storage.make_folder(f"{self.path}/rows")
-
-    def append(self, rows: DataFrame, origin: Origin | None = None) -> None:
-        """Add rows, unless ``origin`` has been applied already."""
-        self.merge(rows, None, origin)
-
-    def merge(self, added: DataFrame, removed: DataFrame | None, origin: Origin | None = None) -> None:
-        """Withdraw the stored rows with the keys in ``removed`` and add ``added``, both or neither."""
-        if not self.has_applied(origin):
-            version = self.version + 1
-            self._commit(version, version, added, removed, origin)
-
-    def replace(self, rows: DataFrame, origin: Origin | None = None) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._commit(1, self.version + 1, rows, None, origin)
+    @property
+    def file_schema(self) -> Schema:
+        """All columns that a reader of the folder finds."""
+        return {**self.schema, **self.partition_by}
 
-    # Upkeep
+    def is_written(self) -> bool:
+        """Whether the folder holds any file of rows."""
+        return any(not name.startswith(("_", ".")) for name in self._storage.names(self.path))
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, everything: bool = False) -> None:
-        """Rewrite each run of batches with small files as one batch with files near ``target_bytes``.
+    def scan(self) -> DataFrame:
+        """The rows with all columns of ``file_schema``. A table that was never written reads as empty."""
+        if not self._storage.exists(self.path):
+            return self._no_rows(self.file_schema)
+        return self._read_folder(self.path)
 
-        A large batch that was compacted before waits until as much again has come, so that no row is rewritten
-        often. ``everything`` rewrites the whole table, which also clears all withdrawn keys.
-        """
-        live = self._live()
-        usage = {batch: self._storage.usage(self._folder("rows", batch)) for batch in live}
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows. ``where`` may also refer to the partition columns."""
+        rows = self.scan()
+        return (rows if where is None else rows.filter(where)).select(*self.schema)
 
-        def needs_rewrite(batch: _Batch) -> bool:
-            data_files = max(usage[batch].files - 1, 1)
-            return everything or usage[batch].bytes / data_files < target_bytes / 2
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that ``rows`` belong in. They only need the columns that decide this."""
+        names = rows.withColumns(self.partition_values()).select(self._partition_name())
+        return [name for (name,) in (names.distinct() if self.partition_by else names.limit(1)).collect()]
 
-        def size(batches: Sequence[_Batch]) -> int:
-            return sum(usage[batch].bytes for batch in batches)
+    def in_partitions(self, partitions: Collection[str]) -> Column:
+        """A condition under which :meth:`read` skips all other folders."""
+        return self._partition_name().isin(*partitions)
 
-        def can_wait(batch: _Batch, newer: Sequence[_Batch]) -> bool:
-            return batch.compacted and (not newer or size([batch]) > max(size(newer), target_bytes))
+    def partition_values(self) -> dict[str, Column]:
+        """How the partition columns follow from a row; see ``layouts``."""
+        return {}
 
-        for rewrite, group in groupby(live, needs_rewrite):
-            run = list(group)
-            while run and not everything and can_wait(run[0], run[1:]):
-                del run[0]
-            if rewrite and run:
-                self._rewrite(run, size(run) / target_bytes)
+    # Progress
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of superseded batches and of failed attempts, for a retention job to expire.
+    def positions(self) -> dict[str, int]:
+        """How far each source has been applied. Every source has one empty file that is named after its position."""
+        marks = (name.rpartition("=") for name in self._storage.names(f"{self._work}/progress"))
+        return {source: int(position) for source, _, position in marks}
 
-        Expiring them ends time travel to their versions, and makes readers that lag behind them start over.
-        """
-        committed = self._committed()
-        bookmarks = {batch.source: batch for batch in committed if batch.source not in (_DIRECT, _COMPACTION)}
-        needed = {*self._live(), *bookmarks.values()}
+    def has_applied(self, origin: Origin | None) -> bool:
+        """Whether a write with this origin would be a repeat. Only the writer may ask, as this recovers first."""
+        self.recover()
+        return origin is not None and self.positions().get(origin.source, -1) >= origin.position
+
+    def record(self, origin: Origin | None) -> None:
+        """Note that ``origin`` has been applied. Writes do this themselves."""
+        if origin is None:
+            return
+        mark, reached = f"{self._work}/progress/{origin.source}=", self.positions().get(origin.source)
+        if reached is None:
+            self._storage.write(f"{mark}{origin.position}", b"")
+        elif reached != origin.position:
+            self._storage.move(f"{mark}{reached}", f"{mark}{origin.position}")
+
+    def recover(self) -> None:
+        """Finish a write that was interrupted. Its work folder is left in place."""
+        for name in self._storage.names(f"{self._work}/writes"):
+            if self._storage.exists(f"{self._work}/writes/{name}/pending.json"):
+                self._publish(f"{self._work}/writes/{name}")
 
-        def is_obsolete(batch: _Batch) -> bool:
-            # An unfinished write or compaction may still be running until another one has got as far.
-            overtaken = any(done.compacted == batch.compacted and done.last >= batch.last for done in committed)
-            return overtaken and batch not in needed
+    # Writing
 
-        return [
-            self._folder(part, batch)
-            for part in ("rows", "removed")
-            for batch in self._batches_in(part)
-            if is_obsolete(batch)
-        ]
+    def create(self) -> None:
+        """Make the table's folder if it is missing."""
+        self._storage.make_folder(self.path)
 
-    # How rows are laid out in files; see ``layouts``.
+    def append(self, rows: DataFrame, origin: Origin | None = None, *further: Origin) -> None:
+        """Add rows, unless ``origin`` has been applied already. ``further`` origins are recorded with it."""
+        if not self.has_applied(origin):
+            self._write(self._to_files(rows), [origin, *further], mode="append")
 
-    def _file_schema(self) -> Schema:
-        return self.schema
+    def replace(self, rows: DataFrame, *origins: Origin | None) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        self.recover()
+        self._write(self._to_files(rows), origins, mode="static" if self.is_written() else "append")
+
+    def rewrite(self, partitions: Collection[str], rows: DataFrame, origin: Origin | None = None) -> None:
+        """Make ``rows``, which all belong in these ``partitions``, their whole content."""
+        if not partitions:
+            self.record(origin)
+        elif not self.has_applied(origin):
+            mode = "dynamic" if self.is_written() else "append"
+            self._write(self._to_files(rows), [origin], mode=mode, partitions=list(partitions))
+
+    def edit(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite some partitions as what ``change`` makes of their rows, which it gets with all stored columns."""
+        if partitions:
+            self.rewrite(partitions, change(self.scan().filter(self.in_partitions(partitions))))
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the partitions that consist of small files, as files near ``target_bytes``."""
+        self.recover()
+        if not self.is_written():
+            return
+        files = self.scan().select(self._partition_name().alias("name"), "_metadata.file_path", "_metadata.file_size")
+        usage = files.distinct().groupBy("name").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+        sizes = dict(usage.filter(f"files > 1 AND bytes / files < {target_bytes / 2}").drop("files").collect())
+        if sizes:
+            ranges = math.ceil(sum(sizes.values()) / target_bytes) if max(sizes.values()) > target_bytes else 0
+            rows = self.scan().filter(self.in_partitions(sizes))
+            self._write(rows, [], mode="dynamic", partitions=list(sizes), ranges=ranges)
+
+    # The steps of a write
 
     def _to_files(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.schema.items()))
-
-    def _from_files(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    # Batches
-
-    def _folder(self, part: str, batch: _Batch) -> str:
-        return f"{self.path}/{part}/{batch.folder}"
-
-    def _batches_in(self, part: str) -> list[_Batch]:
-        return sorted(map(_Batch.of_folder, self._storage.names(f"{self.path}/{part}/batch=*")))
-
-    def _committed(self) -> list[_Batch]:
-        known = self._known_committed
-        committed = [
-            batch
-            for batch in self._batches_in("rows")
-            if batch in known or self._storage.exists(f"{self._folder('rows', batch)}/_SUCCESS")
-        ]
-        self._known_committed = frozenset(committed)
-        return committed
-
-    def _live(self, version: int | None = None) -> list[_Batch]:
-        """The batches of a version that no wider or compacted one supersedes, oldest first."""
-        batches = (batch for batch in self._committed() if version is None or batch.last <= version)
-        live: list[_Batch] = []
-        for batch in sorted(batches, key=lambda b: (-b.last, b.first, not b.compacted, b.attempt)):
-            if not live or batch.last < live[-1].first:
-                live.append(batch)
-        versions = version or max((batch.last for batch in live), default=0)
-        if sum(batch.last - batch.first + 1 for batch in live) != versions:
-            raise LookupError(f"Version {versions} of {self.path} does not exist, or some of it has been expired.")
-        return live[::-1]
-
-    def _scan(self, part: str, batches: Sequence[_Batch], schema: Schema) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**schema, "batch": "string"}))
-        return reader.option("basePath", f"{self.path}/{part}").parquet(*(self._folder(part, b) for b in batches))
-
-    def _removed(self, batches: Sequence[_Batch], columns: Iterable[str]) -> DataFrame | None:
-        withdrawing = sorted(set(batches).intersection(self._batches_in("removed"))) if self.keys else []
-        if not withdrawing:
-            return None
-        return self._scan("removed", withdrawing, {name: self.schema[name] for name in columns})
-
-    def _rows(self, batches: Sequence[_Batch], narrow: Narrowing | None = None) -> DataFrame:
-        if not batches:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
-        rows = self._from_files(self._scan("rows", batches, self._file_schema()))
-        rows = narrow(rows) if narrow else rows
-        removed = self._removed(batches[1:], self.keys)
-        if removed is not None:
-            conditions = [F.col(f"kept.{key}").eqNullSafe(F.col(f"gone.{key}")) for key in self.keys]
-            conditions.append(F.col("kept.batch") < F.col("gone.batch"))
-            rows = rows.alias("kept").join(removed.alias("gone"), conditions, "left_anti")
-        return rows.select(*self.schema)
-
-    def _commit(
-        self, first: int, last: int, added: DataFrame, removed: DataFrame | None, origin: Origin | None
-    ) -> None:
-        rows = self._to_files(added)
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._write(_Batch.new(first, last, origin or Origin(_DIRECT, 0)), rows, removed)
-        if sum(batch.last == last and not batch.compacted for batch in self._committed()) > 1:
-            raise RuntimeError(f"Two writers committed version {last} of {self.path}; only one of them counts.")
-        if last % COMPACT_EVERY == 0:
-            self.compact()
-
-    def _regrouped(self, rows: DataFrame, files: float) -> DataFrame:
-        """``rows``, which would fill so many ``files``, in tasks that each write whole files."""
-        if self.partition_by:
-            largest_share = rows.groupBy(*self.partition_by).count().agg(F.max("count") / F.sum("count")).first()[0]
-            if (largest_share or 0) * files <= 1:
-                return rows.repartition(*self.partition_by)
+        derived = self.partition_values()
+        own = (f"CAST(`{name}` AS {kind})" for name, kind in self.file_schema.items() if name not in derived)
+        return rows.selectExpr(*own).withColumns(derived)
+
+    def _write(self, rows: DataFrame, origins: Sequence[Origin | None], **plan) -> None:
+        with self._storage.new_folder_in(f"{self._work}/writes", keep_if="pending.json") as folder:
+            if plan["mode"] != "append":
+                rows.write.parquet(f"{folder}/rows")
+            else:
+                self._writer(self._rebalanced(rows) if self.rebalance else rows).parquet(f"{folder}/rows")
+            plan["origins"] = dict(filter(None, origins))
+            self._storage.write(f"{folder}/draft.json", json.dumps(plan).encode())
+            self._storage.move(f"{folder}/draft.json", f"{folder}/pending.json")
+            self._publish(folder)
+
+    def _publish(self, folder: str) -> None:
+        plan = json.loads(self._storage.read(f"{folder}/pending.json"))
+        if plan["mode"] == "append":
+            self._storage.move_contents(f"{folder}/rows", self.path)
+        else:
+            self._overwrite(self._read_folder(f"{folder}/rows"), plan)
+        for origin in plan["origins"].items():
+            self.record(Origin(*origin))
+        self._storage.move(f"{folder}/pending.json", f"{folder}/done.json")
+
+    def _overwrite(self, rows: DataFrame, plan: dict) -> None:
+        arranged = self._in_whole_files(rows, plan["ranges"]) if "ranges" in plan else self._rebalanced(rows)
+        writer = self._writer(arranged).option("partitionOverwriteMode", plan["mode"])
+        write = partial(writer.parquet, self.path, "overwrite")
+        if plan["mode"] == "static" or not self.partition_by:
+            write()
+            return
+        # A dynamic overwrite passes over the partitions that are left without rows.
+        _, filled = run_concurrently(self.spark, write, lambda: self.partitions_of(rows))
+        nothing = self._no_rows(self.file_schema).drop(*self.partition_by)
+        emptied = (f"{self.path}/{name}" for name in set(plan["partitions"]).difference(filled))
+        run_concurrently(self.spark, *(partial(nothing.write.parquet, path, "overwrite") for path in emptied))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _in_whole_files(self, rows: DataFrame, ranges: int) -> DataFrame:
+        """``rows`` in tasks that each write whole files: one per partition, or so many ``ranges`` of equal size."""
+        if not ranges:
+            return rows.repartition(*self.partition_by or [1])
         # The hash lets a range end inside a partition that is larger than one file.
-        order = (*self.partition_by, *self.sort_by, F.hash(*rows.columns))
-        return rows.repartitionByRange(max(math.ceil(files), 1), *order)
-
-    def _rewrite(self, run: Sequence[_Batch], files: float) -> None:
-        rows = self._regrouped(self._to_files(self._rows(run)), files)
-        removed = self._removed(run, self.keys) if run[0].first > 1 else None
-        still_removed = None if removed is None else removed.select(*self.keys).distinct()
-        self._write(_Batch.new(run[0].first, run[-1].last, Origin(_COMPACTION, 0)), rows, still_removed)
-
-    def _write(self, batch: _Batch, rows: DataFrame, removed: DataFrame | None) -> None:
-        if removed is not None:
-            removed.hint("rebalance").write.parquet(self._folder("removed", batch))
+        return rows.repartitionByRange(ranges, *self.partition_by, *self.sort_by, F.hash(*rows.columns))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(self._folder("rows", batch))
+        return rows.write.partitionBy(*self.partition_by)
+
+    def _partition_name(self) -> Column:
+        parts = (f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in self.partition_by)
+        return F.expr(" || '/' || ".join(parts) or "''")
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.file_schema)).parquet(literal_path(folder))
+
+    def _no_rows(self, schema: Schema) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+        return self.spark.range(0).limit(0).selectExpr(*nulls)

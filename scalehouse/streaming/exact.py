@@ -1,12 +1,12 @@
 """Live tables that always equal their batch result, whatever order readings arrive in.
 
-Each job deduplicates into a ledger of first copies, a Silver table of its own, and folds the ledger's
-changes into its output. No watermark is involved, so no reading is ever too late.
+They follow Silver: after each micro-batch, its new and displaced copies are folded in. No watermark is involved,
+so no reading is ever too late.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,16 +15,15 @@ from scalehouse.domain import SESSION_GAP_S
 from scalehouse.functions.measures import is_fault
 from scalehouse.functions.times import period_number, seconds
 from scalehouse.operators.joins import having_keys, lacking_keys, union_all
-from scalehouse.operators.pruning import narrow_to_keys
 from scalehouse.operators.sessions import merge_sessions
-from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.rollups import update_throughput
-from scalehouse.plans.silver import upsert_silver
-from scalehouse.plans.staging import StagedChanges, changes_for
-from scalehouse.runtime import cached, checkpointed
+from scalehouse.plans.silver import last_load
+from scalehouse.plans.staging import SILVER_SOURCE, StagedChanges, changes_in_silver
+from scalehouse.runtime import checkpointed
 from scalehouse.sources.lakehouse import Lakehouse
+from scalehouse.sources.layouts import DatedTable
 from scalehouse.sources.table import Origin, Table
-from scalehouse.streaming.runner import start_stream
+from scalehouse.streaming.ingest import start_silver
 
 SESSION = {
     "device_id": "string",
@@ -43,23 +42,47 @@ def throughput_table(lake: Lakehouse) -> Table:
     return lake.series("live/throughput", schemas.THROUGHPUT | schemas.ROLLUP_LINEAGE, ["site_id"], "window_start")
 
 
+def follow_throughput(lake: Lakehouse) -> None:
+    """Fold what is new in Silver into the live five-minute throughput."""
+    _follow(lake, throughput_table(lake), lambda table, new: update_throughput(table, new, new.origin.position))
+
+
 def start_throughput(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep five-minute throughput live, with retries counted once and late readings folded in."""
+    """Keep Silver and five-minute throughput live, with retries counted once and late readings folded in."""
+    return start_silver(lake, readings, every, [follow_throughput])
+
 
-    def update(table: Table, changes: StagedChanges) -> None:
-        update_throughput(table, changes, run_no=table.version + 1)
+class _SessionTable(DatedTable):
+    """Sessions by the periods of their start and their end, so that those near a day are found however long."""
 
-    return _follow_first_copies(lake, readings, "throughput", throughput_table(lake), update, every)
+    def __init__(self, lake: Lakehouse):
+        layout = {"time": "session_start", "date_column": "first_period", "period": lake.period}
+        super().__init__(lake.spark, f"{lake.root}/live/sessions", SESSION, _SESSION_KEY, **layout)
+        self.partition_by = {**self.partition_by, "last_period": "date"}
 
+    def partition_values(self) -> dict[str, Column]:
+        return {**super().partition_values(), "last_period": self.period_of("session_end", "timestamp_ntz")}
 
-def session_table(lake: Lakehouse) -> Table:
+    def spanning(self, times: DataFrame) -> Column:
+        """A condition under which :meth:`read` skips the sessions that share no period with these times."""
+        periods = times.select(F.unix_date(self.period_of(*times.dtypes[0]))).dropna().distinct().collect()
+        days = F.array(*(F.lit(day) for (day,) in periods)).cast("array<int>")
+        return F.exists(days, lambda day: day.between(F.unix_date("first_period"), F.unix_date("last_period")))
+
+
+def session_table(lake: Lakehouse) -> _SessionTable:
     """One row per loading run of a scale."""
-    return lake.table("live/sessions", SESSION, _SESSION_KEY)
+    return _SessionTable(lake)
+
+
+def follow_sessions(lake: Lakehouse) -> None:
+    """Fold what is new in Silver into the loading runs. A late reading may extend a run or join two."""
+    _follow(lake, session_table(lake), _update_sessions)
 
 
 def start_sessions(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each scale's loading runs live. A late reading may extend a run or join two."""
-    return _follow_first_copies(lake, readings, "sessions", session_table(lake), update_sessions, every)
+    """Keep Silver and each scale's loading runs live."""
+    return start_silver(lake, readings, every, [follow_sessions])
 
 
 def weighing_sessions(staging: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
@@ -76,28 +99,25 @@ def weighing_sessions(staging: DataFrame, earlier: DataFrame | None = None) -> D
     return merge_sessions(spans, "device_id", SESSION_GAP_S, _SESSION_TOTALS)
 
 
-def update_sessions(table: Table, changes: StagedChanges) -> None:
+def _update_sessions(table: _SessionTable, changes: StagedChanges) -> None:
     """Merge new readings with the stored runs of the same scales and days, and replace only those."""
     if changes.complete:
         table.replace(weighing_sessions(changes.added), changes.origin)
         return
 
+    time, gap = F.col("event_ts"), seconds(SESSION_GAP_S)
     events = union_all(rows for rows in (changes.added, changes.displaced) if rows is not None)
-    with cached(events.select("device_id", F.to_date("event_ts").alias("day")).distinct()) as days:
-        nearby = checkpointed(table.read(lambda sessions: _sessions_near(sessions, days)))
-
-    readings, intact = changes.added, nearby
-    if changes.displaced is not None:
-        readings, intact = _dissolve(nearby, changes)
-    table.merge(weighing_sessions(readings, intact), nearby.select(*_SESSION_KEY), changes.origin)
-
+    within_reach = F.explode(F.array(F.to_date(time - gap), F.to_date(time + gap))).alias("day")
+    days = checkpointed(events.select("device_id", within_reach).distinct())
+    covered = F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end")))
+    candidates = table.read(table.spanning(days.select("day"))).withColumn("day", covered)
+    nearby = checkpointed(candidates.join(days, days.columns, "left_semi").drop("day").distinct())
 
-def _sessions_near(sessions: DataFrame, days: DataFrame) -> DataFrame:
-    """The runs that come within one gap of a ``day`` of their scale."""
-    gap = seconds(SESSION_GAP_S)
-    reached = F.sequence(F.to_date(F.col("session_start") - gap), F.to_date(F.col("session_end") + gap))
-    candidates = narrow_to_keys(sessions.withColumn("day", F.explode(reached)), days, days.columns)
-    return candidates.join(days, days.columns, "left_semi").drop("day").distinct()
+    readings, intact = (changes.added, nearby) if changes.displaced is None else _dissolve(nearby, changes)
+    merged = checkpointed(weighing_sessions(readings, intact))
+    partitions = table.partitions_of(nearby.unionByName(merged))
+    untouched = lacking_keys(table.read(table.in_partitions(partitions)), nearby, _SESSION_KEY)
+    table.rewrite(partitions, untouched.unionByName(merged), changes.origin)
 
 
 def _dissolve(sessions: DataFrame, changes: StagedChanges) -> tuple[DataFrame, DataFrame]:
@@ -117,26 +137,13 @@ def _dissolve(sessions: DataFrame, changes: StagedChanges) -> tuple[DataFrame, D
     periods = broken.select("device_id", F.explode(covered).alias("period"))
     days = broken.select(F.explode(F.sequence(F.to_date("session_start"), F.to_date("session_end"))).alias("day"))
 
-    # These come from the whole ledger, so they include the new readings of the same periods.
+    # These come from Silver itself, so they include the new readings of the same periods.
     remaining = having_keys(in_periods(changes.staged_on(days)), periods, slot)
     readings = lacking_keys(in_periods(changes.added), periods, slot).unionByName(remaining)
     return readings, lacking_keys(sessions, broken, _SESSION_KEY)
 
 
-def _follow_first_copies(
-    lake: Lakehouse,
-    readings: DataFrame,
-    name: str,
-    output: Table,
-    update: Callable[[Table, StagedChanges], None],
-    every: str | None,
-) -> StreamingQuery:
-    ledger = lake.table(f"live/{name}_ledger", schemas.SILVER, ["event_id"])
-
-    def handle(accepted: DataFrame, origin: Origin) -> None:
-        upsert_silver(ledger, accepted, origin)
-        changes = changes_for(output, ledger)
-        if not output.has_applied(changes.origin):
-            update(output, changes)
-
-    return start_stream(accepted_readings(readings), lake.checkpoint(name), handle, every)
+def _follow(lake: Lakehouse, table: Table, update: Callable[[Table, StagedChanges], None]) -> None:
+    load_no = last_load(lake)
+    if not table.has_applied(Origin(SILVER_SOURCE, load_no)):
+        update(table, changes_in_silver(lake, table.positions().get(SILVER_SOURCE), load_no))

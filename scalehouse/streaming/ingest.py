@@ -1,50 +1,83 @@
-"""Streaming ingestion: from the raw log to Bronze and dead letters, and on to Silver."""
+"""Streaming ingestion: from the raw log to Bronze and dead letters, and on to Silver and the tables that follow it."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.plans.bronze import accepted_readings, land
-from scalehouse.plans.silver import follow_bronze, upsert_silver
+from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, loaded_by_others, merge_into_silver
+from scalehouse.runtime import run_concurrently
+from scalehouse.schemas import READING, SILVER, ddl
+from scalehouse.sources.files import literal_path
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.log import decode
+from scalehouse.sources.log import decode, folder_options
 from scalehouse.sources.table import Origin
-from scalehouse.streaming.runner import Handler, start_stream, with_ingest_watermark
+from scalehouse.streaming.runner import start_stream, stateful, with_ingest_watermark
 
-
-def _follow_log(lake: Lakehouse, log: DataFrame, handle: Handler, every: str | None) -> StreamingQuery:
-    """Landing and full ingestion share their progress, so an installation can move from one to the other."""
-    return start_stream(decode(with_ingest_watermark(log)), lake.checkpoint("log"), handle, every)
+Follower = Callable[[Lakehouse], None]
 
 
 def start_landing(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Decode and validate a stream of log records, appending each to Bronze or to the dead letters."""
-    return _follow_log(lake, log, partial(land, lake), every)
+    return start_stream(decode(with_ingest_watermark(log)), lake.checkpoint("log"), partial(land, lake), every)
 
 
-def start_ingestion(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Create missing tables and run every stage from a stream of log records to Silver.
+def start_ingestion(
+    lake: Lakehouse, log: DataFrame, every: str | None = None, followers: Sequence[Follower] = ()
+) -> StreamingQuery:
+    """Create missing tables and start both stages, from the log to Bronze and from stored Bronze to Silver.
 
-    Silver is fed from the stored Bronze table and keeps its own bookmark there. It therefore also picks up
-    rows that were landed before a stop, or before Silver existed.
+    Returns the second query. With ``every`` the two run side by side; without, the first has ended by then.
+    Files that a compaction of Bronze rewrote are read again, and their readings are recognised as retries.
     """
     for table in (lake.bronze, lake.dead_letters, lake.silver):
         table.create()
+    landing = start_landing(lake, log, every)
+    if not every:
+        landing.awaitTermination()
+    reader = lake.spark.readStream.schema(ddl(READING)).options(**folder_options({"recursiveFileLookup": "true"}))
+    return start_silver(lake, reader.parquet(literal_path(lake.bronze.path)), every, followers)
 
-    def ingest(readings: DataFrame, origin: Origin) -> None:
-        land(lake, readings, origin)
-        follow_bronze(lake)
-
-    follow_bronze(lake)
-    return _follow_log(lake, log, ingest, every)
 
+def start_silver(
+    lake: Lakehouse, readings: DataFrame, every: str | None = None, followers: Sequence[Follower] = ()
+) -> StreamingQuery:
+    """Keep Silver current from a stream of decoded readings, and call the ``followers`` after each micro-batch.
 
-def start_silver(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep Silver current from a stream of decoded readings.
+    An aggregate keeps the earliest copy of every event in Spark's state store, without expiry. So a new event is
+    appended and a retry dropped without a look at Silver. Stored rows are read only where an earlier copy turns up,
+    in the periods of that event's copies, and where other jobs have loaded rows that the state does not know.
 
-    The table is the deduplication state. Spark's own streaming deduplication would keep the first copy
-    that it sees rather than the earliest, and would forget events or drop late ones under a watermark.
+    Spark's own streaming deduplication would keep the first copy that it sees rather than the earliest.
     """
-    upsert = partial(upsert_silver, lake.silver)
-    return start_stream(accepted_readings(readings), lake.checkpoint("silver"), upsert, every)
+    # In a stream this is the time of the micro-batch, and stays the same if the batch is repeated.
+    batch_time = F.current_timestamp()
+    payload = [name for name in SILVER if name not in ARRIVAL_ORDER]
+    winners = (
+        flag_readings(accepted_readings(readings))
+        .withColumn("batch_time", batch_time)
+        .groupBy("event_id")
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *payload)).alias("earliest"),
+            (F.min("batch_time") < F.max("batch_time")).alias("seen_before"),
+            F.collect_set(F.struct(lake.silver.period_of("event_ts", "timestamp"))).alias("periods"),
+        )
+        .filter(F.col("earliest.batch_time") == batch_time)
+        .select("earliest.*", F.when(F.col("seen_before"), F.col("periods")).alias("periods"))
+        # Sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
+        .repartition(F.xxhash64("event_id"))
+    )
+
+    def load(batch: DataFrame, origin: Origin) -> None:
+        if not lake.silver.has_applied(origin):
+            rivals = loaded_by_others(lake, origin.source)
+            if not batch.filter(F.isnotnull("periods")).isEmpty():
+                displaced = lake.silver.in_periods(batch.select(F.inline("periods")))
+                rivals = displaced if rivals is None else rivals | displaced
+            merge_into_silver(lake, batch.select(*SILVER), origin, rivals)
+        run_concurrently(lake.spark, *(partial(follow, lake) for follow in followers))
+
+    return start_stream(winners, lake.checkpoint("silver"), stateful(load), every, output_mode="update")

@@ -1,7 +1,6 @@
 """Live monitors that look at every delivery as it comes: weight alerts, device state and reject rates."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from scalehouse.functions.attributes import device_capacity
 from scalehouse.functions.measures import is_fault, rate
 from scalehouse.functions.rules import weight_anomaly
 from scalehouse.functions.times import HOUR_S, instant_literal, parse_event_time, period_start, seconds
-from scalehouse.operators.merge import accumulate, upsert
+from scalehouse.operators.merge import accumulate, replace_groups
 from scalehouse.plans.bronze import accepted_readings, classify
 from scalehouse.plans.silver import ARRIVAL_ORDER
 from scalehouse.schemas import LOG_METADATA
@@ -91,8 +90,11 @@ def start_device_state(lake: Lakehouse, readings: DataFrame, every: str | None =
         # Sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
         .repartition(F.xxhash64("device_id"))
     )
-    store = stateful(partial(upsert, device_state_table(lake)))
-    return start_stream(states, lake.checkpoint("device_state"), store, every, output_mode="update")
+
+    def store(changed: DataFrame, origin: Origin) -> None:
+        replace_groups(device_state_table(lake), changed.select("device_id"), lambda _: changed, origin)
+
+    return start_stream(states, lake.checkpoint("device_state"), stateful(store), every, output_mode="update")
 
 
 def mark_stale(states: DataFrame, as_of: datetime, limit_s: int = domain.MAX_FRESHNESS_LAG_S) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Provisional throughput windows: published once, as soon as the watermark passes them, with bounded state.
+"""Provisional throughput windows: published once, as soon as event time has passed them, and never restated.
 
-Spark drops what comes behind the watermark without telling. So the query carries two kinds of rows, the closed
-windows and the readings that went in, and the sink sets aside the readings that missed their window.
+The event clock is the greatest usable event time among the readings that arrived earlier. It moves with every
+reading, not once per micro-batch as a Spark watermark does, so the result does not depend on where a stream in
+arrival order is cut. Every staged event ends up published, set aside for the batch refresh, or still open.
 """
 
 from pyspark.sql import DataFrame
@@ -10,132 +11,109 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S, WATERMARK_DELAY_S
-from scalehouse.functions.evaluation import evaluated_once
-from scalehouse.functions.measures import is_fault, mean_weight, total_weight
-from scalehouse.functions.times import period_start, seconds, utc_time
+from scalehouse.functions.times import epoch_seconds, period_number, seconds
 from scalehouse.operators.joins import lacking_keys, union_all
-from scalehouse.plans.bronze import accepted_readings
-from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings
-from scalehouse.plans.staging import quality_gate
+from scalehouse.operators.ordering import Ordered
+from scalehouse.plans import rollups
+from scalehouse.plans.silver import last_load
+from scalehouse.plans.staging import SILVER_SOURCE, StagedChanges, changes_in_silver
+from scalehouse.runtime import cached, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
-from scalehouse.sources.table import Origin, Table
-from scalehouse.streaming.runner import start_stream, stateful
+from scalehouse.sources.table import Table
+from scalehouse.streaming.ingest import start_silver
 
+_CLOCK = "event-clock"
+_NEVER_S = -(2**62)
 
-def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.select(F.struct("*").alias(kind))
-
-
-def _of_kind(batch: DataFrame, kind: str) -> DataFrame:
-    return batch.filter(F.isnotnull(kind)).select(f"{kind}.*")
 
+def provisional_table(lake: Lakehouse) -> Table:
+    """Five-minute windows as they stood when they closed."""
+    return lake.table("live/provisional_windows", schemas.THROUGHPUT)
 
-def windowed_throughput(
-    flagged: DataFrame, width_s: int = THROUGHPUT_WINDOW_S, delay_s: int = WATERMARK_DELAY_S
-) -> DataFrame:
-    """A stream of throughput windows, each emitted once when event time is ``delay_s`` past its end.
 
-    An event counts once per window, by its earliest copy. That is an aggregate too, so copies are combined
-    before the shuffle and ids leave the state together with their window.
-    """
-    weight = F.col("net_weight").try_cast(schemas.WEIGHT).alias("net_weight_kg")
-    return (
-        flagged.withWatermark("event_ts", f"{delay_s} seconds")
-        .groupBy("event_id", F.window("event_ts", f"{width_s} seconds"))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, "site_id", weight, "device_status", "is_late")).alias("first_copy"))
-        .select("window", "first_copy.*")
-        .groupBy("site_id", "window")
-        .agg(
-            F.count("*").alias("reading_count"),
-            total_weight().alias("total_net_weight_kg"),
-            mean_weight(total_weight(), F.count("*")).alias("avg_net_weight_kg"),
-            F.count_if(is_fault()).alias("fault_count"),
-            F.count_if("is_late").alias("late_count"),
-        )
-        .withColumns({"window_start": utc_time("window.start"), "window_end": utc_time("window.end")})
-        .select(*schemas.THROUGHPUT)
-    )
+def set_aside_table(lake: Lakehouse) -> Table:
+    """Staged readings that no provisional window holds, with the ``reason``."""
+    return lake.table("live/set_aside_readings", schemas.STAGING | {"reason": "string"})
 
 
-def provisional_table(lake: Lakehouse) -> Table:
-    """Five-minute windows as they stood when they closed. They are never restated."""
-    return lake.table("live/provisional_windows", schemas.THROUGHPUT)
+def open_readings_table(lake: Lakehouse) -> Table:
+    """The staged readings of the windows that are still open. The event clock is kept among its positions."""
+    return lake.table("live/open_readings", schemas.STAGING)
 
 
-def set_aside_table(lake: Lakehouse) -> Table:
-    """Readings that no provisional window holds, with the ``reason``, for the batch refresh."""
-    return lake.table("live/set_aside_readings", schemas.SILVER | {"reason": "string"})
+def start_provisional_windows(lake: Lakehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep Silver current from a stream, and publish each five-minute window once from it."""
+    return start_silver(lake, readings, every, [follow_provisional_windows])
 
 
-def start_provisional_windows(
-    lake: Lakehouse, readings: DataFrame, every: str | None = None, delay_s: int = WATERMARK_DELAY_S
-) -> StreamingQuery:
-    """Publish each five-minute window once, and set aside every staged reading that misses its window.
+def follow_provisional_windows(lake: Lakehouse, delay_s: int = WATERMARK_DELAY_S) -> None:
+    """Publish the windows that Silver's new readings close, ``delay_s`` after their end, and set latecomers aside.
 
-    Readings are set aside as ``WINDOW_CLOSED``, as ``NO_EVENT_TIME``, or as ``CLOCK_AHEAD`` if they claim to
-    be from the future: one scale with a fast clock would otherwise close the windows of all the others.
+    Readings are set aside as ``WINDOW_CLOSED``, as ``NO_EVENT_TIME``, as ``RESTATED`` if they displace a copy that
+    is no longer open, or as ``CLOCK_AHEAD`` if they claim to be from the future: one scale with a fast clock would
+    otherwise close the windows of all the others.
     """
-    published, set_aside = provisional_table(lake), set_aside_table(lake)
-    event_clock = lake.table("live/provisional_event_clock", {"newest_s": "bigint"})
-
-    unusable = F.when(F.isnull("event_ts"), "NO_EVENT_TIME")
-    unusable = unusable.when(F.col("event_ts") > F.col("ingest_ts") + seconds(delay_s), "CLOCK_AHEAD")
-    flagged = quality_gate(flag_readings(accepted_readings(readings)))
-    flagged = flagged.withColumn("event_ts", evaluated_once(F.col("event_ts"))).withColumn("reason", unusable)
-    closed = windowed_throughput(flagged.filter(F.isnull("reason")), delay_s=delay_s)
-
-    def publish(batch: DataFrame, origin: Origin) -> None:
-        # The watermark is the newest event time of earlier batches less the delay, so keeping that time,
-        # committed last, tells exactly which rows Spark has dropped.
-        if event_clock.has_applied(origin):
-            return
-        windows, arrived = _of_kind(batch, "closed"), _of_kind(batch, "reading")
-        timed, missed = arrived.filter(F.isnull("reason")), arrived.filter(F.isnotnull("reason"))
-        (newest_s,) = event_clock.read().first() or (None,)
-        if newest_s is not None:
-            missed = missed.unionByName(_too_late(timed, windows, newest_s - delay_s))
-
-        time_s = F.when(F.isnull("reading.reason"), F.unix_seconds("reading.event_ts"))
-        window_count, reading_count, now_s = batch.agg(F.count("closed"), F.count("reading"), F.max(time_s)).first()
-        if window_count:
-            published.append(windows, origin)
-        if reading_count:
-            set_aside.append(missed, origin)
-        if now_s is not None and (newest_s is None or now_s > newest_s):
-            event_clock.replace(lake.spark.range(now_s, now_s + 1, numPartitions=1).toDF("newest_s"), origin)
-
-    both = union_all([_as_kind(closed, "closed"), _as_kind(flagged, "reading")])
-    return start_stream(both, lake.checkpoint("provisional_windows"), stateful(publish), every)
-
-
-def _too_late(readings: DataFrame, closing: DataFrame, watermark_s: int) -> DataFrame:
-    """The readings whose window ends by the watermark, unless it is only ``closing`` now, with them inside."""
-    start = F.col("window_start")
-    behind = (
-        readings.withColumn("window_start", period_start("event_ts", THROUGHPUT_WINDOW_S))
-        .filter(F.unix_seconds(start) + THROUGHPUT_WINDOW_S <= watermark_s)
-        .withColumns({"window_start": utc_time(start), "reason": F.lit("WINDOW_CLOSED")})
+    tables = open_readings_table(lake), provisional_table(lake), set_aside_table(lake)
+    for table in tables:
+        table.recover()
+    done, *others = (table.positions().get(SILVER_SOURCE, 0) for table in tables)
+    # A step that stopped halfway is first repeated as it was.
+    for up_to in sorted({max(others), last_load(lake)}):
+        if up_to > done:
+            _advance(lake, changes_in_silver(lake, done, up_to), delay_s)
+            done = up_to
+
+
+def _advance(lake: Lakehouse, changes: StagedChanges, delay_s: int) -> None:
+    still_open, time_s = open_readings_table(lake), epoch_seconds("event_ts")
+    waiting, arrived = still_open.read(F.lit(not changes.complete)), changes.added.withColumn("restated", F.lit(False))
+    clock_s = _NEVER_S if changes.complete else still_open.positions()[_CLOCK]
+    if changes.displaced is not None:
+        settled = lacking_keys(changes.displaced, waiting, ["event_id"]).selectExpr("event_id", "true AS restated")
+        arrived = changes.added.join(settled.distinct(), "event_id", "left")
+        waiting = lacking_keys(waiting, changes.displaced, ["event_id"])
+
+    unusable = (
+        F.when(F.col("restated"), "RESTATED")
+        .when(F.isnull("event_ts"), "NO_EVENT_TIME")
+        .when(F.col("event_ts") > F.col("ingest_ts") + seconds(delay_s), "CLOCK_AHEAD")
     )
-    return lacking_keys(behind, closing, ["site_id", "window_start"]).drop("window_start")
+    usable_s = F.when(unusable.isNull(), time_s)
+    closes_s = (period_number("event_ts", THROUGHPUT_WINDOW_S) + 1) * THROUGHPUT_WINDOW_S + delay_s
+    too_late = F.when(closes_s <= F.greatest("earlier_s", F.lit(clock_s)), "WINDOW_CLOSED")
+    in_order = Ordered.of(arrived, [], ["ingest_ts", "event_ts", "event_id"]).with_earlier_max(earlier_s=usable_s)
+
+    with cached(in_order.result().withColumn("reason", F.coalesce(unusable, too_late))) as judged:
+        clock_s = judged.agg(F.greatest(F.max(usable_s), F.lit(clock_s))).first()[0]
+        in_time, closed = waiting.union(judged.filter(F.isnull("reason")).select(*waiting.columns)), closes_s <= clock_s
+        write = Table.replace if changes.complete else Table.append
+        run_concurrently(
+            lake.spark,
+            lambda: write(provisional_table(lake), rollups.throughput(in_time.filter(closed), None), changes.origin),
+            lambda: write(set_aside_table(lake), judged.filter(F.isnotnull("reason")), changes.origin),
+        )
+        still_open.replace(in_time.filter(~closed), changes.origin, Origin(_CLOCK, clock_s))
 
 
-def provisional_report(published: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """Each window as published, with how many deliveries for it were set aside.
+def provisional_report(lake: Lakehouse) -> DataFrame:
+    """Each site's windows as published, with how many of their events were set aside or are still open.
 
-    A window that closed empty and only has such deliveries appears with ``published`` false.
+    A window that has only such events appears with ``published`` false. Events without a time are under a null window.
     """
-    window = ["site_id", "window_start"]
-    start = period_start(utc_time("event_ts"), THROUGHPUT_WINDOW_S).alias("window_start")
-    waiting = set_aside.groupBy("site_id", start).agg(F.count("*").alias("set_aside_count"))
-    counts = ("reading_count", "total_net_weight_kg", "fault_count", "late_count", "set_aside_count")
+    start = F.col("event_ts") - F.make_dt_interval(secs=F.pmod(epoch_seconds("event_ts"), F.lit(THROUGHPUT_WINDOW_S)))
+    unpublished = (
+        table.read().groupBy("site_id", start.alias("window_start")).agg(F.count("*").alias(name))
+        for name, table in {"set_aside_count": set_aside_table(lake), "open_count": open_readings_table(lake)}.items()
+    )
+    counts = ("reading_count", "total_net_weight_kg", "fault_count", "late_count", "set_aside_count", "open_count")
     return (
-        union_all([published, waiting])
-        .groupBy(*window)
+        union_all([provisional_table(lake).read(), *unpublished])
+        .groupBy("site_id", "window_start")
         .agg(
             *(F.zeroifnull(F.max(name)).alias(name) for name in counts),
             F.max("avg_net_weight_kg").alias("avg_net_weight_kg"),
             F.isnotnull(F.max("window_end")).alias("published"),
         )
         .withColumn("window_end", F.col("window_start") + seconds(THROUGHPUT_WINDOW_S))
-        .select(*schemas.THROUGHPUT, "published", "set_aside_count")
+        .select(*schemas.THROUGHPUT, "published", "set_aside_count", "open_count")
     )

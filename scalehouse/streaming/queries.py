@@ -113,7 +113,6 @@ def stream_dedup_bounded(spark: SparkSession, data_dir: str, stops: Stops = ONE_
 
 
 def stream_provisional_windows(spark: SparkSession, data_dir: str, stops: Stops = TWO_STOPS) -> DataFrame:
-    """Publish each five-minute window once as it closes; return them with the deliveries set aside."""
+    """Publish each five-minute window once as it closes; return them with the events set aside or still open."""
     lake = _replayed(spark, data_dir, "weigh_readings", provisional.start_provisional_windows, stops)
-    published, set_aside = provisional.provisional_table(lake), provisional.set_aside_table(lake)
-    return provisional.provisional_report(published.read(), set_aside.read())
+    return provisional.provisional_report(lake)

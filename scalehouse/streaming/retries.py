@@ -44,11 +44,12 @@ def start_retry_filter(
         if recent.has_applied(origin):
             return
         remembered = recent.read()
-        output.append(keep_first(batch, ["event_id"], ARRIVAL_ORDER).join(remembered, "event_id", "left_anti"), origin)
-
-        known = remembered.unionByName(output.changes(after=output.version - 1).added.select(*RECENT_ID))
-        horizon = known.agg(F.max("ingest_ts") - seconds(allowance_s)).scalar()
-        recent.replace(known.filter(F.col("ingest_ts") > horizon), origin)
+        with cached(keep_first(batch, ["event_id"], ARRIVAL_ORDER)) as first_copies:
+            passed = first_copies.join(remembered, "event_id", "left_anti")
+            output.append(passed, origin)
+            known = remembered.unionByName(passed.select(*RECENT_ID))
+            horizon = known.agg(F.max("ingest_ts") - seconds(allowance_s)).scalar()
+            recent.replace(known.filter(F.col("ingest_ts") > horizon), origin)
 
     return start_stream(accepted_readings(readings), lake.checkpoint("retry_filter"), handle, every)
 

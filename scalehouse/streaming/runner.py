@@ -2,16 +2,25 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.domain import WATERMARK_DELAY_S
-from scalehouse.runtime import cached
+from scalehouse.runtime import cached, setting
 from scalehouse.sources.table import Origin
 
 Handler = Callable[[DataFrame, Origin], None]
 
+# State lives on the executors' disks rather than their heaps, and a micro-batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def with_ingest_watermark(stream: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Watermark a stream on the log's time. By itself that drops nothing; progress reports show how far it is."""
@@ -36,7 +45,10 @@ def start_stream(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(handle_batch).start()
+    with ExitStack() as settings:
+        for key, value in STATE_SETTINGS.items():
+            settings.enter_context(setting(stream.sparkSession, key, value))
+        query = writer.foreachBatch(handle_batch).start()
     query_id.set_result(query.id)
     return query
 

@@ -1,18 +1,21 @@
 """Build small inputs. Every reading, id and payload in the tests is made up."""
 
 import itertools
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from scalehouse import schemas
+from scalehouse import Lakehouse, schemas
 from scalehouse.plans.silver import clean
 from scalehouse.plans.staging import stage
 from scalehouse.sources.inputs import INPUT_TABLES
+from scalehouse.sources.table import Table
 
 _ARROW_TYPES = {
     "binary": pa.binary(),
@@ -80,3 +83,35 @@ def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     for name, schema in INPUT_TABLES.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def files_of(table: Table, folders: str = ".") -> set[Path]:
+    """The data files of a table, or of its folders that match a pattern. Every write gives its files new names."""
+    return set(Path(table.path).glob(f"{folders}/**/*.parquet"))
+
+
+def stored_files(lake: Lakehouse) -> dict[str, set[Path]]:
+    """The data files of all tables but the test results, which every run writes anew."""
+    return {name: files_of(table) for name, table in lake.tables().items() if not name.endswith("_results")}
+
+
+@contextmanager
+def unreadable(files: set[Path]) -> Iterator[None]:
+    """Damage files on purpose for the length of the block, so that only a job that skips them gets through."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_bytes(b"not parquet")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
+def stop_at(monkeypatch: pytest.MonkeyPatch, table: Table) -> None:
+    """Make a job stop when it is about to write to ``table``."""
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(table, "_write", stop)

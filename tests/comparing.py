@@ -7,10 +7,12 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame
 
 from scalehouse.plain_sql import statement
 from scalehouse.sources.inputs import INPUT_TABLES
+from scalehouse.sources.table import Table
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -27,6 +29,11 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(tuple(row[name] for name in columns or row) for row in records(result))
 
 
+def rows_in_folder(table: Table) -> list[tuple]:
+    """What a reader finds that knows nothing but the table's folder."""
+    return rows(ds.dataset(table.path, partitioning="hive").to_table(), *table.schema)
+
+
 def in_order(tuples: Iterable[Sequence]) -> list[tuple]:
     """Sorted with nulls last. Doubles are looked at last, so that rounding does not change the order."""
 

@@ -3,6 +3,7 @@
 import pytest
 
 from scalehouse.cli import main
+from scalehouse.streaming.exact import throughput_table
 from scalehouse.streaming.monitors import alert_table
 from tests.building import frame, reading
 from tests.comparing import rows
@@ -16,22 +17,25 @@ def run(spark):
 def test_from_published_readings_to_the_dashboard(spark, lake, run, tmp_path, capsys):
     root, log, at = ("--root", lake.root), ("--log-folder", tmp_path / "log"), ("--at", "2024-01-01T12:10:00+02:00")
     frame(spark, [reading("a"), reading("a"), reading("b", kg=6000)]).write.parquet(str(tmp_path / "readings"))
-    frame(spark, [reading("c", site_id="SITE_B")]).write.parquet(str(tmp_path / "resent"))
+    frame(spark, [reading("c", site_id="SITE_B", shift="day")]).write.parquet(str(tmp_path / "resent"))
+    output = ("--output", tmp_path / "out")
 
     assert run("publish", "--readings", tmp_path / "readings", *log) == 0
-    assert run("ingest", *root, *log, "--option", "maxFilesPerTrigger", 100) == 0
+    assert run("ingest", *root, *log, "--option", "maxFilesPerTrigger", 100, "--live", "throughput") == 0
     assert run("live", "alerts", *root, *log) == 0
     assert run("build", *root, *at, "--strict") == 0
     assert run("catch-up", *root, "--readings", tmp_path / "resent", "--batch-no", 1) == 0
+    assert run("replay", *root) == 0
     assert run("refresh", *root, *at, "--strict") == 0
     assert run("snapshot", *root, *at) == 0
     assert run("compact", *root) == 0
     assert run("check", *root, *at, "--strict") == 0
     assert run("audit", *root, *at, "--strict") == 0
     assert run("dashboard", *root, *at, "--sites", "SITE_A") == 0
-    assert run("sql", *root, "SELECT site_id, total_readings FROM agg_site_daily", "--output", tmp_path / "out") == 0
+    assert run("sql", *root, "SELECT site_id, total_readings FROM gold.agg_site_daily", *output) == 0
 
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("SITE_A", 2), ("SITE_B", 1)]
+    assert rows(throughput_table(lake).read(), "reading_count") == [(2,)]
     assert rows(alert_table(lake).read(), "event_id", "anomaly") == [("b", "OVER_CAPACITY")]
     assert rows(lake.table("dashboard/kpi_summary", {"total_readings": "bigint"}).read()) == [(2,)]
 

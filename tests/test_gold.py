@@ -4,26 +4,23 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from scalehouse import Lakehouse
 from scalehouse.plans import gold, rollups
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.history import snapshot_devices
-from scalehouse.plans.silver import apply_catch_up, clean, upsert_silver
+from scalehouse.plans.silver import apply_catch_up, build_silver, clean, upsert_silver
 from scalehouse.plans.star import device_rows, load_fact
 from tests.awkward import awkward_readings
-from tests.building import frame, reading, staged, utc
-from tests.comparing import assert_same, rows
+from tests.building import files_of, frame, reading, staged, stop_at, stored_files, unreadable, utc
+from tests.comparing import assert_same, rows, rows_in_folder
 
 NOON = utc("2024-02-01 12:00:00")
 
 
 def deliver(lake, readings):
-    upsert_silver(lake.silver, accepted_readings(frame(lake.spark, readings)))
-
-
-def versions(lake):
-    return {name: table.version for name, table in lake.tables().items() if name != "test_results"}
+    upsert_silver(lake, accepted_readings(frame(lake.spark, readings)))
 
 
 def comparable(models):
@@ -40,24 +37,17 @@ def assert_equals_full_build(lake, readings):
         assert_same(stored, built)
 
 
-def stop_at(monkeypatch, table):
-    def stop(*_):
-        raise InterruptedError
-
-    monkeypatch.setattr(table, "_write", stop)
-
-
 def test_refreshes_equal_a_full_build_in_any_arrival_order(lake):
     readings = awkward_readings(random.Random(3), 300)
     for part in range(3):
         deliver(lake, readings[part::3])
         gold.refresh_gold(lake, NOON)
-    assert lake.silver.changes(1).removed.count() > 10
+    assert lake.displaced.read().count() > 10
     assert_equals_full_build(lake, readings)
 
-    before = versions(lake)
+    before = stored_files(lake)
     gold.refresh_gold(Lakehouse(lake.spark, lake.root), utc("2024-02-02 00:00:00"))
-    assert versions(lake) == before
+    assert stored_files(lake) == before
 
 
 def test_displaced_reading_leaves_nothing_behind(lake):
@@ -74,6 +64,7 @@ def test_displaced_reading_leaves_nothing_behind(lake):
     gold.refresh_gold(lake, NOON)
     assert rows(lake.site_daily.read(), "site_id", "total_readings", "max_net_weight_kg") == [("SITE_A", 3, Decimal(7))]
     assert_equals_full_build(lake, first + earlier_copies)
+    assert len(rows_in_folder(lake.silver)) == len(rows_in_folder(lake.fact)) == 3
 
 
 def test_run_that_stopped_halfway_is_completed_by_the_next(lake, monkeypatch):
@@ -95,14 +86,14 @@ def test_refresh_keeps_keys_and_build_numbers_afresh(spark, lake):
     deliver(lake, [reading("b", site_id="SITE_B")])
     gold.refresh_gold(lake, NOON)
     both = [reading("a"), reading("b", site_id="SITE_B", kg=3)]
-    lake.silver.replace(clean(frame(spark, both)))
+    build_silver(lake, clean(frame(spark, both)))
     gold.refresh_gold(lake, NOON)
     assert rows(lake.dim_site.read(), "site_sk", "site_id") == [(1, "SITE_B"), (2, "SITE_A")]
     assert_equals_full_build(lake, both)
 
     assert rows(gold.build_gold(lake, NOON).filter("NOT passed")) == []
     assert rows(lake.dim_site.read(), "site_sk", "site_id") == [(1, "SITE_A"), (2, "SITE_B")]
-    assert rows(spark.sql("SELECT event_id, site_sk FROM fact_weighments")) == [("a", 1), ("b", 2)]
+    assert rows(lake.fact.read(), "event_id", "site_sk") == [("a", 1), ("b", 2)]
 
 
 def test_late_reading_adds_to_its_bucket_after_an_empty_first_run(spark, lake):
@@ -112,10 +103,10 @@ def test_late_reading_adds_to_its_bucket_after_an_empty_first_run(spark, lake):
         rollups.refresh_throughput(lake, staged(spark, visible), run_no, NOON)
         rollups.refresh_site_daily(lake, staged(spark, visible), run_no, NOON)
 
-    before = versions(lake)
+    before = stored_files(lake)
     rollups.refresh_throughput(lake, staged(spark, [*early, late]), 4, NOON)
     rollups.refresh_site_daily(lake, staged(spark, [*early, late]), 4, NOON)
-    assert versions(lake) == before
+    assert stored_files(lake) == before
 
     lineage = ("site_id", "avg_net_weight_kg", "first_run", "last_run")
     expected = [("SITE_A", Decimal("116.667"), 2, 3), (None, Decimal("1000.25"), 2, 2)]
@@ -123,11 +114,12 @@ def test_late_reading_adds_to_its_bucket_after_an_empty_first_run(spark, lake):
     assert rows(lake.site_daily.read(), "total_readings", "active_devices") == [(1, 1), (3, 2)]
 
 
-def test_daily_refresh_that_stopped_between_its_writes_counts_nothing_twice(spark, lake, monkeypatch):
+@pytest.mark.parametrize("name", ["site_daily", "site_daily_detail"])
+def test_daily_refresh_that_stopped_at_either_write_counts_nothing_twice(spark, lake, monkeypatch, name):
     readings = [reading("a"), reading("b", delay_s=60)]
     rollups.refresh_site_daily(lake, staged(spark, readings[:1]), 1, NOON)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, lake.site_daily)
+        stop_at(patch, lake.tables()[name])
         rollups.refresh_site_daily(lake, staged(spark, readings), 2, NOON)
     rollups.refresh_site_daily(lake, staged(spark, readings), 2, NOON)
     assert rows(lake.site_daily.read(), "total_readings") == [(2,)]
@@ -137,9 +129,9 @@ def test_fact_load_takes_rows_at_the_mark_once(spark, lake):
     first, tied = reading("first"), reading("tied", site_id="SITE_0")
     load_fact(lake, staged(spark, [first]), utc("11:00:00"))
     load_fact(lake, staged(spark, [first, tied]), utc("12:00:00"))
-    before = versions(lake)
+    before = stored_files(lake)
     load_fact(lake, staged(spark, [first, tied]), utc("13:00:00"))
-    assert versions(lake) == before
+    assert stored_files(lake) == before
     expected = [("first", 1, utc("11:00:00")), ("tied", 2, utc("12:00:00"))]
     assert rows(lake.fact.read(), "event_id", "site_sk", "gold_loaded_at") == expected
 
@@ -148,9 +140,9 @@ def test_catch_up_batch_is_quarantined_and_applied_once(spark, lake):
     deliver(lake, [reading("kept"), reading("replaced", delay_s=60, site_id="SITE_B")])
     batch = frame(spark, [reading("kept", delay_s=60, kg=1), reading("replaced"), reading("bad", shift=None)])
     apply_catch_up(lake, batch, batch_no=1)
-    before = versions(lake)
+    before = stored_files(lake)
     apply_catch_up(lake, batch, batch_no=1)
-    assert versions(lake) == before
+    assert stored_files(lake) == before
     expected = [("kept", "SITE_A", 1000.25), ("replaced", "SITE_A", 1000.25)]
     assert rows(lake.silver.read(), "event_id", "site_id", "net_weight") == expected
     assert rows(lake.dead_letters.read(), "event_id", "reject_reason") == [("bad", "OTHER")]
@@ -171,4 +163,61 @@ def test_history_follows_a_device_until_it_leaves(spark, lake):
         (utc("03:00:00"), utc("14:00:00"), "UNCALIBRATED"),
     ]
     assert len(set(rows(history, "scd_id"))) == 3
-    assert lake.device_snapshot.version == 4
+    before = stored_files(lake)
+    snapshot_devices(lake.device_snapshot, device_rows(staged(spark, [])), utc("20:00:00"))
+    assert stored_files(lake) == before
+
+
+def test_rollups_take_rows_at_the_mark_once(spark, lake):
+    seen = [reading("earlier", delay_s=0, kg=1), reading("first", kg=10)]
+    tied = [reading("same group", kg=100), reading("new group", site_id=None, kg=1000)]
+    for run_no, visible in enumerate([seen, seen + tied, seen + tied], start=1):
+        before = stored_files(lake)
+        rollups.refresh_throughput(lake, staged(spark, visible), run_no, NOON)
+        rollups.refresh_site_daily(lake, staged(spark, visible), run_no, NOON)
+    assert stored_files(lake) == before
+    columns = ("site_id", "total_net_weight_kg", "first_run", "last_run")
+    expected = [("SITE_A", 111, 1, 2, 3), (None, 1000, 2, 2, 1)]
+    assert rows(lake.throughput.read(), *columns, "reading_count") == expected
+    assert rows(lake.site_daily.read(), *columns, "total_readings") == expected
+
+
+def test_history_is_corrected_when_the_latest_reading_is_displaced(lake):
+    deliver(lake, [reading("a"), reading("b", "11:00:00", delay_s=59, site_id="SITE_B", device_status="FAULT")])
+    gold.refresh_gold(lake, utc("12:00:00"))
+    deliver(lake, [reading("b", "11:00:00")])
+    gold.refresh_gold(lake, utc("13:00:00"))
+    assert rows(lake.dim_device.read(), "site_id", "device_status") == [("SITE_A", "OK")]
+    assert rows(lake.device_snapshot.read(), "valid_from", "valid_to", "site_id", "device_status") == [
+        (utc("11:01:00"), utc("13:00:00"), "SITE_B", "FAULT"),
+        (utc("13:00:00"), None, "SITE_A", "OK"),
+    ]
+
+
+def test_models_are_refreshed_without_the_older_periods_of_silver_or_the_fact(lake, monkeypatch):
+    monkeypatch.setattr(gold, "check_gold", lambda *_: None)
+    old, recent = reading("old", device_id="SCL-SITE_A-02"), reading("recent", "2024-01-20 10:00", delay_s=60)
+    batch = [reading("recent", "2024-01-20 10:00", kg=5), reading("new", "2024-01-29 10:00")]
+    latest = reading("latest", "2024-01-21 10:00")
+    deliver(lake, [old, recent, latest])
+    gold.refresh_gold(lake, NOON)
+    deliver(lake, batch)
+    tables = (lake.silver, lake.fact, lake.throughput, lake.site_daily, lake.site_daily_detail)
+    with unreadable(set().union(*(files_of(table, "*=2024-01-01") for table in tables))):
+        gold.refresh_gold(lake, NOON)
+    assert_equals_full_build(lake, [old, recent, latest, *batch])
+
+
+def test_refresh_finds_planted_orphans_weights_and_repeats_and_keeps_reporting_them(lake):
+    deliver(lake, [reading("a")])
+    gold.refresh_gold(lake, NOON)
+    assert rows(lake.range_results.read(), "checked_rows", "passed") == [(1, True)] * 9
+
+    faults = {"event_id": F.lit("b"), "device_sk": F.lit("unknown"), "net_weight_kg": F.lit(15000.001)}
+    lake.fact.append(lake.fact.read().withColumns(faults))
+    for event_id in ("b", "c"):
+        deliver(lake, [reading(event_id)])
+        failed = gold.refresh_gold(lake, NOON).filter("NOT passed")
+        assert rows(failed, "model", "test", "failures") == [("fact_weighments", "unique", 1)]
+    failed = rows(lake.range_results.read(~F.col("passed")), "column_name", "test", "failures")
+    assert failed == [("device_sk", "relationships", 1), ("net_weight_kg", "accepted_range", 1)]

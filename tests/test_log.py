@@ -8,7 +8,7 @@ import pytest
 from scalehouse.plans.queries import publish_readings
 from scalehouse.schemas import LOG_POSITION, LOG_RECORD, PAYLOAD
 from scalehouse.sources.inputs import read_readings
-from scalehouse.sources.log import decode, from_kafka_columns
+from scalehouse.sources.log import decode, folder_options, from_kafka_columns, kafka_options
 from tests.building import frame, log_record, utc
 from tests.comparing import assert_rows_equal, records, rows
 
@@ -74,3 +74,16 @@ def test_published_readings_read_back_unchanged(spark, awkward_dir):
     for record in records(published):
         assert record["msg_key"] == record["device_id"]
         assert json.loads(record["msg_value"]) == {name: record[name] for name in PAYLOAD}
+
+
+def test_micro_batches_are_bounded_unless_the_caller_bounds_them():
+    assert kafka_options("broker:9092", "readings", {"kafka.client.id": "scales"}) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "readings",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50000000",
+        "kafka.client.id": "scales",
+    }
+    assert kafka_options("broker:9092", "readings", {"maxOffsetsPerTrigger": "5"})["maxOffsetsPerTrigger"] == "5"
+    assert list(folder_options()) == ["maxBytesPerTrigger"]
+    assert folder_options({"maxFilesPerTrigger": "5"}) == {"maxFilesPerTrigger": "5"}

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from scalehouse.monitoring import dashboard, panels, queries
+from scalehouse.plans.gold import build_models
 from scalehouse.plans.rollups import throughput
+from scalehouse.plans.staging import StagedChanges
 from scalehouse.plans.star import Star
-from tests.building import reading, staged, utc
-from tests.comparing import rows, stated_result
+from tests.building import files_of, reading, staged, unreadable, utc
+from tests.comparing import assert_same, rows, stated_result
 
 NOON = utc("12:00:00")
 
@@ -47,3 +49,14 @@ def test_failing_panel_does_not_stop_the_others(lake, monkeypatch):
     with pytest.raises(InterruptedError):
         dashboard.refresh_dashboard(lake, None, date(2024, 1, 1), NOON)
     assert rows(lake.table("dashboard/reject_summary", {"bronze_ok": "bigint"}).read()) == [(0,)]
+
+
+def test_dashboard_reads_only_the_newest_and_the_timeless_rows_of_the_fact(spark, lake):
+    newest = [reading(f"new {number}", "2024-01-03 10:00") for number in range(panels.RECENT_READINGS - 1)]
+    unshown = [reading(name, "2024-01-03 11:00", **{name: None}) for name in ("site_id", "material_code", "event_ts")]
+    staging = staged(spark, [reading("old"), reading("last shown", "2024-01-02 10:00"), *newest, *unshown])
+    build_models(lake, StagedChanges(staging, complete=True), NOON)
+    with unreadable(files_of(lake.fact, "event_date=2024-01-01")):
+        delivered = dashboard.refresh_dashboard(lake, None, date(2024, 1, 3), NOON)
+    assert_same(delivered["kpi_summary"], panels.kpi_summary(Star.stored(lake), None, NOON))
+    assert_same(delivered["recent_readings"], panels.recent_readings(Star.stored(lake), None))

@@ -8,12 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scalehouse.functions.times import DAY_S
 from scalehouse.operators.asof import join_as_of
 from scalehouse.operators.joins import having_keys, lacking_keys, lookup
 from scalehouse.operators.keys import extend_keys
 from scalehouse.operators.ordering import Ordered, number_rows
-from scalehouse.operators.pruning import narrow_to_days, narrow_to_keys
 from scalehouse.operators.sessions import merge_sessions
 from scalehouse.runtime import setting
 from scalehouse.schemas import SITE_KEYS
@@ -99,23 +97,6 @@ def test_key_filters_match_nulls(spark, skewed):
     assert_same(lacking_keys(skewed, wanted, ["key"]), skewed.filter("key <> 'a'"))
 
 
-@pytest.mark.parametrize(("words", "most_strangers"), [(2**21, 0), (125, 1000), (1, 19_000)])
-def test_narrowing_to_keys_keeps_all_wanted_rows_even_when_the_filter_is_full(spark, words, most_strangers):
-    passed = rows(narrow_to_keys(spark.range(20_000), spark.range(1000), ["id"], words))
-    assert passed[:1000] == [(key,) for key in range(1000)] and len(passed) - 1000 <= most_strangers
-
-
-@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
-def test_narrowing_to_days(spark, kind):
-    def times(seconds):
-        return frame(spark, [(second(number),) for number in seconds], {"at": kind})
-
-    table = times([-1, 0, DAY_S, 2 * DAY_S - 1, 2 * DAY_S, 9 * DAY_S, None])
-    wanted = times([5, DAY_S + 5, 9 * DAY_S + 5, None])
-    assert_same(narrow_to_days(table, "at", wanted), times([0, DAY_S, 2 * DAY_S - 1, 9 * DAY_S]))
-    assert_same(narrow_to_days(table, "at", times(range(0, 200 * DAY_S, 2 * DAY_S))), table)
-
-
 @pytest.mark.parametrize("seed", range(4))
 def test_as_of_join_equals_a_search_of_all_versions(spark, seed):
     rng = random.Random(seed)

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from scalehouse.operators.merge import stored_rows
+from scalehouse.operators.checks import run_checks, unique
+from scalehouse.operators.joins import broadcast_if_small
 from scalehouse.plans import rollups
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.derived import read_report_star, read_staging
 from scalehouse.plans.queries import decode_readings
-from tests.building import frame, utc
+from tests.building import utc
 
 NOON = utc("12:00:00")
 
@@ -48,8 +49,7 @@ def test_fact_needs_no_shuffle_of_its_own(spark, small_dir, plan_of):
     assert (steps.count("Exchange"), steps.count("BroadcastHashJoin")) == (1, 2)
 
 
-def test_merge_into_a_rollup_pushes_its_days_down_to_the_scan(spark, small_dir, lake, plan_of):
-    rollups.refresh_throughput(lake, read_staging(spark, small_dir), 1, NOON)
-    wanted = frame(spark, [("SITE_A", utc("2024-01-09 10:05"))], {"site_id": "string", "window_start": "timestamp_ntz"})
-    plan = plan_of(stored_rows(lake.throughput, wanted, lake.throughput.keys))
-    assert "GreaterThanOrEqual(window_start,2024-01-09T00:00), LessThan(window_start,2024-01-10T00:00)" in plan
+def test_uniqueness_of_new_ids_is_tested_without_shuffling_the_others(spark, plan_of):
+    new_ids = {"id": broadcast_if_small(spark.range(5))}
+    steps = operators(plan_of(run_checks({"things": spark.range(1000)}, [unique("things", "id")], new_ids)))
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from scalehouse.operators import checks
 from scalehouse.plans.gold import derived_models
+from scalehouse.plans.silver import upsert_silver
+from scalehouse.plans.star import load_fact
 from scalehouse.quality import audits, queries
 from scalehouse.quality.inspections import weight_rules
 from scalehouse.quality.suite import run_data_tests
@@ -95,3 +97,12 @@ def test_checks_take_parameters(spark, tmp_path):
     assert rows(queries.check_not_null(spark, folder, ["operator_id"], limit=0.5)) == [("operator_id", 2, 1, 0.5, True)]
     assert rows(queries.check_accepted_values(spark, folder, {"event_id": ["a"]})) == [("event_id", "b", 1)]
     assert rows(queries.check_weight_rules(spark, folder, weight_rules(high=500)), "event_id") == [("b",)]
+
+
+def test_audit_sees_a_stored_fact_that_lags(spark, lake):
+    readings = [reading("loaded"), reading("waiting", delay_s=5)]
+    upsert_silver(lake, frame(spark, readings))
+    for loaded, verdict in ((1, (0.5, False)), (2, (0.0, True))):
+        load_fact(lake, staged(spark, readings[:loaded]), NOON)
+        gap = audits.audit_lakehouse(lake, NOON).filter("check_name = 'gold_gap'")
+        assert rows(gap, "check_value", "passed") == [verdict]

@@ -1,5 +1,6 @@
 """Streams under shuffled arrival, restarts and repeated micro-batches."""
 
+import itertools
 import json
 import random
 from collections import Counter
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from scalehouse import schemas
 from scalehouse.period import RUN_TIME
+from scalehouse.plans.silver import apply_catch_up
 from scalehouse.sources.inputs import read_input
-from scalehouse.sources.log import decode
+from scalehouse.sources.log import decode, stream_log_folder
 from scalehouse.sources.replay import replay
 from scalehouse.sources.table import Table
 from scalehouse.streaming import exact, ingest, monitors, provisional, queries, retries
-from tests.building import frame, log_record, reading, utc
+from tests.building import files_of, frame, log_record, reading, unreadable, utc
 from tests.comparing import assert_same, records, rows, stated_result
 
 
@@ -25,13 +27,14 @@ def stream(lake, start, *instalments, schema=schemas.READING):
     replay([frame(lake.spark, readings, schema) for readings in instalments], partial(start, lake))
 
 
-def crashing_once(start, lake, monkeypatch):
-    """Like ``start``, but the second micro-batch first dies just after a table write, so that Spark repeats it."""
-    write, starts = Table._write, []
+def crashing_once(start, lake, monkeypatch, writes=1):
+    """Like ``start``, but the second micro-batch first dies after some table ``writes``, so that Spark repeats it."""
+    write, starts, written = Table._write, [], itertools.count(1)
 
-    def write_and_die(*arguments):
-        write(*arguments)
-        raise InterruptedError
+    def write_and_die(*arguments, **plan):
+        write(*arguments, **plan)
+        if next(written) >= writes:
+            raise InterruptedError
 
     def start_with_crash(source):
         starts.append(source)
@@ -96,14 +99,15 @@ def test_window_left_empty_disappears(lake):
 
 
 def test_late_reading_joins_sessions_and_its_displacement_parts_them(lake):
-    before, after = "2024-01-01 23:55:00", "2024-01-02 00:05:00"
+    before, after = "2024-01-07 23:55:00", "2024-01-08 00:05:00"
     ends = [reading("before", before), reading("after", after)]
-    bridge = reading("bridge", "2024-01-02 00:00:00", delay_s=86400)
-    stream(lake, exact.start_sessions, ends, [bridge], [reading("bridge", event_ts="junk")])
+    bridge = reading("bridge", "2024-01-08 00:00:00", delay_s=86400)
+    table, columns, states = exact.session_table(lake), ("session_start", "session_end", "reading_count"), []
+    instalments = [frame(lake.spark, part) for part in (ends, [bridge], [reading("bridge", event_ts="junk")])]
+    replay(instalments, partial(exact.start_sessions, lake), lambda _: states.append(rows(table.read(), *columns)))
 
-    table, columns = exact.session_table(lake), ("session_start", "session_end", "reading_count")
-    assert rows(table.read(version=2), *columns) == [(utc(before), utc(after), 3)]
-    assert rows(table.read(), *columns) == [(utc(before), utc(before), 1), (utc(after), utc(after), 1)]
+    apart = [(utc(before), utc(before), 1), (utc(after), utc(after), 1)]
+    assert states == [apart, [(utc(before), utc(after), 3)], apart]
 
 
 def test_retry_filter_passes_the_first_copy_and_forgets_it(lake, monkeypatch):
@@ -167,8 +171,72 @@ def test_every_reading_is_either_published_or_set_aside(lake, monkeypatch):
     replay([frame(lake.spark, part) for part in instalments], start)
 
     published = provisional.provisional_table(lake).read()
-    report = records(provisional.provisional_report(published, provisional.set_aside_table(lake).read()))
+    report = records(provisional.provisional_report(lake).filter("open_count = 0"))
     accounted = {(row["site_id"], row["window_start"]): row["reading_count"] + row["set_aside_count"] for row in report}
     assert accounted == Counter((site, time.replace(minute=time.minute // 5 * 5, second=0)) for site, time in weighings)
     assert sum(row["set_aside_count"] for row in report) > 0
     assert published.count() == sum(row["published"] for row in report)
+
+
+def test_reading_an_hour_late_within_one_batch_is_set_aside(lake):
+    readings = [reading("in time", "10:01:00"), reading("next", "10:30:00"), reading("late", "10:02:00", delay_s=3600)]
+    earlier_copies = [reading("in time", "10:01:00", delay_s=0), reading("next", "10:30:00", delay_s=0, kg=7)]
+    stream(lake, provisional.start_provisional_windows, readings, earlier_copies)
+    assert rows(provisional.provisional_table(lake).read(), "window_start", "reading_count") == [(utc("10:00:00"), 1)]
+    set_aside = rows(provisional.set_aside_table(lake).read(), "event_id", "reason")
+    assert set_aside == [("in time", "RESTATED"), ("late", "WINDOW_CLOSED")]
+    assert rows(provisional.open_readings_table(lake).read(), "event_id", "net_weight_kg") == [("next", 7)]
+
+
+def test_provisional_windows_account_for_every_staged_event_wherever_the_stream_stops(spark, small_dir):
+    report = queries.stream_provisional_windows(spark, small_dir).toArrow()
+    assert_same(queries.stream_provisional_windows(spark, small_dir, [utc("2024-01-17 09:02:00")]), report)
+
+    def window(time):
+        return time and time.replace(minute=time.minute // 5 * 5, second=0)
+
+    counts = ("reading_count", "set_aside_count", "open_count")
+    staged = records(stated_result("staging_view", small_dir))
+    accounted = {(row["site_id"], row["window_start"]): sum(map(row.get, counts)) for row in records(report)}
+    assert accounted == Counter((row["site_id"], window(row["event_ts"])) for row in staged)
+
+
+def test_new_events_read_no_stored_silver_and_a_displacement_only_its_periods(spark, lake, tmp_path):
+    def deliver(*readings):
+        frame(spark, readings).write.mode("append").parquet(str(tmp_path / "inbox"))
+        source = spark.readStream.schema(schemas.ddl(schemas.READING)).parquet(str(tmp_path / "inbox"))
+        ingest.start_silver(lake, source).awaitTermination()
+
+    deliver(reading("old"), reading("moves", "2024-01-09 10:00", delay_s=30 * 86400))
+    with unreadable(files_of(lake.silver)):
+        deliver(reading("new"), reading("old", delay_s=99))
+    with unreadable(files_of(lake.silver, "event_period=2024-01-01")):
+        deliver(reading("moves", "2024-01-16 10:00", site_id="SITE_B"))
+    expected = [("moves", "SITE_B"), ("new", "SITE_A"), ("old", "SITE_A")]
+    assert rows(lake.silver.read(), "event_id", "site_id") == expected
+
+    apply_catch_up(lake, frame(spark, [reading("resent", kg=1), reading("beaten", delay_s=99)]), batch_no=1)
+    deliver(reading("resent", delay_s=99), reading("beaten", kg=2))
+    found = lake.silver.read(F.col("event_id").isin("resent", "beaten"))
+    assert rows(found, "event_id", "net_weight") == [("beaten", 2), ("resent", 1)]
+
+
+@pytest.mark.parametrize("writes", [2, 3, 4])
+def test_displacement_survives_a_stop_after_any_of_its_writes(lake, monkeypatch, writes):
+    instalments = [[reading("a", delay_s=60), reading("b")], [reading("a", site_id="SITE_B"), reading("c")]]
+    start = crashing_once(exact.start_throughput, lake, monkeypatch, writes)
+    replay([frame(lake.spark, part) for part in instalments], start)
+    assert rows(lake.silver.read(), "event_id", "site_id") == [("a", "SITE_B"), ("b", "SITE_A"), ("c", "SITE_A")]
+    assert rows(exact.throughput_table(lake).read(), "site_id", "reading_count") == [("SITE_A", 2), ("SITE_B", 1)]
+
+
+def test_backlog_is_worked_off_in_bounded_batches(spark, lake, awkward_dir, tmp_path):
+    read_input(spark, awkward_dir, "weigh_log").repartition(3).write.parquet(str(tmp_path / "log"))
+    log = stream_log_folder(spark, str(tmp_path / "log"), {"maxBytesPerTrigger": "1"})
+    ingest.start_ingestion(lake, log).awaitTermination()
+    assert list(lake.bronze.positions().values()) == [2]
+    assert_same(lake.silver.read(), stated_result("ingest_log_to_silver", awkward_dir))
+
+    lake.bronze.compact()
+    ingest.start_ingestion(lake, log).awaitTermination()
+    assert_same(lake.silver.read(), stated_result("ingest_log_to_silver", awkward_dir))

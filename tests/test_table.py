@@ -1,26 +1,31 @@
-"""Stored tables: atomic and repeatable writes, the change feed, compaction and file layouts."""
+"""Stored tables: plain Parquet, repeatable writes, recovery from stops, compaction and file layouts."""
 
-import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from scalehouse.operators.merge import upsert
+from scalehouse.operators.merge import remove, upsert
 from scalehouse.plans.queries import bronze_compaction
-from scalehouse.plans.silver import clean
-from scalehouse.sources import table as table_module
-from scalehouse.sources.layouts import EvolvingTable
+from scalehouse.plans.silver import build_silver, clean
+from scalehouse.sources.files import Storage
+from scalehouse.sources.layouts import DatedTable, EvolvingTable
 from scalehouse.sources.table import Origin, Table
-from tests.building import frame, reading
-from tests.comparing import assert_same, records, rows, stated_result
+from tests.building import files_of, frame, reading, unreadable, utc
+from tests.comparing import assert_same, records, rows, rows_in_folder, stated_result
 
 PAIR = {"key": "string", "value": "int"}
+EVENT = {"key": "string", "time": "timestamp_ntz"}
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "pairs"), PAIR, ["key"])
+    return Table(spark, str(tmp_path / "lake[prod]" / "pairs"), PAIR, ["key"])
+
+
+@pytest.fixture
+def dated(spark, tmp_path):
+    return DatedTable(spark, str(tmp_path / "lake[prod]" / "events"), EVENT, ["key"], time="time", date_column="day")
 
 
 @pytest.fixture
@@ -28,160 +33,145 @@ def pairs(spark):
     return lambda *items: frame(spark, items, PAIR)
 
 
+@pytest.fixture
+def events(spark):
+    return lambda **days: frame(spark, [(key, day and utc(f"2024-01-0{day}")) for key, day in days.items()], EVENT)
+
+
 def failing(spark):
     """Rows whose last task fails after the others have written their files."""
     return spark.range(0, 8, 1, 4).selectExpr("'x' AS key", "if(id = 7, raise_error('lost'), id) AS value")
 
 
+def assert_holds(table, expected):
+    """Both the table and a reader that only knows its folder must find exactly these rows."""
+    assert rows(table.read()) == rows_in_folder(table) == rows(expected)
+
+
 def test_unwritten_table_is_empty(table):
-    assert (table.version, table.read().dtypes, rows(table.read())) == (0, list(PAIR.items()), [])
+    assert (table.is_written(), table.read().dtypes, rows(table.read())) == (False, list(PAIR.items()), [])
 
 
 def test_repeated_origin_is_skipped_per_source(table, pairs):
     for origin in (Origin("a", 0), Origin("a", 0), Origin("b_2", 0), Origin("a", 1), Origin("a", 0)):
         table.append(pairs((origin.source, origin.position)), origin)
-    assert rows(table.read()) == [("a", 0), ("a", 1), ("b_2", 0)]
+    assert_holds(table, pairs(("a", 0), ("a", 1), ("b_2", 0)))
 
 
-def test_merge_withdraws_only_earlier_rows(table, pairs):
-    table.append(pairs(("a", 1), ("b", 1), (None, 1)))
-    table.merge(pairs(("a", 2), (None, 2)), pairs(("a", 1), ("b", 1), (None, 1)))
-    table.append(pairs(("b", 3)))
-    assert rows(table.read()) == [("a", 2), ("b", 3), (None, 2)]
-    assert rows(table.read(version=1)) == [("a", 1), ("b", 1), (None, 1)]
-
-
-def test_table_can_be_replaced_by_what_is_derived_from_it(table, pairs):
+def test_table_can_be_replaced_by_what_is_derived_from_it(table, pairs, tmp_path):
     table.append(pairs(("a", 1)))
     table.replace(table.read().withColumn("value", F.col("value") + 1))
-    assert rows(table.read()) == [("a", 2)]
+    assert_holds(table, pairs(("a", 2)))
+    assert set(tmp_path.rglob("*.parquet")) == files_of(table)
+
+
+def test_upsert_moves_rows_between_partitions_and_leaves_the_others_alone(dated, events):
+    upsert(dated, events(moves=1, stays=1, leaves=2, timeless=None, untouched=3))
+    untouched = files_of(dated, "day=2024-01-03")
+    upsert(dated, events(moves=4, leaves=None, timeless=1, new=1))
+    assert_holds(dated, events(moves=4, stays=1, leaves=None, timeless=1, untouched=3, new=1))
+    assert files_of(dated, "day=2024-01-03") == untouched
 
 
-def test_failed_write_changes_nothing_and_can_be_retried(spark, table, pairs):
+def test_upserting_the_same_rows_again_writes_nothing(table, pairs):
+    upsert(table, pairs(("a", 1), ("b", None), (None, 3)))
+    before = files_of(table)
+    upsert(table, pairs(("a", 1), ("b", None), (None, 3)))
+    assert files_of(table) == before
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_failed_write_changes_nothing_and_can_be_retried(spark, table, pairs, write):
     table.append(pairs(("a", 1)))
     with pytest.raises(Exception, match="lost"):
-        table.merge(failing(spark), pairs(("a", 1)), Origin("s", 0))
-    assert (table.version, rows(table.read())) == (1, [("a", 1)])
-    assert table.obsolete_folders() == []
-
+        write(table, failing(spark), Origin("s", 0))
     table.append(pairs(("b", 2)), Origin("s", 0))
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
-    assert len(table.obsolete_folders()) == 2
+    assert_holds(table, pairs(("a", 1), ("b", 2)))
 
 
-def test_change_feed(table, pairs):
-    upsert(table, pairs(("a", 1), ("b", 1)))
-    upsert(table, pairs(("c", 1)))
-    assert (rows(table.changes(1).added), table.changes(1).removed) == ([("c", 1)], None)
+@pytest.mark.parametrize("moves", range(5))
+def test_append_that_stops_at_any_step_happens_once(dated, events, monkeypatch, moves):
+    dated.append(events(a=1), Origin("s", 0))
+    move, allowed = Storage.move, iter(range(moves))
 
-    upsert(table, pairs(("a", 2), ("b", 1), ("c", 2)))
-    table.compact()
-    changes = table.changes(1)
-    assert (rows(changes.added), rows(changes.removed, "key")) == ([("a", 2), ("c", 2)], [("a",), ("c",)])
-    assert not changes.complete and rows(table.changes(3).added) == []
+    def move_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(*arguments)
 
-    table.replace(pairs(("z", 0)))
-    assert table.changes(3).complete and rows(table.changes(3).added) == [("z", 0)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Storage, "move", move_or_stop)
+        dated.append(events(b=1, c=2), Origin("s", 1))
+    dated.append(events(b=1, c=2), Origin("s", 1))
+    assert_holds(dated, events(a=1, b=1, c=2))
 
 
-def test_upserting_the_same_rows_again_writes_nothing(table, pairs):
-    for _ in range(2):
-        upsert(table, pairs(("a", 1), ("b", None), (None, 3)), null_keys=True)
-    assert table.version == 1
+def test_overwrite_that_stops_halfway_loses_and_repeats_nothing(dated, events, monkeypatch):
+    def destroy_and_stop(*_):
+        for file in files_of(dated, "day=2024-01-01"):
+            file.unlink()
+        raise InterruptedError
+
+    dated.append(events(a=1, b=2))
+    dated.append(events(c=1))
+    steps = [(dated.compact, events(a=1, b=2, c=1)), (lambda: remove(dated, events(a=1, b=2)), events(c=1))]
+    for step, expected in steps:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Table, "_overwrite", destroy_and_stop)
+            step()
+        dated.recover()
+        assert_holds(dated, expected)
 
 
 def test_compaction_reaches_the_target_size(spark, table):
+    expected = spark.range(40_000).selectExpr("md5(string(id)) AS key", "int(id) AS value")
     for part in range(4):
-        table.append(spark.range(0, 10_000, 1, 8).selectExpr(f"md5(string(id * 4 + {part})) AS key", "id AS value"))
-    before, target = table.read(), 300_000
+        table.append(expected.filter(f"value % 4 = {part}").repartition(8))
+    target = 300_000
     table.compact(target)
-    sizes = [Path(file.removeprefix("file:")).stat().st_size for file in table.read().inputFiles()]
-    assert len(sizes) > 1 and all(target / 2 < size < target * 1.25 for size in sizes)
-    assert table.read().count() == 40_000 and table.read().exceptAll(before).isEmpty()
+    files = files_of(table)
+    assert len(files) > 1 and all(target / 2 < file.stat().st_size < target * 1.25 for file in files)
+    assert_holds(table, expected)
 
-    files = set(table.read().inputFiles())
     table.compact(target)
-    assert set(table.read().inputFiles()) == files
+    assert files_of(table) == files
 
 
 def test_compaction_splits_a_day_that_is_larger_than_one_file(spark, lake):
     one_instant = frame(spark, [reading()]).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
     lake.bronze.append(one_instant.withColumn("event_id", F.md5(F.col("number").cast("string"))).repartition(24))
     lake.bronze.compact(target_bytes=300_000)
-    assert 3 <= len(lake.bronze.read().inputFiles()) <= 5 and lake.bronze.read().count() == 30_000
-
-
-def test_partial_compaction_keeps_keys_withdrawn(spark, table, pairs):
-    table.append(spark.range(0, 5000, 1, 1).selectExpr("string(id) AS key", "id AS value"))
-    well_sized = set(table.read().inputFiles())
-    upsert(table, pairs(("1", -1)))
-    upsert(table, pairs(("1", -2), ("2", -2)))
-    before = table.read().toArrow()
-
-    table.compact(target_bytes=20_000)
-    assert well_sized < set(table.read().inputFiles())
-    assert_same(table.read(), before)
-
-    table.compact(everything=True)
-    assert len(table.read().inputFiles()) == 1
-    assert_same(table.read(), before)
-
-
-def test_stopped_compaction_loses_and_repeats_nothing(spark, table, pairs, monkeypatch):
-    table.append(pairs(("a", 1)))
-    table.append(pairs(("b", 2)))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(table, "_to_files", lambda stored: stored.union(failing(spark)))
-        table.compact()
-    assert rows(table.read()) == [("a", 1), ("b", 2)]
-
-
-def test_tables_compact_themselves_and_survive_retention(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_EVERY", 3)
-    for position in range(3):
-        upsert(table, pairs(("a", position)), Origin("s", position))
-    assert len(table.read().inputFiles()) == 1
-
-    for folder in table.obsolete_folders():
-        shutil.rmtree(folder)
-    assert rows(table.read()) == [("a", 2)]
-    assert table.has_applied(Origin("s", 2))
-    assert table.changes(1).complete
-    with pytest.raises(LookupError):
-        table.read(version=2)
-
-
-def test_second_writer_is_noticed(spark, table, pairs, monkeypatch):
-    rival, write = Table(spark, table.path, PAIR), table._write
-    monkeypatch.setattr(table, "_write", lambda *batch: (rival.append(pairs(("b", 2))), write(*batch)))
-    with pytest.raises(RuntimeError, match="Two writers"):
-        table.append(pairs(("a", 1)))
+    assert 3 <= len(files_of(lake.bronze)) <= 5 and lake.bronze.read().count() == 30_000
 
 
 def test_silver_keeps_any_site_id_and_prunes_by_site(spark, lake):
     sites = ["SITE_A", "SITE_B", "007", "1E3", "", " ", None, "~other", "a/b=%20", "工場", "X" * 400]
     silver = clean(frame(spark, [reading(f"e{n}", site_id=site) for n, site in enumerate(sites)]))
-    lake.silver.append(silver)
-    assert_same(lake.silver.read(), silver)
-    assert list(Path(lake.silver.path).glob("rows/*/site_id=SITE_A/device_status=OK/*.parquet"))
+    build_silver(lake, silver)
+    assert_holds(lake.silver, silver)
+    assert Path(lake.silver.path, "event_period=2024-01-01/site=SITE_A/device_status=OK").is_dir()
+    with unreadable(files_of(lake.silver, "*/site=SITE_B")):
+        assert rows(lake.silver.read(F.col("site") == "SITE_A"), "site_id") == [("SITE_A",)]
+
 
-    # Only a scan that skips the other site's folder can get past this made-up damage.
-    for file in Path(lake.silver.path).glob("rows/*/site_id=SITE_B/*/*.parquet"):
-        file.write_bytes(b"not parquet")
-    assert rows(lake.silver.read().filter(F.col("site_id").isin("SITE_A", "")), "site_id") == [("",), ("SITE_A",)]
+def test_any_number_of_scattered_days_is_pruned_to(spark, dated, events):
+    dated.append(events(first=1, second=2, third=3, timeless=None))
+    every_other_day = spark.range(-1500, 1500).selectExpr("date_add(DATE '2024-01-01', int(2 * nullif(id, 99)))")
+    with unreadable(files_of(dated, "day=2024-01-02")):
+        assert_same(dated.read(dated.in_periods(every_other_day.toDF("day"))), events(first=1, third=3, timeless=None))
 
 
 def test_dated_table_can_be_read_by_day(spark, lake):
     lake.bronze.append(frame(spark, [reading("a", "2024-01-01 23:59:58"), reading("b", "2024-01-01 23:59:59")]))
-    assert rows(lake.bronze.read(lambda scan: scan.filter("ingest_date = '2024-01-02'")), "event_id") == [("b",)]
+    assert rows(lake.bronze.read(F.expr("ingest_date = '2024-01-02'")), "event_id") == [("b",)]
 
 
 def test_evolving_table_gains_columns_in_any_order(spark, tmp_path, pairs):
     table = EvolvingTable(spark, str(tmp_path / "evolving"), PAIR)
     table.append(frame(spark, [("new", 2, "b")], {"note": "string", "value": "int", "key": "string"}))
-    first_files = set(table.read().inputFiles())
+    first_files = files_of(table)
     table.append(pairs(("a", 1)))
-    assert first_files < set(table.read().inputFiles())
+    assert first_files < files_of(table)
 
     reopened = EvolvingTable(spark, table.path, PAIR)
     reopened.compact()
