@@ -11,18 +11,21 @@ typical one, so that they can be added:
 Weights are described by quantiles, which the anomalies themselves hardly move.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.attributes import device_capacity
 from scalehouse.functions.rules import first_match
+from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.joins import lookup
 from scalehouse.runtime import checkpointed
 
-# As surprising as a weight five standard deviations from the usual.
-UNUSUAL_SCORE = 12.5
+# Above what surprise each signal flags a reading: a weight five standard deviations from the usual, and a material
+# or an hour that is a fortieth as common as the scale's commonest. No count could ever reach the limit for weights.
+UNUSUAL_SURPRISE = {"LOAD": 12.5, "TARE": 12.5, "MATERIAL": math.log(40), "TIMING": math.log(40)}
 # Fewer readings than this are no habit.
 MIN_HISTORY = 20
 
@@ -36,11 +39,11 @@ _MIN_SPREAD_KG = 0.1
 _LOG_STEP = 0.002
 
 
-def anomaly_scores(staging: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
-    """Every staged reading with its four surprises, their sum, and the signal that contributes most.
+def anomaly_scores(staging: DataFrame, limits: Mapping[str, float] = UNUSUAL_SURPRISE) -> DataFrame:
+    """Every staged reading with its four surprises, their sum, and the signal that is highest for its limit.
 
-    ``missed_by_limits`` marks unusual readings that are within their scale's capacity; staging has already
-    held back those outside the plausible range.
+    A reading is unusual if any signal is above its limit. ``missed_by_limits`` marks unusual readings that are
+    within their scale's capacity; staging has already held back those outside the plausible range.
     """
     readings = checkpointed(
         staging.select(
@@ -71,8 +74,9 @@ def anomaly_scores(staging: DataFrame, unusual_score: float = UNUSUAL_SCORE) ->
         "material_surprise": F.zeroifnull("material_surprise"),
         "timing_surprise": F.zeroifnull("timing_surprise"),
     }
-    score, strongest = sum(map(F.col, surprises)), F.nullifzero(F.greatest(*surprises))
-    signals = {name.removesuffix("_surprise").upper(): F.col(name) == strongest for name in surprises}
+    of_limit = {signal: F.col(f"{signal.lower()}_surprise") / limit for signal, limit in limits.items()}
+    score, strongest = sum(map(F.col, surprises)), F.greatest(F.lit(0.0), *of_limit.values())
+    signals = {signal: share == F.nullifzero(strongest) for signal, share in of_limit.items()}
     return scored.withColumns(surprises).select(
         "event_id",
         "device_id",
@@ -80,8 +84,28 @@ def anomaly_scores(staging: DataFrame, unusual_score: float = UNUSUAL_SCORE) ->
         *surprises,
         score.alias("anomaly_score"),
         first_match(signals).alias("leading_signal"),
-        (score > unusual_score).alias("is_unusual"),
-        ((score > unusual_score) & F.expr("over_capacity IS NOT TRUE")).alias("missed_by_limits"),
+        (strongest > 1).alias("is_unusual"),
+        ((strongest > 1) & F.expr("over_capacity IS NOT TRUE")).alias("missed_by_limits"),
+    )
+
+
+def against_inspections(scores: DataFrame, inspections: DataFrame) -> DataFrame:
+    """For each finding of the inspectors, how many of its events are flagged, and how many for that same reason.
+
+    The share flagged is the recall of a fault, and for ``SOUND`` the rate of false alarms. An event's latest
+    inspection counts. Events that were not scored are left out.
+    """
+    latest = keep_last(inspections, ["event_id"], ["inspection_id"])
+    flagged = F.count_if("is_unusual")
+    return (
+        scores.join(latest, "event_id")
+        .groupBy("finding")
+        .agg(
+            F.count("*").alias("events"),
+            flagged.alias("flagged"),
+            F.count_if(F.expr("is_unusual AND leading_signal = finding")).alias("flagged_as_found"),
+            (flagged / F.count("*")).alias("flagged_share"),
+        )
     )
 
 

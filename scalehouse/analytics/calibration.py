@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.attributes import device_capacity
+from scalehouse.operators.joins import lookup
 from scalehouse.runtime import checkpointed
 
 _GRAMS_PER_KG = 1000
@@ -164,12 +165,11 @@ def scale_bias(staging: DataFrame, iterations: int = 10) -> DataFrame:
     )
     mean_remainder = (F.sum(F.col("sum") - F.col("n") * F.col("effect")) / F.sum("n")).alias("effect")
 
-    def with_effect_of(side: str, other_side: DataFrame) -> DataFrame:
-        return pairs.join(other_side.groupBy(side).agg(mean_remainder), side)
-
     fitted = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
-        fitted = with_effect_of("device_id", with_effect_of("material_code", fitted))
+        # A few materials hold nearly all pairs, whereas a device has only as many as there are materials.
+        by_material = lookup(pairs, fitted.groupBy("material_code").agg(mean_remainder), ["material_code"], "inner")
+        fitted = pairs.join(by_material.groupBy("device_id").agg(mean_remainder), "device_id")
     return fitted.groupBy("device_id").agg(
         F.sum("n").alias("reading_count"), F.exp(F.first("effect")).alias("load_factor")
     )

@@ -8,7 +8,9 @@ from scalehouse import period
 from scalehouse.analytics import anomalies, calibration, devices, models, production, sketches
 from scalehouse.plans import rollups
 from scalehouse.plans.derived import read_report_star, read_silver, read_staging
-from scalehouse.sources.inputs import read_readings
+from scalehouse.plans.silver import clean
+from scalehouse.plans.staging import stage
+from scalehouse.sources.inputs import read_input, read_readings
 from scalehouse.sources.lakehouse import Lakehouse
 
 # Production
@@ -143,3 +145,10 @@ def device_health_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every weighing against its scale's usual load, tare, materials and hours."""
     return anomalies.anomaly_scores(read_staging(spark, data_dir))
+
+
+def anomaly_inspection_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the inspected weighings among all others, and hold the flags against what the inspectors found."""
+    readings = read_readings(spark, data_dir).unionByName(read_input(spark, data_dir, "inspected_readings"))
+    scores = anomalies.anomaly_scores(stage(clean(readings)))
+    return anomalies.against_inspections(scores, read_input(spark, data_dir, "inspections"))

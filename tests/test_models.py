@@ -126,7 +126,18 @@ def test_anomaly_scores_find_planted_readings_within_the_fixed_limits(spark):
 
     assert len(scores) == len(usual + odd + planted)
     typical = np.quantile([row["anomaly_score"] for name, row in scores.items() if name.startswith("usual")], 0.95)
-    for signal in ("LOAD", "TARE", "MATERIAL", "TIMING"):
+    signals = {"LOAD", "TARE", "MATERIAL", "TIMING"}
+    for signal in signals:
         assert scores[signal]["leading_signal"] == signal and scores[signal]["anomaly_score"] > typical
-    assert {name for name, row in scores.items() if row["is_unusual"]} == {"LOAD", "TARE", "over capacity"}
-    assert {name for name, row in scores.items() if row["missed_by_limits"]} == {"LOAD", "TARE"}
+    assert {name for name, row in scores.items() if row["is_unusual"]} == {*signals, "over capacity"}
+    assert {name for name, row in scores.items() if row["missed_by_limits"]} == signals
+
+
+def test_flags_are_held_against_each_events_latest_inspection(spark):
+    scores = [("a", True, "LOAD"), ("b", True, "TARE"), ("c", False, "LOAD"), ("d", False, None), ("e", True, "LOAD")]
+    findings = [(1, "a", "SOUND"), (2, "a", "LOAD"), (3, "b", "LOAD"), (4, "c", "SOUND"), (5, "d", None), (6, "x", "TARE")]
+    report = anomalies.against_inspections(
+        spark.createDataFrame(scores, "event_id string, is_unusual boolean, leading_signal string"),
+        spark.createDataFrame(findings, "inspection_id long, event_id string, finding string"),
+    )
+    assert rows(report) == [("LOAD", 2, 2, 1, 1.0), ("SOUND", 1, 0, 0, 0.0), (None, 1, 0, 0, 0.0)]
