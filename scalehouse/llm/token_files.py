@@ -18,7 +18,7 @@ from scalehouse.llm.corpus import WIDE_ROW_OPTIONS, has_id, one_per_id, stored
 from scalehouse.llm.huffman import HuffmanCode, code_lengths
 from scalehouse.llm.tasks import Columns, block_function, columns_of, map_batches
 from scalehouse.llm.texts import blocks_of
-from scalehouse.llm.tokenizing import ID_BYTES, ID_TYPE, with_token_ids
+from scalehouse.llm.tokenizing import narrowest_id_type, with_token_ids
 from scalehouse.operators.ordering import Ordered
 
 _CODE = "id long, bits int, block_ids int"
@@ -43,16 +43,17 @@ def write_token_files(
     without an id has no place in the order and is left out. Other columns are ignored. No rows give empty files.
     """
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text").filter(has_id()))
-    with_ids = with_token_ids(texts, tokenizer_path, end_id)
-    tokenised = stored(with_ids.selectExpr("doc_id", "ids", f"octet_length(ids) DIV {ID_BYTES} AS n_tokens"))
-    ids, counts = _id_counts(tokenised)
+    id_type = narrowest_id_type(tokenizer_path, end_id)
+    n_tokens = f"octet_length(ids) DIV {np.dtype(id_type).itemsize} AS n_tokens"
+    tokenised = stored(with_token_ids(texts, tokenizer_path, end_id, id_type).selectExpr("doc_id", "ids", n_tokens))
+    ids, counts = _id_counts(tokenised, id_type)
     code = HuffmanCode(ids, code_lengths(counts, max_bits), block_ids)
     shards = _shards(tokenised, shard_ids)
 
     def encode(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
             for some in blocks_of(batch["ids"]):
-                data, byte_offsets, *checkpoints = code.encode(*from_binary(batch["ids"][some], ID_TYPE))
+                data, byte_offsets, *checkpoints = code.encode(*from_binary(batch["ids"][some], id_type))
                 shard = np.searchsorted(shards["doc_id"], batch["doc_id"][some], "right") - 1
                 yield {
                     "doc_id": batch["doc_id"][some],
@@ -94,13 +95,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", decoded["ids"].alias("ids"))
 
 
-def _id_counts(tokenised: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _id_counts(tokenised: DataFrame, id_type: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur, in rising order, and how often. There are no more of them than the vocabulary has."""
 
     def count(batches: Iterator[Columns]) -> Iterator[Columns]:
         for batch in batches:
-            for some in blocks_of(batch["ids"], 16 << 20):
-                counts = np.bincount(from_binary(batch["ids"][some], ID_TYPE)[0])
+            for some in blocks_of(batch["ids"], 4 << 20):
+                counts = np.bincount(from_binary(batch["ids"][some], id_type)[0])
                 yield {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     partial = map_batches(tokenised.select("ids"), count, "id long, count long")

@@ -22,8 +22,6 @@ CACHE_BYTES = 48 << 20
 
 _BLOCK_BYTES = 4 << 20
 _CALL_BYTES = 512
-# The first bytes of all white space in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,8 +29,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Add the ``ids`` of each whole text, followed by ``end_id``. A null text counts as empty.
+def narrowest_id_type(tokenizer_path: str, end_id: int) -> str:
+    """The smallest NumPy type that holds every id of a tokenizer, and ``end_id``."""
+    highest = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values())
+    return np.min_scalar_type(highest).newbyteorder("<").str
+
+
+def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: str = ID_TYPE) -> DataFrame:
+    """Add the ``ids`` of each whole text, followed by ``end_id``, as ``id_type``. A null text counts as empty.
 
     No special tokens are added, and their strings in a text are ordinary text. Only the submitting machine needs
     the file.
@@ -41,7 +45,8 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
 
     def encode(texts: pa.Array) -> Columns:
         ids, offsets = _encoder(definition).encode(texts.fill_null(""))
-        return {"ids": to_binary(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))}
+        ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
+        return {"ids": to_binary(ended, offsets + np.arange(len(offsets)))}
 
     return with_fields(docs, block_function(docs.sparkSession, encode, "ids binary", _BLOCK_BYTES)(valid_text()))
 
@@ -69,13 +74,14 @@ class _WordEncoder(_TextEncoder):
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self.words = self.ids = pa.array([], pa.large_binary())
+        self.id_type = np.min_scalar_type(len(self.token_bytes))
+        self.words = self.ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         codes, text_offsets = from_binary(texts)
         word_offsets = _word_offsets(codes, text_offsets)
-        words = to_binary(codes, word_offsets).dictionary_encode()
-        ids, id_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), ID_TYPE)
+        words = to_binary(codes, word_offsets).cast(pa.binary()).dictionary_encode()
+        ids, id_offsets = from_binary(self._ids_of(words.dictionary).take(words.indices), self.id_type)
         return ids, id_offsets[np.searchsorted(word_offsets, text_offsets)]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
@@ -97,7 +103,8 @@ class _WordEncoder(_TextEncoder):
         starts_call[[some.start for some in slices_within(np.diff(offsets), _CALL_BYTES)]] = True
         starts_call[:-1] |= np.diff(offsets) == 1
         ids, _ = super().encode(to_binary(codes, offsets[starts_call]).cast(pa.large_string()))
-        return to_binary(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
+        id_offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        return to_binary(ids.astype(self.id_type), id_offsets).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -120,16 +127,24 @@ def _is_plain_byte_level(settings: dict) -> bool:
 
 def _is_leading_space(codes: np.ndarray) -> np.ndarray:
     """For each position and the end, whether a space is there that something other than white space follows."""
-    spaces = np.flatnonzero(codes[:-1] == ord(" "))
     marks = np.zeros(len(codes) + 1, bool)
-    marks[spaces[~_MAY_START_SPACE[codes[spaces + 1]]]] = True
+    marks[:-2] = (codes[:-1] == ord(" ")) & ~_may_start_space(codes[1:])
     return marks
 
 
+def _may_start_space(codes: np.ndarray) -> np.ndarray:
+    """Whether each byte is the first of any white space in UTF-8."""
+    return (codes <= ord(" ")) | (codes == 0xC2) | ((codes >= 0xE1) & (codes <= 0xE3))
+
+
 def _word_offsets(codes: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts that the byte-level split pattern makes in any context: before a word's space, around a lone line feed."""
+    """Cuts that the byte-level split pattern makes in any context.
+
+    They lie before a word's space, around a lone line feed, and between a letter and a comma or full stop.
+    """
     cuts = _is_leading_space(codes)
+    cuts[1:-1] |= ((codes[1:] == ord(",")) | (codes[1:] == ord("."))) & ((codes[:-1] | 0x20) - ord("a") < 26)
     feeds = np.flatnonzero(codes[1:-1] == ord("\n")) + 1
-    lone = feeds[(codes[feeds - 1] > ord(" ")) & (codes[feeds - 1] < 0x80) & ~_MAY_START_SPACE[codes[feeds + 1]]]
+    lone = feeds[(codes[feeds - 1] > ord(" ")) & (codes[feeds - 1] < 0x80) & ~_may_start_space(codes[feeds + 1])]
     cuts[np.concatenate([lone, lone + 1, text_offsets])] = True
     return np.flatnonzero(cuts)
