@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.llm.arrays import from_binary, mix, offsets_of, runs, to_binary
+from scalehouse.llm.arrays import from_binary, mix, offsets_of, runs, slices_within, to_binary
 from scalehouse.llm.corpus import id_and_text, text_bytes, with_fields
 from scalehouse.llm.exchange import PARCELS, Exchange, pack, unpack
 from scalehouse.llm.tasks import Columns, block_function, columns_of, map_batches, take
@@ -29,6 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 12 << 20
 
 _BYTES_PER_SENT_WORD = 24
+_WORDS_AT_ONCE = 1 << 17
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -149,8 +150,11 @@ def _reassembled(batches: Iterator[Columns]) -> Iterator[Columns]:
     for batch in batches:
         for layout, vocabulary in zip(batch["parcel"], batch["vocabulary"]):
             documents, positions = (columns_of(unpack(part)) for part in unpack(layout)["part"])
-            ids, offsets = from_binary(columns_of(unpack(vocabulary))["ids"].take(positions["slot"]), ID_TYPE)
-            yield {"doc_id": documents["doc_id"], "ids": to_binary(ids, offsets[offsets_of(documents["words"])])}
+            by_slot, firsts = columns_of(unpack(vocabulary))["ids"], offsets_of(documents["words"])
+            for some in slices_within(documents["words"], _WORDS_AT_ONCE):
+                bounds = firsts[some.start : some.stop + 1]
+                ids, offsets = from_binary(by_slot.take(positions["slot"][bounds[0] : bounds[-1]]), ID_TYPE)
+                yield {"doc_id": documents["doc_id"][some], "ids": to_binary(ids, offsets[bounds - bounds[0]])}
 
 
 def _filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:

@@ -91,7 +91,7 @@ def block_function(
     def apply(*columns: pa.Array) -> pa.Array:
         parts = (work(*(column[block] for column in columns)) for block in blocks_of(columns[0], block_bytes))
         results = [pa.record_batch(part, schema=fields).to_struct_array() for part in parts]
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
     return F.arrow_udf(apply, struct)
@@ -103,11 +103,17 @@ def _on_arrow(work: Work, schema: str) -> Callable:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(map(columns_of, batches)):
             yield pa.record_batch(result, schema=fields)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return apply
 
 
+def _release_memory() -> None:
+    """Hand freed memory back, since Spark keeps idle Python processes beside the busy ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once for each application, so that it need not be installed there."""
     if spark.sparkContext in _SUPPLIED:
