@@ -56,7 +56,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     earliest = F.min("doc_id").over(Window.partitionBy("window"))
     beaten = found.filter("window IS NOT NULL").withColumn("earliest", earliest).filter("doc_id > earliest")
     repeated = found.filter("window IS NULL").unionByName(beaten.drop("earliest"))
-    spans = F.expr("flatten(collect_list(transform(starts, start -> struct(start, start + length AS end))))")
+    # Start and end share one number, which takes a quarter of the room of a struct.
+    spans = F.expr("flatten(collect_list(transform(starts, start -> shiftleft(bigint(start), 32) + start + length)))")
     removals = repeated.groupBy("doc_id").agg(F.sort_array(spans).alias("spans"))
 
     cut = block_function(docs.sparkSession, _cut_out, _CLEANED)
@@ -82,12 +83,12 @@ def _regions(texts: DataFrame, length: int) -> DataFrame:
         yield {"doc_id": doc_ids[first], "home": homes[first], "start": starts[first], "end": ends[last]}
 
     common = common_keys(texts, extract, _stretch)
-    schema = "doc_id long, home long, start int, end int"
+    schema = "doc_id long, home int, start int, end int"
     return map_shared_entries(texts, extract, n_anchors, common, join_neighbours, schema, _stretch)
 
 
 def _stretch(anchors: Columns) -> np.ndarray:
-    return arrays.mix(arrays.mix(anchors["doc_id"]) + anchors["start"] // STRETCH_BYTES) & 0xFFFFFFFF
+    return arrays.mix(arrays.mix(anchors["doc_id"]) + anchors["start"] // STRETCH_BYTES) & 0x7FFFFFFF
 
 
 def _anchors(batches: Iterator[Columns], length: int, anchor_words: int, spare_bits: int) -> Iterator[Columns]:
@@ -129,8 +130,10 @@ def _pieces(texts: DataFrame, regions: DataFrame) -> DataFrame:
     large_homes = regions.groupBy("home").agg(F.ceil(size / PART_BYTES).alias("parts")).filter("parts > 1")
 
     by_document = regions.groupBy("doc_id").agg(F.collect_list(F.struct("home", "start", "end")).alias("regions"))
-    cut = "transform(regions, r -> struct(r.home, r.start, substring(text, r.start + 1, r.end - r.start) AS bytes))"
-    pieces = texts.join(broadcast_if_small(by_document), "doc_id").select("doc_id", F.inline(F.expr(cut)))
+    by_document = broadcast_if_small(by_document.select("doc_id", "regions.home", "regions.start", "regions.end"))
+    piece = "struct(r.home, r.start, substring(text, r.start + 1, r.end - r.start) AS bytes)"
+    cut = f"inline(transform(arrays_zip(home, start, end), r -> {piece}))"
+    pieces = texts.join(by_document, "doc_id").selectExpr("doc_id", cut)
     part = F.xxhash64("home", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     return lookup(pieces, large_homes, ["home"]).select(
         "doc_id",
@@ -187,7 +190,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> Columns:
     """The texts without their spans, which are sorted and may overlap."""
     block = Texts.of(texts)
     rows = np.repeat(np.arange(len(block)), spans.value_lengths().fill_null(0).to_numpy())
-    starts, ends = (block.offsets[rows] + field.to_numpy() for field in spans.flatten().flatten())
+    starts, ends = block.offsets[rows] + np.divmod(spans.flatten().to_numpy(), 1 << 32)
     ends = np.maximum.accumulate(ends)
     first, last = arrays.chains(rows, starts, ends)
     rows, starts, ends = rows[first], starts[first], ends[last]
