@@ -41,14 +41,9 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def valid_text() -> Column:
-    """The text, with each malformed byte sequence as U+FFFD."""
-    return F.make_valid_utf8("text")
-
-
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that operators work on."""
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), "text")
 
 
 def has_id() -> Column:

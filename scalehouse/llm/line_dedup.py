@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import mix, offsets_of, owners_of, ranges, runs, slices_within, sums_of, to_lists
-from scalehouse.llm.corpus import has_id, id_and_text, one_per_id, stored, text_bytes, valid_text, with_facts
+from scalehouse.llm.corpus import has_id, id_and_text, one_per_id, stored, text_bytes, with_facts
 from scalehouse.llm.exchange import CHUNK_ROWS, PARCELS, Exchange
 from scalehouse.llm.repeats import FrequentKeys, common_keys
 from scalehouse.llm.tasks import Columns, block_function, in_chunks, map_batches, take, text_blocks
@@ -65,7 +65,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = lines.select(*_LINE).join(broadcast_if_small(matched), _LINE, "left_anti")
     keep = block_function(docs.sparkSession, _keep_lines, "text string, removed_lines array<int>, emptied boolean")
     by_document = kept.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    return with_facts(docs, by_document, lambda row: keep(valid_text(), row["lines"], has_id()))
+    return with_facts(docs, by_document, lambda row: keep("text", row["lines"], has_id()))
 
 
 # Lines as ordered sets
@@ -208,7 +208,9 @@ def _all_candidates(probes: DataFrame, lines: DataFrame, percent: int) -> DataFr
         .select("word", *fields)
         for rows in (probes, lines)
     )
-    others = others.join(broadcast_if_small(own.select("word").distinct()), "word", "left_semi")
+    wanted = broadcast_if_small(own.groupBy("word").agg(F.min("size").alias("least"), F.max("size").alias("most")))
+    fitting = f"100 * size >= {percent} * least AND {percent} * size <= 100 * most"
+    others = stored(others.join(wanted, "word").filter(fitting).select("word", *fields))
     long_lists = others.groupBy("word").agg(F.ceil(F.count("*") / LIST_PART).alias("parts")).filter("parts > 1")
     long_lists, parts = broadcast_if_small(long_lists), F.coalesce("parts", F.lit(1))
     own = own.join(long_lists, "word", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import mix, owners_of, ranges, sums_of
-from scalehouse.llm.corpus import valid_text, with_fields
+from scalehouse.llm.corpus import with_fields
 from scalehouse.llm.decision_list import Rule, learn_rules
 from scalehouse.llm.tasks import Columns, block_function, columns_of
 from scalehouse.llm.texts import Texts, window_hashes
@@ -55,7 +55,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     text holds more than once.
     """
     schema = ", ".join(f"{name} long" for name in STATISTICS)
-    return with_fields(docs, block_function(docs.sparkSession, _statistics, schema)(valid_text()))
+    return with_fields(docs, block_function(docs.sparkSession, _statistics, schema)("text"))
 
 
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> list[Rule]:

@@ -1,6 +1,7 @@
 """Ways to run array code inside Spark tasks, on blocks of texts, on partitions and on groups.
 
 That code takes and yields ``Columns``: NumPy arrays for numbers without nulls, and Arrow arrays for all else.
+In the strings that it gets, each malformed byte sequence has become U+FFFD.
 """
 
 import io
@@ -33,7 +34,7 @@ def columns_of(table: pa.Table | pa.RecordBatch) -> Columns:
     def plain(column: pa.Array | pa.ChunkedArray) -> np.ndarray | pa.Array:
         if pa.types.is_primitive(column.type) and not column.null_count:
             return column.to_numpy(zero_copy_only=False)
-        return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        return _well_formed(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
 
     return {name: plain(column) for name, column in zip(table.column_names, table.columns)}
 
@@ -88,7 +89,8 @@ def block_function(
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
-    def apply(*columns: pa.Array) -> pa.Array:
+    def apply(*given: pa.Array) -> pa.Array:
+        columns = [_well_formed(column) for column in given]
         parts = (work(*(column[block] for column in columns)) for block in blocks_of(columns[0], block_bytes))
         results = [pa.record_batch(part, schema=fields).to_struct_array() for part in parts]
         _release_memory()
@@ -108,6 +110,16 @@ def _on_arrow(work: Work, schema: str) -> Callable:
     return apply
 
 
+def _well_formed(column: pa.Array) -> pa.Array:
+    """Spark's strings may hold any bytes. Checking them here costs a fraction of what it does in the JVM."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([None if text is None else text.decode(errors="replace") for text in texts], column.type)
+    return column
+
+
 def _release_memory() -> None:
     """Hand freed memory back, since Spark keeps idle Python processes beside the busy ones."""
     pa.default_memory_pool().release_unused()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from scalehouse.llm.arrays import from_binary, offsets_of, slices_within, to_binary
-from scalehouse.llm.corpus import valid_text, with_fields
+from scalehouse.llm.corpus import with_fields
 from scalehouse.llm.tasks import Columns, block_function
 
 ID_TYPE = "<u4"
@@ -48,7 +48,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: s
         ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
         return {"ids": to_binary(ended, offsets + np.arange(len(offsets)))}
 
-    return with_fields(docs, block_function(docs.sparkSession, encode, "ids binary", _BLOCK_BYTES)(valid_text()))
+    return with_fields(docs, block_function(docs.sparkSession, encode, "ids binary", _BLOCK_BYTES)("text"))
 
 
 class _TextEncoder:

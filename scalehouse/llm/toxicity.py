@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import chains, mix, offsets_of, owners_of, ranges, runs, to_binary, to_spans
-from scalehouse.llm.corpus import valid_text, with_fields
+from scalehouse.llm.corpus import with_fields
 from scalehouse.llm.crf import Crf
 from scalehouse.llm.fitting import calibrated, fit_calibration
 from scalehouse.llm.tasks import Columns, block_function
@@ -128,7 +128,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at, all of it, and clean text around toxic words does not lower the score. A null or
     wordless text gets the score of one with nothing toxic. Every row is scored by itself, whatever its id.
     """
-    return with_fields(docs, block_function(docs.sparkSession, model.judge, _RESULT)(valid_text()))
+    return with_fields(docs, block_function(docs.sparkSession, model.judge, _RESULT)("text"))
 
 
 # Words and their features
@@ -183,7 +183,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     clean, toxic = (known.filter(F.col("toxic") == label).orderBy(*lot).limit(max_documents) for label in (0, 1))
 
     texts = docs.filter(F.isnotnull("text")).select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    drawn = checkpointed(keep_first(texts, ["doc_id"], ["text"]).withColumn("text", valid_text()))
+    drawn = checkpointed(keep_first(texts, ["doc_id"], ["text"]))
     sizes = drawn.select("doc_id", "toxic", F.octet_length("text").alias("size")).filter(F.col("size") <= max_bytes)
     so_far = sizes.withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy(*lot)))
     within = F.broadcast(so_far.filter(F.col("so_far") <= max_bytes).select("doc_id"))

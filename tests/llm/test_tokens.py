@@ -137,3 +137,10 @@ def test_token_files_can_hold_a_single_distinct_id(spark, tmp_path):
     write_token_files(documents(spark, [(4, None), (3, "")]), str(tmp_path / "t"), tokenizer_file(TOKENIZER), 2)
     found = read_token_files(spark, str(tmp_path / "t")).collect()
     assert sorted((row.doc_id, row.start, ids_of(row.ids)) for row in found) == [(3, 0, [2]), (4, 1, [2])]
+
+
+def test_malformed_bytes_count_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF2062' AS STRING) AS text")
+    found = with_token_ids(docs, tokenizer_file(TOKENIZER), 2).select("ids").first()
+    assert [(1, ids_of(found.ids))] == library_ids([(1, "a\ufffd b")], 2)
