@@ -32,6 +32,8 @@ LIST_PART = 1 << 14
 PAIRS_AT_ONCE = 1 << 17
 
 _BYTES_PER_COUNTED_WORD = 32
+_CONVINCING_PERCENT = 50
+_PATIENT_STRIDE = 128
 _LINE = ["doc_id", "line"]
 _OTHER_LINE = ["other_doc_id", "other_line"]
 _SKETCH = "doc_id long, line int, size int, low_bits long, high_bits long, fingerprint long, prefix array<int>"
@@ -158,40 +160,48 @@ def _prefix_words(batch: Columns) -> np.ndarray:
 
 
 def _probe_lists(postings: Columns, percent: int) -> Iterator[Columns]:
-    """Walk the lines of fitting sizes in each posting's list, in ever longer strides, until one passes all filters."""
-    places = postings["list"].astype(np.int64) << 32 | postings["size"]
-    order = np.argsort(places)
-    postings, places = take(postings, order), places[order]
+    """Walk the lines of fitting sizes in each posting's list, in ever longer strides, for a close one that passes.
+
+    A walk begins with the likeliest lines: those of the same size that have the fewest rarer words.
+    """
+
+    def place(size: np.ndarray, position: np.ndarray | int) -> np.ndarray:
+        return postings["list"].astype(np.int64) << 32 | np.minimum(size, 0x7FFFFF) << 8 | np.minimum(position, 0xFF)
+
+    postings = take(postings, np.argsort(place(postings["size"], postings["position"])))
     doc_ids, numbers, low, high = (postings[name] for name in ("doc_id", "line", "low_bits", "high_bits"))
-    sizes = postings["size"].astype(np.int64)
+    sizes, places = postings["size"].astype(np.int64), place(postings["size"], postings["position"])
     # The largest line that can be similar if this is the first word that the two share.
-    reach = np.minimum((sizes - postings["position"]) * (100 + percent) // percent - sizes, 0xFFFFFFFF)
-    starts = np.searchsorted(places, places - sizes - (-percent * sizes) // 100)
-    ends = np.searchsorted(places, places - sizes + reach, "right")
+    reach = (sizes - postings["position"]) * (100 + percent) // percent - sizes
+    starts = np.searchsorted(places, place(-(-percent * sizes // 100), 0))
+    lengths = np.searchsorted(places, place(reach, 0xFF), "right") - starts
+    entries = np.searchsorted(places, place(sizes, 0)) - starts
 
-    def passing(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def closeness(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that pass: ``own``, and ``other`` below the percentage of the allowed difference that shows."""
         in_reach = np.flatnonzero(reach[other] >= sizes[own])
         own, other = own[in_reach], other[in_reach]
         differing = np.bitwise_count(low[own] ^ low[other]) + np.bitwise_count(high[own] ^ high[other])
-        close = np.flatnonzero(differing <= (100 - percent) * (sizes[own] + sizes[other]) // (100 + percent))
-        own, other = own[close], other[close]
+        allowed = (100 - percent) * (sizes[own] + sizes[other]) // (100 + percent)
+        close = np.flatnonzero(differing <= allowed)
+        own, other, used = own[close], other[close], 100 * differing[close].astype(np.int64) // (allowed[close] + 1)
         earlier = np.where(doc_ids[other] == doc_ids[own], numbers[other] < numbers[own], doc_ids[other] < doc_ids[own])
-        return own[earlier], other[earlier]
+        return own[earlier], (used << 32 | other)[earlier]
 
-    partners = np.full(len(places), -1)
-    searching, stride = np.flatnonzero(starts < ends), 8
+    nothing = 100 << 32
+    best, searching, walked, stride = np.full(len(places), nothing), np.flatnonzero(lengths > 0), 0, 8
     while len(searching):
-        counts = np.minimum(ends[searching] - starts[searching], stride)
+        counts = np.minimum(lengths[searching] - walked, stride)
         for some in slices_within(counts, PAIRS_AT_ONCE):
-            probes = searching[some]
-            own, other = passing(np.repeat(probes, counts[some]), ranges(starts[probes], counts[some]))
-            partners[own] = other
-        starts[searching] += counts
-        searching = searching[(partners[searching] < 0) & (starts[searching] < ends[searching])]
-        stride *= 4
-
-    found, divided = np.flatnonzero(partners >= 0), np.flatnonzero(postings["divided"] & (partners < 0))
-    others = partners[found]
+            own, steps = np.repeat(searching[some], counts[some]), ranges(entries[searching[some]], counts[some])
+            np.minimum.at(best, *closeness(own, starts[own] + (steps + walked) % lengths[own]))
+        # Signatures understate a difference, so a narrow pass is only settled for after a longer look.
+        good_enough = _CONVINCING_PERCENT << 32 if stride < _PATIENT_STRIDE else nothing
+        walked, stride = walked + stride, 4 * stride
+        searching = searching[(best[searching] >= good_enough) & (lengths[searching] > walked)]
+
+    found, divided = np.flatnonzero(best < nothing), np.flatnonzero(postings["divided"] & (best == nothing))
+    others = best[found] & 0xFFFFFFFF
     yield dict(zip(_LINE + _OTHER_LINE, (doc_ids[found], numbers[found], doc_ids[others], numbers[others])))
     yield dict(zip(_LINE + _OTHER_LINE, (doc_ids[divided], numbers[divided], *[pa.nulls(len(divided))] * 2)))
 
@@ -219,17 +229,19 @@ def _all_candidates(probes: DataFrame, lines: DataFrame, percent: int) -> DataFr
     )
 
     differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
-    # No shared word comes before the first one found, and those not found lie outside one of the two prefixes.
-    from_first = "max(least(size - position, other_size - other_position))"
-    outside = f"({percent} * greatest(size, other_size) - 1) DIV 100"
+    # Lines that share ``overlap`` words share m among the first size - overlap + m of each. Long lines have weak
+    # signatures, so they are asked for more matches, as far as their prefixes reach.
+    overlap = f"(({percent} * (size + other_size) + {99 + percent}) DIV {100 + percent})"
+    matches = f"least({overlap} - ({percent} * greatest(size, other_size) - 1) DIV 100, 1 + size DIV 64)"
     return (
         own.join(others, ["word", "part"])
         .filter("other_doc_id < doc_id OR other_doc_id = doc_id AND other_line < line")
         .filter(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
         .filter(f"{100 + percent} * ({differing}) <= {100 - percent} * (size + other_size)")
-        .groupBy(*_LINE, *_OTHER_LINE, "size", "other_size")
-        .agg(F.expr(f"least({from_first}, count(*) + {outside})").alias("most_shared"))
-        .filter(f"{100 + percent} * most_shared >= {percent} * (size + other_size)")
+        .filter(f"least(size - position, other_size - other_position) > {overlap} - {matches}")
+        .groupBy(*_LINE, *_OTHER_LINE, F.expr(matches).alias("required"))
+        .count()
+        .filter("count >= required")
         .select(*_LINE, *_OTHER_LINE)
     )
 
