@@ -23,6 +23,7 @@ from scalehouse.llm.repeats import common_keys, map_shared_entries
 from scalehouse.llm.tasks import Columns, map_batches, take, text_blocks
 from scalehouse.llm.texts import Texts, window_hashes
 from scalehouse.operators.joins import broadcast_if_small, lookup
+from scalehouse.runtime import checkpointed
 
 MAX_MATCHES = 8
 LEADERS_TRIED = 2
@@ -166,7 +167,8 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
 def _leader_candidates(postings: DataFrame, percent: int) -> DataFrame:
     """For each document, the leaders that it meets most. A list's leader has the fewest rarer shingles."""
     best = F.min(F.struct("position", "doc_id", "size", "matches"))
-    leaders = postings.groupBy("shingle").agg(*(best[name].alias(f"other_{name}") for name in _POSTING))
+    lists = postings.groupBy("shingle").agg(best.alias("best"), F.count("*").alias("length")).filter("length > 1")
+    leaders = lists.select("shingle", *(F.col("best")[name].alias(f"other_{name}") for name in _POSTING))
     met = lookup(postings, leaders, ["shingle"], "inner").filter("doc_id != other_doc_id")
     likeliest = Window.partitionBy("doc_id").orderBy(F.desc("count"), "other_doc_id")
     ranked = _often_enough(met, percent).withColumn("rank", F.row_number().over(likeliest))
@@ -185,16 +187,24 @@ def _remaining_candidates(postings: DataFrame, percent: int) -> DataFrame:
     mixed = lookup(postings, lists.filter("components > 1").drop("components"), ["shingle"], "inner")
     mixed = mixed.filter(_early_enough("position", "size", "least_size", F.col("matches"), percent))
 
-    outsiders = mixed.filter("component_id != largest").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    outsiders = mixed.filter("component_id != largest").select("*", _every_part())
     others = mixed.select(
         "shingle",
-        F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
+        _own_part(),
         *(F.col(name).alias(f"other_{name}") for name in (*_POSTING, "component_id")),
     )
     met = outsiders.join(others, ["shingle", "part"])
     return _often_enough(met.filter("other_component_id = largest OR other_component_id < component_id"), percent)
 
 
+def _own_part() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+
+
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+
+
 def _early_enough(position: str, size: str, other_size: str, matches: Column, percent: int) -> Column:
     """Whether a position can hold one of the first ``matches`` shared shingles of two linked sets of these sizes."""
     most_shared = F.col(size) - F.col(position) + matches - 1
@@ -218,10 +228,13 @@ def _often_enough(met: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose whole sets are similar enough."""
-    pairs = broadcast_if_small(candidates.select("doc_id", "other_doc_id"))
+    """The candidates whose whole sets are similar enough. The many candidates of one leader are dealt into parts."""
+    pairs = checkpointed(candidates.select("doc_id", "other_doc_id"))
+    demand = pairs.groupBy("other_doc_id").agg(F.ceil(F.count("*") / LIST_PART).alias("parts"))
+    pairs = lookup(pairs, demand, ["other_doc_id"]).select(*pairs.columns, _own_part())
     others = sets.select(*(F.col(name).alias(f"other_{name}") for name in ("doc_id", "size", "shared")))
-    both = lookup(sets.join(pairs, "doc_id"), others.join(pairs, "other_doc_id", "left_semi"), ["other_doc_id"])
+    others = others.join(broadcast_if_small(demand), "other_doc_id").select("*", _every_part())
+    both = sets.join(broadcast_if_small(pairs), "doc_id").join(others, ["other_doc_id", "part"])
     overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
     similar = (100 + percent) * overlap >= percent * (F.col("size") + F.col("other_size"))
     return both.filter(similar).select("doc_id", "other_doc_id")
