@@ -6,7 +6,7 @@ list entries but lets fewer candidates through, so each document chooses its own
 
 A group of near copies would give all its pairs as candidates. So every document is first compared with the leaders
 of its shingles' lists, which connects such a group at linear cost. The complete search that follows only has to
-look at pairs that are not connected yet.
+look at pairs that are not connected yet. A signature of each set turns away the near misses among those.
 """
 
 from collections.abc import Iterator
@@ -28,6 +28,7 @@ from scalehouse.runtime import checkpointed
 MAX_MATCHES = 8
 LEADERS_TRIED = 2
 LIST_PART = 2048
+SIGNATURE_WORDS = 8
 
 # What verifying a candidate costs for each shingle, in units of reading one list entry.
 _VERIFY_COST = 0.05
@@ -58,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75) ->
         members.agg(F.sum("n_shingles")).first()[0] or 0,
         common_keys(texts, extract),
         partial(_ordered_sets, percent=percent),
-        "doc_id long, size long, matches int, shared array<long>",
+        "doc_id long, size long, matches int, shared array<long>, signature array<long>",
     )
     sets = stored(sets)
     postings = _prefix_postings(sets, percent)
@@ -139,11 +140,16 @@ def _ordered_sets(entries: Columns, percent: int) -> Iterator[Columns]:
     entries = take(entries, np.lexsort((entries["key"], entries["count"], entries["doc_id"])))
     offsets = runs(entries["doc_id"])
     sizes = entries["size"][offsets[:-1]].astype(np.int64)
+    # Each shingle flips one bit, so two signatures differ in no more bits than their sets do in shingles.
+    signatures = np.zeros((len(sizes), SIGNATURE_WORDS), np.int64)
+    word, bit = np.divmod(entries["key"], 64)
+    np.bitwise_xor.at(signatures.ravel(), owners_of(offsets) * SIGNATURE_WORDS + word % SIGNATURE_WORDS, 1 << bit)
     yield {
         "doc_id": entries["doc_id"][offsets[:-1]],
         "size": sizes,
         "matches": choose_matches(entries["count"] - 1, offsets, sizes, percent),
         "shared": to_lists(entries["key"], offsets),
+        "signature": to_lists(signatures.ravel(), SIGNATURE_WORDS * np.arange(len(offsets))),
     }
 
 
@@ -154,11 +160,12 @@ def _prefix_postings(sets: DataFrame, percent: int) -> DataFrame:
         "doc_id",
         "size",
         "matches",
+        "signature",
         (F.col("size") - F.size("shared")).alias("unshared"),
         F.slice("shared", 1, length).alias("prefix"),
     )
     postings = prefixes.select("*", F.posexplode("prefix").alias("index", "shingle"))
-    return postings.withColumn("position", F.col("unshared") + F.col("index")).select("shingle", *_POSTING)
+    return postings.withColumn("position", F.col("unshared") + F.col("index")).drop("prefix", "index")
 
 
 # Candidates
@@ -191,9 +198,12 @@ def _remaining_candidates(postings: DataFrame, percent: int) -> DataFrame:
     others = mixed.select(
         "shingle",
         _own_part(),
-        *(F.col(name).alias(f"other_{name}") for name in (*_POSTING, "component_id")),
+        *(F.col(name).alias(f"other_{name}") for name in (*_POSTING, "component_id", "unshared", "signature")),
     )
-    met = outsiders.join(others, ["shingle", "part"])
+    flipped = (f"bit_count(signature[{word}] ^ other_signature[{word}])" for word in range(SIGNATURE_WORDS))
+    differing = " + ".join(["unshared", "other_unshared", *flipped])
+    close = f"{100 + percent} * ({differing}) <= {100 - percent} * (size + other_size)"
+    met = outsiders.join(others, ["shingle", "part"]).filter(close)
     return _often_enough(met.filter("other_component_id = largest OR other_component_id < component_id"), percent)
 
 
