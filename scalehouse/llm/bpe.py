@@ -66,7 +66,8 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
     """``doc_id`` and ``ids`` of every row, each match of ``pattern`` encoded separately and without special tokens.
 
     The ids are little-endian unsigned 32-bit integers. A null or empty text has none. Every row is encoded by
-    itself, also with a null or repeated id. Other columns are ignored, and no rows give no rows.
+    itself, also with a null or repeated id. Other columns are ignored, and no rows give no rows. The pattern must
+    not have capturing groups.
     """
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     n_words = text_bytes(docs) / _BYTES_PER_SENT_WORD

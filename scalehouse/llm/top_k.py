@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import offsets_of, owners_of, ranges, runs
@@ -26,18 +26,17 @@ LEADING_ENERGY = 0.8
 
 # Bounds are computed in floating point, and are raised by this share of the largest possible score.
 _TOLERANCE = 1e-9
+_LIMITS = np.iinfo(np.int64)
 _HITS = "query_id long, vec_id long, score long"
 
 
 def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, the components of ``embedding`` times ``scale`` and rounded down.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the vector is so
-    long that its scores might not fit in 64 bits.
+    Rows take no part if their id or vector is null, or if a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
-    usable = F.col("vec_id").isNotNull() & (_squared_length(scaled) < 2.0**62)
-    vector = F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    usable = F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < np.inf)
+    vector = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))
     return embeddings.filter(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -46,9 +45,9 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
 
     Both tables are as :func:`quantised` returns them. A query never finds its own id, and ties go to the smaller id.
     A vector with fewer components counts as filled up with zeros. Of rows that share an id, the best score counts.
-    Other columns are ignored. Without queries or vectors there are no rows.
+    Scores beyond 64 bits stay at that limit. Other columns are ignored. Without queries or vectors there are no rows.
     """
-    length = F.sqrt(_squared_length(F.col("vector").cast("array<double>"))).alias("length")
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))").alias("length")
     ranked = number_rows(vectors.select("vec_id", "vector", length), [F.desc("length"), "vec_id"], "place", after=-1)
     bands = ranked.selectExpr("vec_id", "vector", "length", f"place DIV {BAND_VECTORS} AS band")
     queries = checkpointed(queries.select("vec_id", "vector", length))
@@ -72,10 +71,6 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> D
     return _best(first.drop("rank").unionByName(hits(further)), k)
 
 
-def _squared_length(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
-
-
 def _best(hits: DataFrame, k: int) -> DataFrame:
     scores = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -134,9 +129,11 @@ def _search_tile(batches: Iterator[Columns], basis: np.ndarray, k: int) -> Itera
         open_pairs &= queries["vec_id"][active, None] != vectors["vec_id"][start:end]
         columns, rows = np.nonzero(open_pairs.T)
         offsets = runs(columns)
-        scores = [left[active[rows[low:high]]] @ right[start + columns[low]] for low, high in zip(offsets, offsets[1:])]
-        if scores:
-            found = {"query": active[rows], "vec_id": vectors["vec_id"][start + columns], "score": np.hstack(scores)}
+        step = right[start:end].astype(object if most.max() > _LIMITS.max / 2 else np.int64)
+        products = [left[active[rows[low:high]]] @ step[columns[low]] for low, high in zip(offsets, offsets[1:])]
+        if products:
+            scores = np.hstack(products).clip(_LIMITS.min, _LIMITS.max).astype(np.int64)
+            found = {"query": active[rows], "vec_id": vectors["vec_id"][start + columns], "score": scores}
             best, last = _top(stacked([best, found]), k)
             floors[best["query"][last]] = np.maximum(floors[best["query"][last]], best["score"][last])
         start = end

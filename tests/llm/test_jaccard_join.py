@@ -32,7 +32,8 @@ def test_groups_are_the_same_when_all_work_is_divided(spark):
 
 def test_prefix_grows_while_its_lists_are_short_and_stops_before_a_long_one():
     short_lists, long_lists_next = np.ones(80, int), np.repeat([1, 10_000], [6, 74])
-    matches = choose_matches(np.hstack([short_lists, long_lists_next]), np.array([0, 80, 160]), np.array([100, 100]), 75)
+    offsets, sizes = np.array([0, 80, 160]), np.array([100, 100])
+    matches = choose_matches(np.hstack([short_lists, long_lists_next]), offsets, sizes, 75)
     assert matches[0] > 1 and matches[1] == 1
 
 

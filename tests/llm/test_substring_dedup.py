@@ -27,7 +27,10 @@ def test_suffixes_are_sorted_to_the_depth_and_neighbours_measured(data, depth):
 
 
 def removals(found):
-    return {key: ([tuple(span.values()) for span in row["removed_spans"]], row["kept_bytes"]) for key, row in found.items()}
+    return {
+        doc_id: ([tuple(span.values()) for span in row["removed_spans"]], row["kept_bytes"])
+        for doc_id, row in found.items()
+    }
 
 
 def test_passages_go_from_later_documents_only_also_with_odd_ids(spark):

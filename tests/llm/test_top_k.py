@@ -1,6 +1,7 @@
 """Inner-product search against brute force."""
 
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -19,7 +20,8 @@ def brute_force(rows, every, k):
     vectors = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in rows}
     hits = []
     for query in sorted(vec_id for vec_id in vectors if vec_id % every == 0):
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        products = {other: sum(map(operator.mul, vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        scores = {other: min(product, 2**63 - 1) for other, product in products.items()}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         hits += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return hits
@@ -32,7 +34,8 @@ def test_hits_equal_brute_force_with_ties_and_odd_vectors(spark, request, bounds
     matrix = random.standard_normal((600, 12)) * np.geomspace(1, 0.1, 12) * random.lognormal(0, 1, (600, 1))
     matrix[::3] = 4 * matrix[0]
     usable = [*enumerate(matrix.tolist()), (700, [0.0] * 12), (710, []), (720, [-0.0001, 3.0]), (-10, [2e5] * 12)]
-    unusable = [(800, None), (810, [1.0, None]), (820, [math.nan]), (830, [-math.inf]), (840, [1e300]), (None, [9.0])]
+    usable += [(730, [1e9, -1e9]), (731, [2e9])]
+    unusable = [(800, None), (810, [1.0, None]), (820, [math.nan]), (830, [-math.inf]), (None, [9.0])]
     assert search(spark, usable + usable[:40] + unusable, 10, 5) == brute_force(usable, 10, 5)
 
 
