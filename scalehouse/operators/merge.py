@@ -70,7 +70,7 @@ def replace_groups(
     if table.has_applied(origin):
         return
     partitions = table.partitions_of(groups)
-    stored = table.read(table.in_partitions(partitions))
+    stored = table.read(partitions=partitions)
     renewed = renew(having_keys(stored, groups, groups.columns)).select(*table.schema)
     table.rewrite(partitions, lacking_keys(stored, groups, groups.columns).union(renewed), origin)
 

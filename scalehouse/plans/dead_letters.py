@@ -74,6 +74,6 @@ def _with_outcome(letters: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _load(lake: Lakehouse, replay_no: int) -> None:
-    origin = Origin(_REPLAYS, replay_no)
-    valid = lake.replayed_letters.read((F.col("replay_no") == replay_no) & F.isnull("remaining_reason")).select(*READING)
+    origin, is_valid = Origin(_REPLAYS, replay_no), F.isnull("remaining_reason")
+    valid = lake.replayed_letters.read((F.col("replay_no") == replay_no) & is_valid).select(*READING)
     run_concurrently(lake.spark, lambda: lake.bronze.append(valid, origin), lambda: upsert_silver(lake, valid, origin))

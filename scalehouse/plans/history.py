@@ -33,7 +33,7 @@ def snapshot_devices(history: DatedTable, devices: DataFrame, run_time: datetime
     tracked = ["site_id", "device_status"] if correct else []
     changed = checkpointed(snapshot_changes(open_versions, devices, "device_id", run_time, correct=tracked))
     partitions = history.partitions_of(changed.union(changed.withColumn("valid_to", F.lit(None))))
-    untouched = history.read(history.in_partitions(partitions)).join(changed, "scd_id", "left_anti")
+    untouched = history.read(partitions=partitions).join(changed, "scd_id", "left_anti")
     history.rewrite(partitions, untouched.unionByName(changed))
 
 

@@ -3,7 +3,7 @@
 import operator
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.rules import arrived_late, gross_in_range, net_matches
@@ -78,18 +78,18 @@ def upsert_silver(lake: Lakehouse, accepted: DataFrame, origin: Origin | None =
     """
     if not lake.silver.has_applied(origin):
         with cached(silver_readings(accepted)) as rows:
-            merge_into_silver(lake, rows, origin, F.lit(True) if lake.silver.is_written() else None)
+            merge_into_silver(lake, rows, origin, lake.silver.scan() if lake.silver.is_written() else None)
 
 
-def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, rivals: Column | None) -> None:
-    """Load Silver rows, one per event. ``rivals`` says where Silver may hold copies of them; None if nowhere.
+def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, rivals: DataFrame | None) -> None:
+    """Load Silver rows, one per event. ``rivals`` is the part of Silver that may hold copies of them, if any.
 
     An earlier copy displaces the stored one, whichever period, site or status that is filed under. On a full tie the
     stored row stays. What followers need to know is noted first, and the append that completes the load comes last.
     """
     added, displaced = rows, None
     if rivals is not None:
-        stored = lake.silver.scan().filter(rivals).select(*_LOCATION, *ARRIVAL_ORDER)
+        stored = rivals.select(*_LOCATION, *ARRIVAL_ORDER)
         added, displaced = contest(stored, rows, ["event_id"], ARRIVAL_ORDER, operator.lt)
 
     load_no = last_load(lake) + 1
@@ -103,15 +103,14 @@ def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, r
     lake.silver.append(added.withColumn("load_no", F.lit(load_no)), origin, Origin(_LOADS, load_no))
 
 
-def loaded_by_others(lake: Lakehouse, source: str) -> Column | None:
-    """A condition for the Silver rows that did not come from ``source``; None if there are none."""
+def loaded_by_others(lake: Lakehouse, source: str) -> DataFrame | None:
+    """The Silver rows that did not come from ``source``; None if there are none."""
     if lake.silver.positions().keys() <= {source, _LOADS}:
         return None
-    loads = lake.silver_loads.read(F.col("source") != source)
+    loads, rebuild = lake.silver_loads.read(F.col("source") != source), last_rebuild(lake)
     numbers = [number for (number,) in loads.select("load_no").distinct().collect()]
-    if last_rebuild(lake):
-        return F.col("load_no").isin(last_rebuild(lake), *numbers)
-    return F.col("load_no").isin(*numbers) & lake.silver.in_periods(loads.select("event_period"))
+    rows = lake.silver.scan() if rebuild else lake.silver.scan(lake.silver.periods_of(loads.select("event_period")))
+    return rows.filter(F.col("load_no").isin(rebuild, *numbers))
 
 
 def apply_catch_up(lake: Lakehouse, readings: DataFrame, batch_no: int) -> None:

@@ -90,12 +90,12 @@ def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = No
 
     def staged_on(days: DataFrame | None) -> DataFrame:
         loaded = load_no <= origin.position
-        return stage(silver.read(loaded if days is None else loaded & silver.in_periods(days)))
+        return stage(silver.read(loaded) if days is None else silver.read(loaded, silver.periods_of(days)))
 
     if not after or after < last_rebuild(lake):
         return StagedChanges(staged_on(None), complete=True, origin=origin)
     is_new = load_no.between(after + 1, origin.position)
-    added = stage(silver.read(is_new & silver.in_periods(lake.silver_loads.read(is_new).select("event_period"))))
+    added = stage(silver.read(is_new, silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))))
     displaced = lake.displaced.read((load_no <= after) & F.col("displaced_by").between(after + 1, origin.position))
     displaced = displaced.drop("load_no", "displaced_by").withColumn("event_ts", utc_time("event_ts"))
     return StagedChanges(added, False, None if displaced.isEmpty() else displaced, staged_on, origin)

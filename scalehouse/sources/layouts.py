@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from scalehouse.functions.times import date_of
 from scalehouse.schemas import SILVER, Schema
 from scalehouse.sources.files import literal_path
-from scalehouse.sources.table import Origin, Table
+from scalehouse.sources.table import Origin, Table, partition_name
 
 Period = Literal["day", "week", "month"]
 
@@ -40,12 +40,10 @@ class DatedTable(Table):
         """The first day of the period that a column of the type ``kind`` falls in."""
         return date_of(time, kind) if self.period == "day" else F.trunc(date_of(time, kind), self.period)
 
-    def in_periods(self, times: DataFrame) -> Column:
-        """A condition under which :meth:`read` skips the periods that the one column of ``times`` does not touch."""
-        periods = {day for (day,) in times.select(F.unix_date(self.period_of(*times.dtypes[0]))).distinct().collect()}
-        return F.coalesce(F.unix_date(self.date_column).isin(*periods - {None}), F.lit(False)) | (
-            F.isnull(self.date_column) & F.lit(None in periods)
-        )
+    def periods_of(self, times: DataFrame) -> list[str]:
+        """The folders, for :meth:`read`, of the periods that the one column of ``times`` touches."""
+        periods = times.select(self.period_of(*times.dtypes[0]).alias(self.date_column)).distinct()
+        return [name for (name,) in periods.select(partition_name([self.date_column])).collect()]
 
     def partition_values(self) -> dict[str, Column]:
         return {self.date_column: self.period_of(self.time, self.schema[self.time])}

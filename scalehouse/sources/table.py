@@ -10,7 +10,7 @@ was made before a partition was replaced has to be made again.
 
 import json
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,6 +34,12 @@ class Origin(NamedTuple):
     position: int
 
 
+def partition_name(columns: Iterable[str]) -> Column:
+    """The path of the folder that these partition columns put a row in."""
+    parts = (f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in columns)
+    return F.expr(" || '/' || ".join(parts) or "''")
+
+
 class Table:
     """A Parquet table with a declared schema. ``keys`` identify a row; append-only tables have none.
 
@@ -65,26 +71,24 @@ class Table:
         """Whether the folder holds any file of rows."""
         return any(not name.startswith(("_", ".")) for name in self._storage.names(self.path))
 
-    def scan(self) -> DataFrame:
-        """The rows with all columns of ``file_schema``. A table that was never written reads as empty."""
-        if not self._storage.exists(self.path):
-            return self._no_rows(self.file_schema)
-        return self._read_folder(self.path)
+    def scan(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        """The rows of the table or of some partitions, with all columns of ``file_schema``.
+
+        Other folders are not even listed. What was never written reads as empty.
+        """
+        folders = [folder for name in partitions if self._storage.exists(folder := f"{self.path}/{name}")]
+        return self._read_folders(self.path, folders) if folders else self._no_rows(self.file_schema)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows. ``where`` may also refer to the partition columns."""
-        rows = self.scan()
+    def read(self, where: Column | None = None, partitions: Collection[str] = ("",)) -> DataFrame:
+        """Like :meth:`scan`, with the declared columns. ``where`` may also refer to the others."""
+        rows = self.scan(partitions)
         return (rows if where is None else rows.filter(where)).select(*self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in. They only need the columns that decide this."""
-        names = rows.withColumns(self.partition_values()).select(self._partition_name())
+        names = rows.withColumns(self.partition_values()).select(partition_name(self.partition_by))
         return [name for (name,) in (names.distinct() if self.partition_by else names.limit(1)).collect()]
 
-    def in_partitions(self, partitions: Collection[str]) -> Column:
-        """A condition under which :meth:`read` skips all other folders."""
-        return self._partition_name().isin(*partitions)
-
     def partition_values(self) -> dict[str, Column]:
         """How the partition columns follow from a row; see ``layouts``."""
         return {}
@@ -144,20 +148,20 @@ class Table:
     def edit(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite some partitions as what ``change`` makes of their rows, which it gets with all stored columns."""
         if partitions:
-            self.rewrite(partitions, change(self.scan().filter(self.in_partitions(partitions))))
+            self.rewrite(partitions, change(self.scan(partitions)))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the partitions that consist of small files, as files near ``target_bytes``."""
         self.recover()
         if not self.is_written():
             return
-        files = self.scan().select(self._partition_name().alias("name"), "_metadata.file_path", "_metadata.file_size")
+        name = partition_name(self.partition_by).alias("name")
+        files = self.scan().select(name, "_metadata.file_path", "_metadata.file_size")
         usage = files.distinct().groupBy("name").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
         sizes = dict(usage.filter(f"files > 1 AND bytes / files < {target_bytes / 2}").drop("files").collect())
         if sizes:
             ranges = math.ceil(sum(sizes.values()) / target_bytes) if max(sizes.values()) > target_bytes else 0
-            rows = self.scan().filter(self.in_partitions(sizes))
-            self._write(rows, [], mode="dynamic", partitions=list(sizes), ranges=ranges)
+            self._write(self.scan(sizes), [], mode="dynamic", partitions=list(sizes), ranges=ranges)
 
     # The steps of a write
 
@@ -182,7 +186,7 @@ class Table:
         if plan["mode"] == "append":
             self._storage.move_contents(f"{folder}/rows", self.path)
         else:
-            self._overwrite(self._read_folder(f"{folder}/rows"), plan)
+            self._overwrite(self._read_folders(f"{folder}/rows", [f"{folder}/rows"]), plan)
         for origin in plan["origins"].items():
             self.record(Origin(*origin))
         self._storage.move(f"{folder}/pending.json", f"{folder}/done.json")
@@ -215,12 +219,9 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by)
 
-    def _partition_name(self) -> Column:
-        parts = (f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in self.partition_by)
-        return F.expr(" || '/' || ".join(parts) or "''")
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.file_schema)).parquet(literal_path(folder))
+    def _read_folders(self, base: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.file_schema)).option("basePath", base)
+        return reader.parquet(*map(literal_path, folders))
 
     def _no_rows(self, schema: Schema) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())

@@ -116,7 +116,7 @@ def _update_sessions(table: _SessionTable, changes: StagedChanges) -> None:
     readings, intact = (changes.added, nearby) if changes.displaced is None else _dissolve(nearby, changes)
     merged = checkpointed(weighing_sessions(readings, intact))
     partitions = table.partitions_of(nearby.unionByName(merged))
-    untouched = lacking_keys(table.read(table.in_partitions(partitions)), nearby, _SESSION_KEY)
+    untouched = lacking_keys(table.read(partitions=partitions), nearby, _SESSION_KEY)
     table.rewrite(partitions, untouched.unionByName(merged), changes.origin)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scalehouse.operators.joins import union_all
 from scalehouse.plans.bronze import accepted_readings, land
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, loaded_by_others, merge_into_silver
 from scalehouse.runtime import run_concurrently
@@ -73,11 +74,10 @@ def start_silver(
 
     def load(batch: DataFrame, origin: Origin) -> None:
         if not lake.silver.has_applied(origin):
-            rivals = loaded_by_others(lake, origin.source)
-            if not batch.filter(F.isnotnull("periods")).isEmpty():
-                displaced = lake.silver.in_periods(batch.select(F.inline("periods")))
-                rivals = displaced if rivals is None else rivals | displaced
-            merge_into_silver(lake, batch.select(*SILVER), origin, rivals)
+            periods = lake.silver.periods_of(batch.select(F.inline("periods")))
+            places = (lake.silver.scan(periods) if periods else None, loaded_by_others(lake, origin.source))
+            rivals = [rows for rows in places if rows is not None]
+            merge_into_silver(lake, batch.select(*SILVER), origin, union_all(rivals) if rivals else None)
         run_concurrently(lake.spark, *(partial(follow, lake) for follow in followers))
 
     return start_stream(winners, lake.checkpoint("silver"), stateful(load), every, output_mode="update")

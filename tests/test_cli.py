@@ -16,7 +16,7 @@ def run(spark):
 
 def test_from_published_readings_to_the_dashboard(spark, lake, run, tmp_path, capsys):
     root, log, at = ("--root", lake.root), ("--log-folder", tmp_path / "log"), ("--at", "2024-01-01T12:10:00+02:00")
-    frame(spark, [reading("a"), reading("a"), reading("b", kg=6000)]).write.parquet(str(tmp_path / "readings"))
+    frame(spark, [reading("a")] * 9 + [reading("b", kg=6000)]).write.parquet(str(tmp_path / "readings"))
     frame(spark, [reading("c", site_id="SITE_B", shift="day")]).write.parquet(str(tmp_path / "resent"))
     output = ("--output", tmp_path / "out")
 

@@ -135,7 +135,7 @@ def test_anomaly_scores_find_planted_readings_within_the_fixed_limits(spark):
 
 def test_flags_are_held_against_each_events_latest_inspection(spark):
     scores = [("a", True, "LOAD"), ("b", True, "TARE"), ("c", False, "LOAD"), ("d", False, None), ("e", True, "LOAD")]
-    findings = [(1, "a", "SOUND"), (2, "a", "LOAD"), (3, "b", "LOAD"), (4, "c", "SOUND"), (5, "d", None), (6, "x", "TARE")]
+    findings = list(zip(range(6), "aabcdx", ["SOUND", "LOAD", "LOAD", "SOUND", None, "TARE"]))
     report = anomalies.against_inspections(
         spark.createDataFrame(scores, "event_id string, is_unusual boolean, leading_signal string"),
         spark.createDataFrame(findings, "inspection_id long, event_id string, finding string"),

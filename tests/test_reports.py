@@ -206,9 +206,7 @@ def test_repeated_ids_are_split_into_rows_deliveries_and_variants(report):
 
 def test_history_intervals_are_held_against_the_furthest_earlier_end(report):
     hours = {"long": (1, 5), "inside": (2, 3), "too": (4, 5), "adjacent": (5, 6), "empty": (6, 6), "late": (7, None)}
-    versions = [
-        (name, "scale", None, "OK", utc(f"0{start}:00"), end and utc(f"0{end}:00")) for name, (start, end) in hours.items()
-    ]
+    versions = [(name, "scale", None, "OK", *(at and utc(f"0{at}:00") for at in span)) for name, span in hours.items()]
     problems = rows(report("check_history_intervals", device_versions=versions), "scd_id", "problem")
     assert problems == [("empty", "EMPTY"), ("inside", "OVERLAP"), ("late", "GAP"), ("too", "OVERLAP")]
 

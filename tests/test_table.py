@@ -158,7 +158,8 @@ def test_any_number_of_scattered_days_is_pruned_to(spark, dated, events):
     dated.append(events(first=1, second=2, third=3, timeless=None))
     every_other_day = spark.range(-1500, 1500).selectExpr("date_add(DATE '2024-01-01', int(2 * nullif(id, 99)))")
     with unreadable(files_of(dated, "day=2024-01-02")):
-        assert_same(dated.read(dated.in_periods(every_other_day.toDF("day"))), events(first=1, third=3, timeless=None))
+        found = dated.read(partitions=dated.periods_of(every_other_day.toDF("day")))
+        assert_same(found, events(first=1, third=3, timeless=None))
 
 
 def test_dated_table_can_be_read_by_day(spark, lake):
