@@ -26,7 +26,7 @@ from scalehouse.llm.tokenizing import ID_TYPE
 
 # The split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 16 << 20
 
 _BYTES_PER_SENT_WORD = 24
 _WORDS_AT_ONCE = 1 << 17

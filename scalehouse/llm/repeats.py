@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import mix, runs
 from scalehouse.llm.exchange import CHUNK_ROWS, PARCELS, Exchange
-from scalehouse.llm.tasks import Columns, Work, columns_of, in_chunks, map_batches, take
+from scalehouse.llm.tasks import Columns, Work, columns_of, in_chunks, map_batches, release_memory, take
 from scalehouse.runtime import checkpointed
 
 MAX_TABLE_KEYS = 1 << 20
@@ -40,7 +40,9 @@ class FrequentKeys:
         levels = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
         totals = accumulate(keys for _, keys in levels)
         too_low = next((low for (low, _), total in zip(levels, totals) if total > MAX_TABLE_KEYS), -1)
-        return cls(counts.sparkSession.sparkContext.broadcast(columns_of(counts.filter(level > too_low).toArrow())))
+        table = counts.sparkSession.sparkContext.broadcast(columns_of(counts.filter(level > too_low).toArrow()))
+        release_memory()
+        return cls(table)
 
     @cached_property
     def _index(self) -> pd.Index:

@@ -5,10 +5,11 @@ In the strings that it gets, each malformed byte sequence has become U+FFFD.
 """
 
 import io
+import pickle
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -22,9 +23,13 @@ from scalehouse.llm.texts import BLOCK_BYTES, Texts, blocks_of
 from scalehouse.runtime import scratch_folder
 from scalehouse.sources.files import Storage
 
+Model = TypeVar("Model")
 Columns = dict[str, Any]
 Work = Callable[[Iterator[Columns]], Iterable[Columns]]
 
+BATCH_BYTES = 12 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED = WeakSet()
 
 
@@ -71,13 +76,13 @@ def text_blocks(batches: Iterable[Columns], block_bytes: int = BLOCK_BYTES) -> I
 
 def map_batches(rows: DataFrame, work: Work, schema: str) -> DataFrame:
     """Apply ``work`` to the stream of batches of each partition."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(_on_arrow(work, schema), schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Work, schema: str) -> DataFrame:
     """Apply ``work`` to the stream of batches of each group."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(_on_arrow(work, schema), schema)
 
 
@@ -85,7 +90,7 @@ def block_function(
     spark: SparkSession, work: Callable[..., Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
     """A Spark function that gives a struct for each row. ``work`` gets Arrow columns, cut by the size of the first."""
-    _supply_library(spark)
+    _prepare(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -93,19 +98,40 @@ def block_function(
         columns = [_well_formed(column) for column in given]
         parts = (work(*(column[block] for column in columns)) for block in blocks_of(columns[0], block_bytes))
         results = [pa.record_batch(part, schema=fields).to_struct_array() for part in parts]
-        _release_memory()
+        release_memory()
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
     return F.arrow_udf(apply, struct)
 
 
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a model on a bounded ``sample`` in one task, so that the submitting process needs no memory for it."""
+    _prepare(sample.sparkSession)
+    fields = to_arrow_schema(sample.schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches((pa.record_batch(columns_of(batch), schema=fields) for batch in batches), fields)
+        yield pa.record_batch({"model": [pickle.dumps(fit(table))]})
+        release_memory()
+
+    fitted = sample.repartition(1).mapInArrow(apply, "model binary").collect()
+    # Spark runs no task for an empty sample.
+    return pickle.loads(fitted[0].model) if fitted else fit(fields.empty_table())
+
+
+def release_memory() -> None:
+    """Hand freed memory back, since Spark keeps idle Python processes beside the busy ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _on_arrow(work: Work, schema: str) -> Callable:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(map(columns_of, batches)):
             yield pa.record_batch(result, schema=fields)
-        _release_memory()
+        release_memory()
 
     return apply
 
@@ -120,10 +146,11 @@ def _well_formed(column: pa.Array) -> pa.Array:
     return column
 
 
-def _release_memory() -> None:
-    """Hand freed memory back, since Spark keeps idle Python processes beside the busy ones."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python smaller batches than Spark would: each is held several times."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
 
 
 def _supply_library(spark: SparkSession) -> None:

@@ -2,7 +2,8 @@
 
 import json
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -41,10 +42,10 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: s
     No special tokens are added, and their strings in a text are ordinary text. Only the submitting machine needs
     the file.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets = _encoder(definition).encode(texts.fill_null(""))
+        ids, offsets = vocabulary.value.encoder.encode(texts.fill_null(""))
         ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
         return {"ids": to_binary(ended, offsets + np.arange(len(offsets)))}
 
@@ -107,11 +108,17 @@ class _WordEncoder(_TextEncoder):
         return to_binary(ids.astype(self.id_type), id_offsets).cast(pa.binary())
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _TextEncoder:
-    """One encoder for each Python process, whose words outlive a task. It keeps to the task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return (_WordEncoder if _is_plain_byte_level(json.loads(definition)) else _TextEncoder)(definition)
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The content of a tokenizer file. As a broadcast value, its encoder lasts from task to task of one job."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> _TextEncoder:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return (_WordEncoder if _is_plain_byte_level(json.loads(self.definition)) else _TextEncoder)(self.definition)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

@@ -8,21 +8,21 @@ bear a cue, a feature that clean documents all but never show, are taken as the
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import chains, mix, offsets_of, owners_of, ranges, runs, to_binary, to_spans
 from scalehouse.llm.corpus import with_fields
 from scalehouse.llm.crf import Crf
 from scalehouse.llm.fitting import calibrated, fit_calibration
-from scalehouse.llm.tasks import Columns, block_function
+from scalehouse.llm.tasks import Columns, block_function, fit_in_task
 from scalehouse.llm.texts import Texts, Words, blocks_of, window_hashes
 from scalehouse.operators.dedup import keep_first
 from scalehouse.runtime import checkpointed
@@ -105,21 +105,7 @@ def train_toxicity_model(
     Null labels, ids and texts are left out, and an id with both labels is toxic. Without examples of both classes
     nothing is learned, and every text scores 0.5 or less.
     """
-    sample = _without_copies(_sample(docs, labels, max_documents, max_bytes))
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(0, np.int64), Crf(np.zeros(0), -10.0, 0.0), np.zeros(STRONGEST_WORDS + 1))
-
-    tokens = _tokenise_all(texts)
-    word_labels = _marked_words(sample) if "toxic_spans" in sample.column_names else _cued_words(tokens, toxic)
-    keys = np.setdiff1d(tokens.features[np.unique(tokens.words[word_labels])], [0])
-    features = _numbered(tokens.features, pd.Index(keys))
-    chosen, first = _snippets(tokens, word_labels, max_tokens)
-    field = Crf.fit(features, len(keys), tokens.words[chosen], first, word_labels[chosen])
-
-    model = ToxicityModel(keys, field, np.zeros(STRONGEST_WORDS + 1))
-    evidence = np.concatenate([model.evidence(texts[block]) for block in blocks_of(texts)])
-    return replace(model, calibration=fit_calibration(evidence, toxic))
+    return fit_in_task(_sample(docs, labels, max_documents, max_bytes), partial(_fitted, max_tokens=max_tokens))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -172,22 +158,42 @@ def _strongest(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return highest
 
 
-# The training sample
+# Training
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     known = labels.filter(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
     known = known.select("doc_id", "toxic", *{"toxic_spans"}.intersection(labels.columns))
     known = keep_first(known, ["doc_id"], [F.desc("toxic")])
-    lot = [F.xxhash64("doc_id"), "doc_id"]
-    clean, toxic = (known.filter(F.col("toxic") == label).orderBy(*lot).limit(max_documents) for label in (0, 1))
-
-    texts = docs.filter(F.isnotnull("text")).select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    lot, size = F.xxhash64("doc_id"), F.octet_length("text")
+    clean, toxic = (known.filter(F.col("toxic") == label).orderBy(lot).limit(max_documents) for label in (0, 1))
+    texts = docs.select("doc_id", "text").filter(size <= max_bytes).join(F.broadcast(clean.union(toxic)), "doc_id")
     drawn = checkpointed(keep_first(texts, ["doc_id"], ["text"]))
-    sizes = drawn.select("doc_id", "toxic", F.octet_length("text").alias("size")).filter(F.col("size") <= max_bytes)
-    so_far = sizes.withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy(*lot)))
-    within = F.broadcast(so_far.filter(F.col("so_far") <= max_bytes).select("doc_id"))
-    return drawn.join(within, "doc_id").toArrow().sort_by("doc_id")
+
+    totals, last_lots = [0, 0], [None, None]
+    for drawn_lot, label, n_bytes in sorted(drawn.select(lot, "toxic", size).collect()):
+        totals[label] += n_bytes
+        if totals[label] <= max_bytes:
+            last_lots[label] = drawn_lot
+    return drawn.filter(lot <= F.when(F.col("toxic") == 0, last_lots[0]).otherwise(last_lots[1]))
+
+
+def _fitted(sample: pa.Table, max_tokens: int) -> ToxicityModel:
+    sample = _without_copies(sample.sort_by("doc_id"))
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(np.zeros(0, np.int64), Crf(np.zeros(0), -10.0, 0.0), np.zeros(STRONGEST_WORDS + 1))
+
+    tokens = _tokenise_all(texts)
+    word_labels = _marked_words(sample) if "toxic_spans" in sample.column_names else _cued_words(tokens, toxic)
+    keys = np.setdiff1d(tokens.features[np.unique(tokens.words[word_labels])], [0])
+    features = _numbered(tokens.features, pd.Index(keys))
+    chosen, first = _snippets(tokens, word_labels, max_tokens)
+    field = Crf.fit(features, len(keys), tokens.words[chosen], first, word_labels[chosen])
+
+    model = ToxicityModel(keys, field, np.zeros(STRONGEST_WORDS + 1))
+    evidence = np.concatenate([model.evidence(texts[block]) for block in blocks_of(texts)])
+    return replace(model, calibration=fit_calibration(evidence, toxic))
 
 
 def _without_copies(sample: pa.Table) -> pa.Table:

@@ -50,7 +50,7 @@ def test_ids_are_those_of_the_library(spark, name):
 def test_ids_stay_right_when_remembered_words_are_forgotten(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 500)
     with open(tokenizer_file(TOKENIZER), encoding="utf-8") as definition:
-        encoder = tokenizing._encoder(definition.read())
+        encoder = tokenizing._Vocabulary(definition.read()).encoder
     rows = numbered(jumbles(500))
     for (_, text), (_, expected) in zip(rows, library_ids(rows, 0)):
         assert encoder.encode(pa.array([text]))[0].tolist() == expected[:-1]
