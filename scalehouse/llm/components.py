@@ -6,7 +6,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.llm.exchange import CHUNK_ROWS
 from scalehouse.llm.tasks import Columns, in_chunks, map_batches
 from scalehouse.operators.joins import lookup
 from scalehouse.runtime import checkpointed
@@ -32,7 +31,7 @@ def _directed(links: DataFrame) -> DataFrame:
 
 def _local_stars(batches: Iterator[Columns]) -> Iterator[Columns]:
     """Turn what each chunk of edges connects by itself into stars, which saves steps."""
-    for edges in in_chunks(batches, CHUNK_ROWS):
+    for edges in in_chunks(batches):
         ids, ends = np.unique([edges["node"], edges["root"]], return_inverse=True)
         parents = np.arange(len(ids))
         while not np.array_equal(*(roots := parents[ends.reshape(2, -1)])):

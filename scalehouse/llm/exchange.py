@@ -20,7 +20,6 @@ from scalehouse.llm.tasks import Columns, columns_of, in_chunks, map_groups, tak
 
 PARCELS = "bucket long, parcel binary"
 BUCKET_ROWS = 1_000_000
-CHUNK_ROWS = 1_000_000
 MAX_FAN_OUT = 512
 
 
@@ -70,7 +69,7 @@ class Exchange:
         """Inside a task: the rows of ``PARCELS`` that carry these records."""
         width = self.fan_out ** (self.hops - hop)
         lane = TaskContext.get().partitionId() % width
-        for chunk in in_chunks(records, CHUNK_ROWS):
+        for chunk in in_chunks(records):
             targets = (((self.route(chunk) >> 32) & 0xFFFFFFFF) * self.buckets >> 32) // width
             order = np.argsort((targets - targets.min()).astype(np.uint16), kind="stable")
             table, offsets = pa.table(take(chunk, order)), runs(targets[order])

@@ -15,12 +15,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import mix, offsets_of, owners_of, ranges, runs, slices_within, sums_of, to_lists
 from scalehouse.llm.corpus import has_id, id_and_text, one_per_id, stored, text_bytes, with_facts
-from scalehouse.llm.exchange import CHUNK_ROWS, PARCELS, Exchange
+from scalehouse.llm.exchange import PARCELS, Exchange
 from scalehouse.llm.repeats import FrequentKeys, common_keys
 from scalehouse.llm.tasks import Columns, block_function, in_chunks, map_batches, take, text_blocks
 from scalehouse.llm.texts import Texts
@@ -67,7 +67,12 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     kept = lines.select(*_LINE).join(broadcast_if_small(matched), _LINE, "left_anti")
     keep = block_function(docs.sparkSession, _keep_lines, "text string, removed_lines array<int>, emptied boolean")
     by_document = kept.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    return with_facts(docs, by_document, lambda row: keep("text", row["lines"], has_id()))
+
+    def cleaned(row: Column) -> Column:
+        result = keep("text", row["lines"], has_id())
+        return result.withField("text", F.coalesce(result["text"], "text"))
+
+    return with_facts(docs, by_document, cleaned)
 
 
 # Lines as ordered sets
@@ -83,7 +88,7 @@ def _word_counts(texts: DataFrame, n_bytes: int) -> FrequentKeys:
             yield {"key": block.lower().hashes(words.starts, words.ends)}
 
     def counted(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for chunk in in_chunks(hashed_words(batches), 3 * CHUNK_ROWS):
+        for chunk in in_chunks(hashed_words(batches)):
             keys, counts = np.unique(chunk["key"], return_counts=True)
             yield {"key": keys, "count": counts}
 
@@ -277,13 +282,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _keep_lines(texts: pa.Array, kept: pa.Array, compared: pa.Array) -> Columns:
-    """Of each compared text, the lines that are listed as kept or have no words."""
+    """Of each compared text, the lines that are listed as kept or have no words; null if those are all."""
     results: Columns = {"text": [], "removed_lines": [], "emptied": []}
     for text, listed, takes_part in zip(texts.cast(pa.binary()).to_pylist(), kept.to_pylist(), compared.to_pylist()):
         lines, listed = (text or b"").split(b"\n"), set(listed or ())
         stays = [not takes_part or number in listed or not line.strip() for number, line in enumerate(lines)]
         removed = [number for number, stay in enumerate(stays) if not stay]
-        results["text"].append(b"\n".join(line for line, stay in zip(lines, stays) if stay) if removed else text)
+        results["text"].append(b"\n".join(line for line, stay in zip(lines, stays) if stay) if removed else None)
         results["removed_lines"].append(removed)
         results["emptied"].append(bool(removed) and not listed)
     return results

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.llm.arrays import mix, runs
-from scalehouse.llm.exchange import CHUNK_ROWS, PARCELS, Exchange
+from scalehouse.llm.exchange import PARCELS, Exchange
 from scalehouse.llm.tasks import Columns, Work, columns_of, in_chunks, map_batches, release_memory, take
 from scalehouse.runtime import checkpointed
 
@@ -67,7 +67,7 @@ def common_keys(rows: DataFrame, extract: Work, label: Label = no_label) -> Freq
     """The keys that are frequent in some chunk of the extracted entries, with their count and least label there."""
 
     def summarise(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for chunk in in_chunks(extract(batches), CHUNK_ROWS):
+        for chunk in in_chunks(extract(batches)):
             entries, offsets = _repeated(chunk, COMMON_IN_CHUNK)
             least = np.minimum.reduceat(label(entries), offsets[:-1])
             yield {"key": entries["key"][offsets[:-1]], "count": np.diff(offsets), "label": least}

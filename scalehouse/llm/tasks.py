@@ -28,6 +28,7 @@ Columns = dict[str, Any]
 Work = Callable[[Iterator[Columns]], Iterable[Columns]]
 
 BATCH_BYTES = 12 << 20
+CHUNK_BYTES = 20 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUPPLIED = WeakSet()
@@ -54,16 +55,16 @@ def stacked(parts: Iterable[Columns]) -> Columns:
     return columns_of(pa.concat_tables(map(pa.table, parts)))
 
 
-def in_chunks(parts: Iterable[Columns], rows: int) -> Iterator[Columns]:
-    """Small parts put together until they have so many ``rows``. No chunk is empty."""
-    waiting, count = [], 0
+def in_chunks(parts: Iterable[Columns]) -> Iterator[Columns]:
+    """Small parts put together until they fill ``CHUNK_BYTES``. No chunk is empty."""
+    waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        count += len(next(iter(part.values())))
-        if count >= rows:
-            chunk, waiting, count = stacked(waiting), [], 0
+        size += sum(column.nbytes for column in part.values() if len(column))
+        if size >= CHUNK_BYTES:
+            chunk, waiting, size = stacked(waiting), [], 0
             yield chunk
-    if count:
+    if size:
         yield stacked(waiting)
 
 
@@ -98,7 +99,6 @@ def block_function(
         columns = [_well_formed(column) for column in given]
         parts = (work(*(column[block] for column in columns)) for block in blocks_of(columns[0], block_bytes))
         results = [pa.record_batch(part, schema=fields).to_struct_array() for part in parts]
-        release_memory()
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
     return F.arrow_udf(apply, struct)
@@ -120,7 +120,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
 
 
 def release_memory() -> None:
-    """Hand freed memory back, since Spark keeps idle Python processes beside the busy ones."""
+    """Hand freed memory back after a peak that will not recur. Between tasks, getting it again would cost more."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -131,7 +131,7 @@ def _on_arrow(work: Work, schema: str) -> Callable:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in work(map(columns_of, batches)):
             yield pa.record_batch(result, schema=fields)
-        release_memory()
+        pa.default_memory_pool().release_unused()
 
     return apply
 
