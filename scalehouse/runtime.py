@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default encoding of instants has no statistics, so time filters could not skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing the site folders of one period takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One refresh generates more classes than the default cache holds, so each would be compiled every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression is most of the time it takes to build a plan.

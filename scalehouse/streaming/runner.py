@@ -59,6 +59,8 @@ def stateful(handle: Handler) -> Handler:
     def handle_once(batch: DataFrame, origin: Origin) -> None:
         with cached(batch):
             batch.count()
-            handle(batch, origin)
+            # Spark turns adaptive execution off for the stream, but writes need it to gather rows into few files.
+            with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                handle(batch, origin)
 
     return handle_once

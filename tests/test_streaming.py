@@ -230,6 +230,11 @@ def test_displacement_survives_a_stop_after_any_of_its_writes(lake, monkeypatch,
     assert rows(exact.throughput_table(lake).read(), "site_id", "reading_count") == [("SITE_A", 2), ("SITE_B", 1)]
 
 
+def test_micro_batch_adds_one_file_to_a_small_partition(lake):
+    stream(lake, ingest.start_silver, [reading(f"e{number}") for number in range(50)])
+    assert len(files_of(lake.silver)) == 1
+
+
 def test_backlog_is_worked_off_in_bounded_batches(spark, lake, awkward_dir, tmp_path):
     read_input(spark, awkward_dir, "weigh_log").repartition(3).write.parquet(str(tmp_path / "log"))
     log = stream_log_folder(spark, str(tmp_path / "log"), {"maxBytesPerTrigger": "1"})
