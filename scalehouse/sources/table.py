@@ -4,6 +4,7 @@ Every write first puts its rows aside, in a work folder next to the table, and t
 with them. Only after that is the table touched: appended files are moved in, and replaced partitions are written
 with Spark's overwrite modes. Both can be repeated, so the table's next writer finishes what a stop interrupted.
 
+Only a folder that began as this table is ever written to, so a wrong path cannot cost anyone their files.
 A table has one writer at a time. There are no snapshots: a reader may see a write half done, and a DataFrame that
 was made before a partition was replaced has to be made again.
 """
@@ -171,6 +172,8 @@ class Table:
         return rows.selectExpr(*own).withColumns(derived)
 
     def _write(self, rows: DataFrame, origins: Sequence[Origin | None], **plan) -> None:
+        if not self._storage.exists(self._work) and self._storage.names(self.path):
+            raise FileExistsError(f"{self.path} holds files that were not written as this table.")
         with self._storage.new_folder_in(f"{self._work}/writes", keep_if="pending.json") as folder:
             if plan["mode"] != "append":
                 rows.write.parquet(f"{folder}/rows")

@@ -52,6 +52,14 @@ def test_unwritten_table_is_empty(table):
     assert (table.is_written(), table.read().dtypes, rows(table.read())) == (False, list(PAIR.items()), [])
 
 
+def test_folder_with_other_files_is_never_written_to(table, pairs):
+    pairs(("theirs", 1)).write.parquet(table.path)
+    for write in (table.append, table.replace):
+        with pytest.raises(FileExistsError):
+            write(pairs(("a", 2)))
+    assert_holds(table, pairs(("theirs", 1)))
+
+
 def test_repeated_origin_is_skipped_per_source(table, pairs):
     for origin in (Origin("a", 0), Origin("a", 0), Origin("b_2", 0), Origin("a", 1), Origin("a", 0)):
         table.append(pairs((origin.source, origin.position)), origin)
