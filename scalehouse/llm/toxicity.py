@@ -64,7 +64,7 @@ class ToxicityModel:
     crf: Crf
     calibration: np.ndarray
 
-    def judge(self, column: pa.Array) -> Columns:
+    def score(self, column: pa.Array) -> Columns:
         """The score and the spans of each text."""
         texts = Texts.of(column)
         places, marginals = self._marginals(texts)
@@ -114,7 +114,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at, all of it, and clean text around toxic words does not lower the score. A null or
     wordless text gets the score of one with nothing toxic. Every row is scored by itself, whatever its id.
     """
-    return with_fields(docs, block_function(docs.sparkSession, model.judge, _RESULT)("text"))
+    return with_fields(docs, block_function(docs.sparkSession, model.score, _RESULT)("text"))
 
 
 # Words and their features
