@@ -174,7 +174,9 @@ def _probe_lists(postings: Columns, percent: int) -> Iterator[Columns]:
         return postings["list"].astype(np.int64) << 32 | np.minimum(size, 0x7FFFFF) << 8 | np.minimum(position, 0xFF)
 
     postings = take(postings, np.argsort(place(postings["size"], postings["position"])))
-    doc_ids, numbers, low, high = (postings[name] for name in ("doc_id", "line", "low_bits", "high_bits"))
+    doc_ids, numbers = postings["doc_id"], postings["line"]
+    # NumPy counts the bits of a signed integer's absolute value.
+    low, high = postings["low_bits"].view(np.uint64), postings["high_bits"].view(np.uint64)
     sizes, places = postings["size"].astype(np.int64), place(postings["size"], postings["position"])
     # The largest line that can be similar if this is the first word that the two share.
     reach = (sizes - postings["position"]) * (100 + percent) // percent - sizes

@@ -20,7 +20,10 @@ def assert_as_brute_force(found, rows, percent):
 
 def test_later_lines_go_also_on_the_threshold_and_with_odd_ids(spark):
     chain = ["a b c d", "D c b a e\nx y z\n\nx y z w\nX Y Z", "a b c d e f"]
-    rows = numbered(chain + family_texts(seed=4))
+    rng = random.Random(4)
+    originals = [prose(rng, 30, 10**6) for _ in range(200)]
+    with_one_match = [" ".join(words) + "\n" + " ".join(edited(rng, words, 6)) for words in originals]
+    rows = numbered(chain + with_one_match + family_texts(seed=4))
     found = by_id(remove_similar_lines(documents(spark, with_odd_ids(rows))))
     assert [found[doc_id]["text"] for doc_id, _ in rows[:3]] == ["a b c d", "x y z\n\nx y z w", ""]
     assert found.pop(None)["removed_lines"] == []
