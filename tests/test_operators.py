@@ -15,7 +15,7 @@ from scalehouse.operators.ordering import Ordered, number_rows
 from scalehouse.operators.sessions import merge_sessions
 from scalehouse.runtime import setting
 from scalehouse.schemas import SITE_KEYS
-from tests.building import frame, utc
+from tests.building import files_of, frame, utc
 from tests.comparing import assert_rows_equal, assert_same, rows
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -75,9 +75,10 @@ def test_new_members_are_numbered_in_code_point_order_after_the_given(spark, lak
     given, table = [(2, "old"), (7, "unused")], lake.table("keys", SITE_KEYS)
     table.append(frame(spark, given, SITE_KEYS))
     for _ in range(2):
+        before = files_of(table)
         extend_keys(table, members)
     assert rows(table.read()) == [*given, (8, "B"), (9, "b"), (10, "Ａ"), (11, "\U0001f9f1"), (12, None)]
-    assert table.version == 2
+    assert files_of(table) == before
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
