@@ -3,16 +3,18 @@
 Four signals say how surprising a reading is, all as the logarithm of how much less likely it is than a
 typical one, so that they can be added:
 
-* ``LOAD``: the net weight, against what this scale usually weighs of this material;
+* ``LOAD``: the net weight, against what this scale usually weighs of this material. Part loads make that range
+  reach down to nothing, so a light load is also held against the lightest that are usual there;
 * ``TARE``: the tare, against this scale's tares in the same week, since tares drift;
 * ``MATERIAL``: how rare the material is on this scale;
-* ``TIMING``: how rarely this scale works at that hour of the day.
+* ``TIMING``: how rarely this scale works at that hour of the day, and on that kind of day.
 
 Weights are described by quantiles, which the anomalies themselves hardly move.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +25,15 @@ from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.joins import lookup
 from scalehouse.runtime import checkpointed
 
-# Above what surprise each signal flags a reading: a weight five standard deviations from the usual, and a material
-# or an hour that is a fortieth as common as the scale's commonest. No count could ever reach the limit for weights.
-UNUSUAL_SURPRISE = {"LOAD": 12.5, "TARE": 12.5, "MATERIAL": math.log(40), "TIMING": math.log(40)}
+# Above what surprise each signal flags a reading: a weight five standard deviations from the usual, a material that
+# is a fortieth as common as the scale's commonest, and a time of the week with a fifteenth of its peak traffic.
+UNUSUAL_SURPRISE = {"LOAD": 12.5, "TARE": 12.5, "MATERIAL": math.log(40), "TIMING": math.log(15)}
 # Fewer readings than this are no habit.
 MIN_HISTORY = 20
+# A scale with fewer readings than this is taken to have the fleet's lightest loads.
+MIN_TAIL_HISTORY = 500
+# Readings come in runs, so a scale's own hours are patchy. The fleet's pattern counts as so many more readings.
+BORROWED_READINGS = 5_000
 
 # The middle 80% of a normal distribution span this many standard deviations.
 _DECILE_RANGE_SIGMAS = 2.563
@@ -37,6 +43,8 @@ _MIN_SPREAD_KG = 0.1
 # Quantiles are taken over weights in steps of 0.2%. A group then has under 5000 values to count, and unlike
 # a sketch's, the result does not depend on how the rows are partitioned.
 _LOG_STEP = 0.002
+# The light end of the loads is described by the log-normal distribution that has these two quantiles.
+_TAIL_QUANTILES = [0.02, 0.1]
 
 
 def anomaly_scores(staging: DataFrame, limits: Mapping[str, float] = UNUSUAL_SURPRISE) -> DataFrame:
@@ -55,24 +63,35 @@ def anomaly_scores(staging: DataFrame, limits: Mapping[str, float] = UNUSUAL_SUR
             F.col("tare_weight_kg").cast("double").alias("tare"),
             (F.col("gross_weight_kg") > F.nullifzero(device_capacity(F.col("device_id")))).alias("over_capacity"),
         )
-    ).withColumns({"week": F.trunc("event_ts", "week"), "hour": F.hour("event_ts")})
+    ).withColumns(
+        {"week": F.trunc("event_ts", "week"), "hour": F.hour("event_ts"), "weekend": F.weekday("event_ts") >= 5}
+    )
+
+    by_material = ["device_id", "material_code"]
+    scored = lookup(readings, _spread(readings, by_material, load="material_load"), by_material)
+    scored = scored.withColumn("fill", _log_steps("load") - _log_steps("material_load_high"))
+    tail = F.percentile("fill", _TAIL_QUANTILES).alias("tail")
+    own_tails = scored.groupBy("device_id").agg(F.when(F.count("fill") >= MIN_TAIL_HISTORY, tail).alias("tail"))
+    fleet_tail = F.lit(scored.agg(tail).first()[0]).cast("array<double>")
 
     habits = [
-        (_spread(readings, ["device_id", "material_code"], load="material_load"), ["device_id", "material_code"]),
+        (own_tails, ["device_id"]),
         (_spread(readings, ["device_id", "week"], tare="week_tare"), ["device_id", "week"]),
         (_spread(readings, ["device_id"], load="device_load", tare="device_tare"), ["device_id"]),
-        (_rarity(readings, "material_code", "material_surprise"), ["device_id", "material_code"]),
-        (_rarity(readings, "hour", "timing_surprise"), ["device_id", "hour"]),
+        (_rarity(readings, "material_code", "material_surprise"), by_material),
+        (_idleness(readings, "hour", dict.fromkeys(range(24), 1)), ["device_id", "hour"]),
+        (_idleness(readings, "weekend", {False: 5, True: 2}), ["device_id", "weekend"]),
     ]
-    scored = readings
     for habit, keys in habits:
         scored = lookup(scored, habit, keys)
 
     surprises = {
-        "load_surprise": _weight_surprise("load", "material_load", "device_load"),
+        "load_surprise": F.greatest(
+            _weight_surprise("load", "material_load", "device_load"), _light_surprise(F.coalesce("tail", fleet_tail))
+        ),
         "tare_surprise": _weight_surprise("tare", "week_tare", "device_tare"),
         "material_surprise": F.zeroifnull("material_surprise"),
-        "timing_surprise": F.zeroifnull("timing_surprise"),
+        "timing_surprise": F.zeroifnull(F.col("hour_idleness") + F.col("weekend_idleness")),
     }
     of_limit = {signal: F.col(f"{signal.lower()}_surprise") / limit for signal, limit in limits.items()}
     score, strongest = sum(map(F.col, surprises)), F.greatest(F.lit(0.0), *of_limit.values())
@@ -109,15 +128,20 @@ def against_inspections(scores: DataFrame, inspections: DataFrame) -> DataFrame:
     )
 
 
+def _log_steps(weight: str) -> Column:
+    return F.rint(F.log1p(weight) / _LOG_STEP).cast("int")
+
+
 def _spread(readings: DataFrame, keys: Sequence[str], **habits: str) -> DataFrame:
-    """Per group with enough history, the median and a robust standard deviation of each named weight."""
+    """Per group with enough history, the median, top decile and a robust standard deviation of each weight."""
     measures = []
     for weight, habit in habits.items():
-        steps = F.percentile(F.rint(F.log1p(weight) / _LOG_STEP).cast("int"), [0.1, 0.5, 0.9])
+        steps = F.percentile(_log_steps(weight), [0.1, 0.5, 0.9])
         deciles = [F.expm1(steps[index] * _LOG_STEP) for index in range(3)]
         sigma = (deciles[2] - deciles[0]) / _DECILE_RANGE_SIGMAS
         floor = F.greatest(deciles[1] * _MIN_RELATIVE_SPREAD, F.lit(_MIN_SPREAD_KG))
-        measures += [deciles[1].alias(f"{habit}_median"), F.greatest(sigma, floor).alias(f"{habit}_sigma")]
+        figures = {"median": deciles[1], "high": deciles[2], "sigma": F.greatest(sigma, floor)}
+        measures += [figure.alias(f"{habit}_{name}") for name, figure in figures.items()]
     groups = readings.groupBy(*keys).agg(F.count("*").alias("history"), *measures)
     return groups.filter(F.col("history") >= MIN_HISTORY).drop("history")
 
@@ -128,8 +152,35 @@ def _weight_surprise(weight: str, *habits: str) -> Column:
     return F.zeroifnull(F.pow(F.coalesce(*scores), 2) / 2)
 
 
+def _light_surprise(tail: Column) -> Column:
+    """Half the squared standard score of a ``fill`` below both quantiles of the ``tail``; else null."""
+    lower_score, upper_score = map(NormalDist().inv_cdf, _TAIL_QUANTILES)
+    sigma = F.greatest((tail[1] - tail[0]) / (upper_score - lower_score), F.lit(_MIN_RELATIVE_SPREAD / _LOG_STEP))
+    shortfall = tail[0] - F.col("fill")
+    return F.when(shortfall > 0, F.pow(shortfall / sigma - lower_score, 2) / 2)
+
+
 def _rarity(readings: DataFrame, value: str, name: str) -> DataFrame:
     """Per scale and value, the logarithm of how much more often the scale's commonest value occurs."""
     counts = readings.filter(F.isnotnull(value)).groupBy("device_id", value).count()
     commonest = counts.groupBy("device_id").agg(F.max("count").alias("most"))
     return counts.join(commonest, "device_id").select("device_id", value, F.expr("ln(most / count)").alias(name))
+
+
+def _idleness(readings: DataFrame, slot: str, lengths: Mapping[int, int]) -> DataFrame:
+    """Per scale and calendar slot, the logarithm of how much busier the scale's busiest slot is for its length."""
+    counts = checkpointed(readings.filter(F.isnotnull(slot)).groupBy("device_id", slot).count())
+    fleet = dict(counts.groupBy(slot).agg(F.sum("count")).collect())
+    per_reading = BORROWED_READINGS / max(sum(fleet.values()), 1)
+
+    def rate(value: int) -> Column:
+        own = F.sum(F.when(F.col(slot) == value, F.col("count")).otherwise(0))
+        return (own + per_reading * fleet.get(value, 0)) / lengths[value]
+
+    rates = F.map_from_arrays(F.lit(list(lengths)), F.array(*map(rate, lengths)))
+    return (
+        counts.groupBy("device_id")
+        .agg(rates.alias("rates"))
+        .select("device_id", F.array_max(F.map_values("rates")).alias("peak"), F.explode("rates").alias(slot, "rate"))
+        .select("device_id", slot, F.ln(F.try_divide("peak", "rate")).alias(f"{slot}_idleness"))
+    )

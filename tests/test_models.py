@@ -133,6 +133,43 @@ def test_anomaly_scores_find_planted_readings_within_the_fixed_limits(spark):
     assert {name for name, row in scores.items() if row["missed_by_limits"]} == signals
 
 
+def test_anomaly_scores_find_light_loads_among_part_loads_and_idle_times_of_the_week(spark):
+    rng = random.Random(7)
+    monday = utc("00:00:00") - timedelta(days=utc("00:00:00").weekday())
+
+    def weighing(event_id, kg, day=1, hour=10, **changes):
+        time = monday + timedelta(days=day, hours=hour)
+        return reading(event_id, time, kg, gross_weight=kg + 200, tare_weight=200.0) | changes
+
+    def usual(number, **changes):
+        day = rng.choices(range(7), [3] * 5 + [1] * 2)[0]
+        hour = rng.choices([2, 10, 11], [day < 5, 7, 7])[0]
+        kg = round(rng.choice([1000, 2000, 3000, 3000]) * rng.gauss(1, 0.03), 2)
+        return weighing(f"usual {number}", kg, day, hour, **changes)
+
+    readings = [
+        *(usual(number) for number in range(1500)),
+        *(usual(-number, device_id="quiet") for number in range(1, 40)),
+        weighing("light", 500.0),
+        weighing("light on a quiet scale", 500.0, device_id="quiet"),
+        weighing("weekend night", 3000.0, day=6, hour=2),
+        weighing("weekend night on a quiet scale", 3000.0, day=5, hour=2, device_id="quiet"),
+        weighing("weekday night", 1000.0, day=2, hour=2),
+        weighing("weekend morning", 1000.0, day=6),
+    ]
+    flagged = anomalies.anomaly_scores(staged(spark, readings)).filter("is_unusual")
+    assert dict(rows(flagged, "event_id", "leading_signal")) == {
+        "light": "LOAD",
+        "light on a quiet scale": "LOAD",
+        "weekend night": "TIMING",
+        "weekend night on a quiet scale": "TIMING",
+    }
+
+
+def test_anomaly_scores_of_no_readings(spark):
+    assert anomalies.anomaly_scores(staged(spark, [])).isEmpty()
+
+
 def test_flags_are_held_against_each_events_latest_inspection(spark):
     scores = [("a", True, "LOAD"), ("b", True, "TARE"), ("c", False, "LOAD"), ("d", False, None), ("e", True, "LOAD")]
     findings = list(zip(range(6), "aabcdx", ["SOUND", "LOAD", "LOAD", "SOUND", None, "TARE"]))
