@@ -8,11 +8,14 @@ put together by position. A word is sent once for each block that holds it, howe
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +33,7 @@ BLOCK_BYTES = 16 << 20
 
 _BYTES_PER_SENT_WORD = 24
 _WORDS_AT_ONCE = 1 << 17
+_UNASSIGNED = "\uffff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,10 +71,10 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
 
     The ids are little-endian unsigned 32-bit integers. A null or empty text has none. Every row is encoded by
     itself, also with a null or repeated id. Other columns are ignored, and no rows give no rows. The pattern must
-    not have capturing groups.
+    not have capturing groups. Letters and digits are those that the installed ``tiktoken`` knows.
     """
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    n_words = text_bytes(docs) / _BYTES_PER_SENT_WORD
+    n_words, too_new = text_bytes(docs) / _BYTES_PER_SENT_WORD, _too_new_characters()
     by_word = Exchange.of(n_words, _word_hashes, ascending=("slot",))
     by_block = Exchange.of(n_words, lambda words: mix(words["block"]), ascending=("slot",))
 
@@ -78,7 +82,7 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
         splitter = regex.compile(pattern)
         for batch in batches:
             for some in blocks_of(batch["text"], BLOCK_BYTES):
-                words, layout = _exploded(batch["doc_id"][some], batch["text"][some], splitter)
+                words, layout = _exploded(batch["doc_id"][some], _split(batch["text"][some], splitter, too_new))
                 yield {"bucket": words["block"][:1], "parcel": [layout]}
                 yield from by_word.parcels([words])
 
@@ -116,9 +120,33 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return with_fields(encoded, block_function(encoded.sparkSession, decode, "decoded binary")("ids"))
 
 
-def _exploded(doc_ids: np.ndarray | pa.Array, texts: pa.Array, splitter: regex.Pattern) -> tuple[Columns, bytes]:
+@cache
+def _too_new_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows, but the Unicode tables of ``tiktoken`` lack."""
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = "".join(regex.findall(f"{pattern}+", everything))
+    probe = tiktoken.Encoding("letters", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    lacking = set(known).difference(bytes(probe.encode_ordinary(known)).decode())
+    points = np.array(sorted(map(ord, lacking | {_UNASSIGNED})))
+    offsets = runs(points - np.arange(len(points)))
+    spans = (f"{chr(points[start])}-{chr(points[end - 1])}" for start, end in zip(offsets, offsets[1:]))
+    return f"[{''.join(spans)}]"
+
+
+def _split(texts: pa.Array, splitter: regex.Pattern, too_new: str) -> Iterator[list[str]]:
+    """The words of each text. Characters of the class ``too_new`` are split as if they were unassigned."""
+    for text, has_new in zip(texts, pc.match_substring_regex(texts, too_new).to_pylist()):
+        text = text.as_py() or ""
+        if has_new:
+            yield [text[slice(*word.span())] for word in splitter.finditer(regex.sub(too_new, _UNASSIGNED, text))]
+        else:
+            yield splitter.findall(text)
+
+
+def _exploded(doc_ids: np.ndarray | pa.Array, texts: Iterator[list[str]]) -> tuple[Columns, bytes]:
     """A block's distinct words with their slots, and its layout: the documents, and the slot at every position."""
-    split = [pa.array(splitter.findall(text.as_py() or ""), pa.string()) for text in texts]
+    split = [pa.array(words, pa.string()) for words in texts]
     # The empty word at the end gives even a block of empty texts something to send and to get back.
     coded = pa.concat_arrays([*split, pa.array([""])]).cast(pa.binary()).dictionary_encode()
     # Frequent words get the low slots, which compress best.

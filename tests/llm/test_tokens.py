@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,13 +93,25 @@ def test_byte_pairs_are_merged_as_by_the_library_and_decode_to_the_text(spark, r
     request.getfixturevalue(bounds)
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = with_odd_ids(numbered(family_texts(seed=10) + jumbles(1000)))
+    recent_letters = [f"a{sign}'s 1{sign}2 ({sign}) {sign}'t" for sign in "\u088f\u0c5c\U00011de0\U000323b0\uffff"]
+    rows = with_odd_ids(numbered(family_texts(seed=10) + jumbles(1000) + recent_letters))
     found = bpe.decode_documents(bpe.encode_documents(documents(spark, rows), ranks), ranks).collect()
     assert Counter((row.doc_id, bytes(row.decoded), *ids_of(row.ids)) for row in found) == Counter(
         (doc_id, (text or "").encode(), *library.encode_ordinary(text or "")) for doc_id, text in rows
     )
 
 
+def test_every_character_is_split_as_by_the_library():
+    ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    signs = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = ["'s".join(signs[start : start + 64]) + "'s" for start in range(0, len(signs), 64)]
+    split = bpe._split(pa.array(texts), regex.compile(bpe.SPLIT_PATTERN), bpe._too_new_characters())
+    for text, words in zip(texts, split, strict=True):
+        ids = [token for word in words for token in bpe.encode_word(word.encode(), ranks)]
+        assert ids == library.encode_ordinary(text)
+
+
 @given(st.lists(st.integers(1, 1000), min_size=2, max_size=7))
 @settings(deadline=None, database=None)
 def test_code_lengths_are_optimal_with_and_without_a_binding_limit(counts):
