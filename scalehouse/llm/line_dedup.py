@@ -32,6 +32,9 @@ LIST_PART = 1 << 14
 PAIRS_AT_ONCE = 1 << 17
 
 _BYTES_PER_COUNTED_WORD = 32
+# The arrays of a block of this size stay in the processor's cache.
+_CACHED_BYTES = 1 << 18
+_LEVEL_SLOTS = 1 << 23
 _CONVINCING_PERCENT = 50
 _PATIENT_STRIDE = 128
 _LINE = ["doc_id", "line"]
@@ -83,7 +86,7 @@ def _word_counts(texts: DataFrame, n_bytes: int) -> FrequentKeys:
     exchange = Exchange.of(n_bytes / _BYTES_PER_COUNTED_WORD, lambda counts: counts["key"])
 
     def hashed_words(batches: Iterator[Columns]) -> Iterator[Columns]:
-        for _, block in text_blocks(batches):
+        for _, block in text_blocks(batches, _CACHED_BYTES):
             words = block.words()
             yield {"key": block.lower().hashes(words.starts, words.ends)}
 
@@ -101,22 +104,38 @@ def _word_counts(texts: DataFrame, n_bytes: int) -> FrequentKeys:
     return FrequentKeys.of(exchange.map_buckets(parcels, summed, "key long, count long"))
 
 
+def rarest_first(lines: np.ndarray, levels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The ``hashes`` of words, sorted within their ascending ``lines`` by an 8-bit level and then by the hash."""
+    unsigned = hashes.view(np.uint64)
+    line_bits, place_bits = int(lines.max(initial=1)).bit_length(), len(hashes).bit_length()
+    # Sorting one packed integer is several times as fast, and right unless the bits left out had a tie to break.
+    packed = lines.view(np.uint64) << 64 - line_bits | (levels.astype(np.uint64) << 56 | unsigned >> 8) >> line_bits
+    packed = np.sort(packed >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64))
+    ordered, keys = hashes.take(packed.view(np.int64) & (1 << place_bits) - 1), packed >> place_bits
+    if np.any((keys[1:] == keys[:-1]) & (ordered[1:] != ordered[:-1])):
+        return hashes[np.lexsort((unsigned, levels, lines))]
+    return ordered
+
+
 def _sketches(batches: Iterator[Columns], frequent: FrequentKeys, percent: int) -> Iterator[Columns]:
-    """For each line with words: how many differ, their signature and fingerprint, and the rarest as its prefix."""
-    for doc_ids, texts in text_blocks(batches):
+    """For each line with words: how many differ, their signature and fingerprint, and the rarest as its prefix.
+
+    Counts are looked up as logarithmic levels in a table without keys. A word that shares a slot with a commoner one
+    comes later than it should, but does so in every line, which is all that the filters need.
+    """
+    levels = np.zeros(_LEVEL_SLOTS, np.uint8)
+    listed = frequent.table.value
+    np.maximum.at(levels, listed["key"] & _LEVEL_SLOTS - 1, (4 * np.log2(listed["count"])).astype(np.uint8))
+    for doc_ids, texts in text_blocks(batches, _CACHED_BYTES):
         lines, first_lines = texts.lower().lines()
         words = lines.words()
-        word, distinct = pd.factorize(lines.hashes(words.starts, words.ends))
-        by_hash = np.argsort(distinct)
-        rarest_first = by_hash[np.argsort(frequent.look_up(distinct)["count"][by_hash], kind="stable")]
-        ranks = np.empty_like(rarest_first)
-        ranks[rarest_first] = np.arange(len(ranks))
-
-        members = np.sort(owners_of(words.offsets) << 32 | ranks[word])
-        members = members[runs(members)[:-1]]
-        hashes, offsets = mix(distinct[rarest_first])[members & 0xFFFFFFFF], runs(members >> 32)
+        hashes, numbers = lines.hashes(words.starts, words.ends), owners_of(words.offsets)
+        hashes = rarest_first(numbers, levels.take(hashes & _LEVEL_SLOTS - 1), hashes)
+        members = runs(numbers, hashes)[:-1]
+        hashes, numbers = hashes[members], numbers[members]
+        offsets = runs(numbers)
         heads, sizes = offsets[:-1], np.diff(offsets)
-        numbers = members[heads] >> 32
+        numbers = numbers[heads]
         rows = np.searchsorted(first_lines, numbers, "right") - 1
 
         bits, in_high_half = 1 << (hashes & 63), -(hashes >> 6 & 1)
@@ -285,12 +304,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _keep_lines(texts: pa.Array, kept: pa.Array, compared: pa.Array) -> Columns:
     """Of each compared text, the lines that are listed as kept or have no words; null if those are all."""
-    results: Columns = {"text": [], "removed_lines": [], "emptied": []}
-    for text, listed, takes_part in zip(texts.cast(pa.binary()).to_pylist(), kept.to_pylist(), compared.to_pylist()):
-        lines, listed = (text or b"").split(b"\n"), set(listed or ())
-        stays = [not takes_part or number in listed or not line.strip() for number, line in enumerate(lines)]
-        removed = [number for number, stay in enumerate(stays) if not stay]
-        results["text"].append(b"\n".join(line for line, stay in zip(lines, stays) if stay) if removed else None)
-        results["removed_lines"].append(removed)
-        results["emptied"].append(bool(removed) and not listed)
-    return results
+    numbers, bounds = kept.flatten().to_numpy().tolist(), offsets_of(kept.value_lengths().fill_null(0)).tolist()
+    left, removed, emptied = [None] * len(texts), [[]] * len(texts), [False] * len(texts)
+    for row, (text, takes_part) in enumerate(zip(texts.cast(pa.binary()).to_pylist(), compared.to_pylist())):
+        if not (text and takes_part):
+            continue
+        lines, listed = text.split(b"\n"), numbers[bounds[row] : bounds[row + 1]]
+        if gone := {number for number in set(range(len(lines))).difference(listed) if lines[number].strip()}:
+            left[row] = b"\n".join([line for number, line in enumerate(lines) if number not in gone])
+            removed[row], emptied[row] = sorted(gone), not listed
+    return {"text": left, "removed_lines": removed, "emptied": emptied}

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from scalehouse.llm.line_dedup import remove_similar_lines
+from scalehouse.llm.line_dedup import rarest_first, remove_similar_lines
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, edited, family_texts, numbered, prose, with_odd_ids
 
@@ -38,3 +41,11 @@ def test_lines_too_long_for_their_signature_are_matched_when_all_work_is_divided
     short_lines = ["\n".join(" ".join(prose(rng, rng.randrange(9), 30)) for _ in range(10)) for _ in range(40)]
     rows = numbered(long_lines + short_lines + family_texts(seed=5))
     assert_as_brute_force(by_id(remove_similar_lines(documents(spark, rows), 60)), rows, 60)
+
+
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2**30]), st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1))))
+@settings(deadline=None, database=None)
+def test_words_get_one_order_also_when_their_hashes_barely_differ(words):
+    lines, hashes = np.array(sorted(words, key=lambda word: word[0]), np.int64).reshape(-1, 2).T.copy()
+    expected = sorted(words, key=lambda word: (word[0], 127 * (word[1] % 3), word[1] % 2**64))
+    assert rarest_first(lines, (127 * (hashes % 3)).astype(np.uint8), hashes).tolist() == [key for _, key in expected]
