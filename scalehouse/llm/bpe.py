@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scalehouse.llm.arrays import from_binary, mix, offsets_of, runs, slices_within, to_binary
 from scalehouse.llm.corpus import id_and_text, text_bytes, with_fields
 from scalehouse.llm.exchange import PARCELS, Exchange, pack, unpack
-from scalehouse.llm.tasks import Columns, block_function, columns_of, map_batches, take
+from scalehouse.llm.tasks import Columns, block_function, columns_of, map_batches, release_memory, take
 from scalehouse.llm.texts import Texts, blocks_of
 from scalehouse.llm.tokenizing import ID_TYPE
 
@@ -85,11 +85,13 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str =
                 words, layout = _exploded(batch["doc_id"][some], _split(batch["text"][some], splitter, too_new))
                 yield {"bucket": words["block"][:1], "parcel": [layout]}
                 yield from by_word.parcels([words])
+                release_memory()
 
     def encode(bucket: Columns) -> Iterator[Columns]:
         words, known = bucket.pop("word").dictionary_encode(), shared_ranks.value
         ids = [np.array(encode_word(word, known), ID_TYPE).tobytes() for word in words.dictionary.to_pylist()]
-        return by_block.parcels([bucket | {"ids": pa.array(ids, pa.binary()).take(words.indices)}])
+        yield from by_block.parcels([bucket | {"ids": pa.array(ids, pa.binary()).take(words.indices)}])
+        release_memory()
 
     # Words and layouts leave in the same shuffle, so texts are split once and the layouts never move again.
     sent = map_batches(id_and_text(docs).sortWithinPartitions("doc_id", "text"), explode, PARCELS).repartition("bucket")
@@ -148,16 +150,18 @@ def _exploded(doc_ids: np.ndarray | pa.Array, texts: Iterator[list[str]]) -> tup
     """A block's distinct words with their slots, and its layout: the documents, and the slot at every position."""
     split = [pa.array(words, pa.string()) for words in texts]
     # The empty word at the end gives even a block of empty texts something to send and to get back.
-    coded = pa.concat_arrays([*split, pa.array([""])]).cast(pa.binary()).dictionary_encode()
+    coded = pa.chunked_array([*split, pa.array([""])]).dictionary_encode().chunks
+    documents = pa.table({"doc_id": doc_ids, "words": [len(part) for part in split]})
+    split.clear()
+    numbers = pa.concat_arrays([part.indices for part in coded])
     # Frequent words get the low slots, which compress best.
-    frequent_first = np.argsort(-np.bincount(coded.indices), kind="stable")
-    slots = np.argsort(frequent_first).astype(np.int32)
-    words = coded.dictionary.take(frequent_first)
+    frequent_first = np.argsort(-numbers.value_counts().field("counts").to_numpy(), kind="stable")
+    slots = pa.array(np.argsort(frequent_first), pa.int32())
+    words = coded[-1].dictionary.cast(pa.binary()).take(frequent_first)
 
     # A block is named after its words, so a repeated task gives it the same name. The names are negative.
     block = ~(xxhash.xxh3_64_intdigest(_word_hashes({"word": words})) >> 1)
-    documents = pa.table({"doc_id": doc_ids, "words": [len(part) for part in split]})
-    layout = pack(pa.table({"part": [pack(documents), pack(pa.table({"slot": slots[coded.indices[:-1]]}))]}))
+    layout = pack(pa.table({"part": [pack(documents), pack(pa.table({"slot": slots.take(numbers[:-1])}))]}))
     return {"block": np.full(len(words), block), "slot": np.arange(len(words), dtype=np.int32), "word": words}, layout
 
 
