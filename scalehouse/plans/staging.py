@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scalehouse.functions.rules import QUALITY_GATE
-from scalehouse.functions.times import utc_literal, utc_time
+from scalehouse.functions.times import instant_literal, utc_literal, utc_time
 from scalehouse.operators.dedup import keep_last
 from scalehouse.operators.merge import upsert
 from scalehouse.plans.bronze import accepted_readings
@@ -70,7 +70,8 @@ class StagedChanges:
     ``added`` are new staged rows; if ``complete``, they are all of staging and the table starts afresh.
     ``displaced`` locates copies that were withdrawn from Silver because an earlier one turned up. Figures
     that they went into are counted again from ``staged_on(days)``, which gives at least the staged rows of the
-    event dates in the one column of ``days``, or all for None. ``origin`` is the position to record.
+    event dates in the one column of ``days``, or all for None, or from ``staged_since(time)``, which gives those
+    loaded at that time or later. ``origin`` is the position to record.
 
     ``mark`` is set if ``added`` are the rows after a high-water mark. Some rows at the mark may then be new too.
     """
@@ -81,6 +82,7 @@ class StagedChanges:
     staged_on: Callable[[DataFrame | None], DataFrame] | None = None
     origin: Origin | None = None
     mark: datetime | None = None
+    staged_since: Callable[[datetime], DataFrame] | None = None
 
 
 def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = None) -> StagedChanges:
@@ -92,13 +94,17 @@ def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = No
         loaded = load_no <= origin.position
         return stage(silver.read(loaded) if days is None else silver.read(loaded, silver.periods_of(days)))
 
+    def staged_since(time: datetime) -> DataFrame:
+        return stage(silver.read((load_no <= origin.position) & (F.col("silver_ts") >= instant_literal(time))))
+
     if not after or after < last_rebuild(lake):
         return StagedChanges(staged_on(None), complete=True, origin=origin)
     is_new = load_no.between(after + 1, origin.position)
     added = stage(silver.read(is_new, silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))))
     displaced = lake.displaced.read((load_no <= after) & F.col("displaced_by").between(after + 1, origin.position))
     displaced = displaced.drop("load_no", "displaced_by").withColumn("event_ts", utc_time("event_ts"))
-    return StagedChanges(added, False, None if displaced.isEmpty() else displaced, staged_on, origin)
+    displaced = None if displaced.isEmpty() else displaced
+    return StagedChanges(added, False, displaced, staged_on, origin, staged_since=staged_since)
 
 
 def changes_after_high_water(staging: DataFrame, target: Table, mark_column: str) -> StagedChanges:

@@ -140,7 +140,7 @@ def update_devices(table: Table, changes: StagedChanges) -> None:
         orphaned = broadcast_if_small(table.read().join(gone, "last_event_id", "left_semi").select("device_id"))
         if not orphaned.isEmpty():
             restart = orphaned
-            candidates = candidates.unionByName(having_keys(changes.staged_on(None), orphaned, ["device_id"]))
+            candidates = candidates.unionByName(recent_readings_of(orphaned, changes))
 
     def latest(devices: DataFrame) -> DataFrame:
         return keep_last(devices, ["device_id"], ["updated_at", *schemas.DEVICE_LINEAGE])
@@ -148,6 +148,22 @@ def update_devices(table: Table, changes: StagedChanges) -> None:
     accumulate(table, device_rows(candidates, lineage=True), latest, changes.origin, restart)
 
 
+def recent_readings_of(devices: DataFrame, changes: StagedChanges) -> DataFrame:
+    """Staged readings that include the latest of each of these ``devices``, which had a reading displaced.
+
+    What is left in the periods of the displaced readings bounds how old the latest ones can be, so Parquet's
+    statistics skip all that was loaded earlier. Only a device with nothing left there calls for all of Silver.
+    """
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return having_keys(rows, devices, ["device_id"])
+
+    nearby = theirs(changes.staged_on(theirs(changes.displaced).select("event_ts")).unionByName(changes.added))
+    seen = nearby.groupBy("device_id").agg(F.max("silver_ts").alias("latest"))
+    found, since = seen.agg(F.count("*"), F.min("latest")).first()
+    return theirs(changes.staged_since(since) if found == devices.count() else changes.staged_on(None))
+
+
 def update_fact(lake: Lakehouse, changes: StagedChanges, run_time: datetime) -> None:
     """Merge Silver's changes into the fact on ``event_id``, after both dimensions have taken them in.
 

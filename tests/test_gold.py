@@ -11,7 +11,9 @@ from scalehouse.plans import gold, rollups
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.history import snapshot_devices
 from scalehouse.plans.silver import apply_catch_up, build_silver, clean, upsert_silver
-from scalehouse.plans.star import device_rows, load_fact
+from scalehouse.plans.staging import changes_in_silver
+from scalehouse.plans.star import device_rows, load_fact, recent_readings_of, update_devices
+from scalehouse.runtime import setting
 from tests.awkward import awkward_readings
 from tests.building import files_of, frame, reading, staged, stop_at, stored_files, unreadable, utc
 from tests.comparing import assert_same, rows, rows_in_folder
@@ -67,6 +69,28 @@ def test_displaced_reading_leaves_nothing_behind(lake):
     assert len(rows_in_folder(lake.silver)) == len(rows_in_folder(lake.fact)) == 3
 
 
+def test_displaced_latest_reading_is_succeeded_without_reading_older_loads(spark, lake, capsys):
+    first = [
+        reading("old", "2024-01-02 08:00:00"),
+        reading("same week", "2024-01-23 08:00:00"),
+        reading("late from another week", "2024-01-14 09:00:00", delay_s=9 * 86400, device_status="CALIB_WARN"),
+        reading("moved", "2024-01-24 08:00:00", device_status="FAULT"),
+    ]
+    deliver(lake, first)
+    update_devices(lake.dim_device, changes_in_silver(lake, after=None))
+    deliver(lake, [reading("moved", "2024-01-03 08:00:00")])
+    changes = changes_in_silver(lake, after=1)
+
+    recent = recent_readings_of(lake.dim_device.read().select("device_id"), changes)
+    assert rows(recent, "event_id") == [("late from another week",), ("same week",)]
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        recent.explain("formatted")
+    assert "GreaterThanOrEqual(silver_ts" in capsys.readouterr().out
+
+    update_devices(lake.dim_device, changes)
+    assert rows(lake.dim_device.read(), "last_event_id", "device_status") == [("late from another week", "CALIB_WARN")]
+
+
 def test_run_that_stopped_halfway_is_completed_by_the_next(lake, monkeypatch):
     readings = awkward_readings(random.Random(4), 90)
     deliver(lake, readings[0::3])
