@@ -178,7 +178,8 @@ def _leader_candidates(postings: DataFrame, percent: int) -> DataFrame:
     leaders = lists.select("shingle", *(F.col("best")[name].alias(f"other_{name}") for name in _POSTING))
     met = lookup(postings, leaders, ["shingle"], "inner").filter("doc_id != other_doc_id")
     likeliest = Window.partitionBy("doc_id").orderBy(F.desc("count"), "other_doc_id")
-    ranked = _often_enough(met, percent).withColumn("rank", F.row_number().over(likeliest))
+    pairs = _often_enough(met, F.col("doc_id"), F.col("other_doc_id"), percent)
+    ranked = pairs.withColumn("rank", F.row_number().over(likeliest))
     return ranked.filter(F.col("rank") <= LEADERS_TRIED)
 
 
@@ -204,7 +205,9 @@ def _remaining_candidates(postings: DataFrame, percent: int) -> DataFrame:
     differing = " + ".join(["unshared", "other_unshared", *flipped])
     close = f"{100 + percent} * ({differing}) <= {100 - percent} * (size + other_size)"
     met = outsiders.join(others, ["shingle", "part"]).filter(close)
-    return _often_enough(met.filter("other_component_id = largest OR other_component_id < component_id"), percent)
+    met = met.filter("other_component_id = largest OR other_component_id < component_id")
+    # A pair meets once in a list, but which of the two comes first depends on that list's largest component.
+    return _often_enough(met, F.greatest("doc_id", "other_doc_id"), F.least("doc_id", "other_doc_id"), percent)
 
 
 def _own_part() -> Column:
@@ -221,14 +224,14 @@ def _early_enough(position: str, size: str, other_size: str, matches: Column, pe
     return (100 + percent) * F.least(most_shared, size) >= percent * (F.col(size) + F.col(other_size))
 
 
-def _often_enough(met: DataFrame, percent: int) -> DataFrame:
-    """The pairs that meet in as many lists as the shorter of their two prefixes calls for."""
+def _often_enough(met: DataFrame, first: Column, second: Column, percent: int) -> DataFrame:
+    """The pairs of ids ``first, second`` that meet in as many lists as the shorter of their two prefixes calls for."""
     matches = F.least("matches", "other_matches")
     overlap = F.expr(f"({percent} * (size + other_size) + {99 + percent}) DIV {100 + percent}")
     return (
         met.filter(_early_enough("position", "size", "other_size", matches, percent))
         .filter(_early_enough("other_position", "other_size", "size", matches, percent))
-        .groupBy("doc_id", "other_doc_id", F.least(matches, overlap).alias("required"))
+        .groupBy(first.alias("doc_id"), second.alias("other_doc_id"), F.least(matches, overlap).alias("required"))
         .count()
         .filter(F.col("count") >= F.col("required"))
     )

@@ -16,6 +16,14 @@ def groups_of(spark, rows, *settings):
     return {doc_id: (row["n_shingles"], row["component_id"]) for doc_id, row in found.items()}
 
 
+def with_replaced_words(stem, length, *places):
+    """For each list of ``places``, a copy of one made-up text that has words of its own there."""
+    return [
+        " ".join(f"{stem}{at}x{copy}" if at in replaced else f"{stem}{at}" for at in range(length))
+        for copy, replaced in enumerate(places)
+    ]
+
+
 def test_groups_equal_brute_force_also_on_the_threshold_and_with_odd_ids(spark):
     three_of_four, two_of_three = ["a b c d e f g", "A b c d e f g h"], ["p q r s t u", "p q r s t u v"]
     rows = numbered(three_of_four + two_of_three + family_texts(seed=1))
@@ -30,6 +38,21 @@ def test_groups_are_the_same_when_all_work_is_divided(spark):
     assert groups_of(spark, rows, 2, 80) == brute_force.near_duplicate_groups(rows, 2, 80)
 
 
+@pytest.mark.parametrize("divided", [False, True])
+def test_differently_edited_copies_near_the_threshold_equal_brute_force(spark, request, divided):
+    if divided:
+        request.getfixturevalue("cramped")
+    rng, texts = random.Random(4), with_replaced_words("w", 100, [25], [94], [10, 95])
+    for group in range(150):
+        length = rng.randrange(60, 140)
+        places = [rng.sample(range(length), rng.randrange(1, 4)) for _ in range(rng.randrange(3, 7))]
+        texts += with_replaced_words(f"g{group}w", length, *places)
+    rows = numbered(texts)
+    found, expected = groups_of(spark, rows), brute_force.near_duplicate_groups(rows, 5, 75)
+    assert found == expected
+    assert {found[doc_id][1] for doc_id, _ in rows[:3]} == {rows[0][0]}
+
+
 def test_prefix_grows_while_its_lists_are_short_and_stops_before_a_long_one():
     short_lists, long_lists_next = np.ones(80, int), np.repeat([1, 10_000], [6, 74])
     offsets, sizes = np.array([0, 80, 160]), np.array([100, 100])
