@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from scalehouse.llm.arrays import offsets_of, owners_of, slices_within
+from scalehouse.llm.arrays import offsets_of, owners_of
 from scalehouse.llm.fitting import adam, sigmoid
 
 WIDTH = 5
@@ -18,7 +18,7 @@ EMBEDDING = 12
 FILTERS = 32
 BATCH = 64
 
-_CHARACTERS_AT_ONCE = 1 << 16
+_CHARACTERS_AT_ONCE = 1 << 12
 _KIND_TESTS = (str.isdigit, str.islower, str.isupper, str.isspace, str.isprintable, bool)
 _ASCII_KINDS = [next(kind for kind, test in enumerate(_KIND_TESTS) if test(chr(code))) for code in range(128)]
 _KINDS = np.array([kind + side * len(_KIND_TESTS) for side in (0, 1) for kind in _ASCII_KINDS])
@@ -56,7 +56,7 @@ class ConvNet(NamedTuple):
 
     @classmethod
     def fit(cls, positives: Sequence[bytes], negatives: Sequence[bytes], steps: int = 300) -> "ConvNet":
-        """Minimise the logistic loss over batches that hold both classes equally."""
+        """Minimise the logistic loss over batches that hold both classes equally. The result has single precision."""
         random = np.random.default_rng(0)
         net, labels = cls.untrained(random), np.repeat([1.0, 0.0], BATCH // 2)
 
@@ -65,13 +65,19 @@ class ConvNet(NamedTuple):
             return net.gradients(batch, labels)
 
         adam(net, gradients, steps, rate=0.01)
-        return net
+        return cls(*(weights.astype(np.float32) for weights in net))
 
     def logits(self, examples: Sequence[bytes]) -> np.ndarray:
         """The log odds of each example."""
-        parts = slices_within([len(item) for item in examples], _CHARACTERS_AT_ONCE)
-        pooled = [np.zeros((0, 2 * FILTERS)), *(self._pooled(examples[part]) for part in parts)]
-        return np.concatenate(pooled) @ self.output + self.output_bias
+        # What each symbol adds to the filters from each place in a window.
+        tables = (self.characters + self.kinds[_KINDS]) @ self.filters.reshape(WIDTH, EMBEDDING, FILTERS)
+        tables[0] += self.filter_bias
+        lengths, pooled = np.fromiter(map(len, examples), int), np.zeros((len(examples), 2 * FILTERS))
+        for length in np.unique(lengths).tolist():
+            alike, step = np.flatnonzero(lengths == length), max(_CHARACTERS_AT_ONCE // length, 1)
+            for rows in np.split(alike, range(step, len(alike), step)):
+                pooled[rows] = _pooled(tables, [examples[row] for row in rows.tolist()])
+        return pooled @ self.output + self.output_bias
 
     def gradients(self, examples: Sequence[bytes], labels: np.ndarray) -> "ConvNet":
         """The gradient of the mean logistic loss, in the shape of the weights."""
@@ -102,15 +108,19 @@ class ConvNet(NamedTuple):
     def _activations(self, windows: np.ndarray) -> np.ndarray:
         return np.maximum(windows @ self.filters + self.filter_bias, 0)
 
-    def _pooled(self, examples: Sequence[bytes]) -> np.ndarray:
-        symbols, offsets = _laid_out(examples)
-        if len(examples) > 1:
-            return _pool(self._activations(self._windows(symbols)), offsets)
-        peaks, totals = np.zeros(FILTERS), np.zeros(FILTERS)
-        for start in range(0, offsets[-1], _CHARACTERS_AT_ONCE):
-            active = self._activations(self._windows(symbols[start : start + _CHARACTERS_AT_ONCE + WIDTH - 1]))
-            peaks, totals = np.maximum(peaks, active.max(0)), totals + active.sum(0)
-        return np.concatenate([peaks, totals / offsets[-1]])[None]
+
+def _pooled(tables: np.ndarray, examples: Sequence[bytes]) -> np.ndarray:
+    """The maximum and the mean of each filter, for examples of one length."""
+    symbols = np.frombuffer(_GAP.join([*examples, b""]), np.uint8).reshape(len(examples), -1).T
+    length, (peaks, totals) = len(examples[0]), np.zeros((2, len(examples), FILTERS))
+    for start in range(0, length, _CHARACTERS_AT_ONCE):
+        end = min(start + _CHARACTERS_AT_ONCE, length)
+        active = tables[0].take(symbols[start:end], axis=0)
+        for shift in range(1, WIDTH):
+            active += tables[shift].take(symbols[start + shift : end + shift], axis=0)
+        np.maximum(active, np.zeros_like(active[0]), out=active)
+        peaks, totals = np.maximum(peaks, active.max(0)), totals + active.sum(0)
+    return np.hstack([peaks, totals / length])
 
 
 def _laid_out(examples: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
