@@ -57,7 +57,10 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of what the rules find, and all spans as ``kind:start:end``."""
+    """Each document's secrets: counts and a digest of what the rules find, and all spans as ``kind:start:end``.
+
+    The span of a rule is its whole match, so that of an assignment starts at the keyword.
+    """
     docs = _texts(spark, data_dir)
     scanned = secret_scan.scan_secrets(docs, secret_scan.train_secret_model(secret_scan.findings_by_rules(docs)))
 
@@ -65,7 +68,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        in_order = F.sort_array(F.transform(spans, lambda span, at: F.struct(span.match_start, at, span.alias("span"))))
+        parts = F.transform(in_order["span"], lambda span: F.concat_ws(":", span.kind, span.match_start, span.end))
+        return F.array_join(parts, ",")
 
     return scanned.select(
         "doc_id",

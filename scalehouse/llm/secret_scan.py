@@ -46,13 +46,16 @@ _UNLIKE_A_WORD = re.compile("[0-9+/_]|[a-z][A-Z]")
 _PADDING = re.compile(r"={1,2}(?![\w=])")
 _KINDS = [*RULES, LEARNED_KIND]
 _FINDING = "before string, value string, after string, is_secret boolean"
-_RESULT = "secrets array<struct<kind: string, start: int, end: int, probability: double>>, redacted_text string"
+_SECRET = "struct<kind: string, start: int, end: int, probability: double, match_start: int>"
+_RESULT = f"secrets array<{_SECRET}>, redacted_text string"
 
 
 class _Span(NamedTuple):
     start: int
     kind: int
     end: int
+    # How many characters before the secret belong to the rule's match.
+    lead: int = 0
 
 
 @dataclass(frozen=True)
@@ -130,6 +133,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     Spans are in code points, end exclusive. Those of one kind never overlap, and the model's overlap no others.
     Of two that the model finds inside one another, the outer is kept. Without a model only the rules apply, and
     probabilities are null. A null text has no spans and stays null. Every row is scanned by itself, whatever its id.
+
+    ``start`` is that of the secret, and ``match_start`` that of the whole match: the keyword of an assignment.
     """
 
     def scan(texts: pa.Array) -> Columns:
@@ -143,7 +148,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
                 for span, chance in zip(spans, chances)
                 if span.kind < len(RULES) or model and chance >= model.threshold
             ]
-            secrets[row] = [(_KINDS[span.kind], span.start, span.end, chance) for span, chance in _outermost(kept)]
+            secrets[row] = [
+                (_KINDS[kind], start, end, chance, start - lead)
+                for (start, kind, end, lead), chance in _outermost(kept)
+            ]
             redacted[row] = _redacted(text, secrets[row]) if secrets[row] else None
         return {"secrets": secrets, "redacted_text": redacted}
 
@@ -163,7 +171,7 @@ def _candidates(texts: pa.Array) -> Iterator[tuple[int, str, list[_Span], list[_
         if not text:
             continue
         ruled = [
-            _Span(match.start(match.lastindex), kind, match.end())
+            _Span(match.start(match.lastindex), kind, match.end(), match.start(match.lastindex) - match.start())
             for kind, (pattern, shortest) in enumerate(RULES.values())
             if worth[kind, row]
             for match in re.finditer(pattern, text, re.ASCII)
@@ -198,7 +206,7 @@ def _apart_from(taken: list[_Span], spans: Iterator[_Span]) -> list[_Span]:
     taken = sorted(taken)
     starts, reach = [span.start for span in taken], list(accumulate((span.end for span in taken), max, initial=0))
     parts = []
-    for start, kind, end in spans:
+    for start, kind, end, _ in spans:
         for other in taken[bisect_right(reach, start) - 1 : bisect_left(starts, end)]:
             if start < other.start:
                 parts.append(_Span(start, kind, other.start))
@@ -236,13 +244,13 @@ def _outermost(found: list[tuple[_Span, float | None]]) -> Iterator[tuple[_Span,
 
 
 def _in_context(text: str, span: _Span) -> tuple[str, str, str]:
-    start, _, end = span
+    start, _, end, _ = span
     return text[max(start - CONTEXT_CHARS, 0) : start], text[start:end], text[end : end + CONTEXT_CHARS]
 
 
 def _redacted(text: str, secrets: list[tuple]) -> str:
     parts, done = [], 0
-    for _, start, end, _ in secrets:
+    for _, start, end, *_ in secrets:
         if start >= done:
             parts += [text[done:start], PLACEHOLDER]
         done = max(done, end)

@@ -69,9 +69,13 @@ def text_statistics(text: str | None) -> dict[str, int]:
     }
 
 
-def ruled_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def ruled_secrets(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assign, text or "") if len(match[2]) >= 8]
+    spans = [("assign", *match.span(group)) for match in re.finditer(assign, text or "") if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text or "") if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text or "") if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
+
+
+def ruled_matches(text: str | None) -> list[tuple[str, int, int]]:
+    return ruled_secrets(text, group=0)

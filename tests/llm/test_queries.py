@@ -75,7 +75,7 @@ def test_removed_lines_and_passages_equal_brute_force(results, texts):
 
 
 def test_secret_digests_and_statistics_equal_brute_force(results, texts):
-    spans = {doc_id: ",".join(":".join(map(str, s)) for s in brute_force.ruled_secrets(text)) for doc_id, text in texts}
+    spans = {doc_id: ",".join(":".join(map(str, s)) for s in brute_force.ruled_matches(text)) for doc_id, text in texts}
     assert rows(results["secret_findings"].drop(["spans"])) == [
         (doc_id, *map(listed.count, ("assign", "access", "hex")), digest(listed.encode()))
         for doc_id, listed in spans.items()

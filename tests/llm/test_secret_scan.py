@@ -1,5 +1,6 @@
 """Secret rules against brute force, and the network on held-out secrets. All credentials are made up for the tests."""
 
+import hashlib
 import random
 import string
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from scalehouse.llm.convnet import ConvNet, example
+from scalehouse.llm.queries import secret_findings
 from scalehouse.llm.secret_scan import SecretModel, findings_by_rules, scan_secrets, train_secret_model
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, numbered, prose
@@ -46,6 +48,21 @@ def test_rules_equal_brute_force_and_overlapping_secrets_are_redacted_once(spark
         assert (found[doc_id]["redacted_text"] == text) == (not found[doc_id]["secrets"])
 
 
+def test_findings_list_an_assignment_from_its_keyword_on(spark, tmp_path):
+    expected = {
+        f'🙂 Token = "{HEX * 2}"': "assign:2:43,hex:11:43",
+        f"AKIA{'B' * 12}TOKEN=AKIA{'C' * 12}": "access:0:21,assign:16:38,access:22:38",
+        "passwd=1234567": "",
+        None: "",
+    }
+    rows = numbered(expected)
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, text in rows:
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(expected[text].encode()).hexdigest()
+        assert ",".join(span for span in found[doc_id]["spans"].split(",") if "model" not in span) == expected[text]
+
+
 def test_network_finds_unseen_secrets_that_no_rule_matches(spark):
     rng = random.Random(15)
 
