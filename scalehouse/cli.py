@@ -192,7 +192,7 @@ def _report(checks: DataFrame, args: argparse.Namespace) -> None:
 def _root_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder of the lakehouse")
     parser.add_argument(
-        "--period", choices=get_args(Period), default="week", help="event time per folder; always the same for a root"
+        "--period", choices=get_args(Period), help="event time per folder, by default fitted; the same for a root"
     )
 
 

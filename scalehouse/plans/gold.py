@@ -30,8 +30,10 @@ def build_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
     again, is left alone. :func:`refresh_gold` can continue from the result, but a build that stopped
     halfway has to be run again.
     """
-    build_models(lake, changes_in_silver(lake, after=None), run_time)
-    return check_gold(lake, run_time)
+    load_no = last_load(lake)
+    with lake.reading_silver_once() as lake:
+        build_models(lake, changes_in_silver(lake, None, load_no), run_time)
+        return check_gold(lake, run_time)
 
 
 def build_models(lake: Lakehouse, everything: StagedChanges, run_time: datetime) -> None:
@@ -51,8 +53,9 @@ def refresh_gold(lake: Lakehouse, run_time: datetime) -> DataFrame:
         for table in _followers(lake)
         if not table.has_applied(Origin(SILVER_SOURCE, load_no))
     }
-    feeds = {position: changes_in_silver(lake, position, load_no) for position in set(behind.values())}
     with ExitStack() as caches:
+        lake = caches.enter_context(lake.reading_silver_once())
+        feeds = {position: changes_in_silver(lake, position, load_no) for position in set(behind.values())}
         for changes in feeds.values():
             if not changes.complete:
                 caches.enter_context(cached(changes.added))

@@ -35,7 +35,7 @@ def _published(table: Table, rows: DataFrame) -> DataFrame:
 
 def _with_silver(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.scratch(spark)
-    silver.build_silver(lake, read_silver(spark, data_dir))
+    silver.build_from_readings(lake, read_readings(spark, data_dir))
     return lake
 
 
@@ -124,7 +124,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, repairs: Mapping[str,
     run_concurrently(
         spark,
         lambda: bronze.land(lake, read_readings(spark, data_dir)),
-        lambda: silver.build_silver(lake, read_silver(spark, data_dir)),
+        lambda: silver.build_from_readings(lake, read_readings(spark, data_dir)),
     )
     return dead_letters.replay_dead_letters(lake, repairs).select(
         *schemas.LOG_POSITION, "event_id", "reject_reason", "device_status", "shift", "remaining_reason", "outcome"

@@ -64,13 +64,21 @@ def last_rebuild(lake: Lakehouse) -> int:
     return lake.silver.positions().get(_REBUILDS, 0)
 
 
-def build_silver(lake: Lakehouse, rows: DataFrame) -> None:
-    """Make Silver rows the whole table. Whatever follows Silver then starts afresh; its stream needs new state."""
-    lake.silver.recover()
+def build_silver(lake: Lakehouse, rows: DataFrame, spread_like: DataFrame | None = None) -> None:
+    """Make Silver rows the whole table. Whatever follows Silver then starts afresh; its stream needs new state.
+
+    A new table fits its folders to ``rows``, or to ``spread_like``, a superset of them that is cheaper to read.
+    """
+    lake.silver.fit_period(rows if spread_like is None else spread_like)
     load_no = last_load(lake) + 1
     lake.silver.replace(rows.withColumn("load_no", F.lit(load_no)), Origin(_REBUILDS, load_no), Origin(_LOADS, load_no))
 
 
+def build_from_readings(lake: Lakehouse, readings: DataFrame) -> None:
+    """Make the cleaned ``readings`` all of Silver, with one deduplication."""
+    build_silver(lake, clean(readings), spread_like=flag_readings(accepted_readings(readings)))
+
+
 def upsert_silver(lake: Lakehouse, accepted: DataFrame, origin: Origin | None = None) -> None:
     """Merge a batch of validated readings into Silver, so that each event keeps its earliest copy.
 
@@ -87,6 +95,7 @@ def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, r
     An earlier copy displaces the stored one, whichever period, site or status that is filed under. On a full tie the
     stored row stays. What followers need to know is noted first, and the append that completes the load comes last.
     """
+    lake.silver.fit_period(rows)
     added, displaced = rows, None
     if rivals is not None:
         stored = rivals.select(*_LOCATION, *ARRIVAL_ORDER)
@@ -94,7 +103,7 @@ def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, r
 
     load_no = last_load(lake) + 1
     origin = origin or Origin("batch", load_no)
-    periods = rows.select(lake.silver.period_of("event_ts", "timestamp").alias("event_period")).distinct()
+    periods = rows.select(lake.silver.partition_values()["event_period"].alias("event_period")).distinct()
     load = {"load_no": F.lit(load_no), "source": F.lit(origin.source)}
     lake.silver_loads.append(periods.coalesce(1).withColumns(load))
     if displaced is not None:

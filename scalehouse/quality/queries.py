@@ -13,7 +13,7 @@ from scalehouse.period import EARLIER_RUNS, RUN_TIME
 from scalehouse.plans.bronze import accepted_readings, classify, land, rejected_readings
 from scalehouse.plans.derived import read_silver, read_staging, staged_runs
 from scalehouse.plans.gold import derived_models, stored_tables
-from scalehouse.plans.silver import build_silver
+from scalehouse.plans.silver import build_from_readings, build_silver
 from scalehouse.plans.staging import stage
 from scalehouse.plans.star import Star, load_fact
 from scalehouse.quality import accounting, audits, inspections, suite
@@ -59,7 +59,7 @@ def range_relationship_tests(
     The fact is loaded in three runs. ``dimension_run`` says after which of them the dimensions were taken.
     """
     lake, dimensions = Lakehouse.scratch(spark), ("dim_site", "dim_material", "dim_device")
-    build_silver(lake, read_silver(spark, data_dir))
+    build_from_readings(lake, read_readings(spark, data_dir))
     for run_no, time, visible in staged_runs(stage(lake.silver.read()), EARLIER_RUNS, RUN_TIME):
         load_fact(lake, visible, time)
         if run_no == 1:

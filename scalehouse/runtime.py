@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
+MAX_LISTING_TASKS = 48
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Results never depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
@@ -56,6 +59,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def list_folders_in_bulk(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let a task list many folders: Spark would start one for each."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(_LISTING_TASKS_SETTING, MAX_LISTING_TASKS)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,12 +1,14 @@
 """The stored tables of one installation, under one root folder."""
 
-from collections.abc import Sequence
+import copy
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from scalehouse import schemas
-from scalehouse.runtime import scratch_folder
-from scalehouse.sources.layouts import DatedTable, Period, SilverTable
+from scalehouse.runtime import cached, scratch_folder
+from scalehouse.sources.layouts import DatedTable, GatheredSilver, Period, SilverTable
 from scalehouse.sources.table import Table
 
 
@@ -14,13 +16,14 @@ class Lakehouse:
     """Names, schemas, keys and file layouts of the Bronze, Silver and Gold tables under ``root``.
 
     ``period`` is how much event time one folder of Silver and of the rollups holds. It must stay the same for an
-    installation. Choose ``"day"`` where a site fills a file in a day.
+    installation. Choose ``"day"`` where a site fills a file in a day. By default it is a week, except that Silver
+    takes months if its first load is spread thinly over many sites.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period: Period = "week"):
+    def __init__(self, spark: SparkSession, root: str, period: Period | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.period = period
+        self.period = period or "week"
 
         by_arrival = {"time": "ingest_ts", "date_column": "ingest_date", "rebalance": False}
         self.bronze = self.dated("bronze/readings", schemas.READING, **by_arrival)
@@ -34,7 +37,7 @@ class Lakehouse:
         self.dim_site = self.table("gold/dim_site", schemas.DIM_SITE)
         self.dim_material = self.table("gold/dim_material", schemas.DIM_MATERIAL)
         self.dim_device = self.table("gold/dim_device", schemas.DIM_DEVICE | schemas.DEVICE_LINEAGE, ["device_id"])
-        by_closing = {"time": "valid_to", "date_column": "closed_in", "period": period}
+        by_closing = {"time": "valid_to", "date_column": "closed_in", "period": self.period}
         self.device_snapshot = self.dated("gold/device_snapshot", schemas.DEVICE_SNAPSHOT, ["scd_id"], **by_closing)
         self.fact = self.dated(
             "gold/fact_weighments", schemas.FACT, ["event_id"], time="event_ts", date_column="event_date"
@@ -60,6 +63,21 @@ class Lakehouse:
         """An empty lakehouse for one run, in the cluster's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark))
 
+    @contextmanager
+    def reading_silver_once(self) -> Iterator["Lakehouse"]:
+        """This lakehouse for a job that reads all of Silver several times and does not write to it.
+
+        The many small files of a sparse Silver are opened once, and their rows are cached for the block.
+        """
+        if not self.silver.is_sparse():
+            yield self
+            return
+        with cached(self.silver.scan()) as rows:
+            rows.count()
+            lake = copy.copy(self)
+            lake.silver = GatheredSilver(self.silver, rows)
+            yield lake
+
     def table(self, name: str, schema: schemas.Schema, keys: Sequence[str] = ()) -> Table:
         """An unpartitioned table under the root, such as ``live/alerts``."""
         return Table(self.spark, f"{self.root}/{name}", schema, keys)

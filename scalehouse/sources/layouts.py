@@ -1,6 +1,6 @@
 """Tables whose files are sorted or partitioned, or whose columns may grow."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +33,14 @@ class DatedTable(Table):
         rebalance: bool = True,
     ):
         super().__init__(spark, path, schema, keys)
-        self.time, self.date_column, self.period = time, date_column, period
+        self.time, self.date_column, self._period = time, date_column, period
         self.partition_by, self.sort_by, self.rebalance = {date_column: "date"}, (time,), rebalance
 
+    @property
+    def period(self) -> Period:
+        """How much time one folder holds."""
+        return self._period
+
     def period_of(self, time: str, kind: str) -> Column:
         """The first day of the period that a column of the type ``kind`` falls in."""
         return date_of(time, kind) if self.period == "day" else F.trunc(date_of(time, kind), self.period)
@@ -54,21 +59,79 @@ class SilverTable(DatedTable):
 
     Site ids are unchecked text, and an empty, very long or non-ASCII one does not survive as a folder name. Such
     sites share one folder; ``site_id`` is always exact. The files also hold the ``load_no`` that brought each row.
+
+    Without a ``period``, the first load decides between weeks and months; see :meth:`fit_period`. With months chosen
+    that way, readings from a clock that was never set are filed by their arrival instead of in folders of their own.
     """
 
+    FEW_FOLDERS = 256
+    ROWS_WORTH_A_FOLDER = 100_000
+
+    _CLOCK_SET_FROM = "2000-01-01"
     _PLAIN_ID = r"\A[A-Z][A-Z0-9_-]{0,63}\z"
 
-    def __init__(self, spark: SparkSession, path: str, period: Period):
-        super().__init__(spark, path, SILVER, ["event_id"], time="event_ts", date_column="event_period", period=period)
+    def __init__(self, spark: SparkSession, path: str, period: Period | None = None):
+        layout = {"time": "event_ts", "date_column": "event_period", "period": period or "week"}
+        super().__init__(spark, path, SILVER, ["event_id"], **layout)
         self.partition_by = {**self.partition_by, "site": "string", "device_status": "string"}
+        self._may_choose, self._sparse_mark = period is None, f"{self._work}/sparse"
+
+    @property
+    def period(self) -> Period:
+        return "month" if self.is_sparse() else self._period
+
+    def is_sparse(self) -> bool:
+        """Whether the first load was spread so thinly over its sites that files cost more than their rows."""
+        return self._storage.exists(self._sparse_mark)
+
+    def fit_period(self, rows: DataFrame) -> None:
+        """Give an empty table monthly folders for good, if weekly ones would cut ``rows`` into many small files.
+
+        Every load writes a file for each site and status, times the periods that it spans.
+        """
+        self.recover()
+        if not self._may_choose or self.is_sparse() or self._storage.names(self.path):
+            return
+        per_folder = rows.withColumns(self.partition_values()).groupBy(*self.partition_by).count()
+        folders, total = per_folder.agg(F.count("*"), F.sum("count")).first()
+        if folders > self.FEW_FOLDERS and total < folders * self.ROWS_WORTH_A_FOLDER:
+            self._storage.write(self._sparse_mark, b"")
 
     @property
     def file_schema(self) -> Schema:
         return {**super().file_schema, "load_no": "int"}
 
+    def periods_of(self, times: DataFrame) -> list[str]:
+        names = super().periods_of(times)
+        days = (name.partition("=")[2] for name in names)
+        clocks_set = all(day[0].isdigit() and day >= self._CLOCK_SET_FROM for day in days)
+        return names if clocks_set or not self.is_sparse() else [""]
+
     def partition_values(self) -> dict[str, Column]:
-        site = F.col("site_id")
-        return {**super().partition_values(), "site": F.when(site.rlike(self._PLAIN_ID), site).otherwise("~other")}
+        site, period = F.col("site_id"), self.period_of(self.time, "timestamp")
+        if self.is_sparse():
+            period = F.when(period >= self._CLOCK_SET_FROM, period).otherwise(self.period_of("ingest_ts", "timestamp"))
+        return {self.date_column: period, "site": F.when(site.rlike(self._PLAIN_ID), site).otherwise("~other")}
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        # A site's statuses stay together, so that its folder is made once and committed whole.
+        return rows.hint("rebalance", self.date_column, "site")
+
+
+class GatheredSilver(SilverTable):
+    """Silver for reading only, served from ``rows``, a scan of the whole table that the caller has cached."""
+
+    def __init__(self, table: SilverTable, rows: DataFrame):
+        super().__init__(table.spark, table.path, table.period)
+        self._rows = rows
+
+    def scan(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        if "" in partitions:
+            return self._rows
+        wanted = F.lit(False)
+        for depth in {name.count("/") + 1 for name in partitions}:
+            wanted |= partition_name(list(self.partition_by)[:depth]).isin(*partitions)
+        return self._rows.filter(wanted)
 
 
 class EvolvingTable(Table):

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from scalehouse.runtime import run_concurrently
+from scalehouse.runtime import list_folders_in_bulk, run_concurrently
 from scalehouse.schemas import Schema, ddl
 from scalehouse.sources.files import Storage, literal_path
 
@@ -223,6 +223,7 @@ class Table:
         return rows.write.partitionBy(*self.partition_by)
 
     def _read_folders(self, base: str, folders: Sequence[str]) -> DataFrame:
+        list_folders_in_bulk(self.spark)
         reader = self.spark.read.schema(ddl(self.file_schema)).option("basePath", base)
         return reader.parquet(*map(literal_path, folders))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scalehouse.functions.times import utc_date
 from scalehouse.operators.joins import union_all
 from scalehouse.plans.bronze import accepted_readings, land
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, loaded_by_others, merge_into_silver
@@ -64,17 +65,17 @@ def start_silver(
         .agg(
             F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *payload)).alias("earliest"),
             (F.min("batch_time") < F.max("batch_time")).alias("seen_before"),
-            F.collect_set(F.struct(lake.silver.period_of("event_ts", "timestamp"))).alias("periods"),
+            F.collect_set(F.struct(utc_date("event_ts"))).alias("days"),
         )
         .filter(F.col("earliest.batch_time") == batch_time)
-        .select("earliest.*", F.when(F.col("seen_before"), F.col("periods")).alias("periods"))
+        .select("earliest.*", F.when(F.col("seen_before"), F.col("days")).alias("days"))
         # Sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
         .repartition(F.xxhash64("event_id"))
     )
 
     def load(batch: DataFrame, origin: Origin) -> None:
         if not lake.silver.has_applied(origin):
-            periods = lake.silver.periods_of(batch.select(F.inline("periods")))
+            periods = lake.silver.periods_of(batch.select(F.inline("days")))
             places = (lake.silver.scan(periods) if periods else None, loaded_by_others(lake, origin.source))
             rivals = [rows for rows in places if rows is not None]
             merge_into_silver(lake, batch.select(*SILVER), origin, union_all(rivals) if rivals else None)
