@@ -1,6 +1,11 @@
-"""Folder operations through Hadoop's file system API, so that they work on any storage Spark can read."""
+"""Folder operations through Hadoop's file system API, so that they work on any storage Spark can read.
 
+On a mounted file system, those that are repeated for every file skip the round trips to the JVM.
+"""
+
+import os
 import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
@@ -28,6 +33,7 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_mounted = self._file_system.getUri().getScheme() == "file"
 
     @classmethod
     def temporary_folder(cls, spark: SparkSession) -> AbstractContextManager[str]:
@@ -51,16 +57,21 @@ class Storage:
 
     def names(self, folder: str) -> list[str]:
         """The names of the files and folders in ``folder``; none if it is missing."""
-        listing = self._file_system.listStatus(self._path(folder)) if self.exists(folder) else []
-        return [status.getPath().getName() for status in listing]
+        if not self.exists(folder):
+            return []
+        if (mounted := self._mounted(folder)) and os.path.isdir(mounted):
+            return [name for name in os.listdir(mounted) if not (name.startswith(".") and name.endswith(".crc"))]
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._path(folder))]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        return self._file_system.exists(self._path(path))
+        mounted = self._mounted(path)
+        return os.path.exists(mounted) if mounted else self._file_system.exists(self._path(path))
 
     def make_folder(self, folder: str) -> None:
         """Create ``folder`` and its parents where they are missing."""
-        self._file_system.mkdirs(self._path(folder))
+        if not self.exists(folder):
+            self._file_system.mkdirs(self._path(folder))
 
     def read(self, path: str) -> bytes:
         """The content of a small file."""
@@ -74,7 +85,14 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not in use."""
-        if not self._file_system.rename(self._path(source), self._path(target)):
+        old, new = self._mounted(source), self._mounted(target)
+        if old and new:
+            if os.path.lexists(new):
+                raise FileExistsError(f"Could not move {source} to {target}.")
+            shutil.move(old, new)
+            if os.path.exists(_checksum_file(old)):
+                shutil.move(_checksum_file(old), _checksum_file(new))
+        elif not self._file_system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
     def move_contents(self, source: str, target: str) -> None:
@@ -84,3 +102,14 @@ class Storage:
             if not name.startswith(("_", ".")):
                 move = self.move_contents if self.exists(f"{target}/{name}") else self.move
                 move(f"{source}/{name}", f"{target}/{name}")
+
+    def _mounted(self, path: str) -> str | None:
+        """``path`` as the operating system knows it, if that is certain."""
+        match = re.fullmatch(r"(?:file:(?://)?)?(/(?!/)[ -~]*)", path)
+        return match[1] if match and self._is_mounted and "/.." not in path else None
+
+
+def _checksum_file(path: str) -> str:
+    """Where Hadoop keeps the checksums of a file on a mounted file system."""
+    folder, name = os.path.split(path)
+    return f"{folder}/.{name}.crc"

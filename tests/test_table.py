@@ -114,6 +114,21 @@ def test_append_that_stops_at_any_step_happens_once(dated, events, monkeypatch,
     assert_holds(dated, events(a=1, b=1, c=2))
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_mounted_files_are_moved_with_their_checksums_and_without_the_jvm(spark, tmp_path, scheme):
+    root = f"{scheme}{tmp_path}/lake[prod] %20"
+    storage = Storage(spark, root)
+    for name in ("aside/a/new", "aside/b/new", "aside/_SUCCESS", "table/a/old"):
+        storage.write(f"{root}/{name}", name.encode())
+    storage._file_system = None
+    storage.move_contents(f"{root}/aside", f"{root}/table")
+    assert sorted(storage.names(f"{root}/table/a")) == ["new", "old"]
+    assert len(list(tmp_path.glob("*/table/*/.new.crc"))) == 2
+    with pytest.raises(FileExistsError):
+        storage.move(f"{root}/table/a/old", f"{root}/table/a/new")
+    assert Storage(spark, root).read(f"{root}/table/a/new") == b"aside/a/new"
+
+
 def test_overwrite_that_stops_halfway_loses_and_repeats_nothing(dated, events, monkeypatch):
     def destroy_and_stop(*_):
         for file in files_of(dated, "day=2024-01-01"):
