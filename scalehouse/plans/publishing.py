@@ -11,6 +11,7 @@ from scalehouse.plans.bronze import accepted_readings, land
 from scalehouse.plans.gold import refresh_gold
 from scalehouse.plans.silver import upsert_silver
 from scalehouse.plans.staging import staging_statement
+from scalehouse.runtime import list_folders_in_bulk, run_concurrently, setting
 from scalehouse.schemas import ddl
 from scalehouse.sources.files import Storage
 from scalehouse.sources.lakehouse import Lakehouse
@@ -50,14 +51,18 @@ def publish_layers(lake: Lakehouse) -> None:
 def load_and_publish(lake: Lakehouse, readings: DataFrame, load_no: int, run_time: datetime) -> None:
     """Take a numbered batch of readings through all layers and publish them. A repeated number adds nothing."""
     origin = Origin("batch-load", load_no)
-    land(lake, readings, origin)
-    upsert_silver(lake, accepted_readings(readings), origin)
+    run_concurrently(
+        lake.spark,
+        lambda: land(lake, readings, origin),
+        lambda: upsert_silver(lake, accepted_readings(readings), origin),
+    )
     refresh_gold(lake, run_time)
     publish_layers(lake)
 
 
 def measure_layers(spark: SparkSession) -> DataFrame:
     """Rows, distinct events and staged net weight under each published name."""
+    list_folders_in_bulk(spark)
 
     def measure(name: str) -> DataFrame:
         rows = spark.table(name)
@@ -93,5 +98,7 @@ def _register(name: str, table: Table) -> None:
         f"{partitioning} LOCATION {quoted} TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {quoted})"
     )
     if table.partition_by:
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        # Sizing the partitions would take one task for each of them, on every call.
+        with setting(spark, "spark.sql.hive.gatherFastStats", "false"):
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)

@@ -4,11 +4,12 @@ import pytest
 
 from scalehouse import Lakehouse
 from scalehouse.plans import gold
+from scalehouse.plans.publishing import measure_layers, publish_layers
 from scalehouse.plans.silver import build_from_readings, clean
 from scalehouse.sources.layouts import SilverTable
 from scalehouse.sources.table import Table
 from tests.building import files_of, frame, reading
-from tests.comparing import assert_same
+from tests.comparing import assert_same, rows
 from tests.test_gold import NOON, assert_equals_full_build, deliver
 
 
@@ -66,3 +67,17 @@ def test_refresh_reads_a_sparse_silver_once_and_equals_a_full_build(sparse_lake,
             gold.refresh_gold(sparse_lake, NOON)
     assert reads.count(sparse_lake.silver.path) == 2
     assert_equals_full_build(sparse_lake, first + second)
+
+
+def test_publishing_and_measuring_start_no_task_per_folder(spark, lake):
+    build_from_readings(lake, frame(spark, weekly_readings(140)))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", lake.root)
+    try:
+        publish_layers(lake)
+        counts = rows(measure_layers(spark.newSession()).filter("layer = 'silver'"), "row_count")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(lake.root) for stage in tracker.getJobInfo(job).stageIds]
+    assert counts == [(700,), (700,)]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 140
