@@ -4,13 +4,15 @@ Each character is embedded as itself plus its kind, with separate tables for val
 ReLU runs over the whole example, however long. Its maximum and its mean feed a linear output.
 """
 
+import math
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from scalehouse.llm.arrays import offsets_of, owners_of
+from scalehouse.llm.arrays import offsets_of
 from scalehouse.llm.fitting import adam, sigmoid
 
 WIDTH = 5
@@ -19,6 +21,8 @@ FILTERS = 32
 BATCH = 64
 
 _CHARACTERS_AT_ONCE = 1 << 12
+_WINDOWS_AT_ONCE = 1 << 14
+_CHEAP_TO_REPEAT = 1 << 10
 _KIND_TESTS = (str.isdigit, str.islower, str.isupper, str.isspace, str.isprintable, bool)
 _ASCII_KINDS = [next(kind for kind, test in enumerate(_KIND_TESTS) if test(chr(code))) for code in range(128)]
 _KINDS = np.array([kind + side * len(_KIND_TESTS) for side in (0, 1) for kind in _ASCII_KINDS])
@@ -55,18 +59,36 @@ class ConvNet(NamedTuple):
         )
 
     @classmethod
-    def fit(cls, positives: Sequence[bytes], negatives: Sequence[bytes], steps: int = 300) -> "ConvNet":
-        """Minimise the logistic loss over batches that hold both classes equally. The result has single precision."""
-        random = np.random.default_rng(0)
-        net, labels = cls.untrained(random), np.repeat([1.0, 0.0], BATCH // 2)
+    def fit(
+        cls, positives: Sequence[bytes], negatives: Sequence[bytes], steps: int = 300, start: "ConvNet | None" = None
+    ) -> "ConvNet":
+        """Minimise the logistic loss over batches that hold both classes equally, from ``start`` or random weights.
+
+        It takes ``steps`` batches, or as many more as it needs to see every example. The result has single precision.
+        """
+        random, half = np.random.default_rng(0), BATCH // 2
+        net = cls.untrained(random) if start is None else cls(*(weights.astype(float) for weights in start))
+        steps = max(steps, math.ceil(max(len(positives), len(negatives)) / half))
+        batches = zip(*(_turns(side, steps * half, random).reshape(steps, half) for side in (positives, negatives)))
 
         def gradients() -> "ConvNet":
-            batch = [side[at] for side in (positives, negatives) for at in random.integers(len(side), size=BATCH // 2)]
-            return net.gradients(batch, labels)
+            batch = [side[at] for side, turns in zip((positives, negatives), next(batches)) for at in turns]
+            return net.gradients(batch, np.repeat([1.0, 0.0], half))
 
         adam(net, gradients, steps, rate=0.01)
         return cls(*(weights.astype(np.float32) for weights in net))
 
+    def flat(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([weights.ravel() for weights in self])
+
+    @classmethod
+    def from_flat(cls, values: np.ndarray) -> "ConvNet":
+        """The network whose :meth:`flat` weights are ``values``."""
+        shapes = [weights.shape for weights in cls.untrained(np.random.default_rng(0))]
+        parts = np.split(values, np.cumsum([math.prod(shape) for shape in shapes]))
+        return cls(*(part.reshape(shape) for part, shape in zip(parts, shapes)))
+
     def logits(self, examples: Sequence[bytes]) -> np.ndarray:
         """The log odds of each example."""
         # What each symbol adds to the filters from each place in a window.
@@ -80,26 +102,40 @@ class ConvNet(NamedTuple):
         return pooled @ self.output + self.output_bias
 
     def gradients(self, examples: Sequence[bytes], labels: np.ndarray) -> "ConvNet":
-        """The gradient of the mean logistic loss, in the shape of the weights."""
+        """The gradient of the mean logistic loss, in the shape of the weights. Long examples are taken in stretches."""
         symbols, offsets = _laid_out(examples)
-        owners, windows = owners_of(offsets), self._windows(symbols)
-        active = self._activations(windows)
-        pooled = _pool(active, offsets)
+        starts, lengths = range(0, offsets[-1], _WINDOWS_AT_ONCE), np.diff(offsets)
+
+        @lru_cache(maxsize=1)
+        def stretch(start: int) -> tuple[np.ndarray, ...]:
+            own = symbols[start : start + _WINDOWS_AT_ONCE + WIDTH - 1]
+            windows = self._windows(own)
+            owners = np.searchsorted(offsets, start + np.arange(len(windows)), "right") - 1
+            return own, windows, self._activations(windows), owners, np.flatnonzero(np.diff(owners, prepend=-1))
+
+        peaks, totals, ties = np.zeros((3, len(examples), FILTERS))
+        for _, _, active, owners, firsts in map(stretch, starts):
+            peaks[owners[firsts]] = np.maximum(peaks[owners[firsts]], np.maximum.reduceat(active, firsts))
+            totals[owners[firsts]] += np.add.reduceat(active, firsts)
+        for _, _, active, owners, firsts in map(stretch, starts):
+            ties[owners[firsts]] += np.add.reduceat(active == peaks[owners], firsts, dtype=int)
+        pooled = np.hstack([peaks, totals / lengths[:, None]])
         errors = (sigmoid(pooled @ self.output + self.output_bias) - labels) / len(examples)
 
-        is_peak = active == pooled[owners, :FILTERS]
-        to_peaks = np.outer(errors, self.output[:FILTERS]) / np.add.reduceat(is_peak, offsets[:-1], dtype=int)
-        to_all = np.outer(errors / np.diff(offsets), self.output[FILTERS:])
-        at_filters = (to_peaks[owners] * is_peak + to_all[owners]) * (active > 0)
-        at_windows = (at_filters @ self.filters.T).reshape(len(windows), WIDTH, EMBEDDING)
-        at_symbols = np.zeros((len(symbols), EMBEDDING))
-        for shift in range(WIDTH):
-            at_symbols[shift : shift + len(windows)] += at_windows[:, shift]
-        characters = np.column_stack([np.bincount(symbols, column, 256) for column in at_symbols.T])
+        to_peaks = np.outer(errors, self.output[:FILTERS]) / ties
+        to_all = np.outer(errors / lengths, self.output[FILTERS:])
+        characters, filters, bias = (np.zeros(part.shape) for part in (self.characters, self.filters, self.filter_bias))
+        for own, windows, active, owners, _ in map(stretch, starts):
+            at_filters = (to_peaks[owners] * (active == peaks[owners]) + to_all[owners]) * (active > 0)
+            at_windows = (at_filters @ self.filters.T).reshape(len(windows), WIDTH, EMBEDDING)
+            at_symbols = np.zeros((len(own), EMBEDDING))
+            for shift in range(WIDTH):
+                at_symbols[shift : shift + len(windows)] += at_windows[:, shift]
+            characters += np.column_stack([np.bincount(own, column, 256) for column in at_symbols.T])
+            filters += windows.T @ at_filters
+            bias += at_filters.sum(0)
         kinds = np.eye(len(self.kinds))[_KINDS].T @ characters
-        return ConvNet(
-            characters, kinds, windows.T @ at_filters, at_filters.sum(0), errors @ pooled, errors.sum(keepdims=True)
-        )
+        return ConvNet(characters, kinds, filters, bias, errors @ pooled, errors.sum(keepdims=True))
 
     def _windows(self, symbols: np.ndarray) -> np.ndarray:
         embedded = (self.characters + self.kinds[_KINDS])[symbols]
@@ -128,6 +164,8 @@ def _laid_out(examples: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join([*examples, _GAP]), np.uint8), offsets_of([len(item) for item in examples])
 
 
-def _pool(active: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    means = np.add.reduceat(active, offsets[:-1]) / np.diff(offsets)[:, None]
-    return np.hstack([np.maximum.reduceat(active, offsets[:-1]), means])
+def _turns(examples: Sequence[bytes], count: int, random: np.random.Generator) -> np.ndarray:
+    """``count`` example numbers in random order: each once, and then repeats, for which short ones are preferred."""
+    lengths = np.fromiter(map(len, examples), int)
+    cheap = np.flatnonzero(lengths <= max(_CHEAP_TO_REPEAT, np.median(lengths)))
+    return random.permutation(np.concatenate([np.arange(len(examples)), random.choice(cheap, count - len(examples))]))

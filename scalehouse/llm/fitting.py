@@ -1,4 +1,4 @@
-"""Small optimisers for the models that are fitted on bounded samples."""
+"""Small optimisers for what fits in one process: a sample, a shard or a histogram."""
 
 from collections import deque
 from collections.abc import Callable, Sequence
@@ -51,16 +51,22 @@ def _quasi_newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray,
     return step
 
 
-def fit_calibration(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> np.ndarray:
-    """Logistic weights for the columns of ``features``, then a bias. Targets are smoothed as by Platt (1999)."""
+def fit_calibration(
+    features: np.ndarray, labels: np.ndarray, ridge: float = 0.01, counts: np.ndarray | None = None
+) -> np.ndarray:
+    """Logistic weights for the columns of ``features``, then a bias. Targets are smoothed as by Platt (1999).
+
+    ``counts`` says how many examples each row stands for, by default one.
+    """
     design = np.column_stack([features, np.ones(len(labels))])
-    positives = np.count_nonzero(labels)
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    counts = np.ones(len(labels)) if counts is None else counts
+    positives = np.where(labels, counts, 0).sum()
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (counts.sum() - positives + 2))
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = design @ weights
-        value = np.sum(np.logaddexp(0, logits) - targets * logits) + ridge * weights @ weights / 2
-        return value, (sigmoid(logits) - targets) @ design + ridge * weights
+        value = np.sum(counts * (np.logaddexp(0, logits) - targets * logits)) + ridge * weights @ weights / 2
+        return value, (counts * (sigmoid(logits) - targets)) @ design + ridge * weights
 
     return minimise(loss, np.zeros(design.shape[1]), steps=100)
 

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import string
+import zlib
 
 import numpy as np
 import pytest
 
+from scalehouse.llm import convnet
 from scalehouse.llm.convnet import ConvNet, example
 from scalehouse.llm.queries import secret_findings
 from scalehouse.llm.secret_scan import SecretModel, findings_by_rules, scan_secrets, train_secret_model
@@ -124,3 +126,33 @@ def test_threshold_falls_as_far_as_the_recall_demands(spark):
     findings = spark.createDataFrame(numbers + words, "before string, value string, after string, is_secret boolean")
     strict, lenient = (train_secret_model(findings, recall).threshold for recall in (0.99, 0.4))
     assert strict < lenient == 0.5
+
+
+def test_gradients_do_not_depend_on_where_examples_are_cut(monkeypatch):
+    net, labels = ConvNet.untrained(np.random.default_rng(4)), np.array([1.0, 0.0, 1.0])
+    examples = [example("key: ", "a8Zq_31", " é"), example("", string.printable * 3, ""), example("", "x", "")]
+    whole = net.gradients(examples, labels).flat()
+    monkeypatch.setattr(convnet, "_WINDOWS_AT_ONCE", 7)
+    assert net.gradients(examples, labels).flat() == pytest.approx(whole)
+
+
+def test_fitting_sees_every_example_however_long(monkeypatch):
+    secrets = [example("", HEX * size, "") for size in (2, 5000)]
+    harmless = [example("", str(number), "") for number in range(500)]
+    gradients, seen = ConvNet.gradients, set()
+    monkeypatch.setattr(ConvNet, "gradients", lambda net, *batch: seen.update(batch[0]) or gradients(net, *batch))
+    ConvNet.fit(secrets, harmless, steps=1)
+    assert seen == {*secrets, *harmless}
+
+
+def test_probabilities_and_threshold_come_from_all_findings(spark):
+    rng = random.Random(18)
+    labelled = [("", str(rng.randrange(10**11, 10**12)), "", number % 40 == 0) for number in range(40_000)]
+    findings = spark.createDataFrame(labelled, "before string, value string, after string, is_secret boolean")
+    model = train_secret_model(findings)
+    held_out = [row for row in labelled if zlib.crc32(row[1].encode()) % 3 == 0]
+    chances = model.probabilities([example(*row[:3]) for row in held_out])
+    is_secret = np.array([row[3] for row in held_out])
+    # The classes look alike, so the chance is the share of secrets, each of which is shown in two contexts.
+    assert chances.mean() == pytest.approx(2 * is_secret.sum() / (len(held_out) + is_secret.sum()), rel=0.02)
+    assert 0.99 <= np.mean(chances[is_secret] >= model.threshold) < 1
