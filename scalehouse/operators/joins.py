@@ -47,7 +47,7 @@ def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 def broadcast_if_small(table: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """``table`` computed once and measured. It is marked for broadcast if it is small; else joins shuffle it."""
     table = checkpointed(table)
-    return F.broadcast(table) if _is_small(table, max_bytes) else table
+    return F.broadcast(table) if is_small(table, max_bytes) else table
 
 
 def lookup(
@@ -63,7 +63,7 @@ def lookup(
     and each of the most frequent keys of ``rows`` is salted over many tasks. Null keys match nothing.
     """
     table = checkpointed(table)
-    if _is_small(table, max_bytes):
+    if is_small(table, max_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
@@ -74,8 +74,8 @@ def lookup(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_small(table: DataFrame, max_bytes: int | None) -> bool:
-    """Fixed-width fields are counted, and the others measured as text."""
+def is_small(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether ``table`` fits in a broadcast. Fixed-width fields are counted, and the others measured as text."""
     varying = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "struct", "array", "map"))]
     sizes = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in varying)
     rows, *text_bytes = table.agg(F.count("*"), *sizes).first()

@@ -7,7 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scalehouse.operators.joins import broadcast_if_small, having_keys, join_null_safe, lacking_keys, union_all
+from scalehouse.operators.joins import (
+    broadcast_if_small,
+    having_keys,
+    is_small,
+    join_null_safe,
+    lacking_keys,
+    union_all,
+)
 from scalehouse.runtime import cached
 from scalehouse.sources.table import Origin, Table
 
@@ -56,8 +63,14 @@ def upsert(
 
 
 def remove(table: Table, unwanted: DataFrame) -> None:
-    """Take rows out of a table. ``unwanted`` has their keys, and the columns that decide their partitions."""
-    table.edit(table.partitions_of(unwanted), lambda stored: lacking_keys(stored, unwanted, table.keys))
+    """Take rows out of a table. ``unwanted`` has their keys, and the columns that decide their partitions.
+
+    The remaining rows are not shuffled as long as those keys fit in a broadcast.
+    """
+    keys = unwanted.select(*table.keys)
+    few = is_small(keys)
+    keys = F.broadcast(keys) if few else keys
+    table.edit(table.partitions_of(unwanted), lambda stored: lacking_keys(stored, keys, table.keys), grouped=few)
 
 
 def replace_groups(

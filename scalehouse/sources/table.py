@@ -24,6 +24,9 @@ from scalehouse.sources.files import Storage, literal_path
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Small row groups let many tasks share the rows that were put aside.
+_ASIDE_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -138,18 +141,25 @@ class Table:
         self.recover()
         self._write(self._to_files(rows), origins, mode="static" if self.is_written() else "append")
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame, origin: Origin | None = None) -> None:
-        """Make ``rows``, which all belong in these ``partitions``, their whole content."""
+    def rewrite(
+        self, partitions: Collection[str], rows: DataFrame, origin: Origin | None = None, grouped: bool = False
+    ) -> None:
+        """Make ``rows``, which all belong in these ``partitions``, their whole content.
+
+        Rows that are ``grouped`` by partition already, as a scan gives them, are written without a shuffle.
+        """
         if not partitions:
             self.record(origin)
         elif not self.has_applied(origin):
             mode = "dynamic" if self.is_written() else "append"
-            self._write(self._to_files(rows), [origin], mode=mode, partitions=list(partitions))
+            self._write(self._to_files(rows), [origin], mode=mode, partitions=list(partitions), grouped=grouped)
 
-    def edit(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def edit(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], grouped: bool = False
+    ) -> None:
         """Rewrite some partitions as what ``change`` makes of their rows, which it gets with all stored columns."""
         if partitions:
-            self.rewrite(partitions, change(self.scan(partitions)))
+            self.rewrite(partitions, change(self.scan(partitions)), grouped=grouped)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the partitions that consist of small files, as files near ``target_bytes``."""
@@ -176,7 +186,7 @@ class Table:
             raise FileExistsError(f"{self.path} holds files that were not written as this table.")
         with self._storage.new_folder_in(f"{self._work}/writes", keep_if="pending.json") as folder:
             if plan["mode"] != "append":
-                rows.write.parquet(f"{folder}/rows")
+                rows.write.option("parquet.block.size", _ASIDE_ROW_GROUP_BYTES).parquet(f"{folder}/rows")
             else:
                 self._writer(self._rebalanced(rows) if self.rebalance else rows).parquet(f"{folder}/rows")
             plan["origins"] = dict(filter(None, origins))
@@ -195,7 +205,10 @@ class Table:
         self._storage.move(f"{folder}/pending.json", f"{folder}/done.json")
 
     def _overwrite(self, rows: DataFrame, plan: dict) -> None:
-        arranged = self._in_whole_files(rows, plan["ranges"]) if "ranges" in plan else self._rebalanced(rows)
+        if "ranges" in plan:
+            arranged = self._in_whole_files(rows, plan["ranges"])
+        else:
+            arranged = rows if plan.get("grouped") else self._rebalanced(rows)
         writer = self._writer(arranged).option("partitionOverwriteMode", plan["mode"])
         write = partial(writer.parquet, self.path, "overwrite")
         if plan["mode"] == "static" or not self.partition_by:

@@ -81,6 +81,16 @@ def test_upsert_moves_rows_between_partitions_and_leaves_the_others_alone(dated,
     assert files_of(dated, "day=2024-01-03") == untouched
 
 
+def test_removing_a_few_rows_does_not_shuffle_the_others(dated, events, monkeypatch, capsys):
+    dated.append(events(a=1, b=1, c=2, d=2))
+    writer = Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda table, kept: kept.explain() or writer(table, kept))
+    remove(dated, events(a=1, c=2))
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert_holds(dated, events(b=1, d=2))
+
+
 def test_upserting_the_same_rows_again_writes_nothing(table, pairs):
     upsert(table, pairs(("a", 1), ("b", None), (None, 3)))
     before = files_of(table)
