@@ -86,7 +86,7 @@ class StagedChanges:
 
 
 def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = None) -> StagedChanges:
-    """What the loads after number ``after`` did to Silver. Only the periods that they added to are read."""
+    """What the loads after number ``after`` did to Silver. Only the files that they added are read."""
     silver, load_no = lake.silver, F.col("load_no")
     origin = Origin(SILVER_SOURCE, last_load(lake) if up_to is None else up_to)
 
@@ -100,7 +100,8 @@ def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = No
     if not after or after < last_rebuild(lake):
         return StagedChanges(staged_on(None), complete=True, origin=origin)
     is_new = load_no.between(after + 1, origin.position)
-    added = stage(silver.read(is_new, silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))))
+    periods = silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))
+    added = stage(silver.read_loads(after + 1, origin.position, periods))
     displaced = lake.displaced.read((load_no <= after) & F.col("displaced_by").between(after + 1, origin.position))
     displaced = displaced.drop("load_no", "displaced_by").withColumn("event_ts", utc_time("event_ts"))
     displaced = None if displaced.isEmpty() else displaced

@@ -64,6 +64,7 @@ class SilverTable(DatedTable):
     that way, readings from a clock that was never set are filed by their arrival instead of in folders of their own.
     """
 
+    LOADS = "load"
     FEW_FOLDERS = 256
     ROWS_WORTH_A_FOLDER = 100_000
 
@@ -113,6 +114,19 @@ class SilverTable(DatedTable):
             period = F.when(period >= self._CLOCK_SET_FROM, period).otherwise(self.period_of("ingest_ts", "timestamp"))
         return {self.date_column: period, "site": F.when(site.rlike(self._PLAIN_ID), site).otherwise("~other")}
 
+    def read_loads(self, first: int, last: int, partitions: Collection[str]) -> DataFrame:
+        """The rows of the loads ``first`` to ``last``. Files that hold only earlier ones are skipped by their names."""
+        newest = F.regexp_extract("_metadata.file_name", r"^load(\d+)-", 1).try_cast("int")
+        rows = self.scan(partitions)
+        if any(self._storage.exists(f"{self.path}/{name}") for name in partitions):
+            rows = rows.filter(F.coalesce(newest, F.lit(first)) >= first)
+        return rows.filter(F.col("load_no").between(first, last)).select(*self.schema)
+
+    def _file_options(self, plan: dict) -> dict[str, str]:
+        """Name each file after the newest load that it can hold, where that is known."""
+        known = {**self.positions(), **plan["origins"]} if plan["mode"] == "dynamic" else plan["origins"]
+        return {"mapreduce.output.basename": f"load{known[self.LOADS]}"} if self.LOADS in known else {}
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # A site's statuses stay together, so that its folder is made once and committed whole.
         return rows.hint("rebalance", self.date_column, "site")
@@ -153,3 +167,6 @@ class EvolvingTable(Table):
         missing = {name: F.lit(None) for name in self.schema if name not in arriving}
         self.schema = {**self.schema, **arriving}
         super().append(rows.withColumns(missing), origin, *further)
+
+    def read_loads(self, first: int, last: int, partitions: Collection[str]) -> DataFrame:
+        return self.read(F.col("load_no").between(first, last), partitions)

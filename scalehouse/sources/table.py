@@ -184,12 +184,13 @@ class Table:
     def _write(self, rows: DataFrame, origins: Sequence[Origin | None], **plan) -> None:
         if not self._storage.exists(self._work) and self._storage.names(self.path):
             raise FileExistsError(f"{self.path} holds files that were not written as this table.")
+        plan["origins"] = dict(filter(None, origins))
         with self._storage.new_folder_in(f"{self._work}/writes", keep_if="pending.json") as folder:
             if plan["mode"] != "append":
                 rows.write.option("parquet.block.size", _ASIDE_ROW_GROUP_BYTES).parquet(f"{folder}/rows")
             else:
-                self._writer(self._rebalanced(rows) if self.rebalance else rows).parquet(f"{folder}/rows")
-            plan["origins"] = dict(filter(None, origins))
+                writer = self._writer(self._rebalanced(rows) if self.rebalance else rows)
+                writer.options(**self._file_options(plan)).parquet(f"{folder}/rows")
             self._storage.write(f"{folder}/draft.json", json.dumps(plan).encode())
             self._storage.move(f"{folder}/draft.json", f"{folder}/pending.json")
             self._publish(folder)
@@ -209,7 +210,7 @@ class Table:
             arranged = self._in_whole_files(rows, plan["ranges"])
         else:
             arranged = rows if plan.get("grouped") else self._rebalanced(rows)
-        writer = self._writer(arranged).option("partitionOverwriteMode", plan["mode"])
+        writer = self._writer(arranged).options(partitionOverwriteMode=plan["mode"], **self._file_options(plan))
         write = partial(writer.parquet, self.path, "overwrite")
         if plan["mode"] == "static" or not self.partition_by:
             write()
@@ -235,6 +236,10 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.partitionBy(*self.partition_by)
 
+    def _file_options(self, plan: dict) -> dict[str, str]:
+        """Options for the files of one write; see ``layouts``."""
+        return {}
+
     def _read_folders(self, base: str, folders: Sequence[str]) -> DataFrame:
         list_folders_in_bulk(self.spark)
         reader = self.spark.read.schema(ddl(self.file_schema)).option("basePath", base)

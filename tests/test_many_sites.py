@@ -6,9 +6,10 @@ from scalehouse import Lakehouse
 from scalehouse.plans import gold
 from scalehouse.plans.publishing import measure_layers, publish_layers
 from scalehouse.plans.silver import build_from_readings, clean
+from scalehouse.plans.staging import changes_in_silver
 from scalehouse.sources.layouts import SilverTable
 from scalehouse.sources.table import Table
-from tests.building import files_of, frame, reading
+from tests.building import files_of, frame, reading, unreadable
 from tests.comparing import assert_same, rows
 from tests.test_gold import NOON, assert_equals_full_build, deliver
 
@@ -81,3 +82,16 @@ def test_publishing_and_measuring_start_no_task_per_folder(spark, lake):
     stages = [stage for job in tracker.getJobIdsForGroup(lake.root) for stage in tracker.getJobInfo(job).stageIds]
     assert counts == [(700,), (700,)]
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 140
+
+
+def test_followers_open_no_file_of_an_earlier_load_and_miss_no_rewritten_row(lake):
+    deliver(lake, [reading("old", delay_s=99)])
+    earlier = files_of(lake.silver)
+    deliver(lake, [reading("new")])
+    with unreadable(earlier):
+        assert rows(changes_in_silver(lake, 1).added, "event_id") == [("new",)]
+    deliver(lake, [reading("old")])
+    assert rows(changes_in_silver(lake, 1).added, "event_id") == [("new",), ("old",)]
+    lake.silver.compact()
+    assert rows(changes_in_silver(lake, 2).added, "event_id") == [("old",)]
+    assert rows(changes_in_silver(lake, 3).added) == []
