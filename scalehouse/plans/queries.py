@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scalehouse import schemas
 from scalehouse.domain import REFRESH_PERIOD_S, SHIFTS
 from scalehouse.functions.times import period_start, seconds
-from scalehouse.operators.joins import lookup, union_all
+from scalehouse.operators.joins import broadcast_if_small, lookup, union_all
 from scalehouse.operators.keys import extend_keys
 from scalehouse.period import EARLIER_RUNS, RUN_TIME
 from scalehouse.plans import bronze, dead_letters, gold, history, publishing, rollups, silver, staging, star
@@ -140,15 +140,17 @@ def merge_corrected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-sent readings as corrections into stored staging; return it with each event's outcome."""
     layout = {"time": "event_ts", "date_column": "event_date"}
     target = Lakehouse.scratch(spark).dated("silver/corrected_readings", schemas.STAGING, ["event_id"], **layout)
-    known = _published(target, read_staging(spark, data_dir)).select("event_id", F.lit(True).alias("known"))
+    stored = _published(target, read_staging(spark, data_dir)).select("event_id")
     resent = read_input(spark, data_dir, "resent_readings")
-    outcomes = checkpointed(
-        staging.corrections(resent)
-        .join(known, "event_id", "left")
-        .select("event_id", F.when(F.col("known"), "UPDATED").otherwise("INSERTED").alias("outcome"))
-    )
+    corrected = broadcast_if_small(staging.corrections(resent).select("event_id"))
+    known = broadcast_if_small(stored.join(corrected, "event_id", "left_semi"))
     staging.apply_corrections(target, resent)
-    return target.read().join(outcomes, "event_id", "left").fillna({"outcome": "KEPT"})
+
+    merged = target.read()
+    for name, ids in {"is_corrected": corrected, "was_known": known}.items():
+        merged = merged.join(ids.withColumn(name, F.lit(True)), "event_id", "left")
+    outcome = F.when(F.col("was_known"), "UPDATED").when(F.col("is_corrected"), "INSERTED").otherwise("KEPT")
+    return merged.select(*schemas.STAGING, outcome.alias("outcome"))
 
 
 # The star schema and the rollups

@@ -9,8 +9,10 @@ from scalehouse.operators.joins import broadcast_if_small
 from scalehouse.plans import rollups
 from scalehouse.plans.bronze import accepted_readings
 from scalehouse.plans.derived import read_report_star, read_staging
-from scalehouse.plans.queries import decode_readings
-from tests.building import utc
+from scalehouse.plans.queries import decode_readings, merge_corrected_readings
+from scalehouse.runtime import setting
+from tests.building import reading, utc, write_data_folder
+from tests.comparing import rows
 
 NOON = utc("12:00:00")
 
@@ -53,3 +55,11 @@ def test_uniqueness_of_new_ids_is_tested_without_shuffling_the_others(spark, pla
     new_ids = {"id": broadcast_if_small(spark.range(5))}
     steps = operators(plan_of(run_checks({"things": spark.range(1000)}, [unique("things", "id")], new_ids)))
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_outcomes_of_a_few_corrections_are_attached_without_a_shuffle(spark, tmp_path, plan_of):
+    tables = {"weigh_readings": [reading("a"), reading("b")], "resent_readings": [reading("b", kg=5), reading("c")]}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        merged = merge_corrected_readings(spark, write_data_folder(tmp_path, **tables))
+        assert "Exchange" not in operators(plan_of(merged))
+    assert rows(merged, "event_id", "outcome") == [("a", "KEPT"), ("b", "UPDATED"), ("c", "INSERTED")]
