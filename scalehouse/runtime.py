@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,8 +14,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
 MAX_LISTING_TASKS = 48
+SMALL_SPLIT_BYTES = 24 * 1024 * 1024
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Results never depend on these settings; speed does.
 RECOMMENDED_SETTINGS = {
@@ -65,6 +67,12 @@ def list_folders_in_bulk(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS_SETTING, MAX_LISTING_TASKS)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unless the session says otherwise, cut the scans that are planned inside the block into more, smaller tasks."""
+    chosen = spark.conf.get(_SPLIT_SETTING, None) is not None
+    return nullcontext() if chosen else setting(spark, _SPLIT_SETTING, str(SMALL_SPLIT_BYTES))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.functions.times import instant_literal
+from scalehouse.runtime import small_splits
 from scalehouse.sources.files import Storage
 from scalehouse.sources.log import folder_options
 
@@ -39,7 +40,9 @@ def replay(
     spark = instalments[0].sparkSession
     with Storage.temporary_folder(spark) as inbox:
         for index, instalment in enumerate(instalments):
-            instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
+            # Of a table in time order, an instalment is one stretch, which large splits would leave to a few tasks.
+            with small_splits(spark):
+                instalment.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
             reader = spark.readStream.schema(instalment.schema).options(**folder_options(options))
             start(reader.parquet(inbox)).awaitTermination()
             if after_each:

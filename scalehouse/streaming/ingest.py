@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse.functions.times import utc_date
-from scalehouse.operators.joins import union_all
+from scalehouse.operators.dedup import keep_first
+from scalehouse.operators.joins import broadcast_if_small, union_all
 from scalehouse.plans.bronze import accepted_readings, land
 from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, loaded_by_others, merge_into_silver
 from scalehouse.runtime import run_concurrently
 from scalehouse.schemas import READING, SILVER, ddl
 from scalehouse.sources.files import literal_path
 from scalehouse.sources.lakehouse import Lakehouse
+from scalehouse.sources.layouts import SilverTable
 from scalehouse.sources.log import decode, folder_options
 from scalehouse.sources.table import Origin
 from scalehouse.streaming.runner import start_stream, stateful, with_ingest_watermark
 
 Follower = Callable[[Lakehouse], None]
 
+_DAY_BITS = 64
+
+# Where the copies of an event are further apart than this, all of Silver is searched instead of a list of periods.
+_LONGEST_SPAN_DAYS = 366
+
 
 def start_landing(lake: Lakehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Decode and validate a stream of log records, appending each to Bronze or to the dead letters."""
@@ -49,36 +56,69 @@ def start_silver(
 ) -> StreamingQuery:
     """Keep Silver current from a stream of decoded readings, and call the ``followers`` after each micro-batch.
 
-    An aggregate keeps the earliest copy of every event in Spark's state store, without expiry. So a new event is
-    appended and a retry dropped without a look at Silver. Stored rows are read only where an earlier copy turns up,
-    in the periods of that event's copies, and where other jobs have loaded rows that the state does not know.
+    Spark's state store keeps a few numbers about every event, without expiry; see :func:`known_events`. So a new event
+    is appended and a retry dropped without a look at Silver. Stored rows are read only where a copy turns up that
+    arrived no later than the stored one, in the periods of that event's copies, and where other jobs have loaded rows
+    that the state does not know.
 
     Spark's own streaming deduplication would keep the first copy that it sees rather than the earliest.
     """
-    # In a stream this is the time of the micro-batch, and stays the same if the batch is repeated.
-    batch_time = F.current_timestamp()
-    payload = [name for name in SILVER if name not in ARRIVAL_ORDER]
-    winners = (
-        flag_readings(accepted_readings(readings))
-        .withColumn("batch_time", batch_time)
-        .groupBy("event_id")
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, "batch_time", *payload)).alias("earliest"),
-            (F.min("batch_time") < F.max("batch_time")).alias("seen_before"),
-            F.collect_set(F.struct(utc_date("event_ts"))).alias("days"),
-        )
-        .filter(F.col("earliest.batch_time") == batch_time)
-        .select("earliest.*", F.when(F.col("seen_before"), F.col("days")).alias("days"))
-        # Sheds the aggregate's sort order, with which Spark 4.1 fails to cache a micro-batch.
-        .repartition(F.xxhash64("event_id"))
-    )
+    copies = flag_readings(accepted_readings(readings))
+    # A sink gets one stream, so what the state knows travels beside the readings.
+    stream = union_all([copies.withColumn("from_state", F.lit(False)), known_events(copies)])
 
+    @stateful
     def load(batch: DataFrame, origin: Origin) -> None:
         if not lake.silver.has_applied(origin):
-            periods = lake.silver.periods_of(batch.select(F.inline("days")))
+            rows, periods = _without_retries(lake.silver, batch)
             places = (lake.silver.scan(periods) if periods else None, loaded_by_others(lake, origin.source))
-            rivals = [rows for rows in places if rows is not None]
-            merge_into_silver(lake, batch.select(*SILVER), origin, union_all(rivals) if rivals else None)
+            rivals = [stored for stored in places if stored is not None]
+            merge_into_silver(lake, rows, origin, union_all(rivals) if rivals else None)
         run_concurrently(lake.spark, *(partial(follow, lake) for follow in followers))
 
-    return start_stream(winners, lake.checkpoint("silver"), stateful(load), every, output_mode="update")
+    def load_earliest(batch: DataFrame, origin: Origin) -> None:
+        load(keep_first(batch, ["event_id", "from_state"], ARRIVAL_ORDER), origin)
+
+    return start_stream(stream, lake.checkpoint("silver"), load_earliest, every, output_mode="update")
+
+
+def known_events(copies: DataFrame) -> DataFrame:
+    """For the events of a micro-batch that an earlier one had too, a summary of all their copies so far.
+
+    It has their ``first_arrival``, whether they are ``all_alike`` in their arrival order, and their event days: the
+    first, the last, one bit for each, and whether a copy had none. Spark updates such fixed-width values in place.
+    """
+    # In a stream this is the time of the micro-batch, and stays the same if the batch is repeated.
+    stamped = copies.withColumns({"batch_time": F.current_timestamp(), "day": F.unix_date(utc_date("event_ts"))})
+    return (
+        stamped.groupBy("event_id")
+        .agg(
+            (F.min("batch_time") < F.max("batch_time")).alias("from_state"),
+            F.min("ingest_ts").alias("first_arrival"),
+            (F.struct(*map(F.min, ARRIVAL_ORDER)) == F.struct(*map(F.max, ARRIVAL_ORDER))).alias("all_alike"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.expr(f"bit_or(shiftleft(1L, pmod(day, {_DAY_BITS})))").alias("day_bits"),
+            F.bool_or(F.isnull("day")).alias("timeless"),
+        )
+        .filter("from_state")
+    )
+
+
+def _without_retries(silver: SilverTable, batch: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The batch's rows that are new or may displace a stored copy, and the periods of Silver that hold such copies."""
+    rows, known = batch.filter("NOT from_state").select(*SILVER), batch.filter("from_state")
+    if known.isEmpty():
+        return rows, []
+    known = broadcast_if_small(known.drop(*SILVER.keys() - {"event_id"}))
+    is_retry = F.expr("(all_alike OR ingest_ts > first_arrival) IS TRUE")
+    rows = rows.join(known, "event_id", "left").filter(~is_retry | F.greatest(*map(F.isnull, ARRIVAL_ORDER)))
+
+    spans = rows.filter("from_state").select("first_day", "last_day", "day_bits", "timeless")
+    count, longest = spans.agg(F.count("*"), F.expr("zeroifnull(max(last_day - first_day))")).first()
+    if not count or longest > _LONGEST_SPAN_DAYS:
+        return rows.select(*SILVER), [""] if count else []
+    days = F.expr(f"filter(sequence(first_day, last_day), day -> bit_get(day_bits, pmod(day, {_DAY_BITS})) = 1)")
+    days = F.when(F.col("timeless"), F.array_append(days, F.lit(None).cast("int"))).otherwise(days)
+    dates = spans.select(F.explode_outer(days).alias("day")).select(F.date_from_unix_date("day").alias("date"))
+    return rows.select(*SILVER), silver.periods_of(dates)

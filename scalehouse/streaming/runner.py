@@ -13,14 +13,19 @@ from scalehouse.sources.table import Origin
 
 Handler = Callable[[DataFrame, Origin], None]
 
-# State lives on the executors' disks rather than their heaps, and a micro-batch checkpoints only what it changed.
+# State lives on the executors' disks rather than their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for progress reports would cost a second lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A change log makes frequent micro-batches cheap, but each start replays it key by key. So a run that catches up and
+# stops checkpoints the store's new files instead, which the next one only has to fetch.
+_CHANGE_LOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def with_ingest_watermark(stream: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Watermark a stream on the log's time. By itself that drops nothing; progress reports show how far it is."""
@@ -46,7 +51,7 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with ExitStack() as settings:
-        for key, value in STATE_SETTINGS.items():
+        for key, value in {**STATE_SETTINGS, _CHANGE_LOG_SETTING: "true" if every else "false"}.items():
             settings.enter_context(setting(stream.sparkSession, key, value))
         query = writer.foreachBatch(handle_batch).start()
     query_id.set_result(query.id)
