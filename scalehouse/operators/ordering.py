@@ -71,6 +71,10 @@ class Ordered:
         """Add the maximum of each value over the key's rows up to and including this one."""
         return self._with_running(values, F.max, F.greatest)
 
+    def with_running_min(self, **values: Column) -> "Ordered":
+        """Add the minimum of each value over the key's rows up to and including this one."""
+        return self._with_running(values, F.min, F.least)
+
     def with_earlier_max(self, **values: Column) -> "Ordered":
         """Add the maximum of each value over the key's rows before this one."""
         return self._with_running(values, F.max, F.greatest, up_to=-1)

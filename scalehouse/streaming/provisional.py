@@ -5,19 +5,21 @@ reading, not once per micro-batch as a Spark watermark does, so the result does
 arrival order is cut. Every staged event ends up published, set aside for the batch refresh, or still open.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scalehouse import schemas
 from scalehouse.domain import THROUGHPUT_WINDOW_S, WATERMARK_DELAY_S
-from scalehouse.functions.times import epoch_seconds, period_number, seconds
-from scalehouse.operators.joins import lacking_keys, union_all
+from scalehouse.functions.times import epoch_seconds, period_number, seconds, utc_literal
+from scalehouse.operators.joins import lacking_keys, lookup, union_all
 from scalehouse.operators.ordering import Ordered
 from scalehouse.plans import rollups
 from scalehouse.plans.silver import last_load
 from scalehouse.plans.staging import SILVER_SOURCE, StagedChanges, changes_in_silver
-from scalehouse.runtime import cached, run_concurrently
+from scalehouse.runtime import checkpointed, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
 from scalehouse.streaming.ingest import start_silver
@@ -78,21 +80,43 @@ def _advance(lake: Lakehouse, changes: StagedChanges, delay_s: int) -> None:
         .when(F.isnull("event_ts"), "NO_EVENT_TIME")
         .when(F.col("event_ts") > F.col("ingest_ts") + seconds(delay_s), "CLOCK_AHEAD")
     )
-    usable_s = F.when(unusable.isNull(), time_s)
-    closes_s = (period_number("event_ts", THROUGHPUT_WINDOW_S) + 1) * THROUGHPUT_WINDOW_S + delay_s
-    too_late = F.when(closes_s <= F.greatest("earlier_s", F.lit(clock_s)), "WINDOW_CLOSED")
-    in_order = Ordered.of(arrived, [], ["ingest_ts", "event_ts", "event_id"]).with_earlier_max(earlier_s=usable_s)
-
-    with cached(in_order.result().withColumn("reason", F.coalesce(unusable, too_late))) as judged:
-        clock_s = judged.agg(F.greatest(F.max(usable_s), F.lit(clock_s))).first()[0]
-        in_time, closed = waiting.union(judged.filter(F.isnull("reason")).select(*waiting.columns)), closes_s <= clock_s
-        write = Table.replace if changes.complete else Table.append
-        run_concurrently(
-            lake.spark,
-            lambda: write(provisional_table(lake), rollups.throughput(in_time.filter(closed), None), changes.origin),
-            lambda: write(set_aside_table(lake), judged.filter(F.isnotnull("reason")), changes.origin),
-        )
-        still_open.replace(in_time.filter(~closed), changes.origin, Origin(_CLOCK, clock_s))
+    window_no = period_number("event_ts", THROUGHPUT_WINDOW_S)
+    closes_s = (window_no + 1) * THROUGHPUT_WINDOW_S + delay_s
+    arrived = arrived.withColumns(
+        {
+            "window_no": window_no,
+            "usable_s": F.when(unusable.isNull(), time_s),
+            "arrival": F.coalesce("ingest_ts", utc_literal(datetime.min)),
+        }
+    )
+    closings, latest_s = _closings(arrived, delay_s)
+    too_late = F.when((closes_s <= clock_s) | (F.col("closed_at") < F.col("arrival")), "WINDOW_CLOSED")
+    judged = lookup(arrived, closings, ["window_no"]).withColumn("reason", F.coalesce(unusable, too_late))
+
+    clock_s = max(clock_s, latest_s)
+    in_time, closed = waiting.union(judged.filter(F.isnull("reason")).select(*waiting.columns)), closes_s <= clock_s
+    write = Table.replace if changes.complete else Table.append
+    run_concurrently(
+        lake.spark,
+        lambda: write(provisional_table(lake), rollups.throughput(in_time.filter(closed), None), changes.origin),
+        lambda: write(set_aside_table(lake), judged.filter(F.isnotnull("reason")), changes.origin),
+    )
+    still_open.replace(in_time.filter(~closed), changes.origin, Origin(_CLOCK, clock_s))
+
+
+def _closings(arrived: DataFrame, delay_s: int) -> tuple[DataFrame, int]:
+    """For each window, the arrival of the first of these readings that closes it; and their greatest usable time.
+
+    A reading closes some window and all before it. So only the windows are put in order, not the readings.
+    """
+    closes_no = (F.floor((F.col("usable_s") - delay_s) / THROUGHPUT_WINDOW_S) - 1).alias("closes_no")
+    groups = arrived.filter(F.isnotnull("usable_s")).groupBy("window_no", closes_no)
+    firsts = checkpointed(groups.agg(F.min("arrival").alias("arrival"), F.max("usable_s").alias("latest_s")))
+    windows = union_all([firsts.select("window_no"), firsts.selectExpr("closes_no AS window_no", "arrival")])
+    windows = windows.groupBy("window_no").agg(F.min("arrival").alias("arrival"))
+    closings = Ordered.of(windows, [], [F.desc("window_no")]).with_running_min(closed_at=F.col("arrival")).result()
+    latest_s = firsts.agg(F.coalesce(F.max("latest_s"), F.lit(_NEVER_S))).first()[0]
+    return closings.select("window_no", "closed_at"), latest_s
 
 
 def provisional_report(lake: Lakehouse) -> DataFrame:
