@@ -2,12 +2,12 @@
 
 import copy
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
 from scalehouse import schemas
-from scalehouse.runtime import cached, scratch_folder
+from scalehouse.runtime import cached, scratch_folder, small_splits
 from scalehouse.sources.layouts import DatedTable, GatheredSilver, Period, SilverTable
 from scalehouse.sources.table import Table
 
@@ -72,8 +72,11 @@ class Lakehouse:
         if not self.silver.is_sparse():
             yield self
             return
-        with cached(self.silver.scan()) as rows:
-            rows.count()
+        with ExitStack() as cache:
+            # Spark packs the largest files together, so one split would hold the busiest sites and hold up every pass.
+            with small_splits(self.spark):
+                rows = cache.enter_context(cached(self.silver.scan()))
+                rows.count()
             lake = copy.copy(self)
             lake.silver = GatheredSilver(self.silver, rows)
             yield lake
