@@ -89,11 +89,12 @@ def upsert_silver(lake: Lakehouse, accepted: DataFrame, origin: Origin | None =
             merge_into_silver(lake, rows, origin, lake.silver.scan() if lake.silver.is_written() else None)
 
 
-def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, rivals: DataFrame | None) -> None:
+def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, rivals: DataFrame | None) -> DataFrame:
     """Load Silver rows, one per event. ``rivals`` is the part of Silver that may hold copies of them, if any.
 
     An earlier copy displaces the stored one, whichever period, site or status that is filed under. On a full tie the
     stored row stays. What followers need to know is noted first, and the append that completes the load comes last.
+    Returns the rows that were added.
     """
     lake.silver.fit_period(rows)
     added, displaced = rows, None
@@ -110,6 +111,7 @@ def merge_into_silver(lake: Lakehouse, rows: DataFrame, origin: Origin | None, r
         lake.displaced.append(displaced.withColumn("displaced_by", F.lit(load_no)).hint("rebalance"))
         remove(lake.silver, displaced)
     lake.silver.append(added.withColumn("load_no", F.lit(load_no)), origin, Origin(_LOADS, load_no))
+    return added
 
 
 def loaded_by_others(lake: Lakehouse, source: str) -> DataFrame | None:

@@ -86,7 +86,7 @@ class StagedChanges:
 
 
 def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = None) -> StagedChanges:
-    """What the loads after number ``after`` did to Silver. Only the files that they added are read."""
+    """What the loads after number ``after`` did to Silver. At most the files that they added are read."""
     silver, load_no = lake.silver, F.col("load_no")
     origin = Origin(SILVER_SOURCE, last_load(lake) if up_to is None else up_to)
 
@@ -97,15 +97,17 @@ def changes_in_silver(lake: Lakehouse, after: int | None, up_to: int | None = No
     def staged_since(time: datetime) -> DataFrame:
         return stage(silver.read((load_no <= origin.position) & (F.col("silver_ts") >= instant_literal(time))))
 
+    added = lake.loads_at_hand.get(origin.position) if origin.position == (after or 0) + 1 else None
     if not after or after < last_rebuild(lake):
-        return StagedChanges(staged_on(None), complete=True, origin=origin)
-    is_new = load_no.between(after + 1, origin.position)
-    periods = silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))
-    added = stage(silver.read_loads(after + 1, origin.position, periods))
+        return StagedChanges(staged_on(None) if added is None else stage(added), complete=True, origin=origin)
+    if added is None:
+        is_new = load_no.between(after + 1, origin.position)
+        periods = silver.periods_of(lake.silver_loads.read(is_new).select("event_period"))
+        added = silver.read_loads(after + 1, origin.position, periods)
     displaced = lake.displaced.read((load_no <= after) & F.col("displaced_by").between(after + 1, origin.position))
     displaced = displaced.drop("load_no", "displaced_by").withColumn("event_ts", utc_time("event_ts"))
     displaced = None if displaced.isEmpty() else displaced
-    return StagedChanges(added, False, displaced, staged_on, origin, staged_since=staged_since)
+    return StagedChanges(stage(added), False, displaced, staged_on, origin, staged_since=staged_since)
 
 
 def changes_after_high_water(staging: DataFrame, target: Table, mark_column: str) -> StagedChanges:

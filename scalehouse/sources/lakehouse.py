@@ -4,7 +4,7 @@ import copy
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scalehouse import schemas
 from scalehouse.runtime import cached, scratch_folder, small_splits
@@ -33,6 +33,7 @@ class Lakehouse:
         self.silver = SilverTable(spark, f"{self.root}/silver/readings", period)
         self.silver_loads = self.table("silver/loads", schemas.SILVER_LOAD)
         self.displaced = self.table("silver/displaced", schemas.DISPLACED)
+        self.loads_at_hand: dict[int, DataFrame] = {}
 
         self.dim_site = self.table("gold/dim_site", schemas.DIM_SITE)
         self.dim_material = self.table("gold/dim_material", schemas.DIM_MATERIAL)
@@ -81,6 +82,12 @@ class Lakehouse:
             lake.silver = GatheredSilver(self.silver, rows)
             yield lake
 
+    def holding_load(self, load_no: int, rows: DataFrame) -> "Lakehouse":
+        """This lakehouse for the followers of a load whose ``rows`` are still cached, so that they open no file."""
+        lake = copy.copy(self)
+        lake.loads_at_hand = {load_no: rows}
+        return lake
+
     def table(self, name: str, schema: schemas.Schema, keys: Sequence[str] = ()) -> Table:
         """An unpartitioned table under the root, such as ``live/alerts``."""
         return Table(self.spark, f"{self.root}/{name}", schema, keys)

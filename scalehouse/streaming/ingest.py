@@ -11,7 +11,7 @@ from scalehouse.functions.times import utc_date
 from scalehouse.operators.dedup import keep_first
 from scalehouse.operators.joins import broadcast_if_small, union_all
 from scalehouse.plans.bronze import accepted_readings, land
-from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, loaded_by_others, merge_into_silver
+from scalehouse.plans.silver import ARRIVAL_ORDER, flag_readings, last_load, loaded_by_others, merge_into_silver
 from scalehouse.runtime import run_concurrently
 from scalehouse.schemas import READING, SILVER, ddl
 from scalehouse.sources.files import literal_path
@@ -69,12 +69,14 @@ def start_silver(
 
     @stateful
     def load(batch: DataFrame, origin: Origin) -> None:
+        current = lake
         if not lake.silver.has_applied(origin):
             rows, periods = _without_retries(lake.silver, batch)
             places = (lake.silver.scan(periods) if periods else None, loaded_by_others(lake, origin.source))
             rivals = [stored for stored in places if stored is not None]
-            merge_into_silver(lake, rows, origin, union_all(rivals) if rivals else None)
-        run_concurrently(lake.spark, *(partial(follow, lake) for follow in followers))
+            added = merge_into_silver(lake, rows, origin, union_all(rivals) if rivals else None)
+            current = lake.holding_load(last_load(lake), added)
+        run_concurrently(lake.spark, *(partial(follow, current) for follow in followers))
 
     def load_earliest(batch: DataFrame, origin: Origin) -> None:
         load(keep_first(batch, ["event_id", "from_state"], ARRIVAL_ORDER), origin)
