@@ -11,6 +11,7 @@ from scalehouse.period import RUN_TIME
 from scalehouse.plans.silver import clean
 from scalehouse.plans.staging import stage
 from scalehouse.plans.star import Star
+from scalehouse.runtime import small_splits
 from scalehouse.sources.files import as_parquet
 from scalehouse.sources.inputs import read_readings
 
@@ -37,7 +38,8 @@ def staged_runs(
 
     Staging is stored first, so that the runs share one deduplication and their filters reach a scan.
     """
-    stored = as_parquet(staged)
+    with small_splits(staged.sparkSession):
+        stored = as_parquet(staged)
     for run_no, cutoff in enumerate(earlier_runs, start=1):
         yield run_no, cutoff, stored.filter(F.col("silver_ts") < utc_literal(cutoff))
     yield len(earlier_runs) + 1, run_time, stored

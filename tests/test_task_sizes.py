@@ -3,8 +3,11 @@
 import pytest
 
 from scalehouse import runtime
+from scalehouse.operators.merge import remove
+from scalehouse.plans.derived import staged_runs
 from scalehouse.plans.silver import build_from_readings
-from tests import building
+from scalehouse.plans.staging import stage
+from tests import building, test_gold
 from tests.test_many_sites import weekly_readings
 
 
@@ -20,3 +23,15 @@ def test_silver_is_cached_in_small_splits(spark, fleet):
     with fleet.reading_silver_once() as lake:
         assert lake.silver.read().rdd.getNumPartitions() == 60
         assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_staging_is_stored_for_several_runs_in_small_splits(fleet):
+    ((_, _, stored),) = staged_runs(stage(fleet.silver.read()), [], test_gold.NOON)
+    assert (len(stored.inputFiles()), stored.count()) == (60, 300)
+
+
+def test_busy_folder_is_rewritten_in_small_splits(spark, fleet):
+    test_gold.deliver(fleet, [building.reading("more", site_id="SITE_0")])
+    with runtime.setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        remove(fleet.silver, runtime.checkpointed(fleet.silver.read().filter("event_id = '0/2'")))
+    assert (len(building.files_of(fleet.silver, "*/site=SITE_0")), fleet.silver.read().count()) == (2, 300)
