@@ -1,6 +1,7 @@
 """Bronze: every delivered reading, either accepted or set aside as a dead letter with its reason."""
 
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +41,17 @@ def quarantine(dead_letters: Table, rejected: DataFrame, origin: Origin | None =
     dead_letters.append(rejected, origin)
 
 
-def land(lake: Lakehouse, readings: DataFrame, origin: Origin | None = None) -> None:
-    """Validate each reading once and append it to Bronze or to the dead letters.
+def land(lake: Lakehouse, readings: DataFrame, origin: Origin | None = None, cache: bool = True) -> None:
+    """Validate each reading and append it to Bronze or to the dead letters.
 
     Each table records ``origin`` by itself, so a retry after a stop between the two writes only makes up
-    for the one that is missing.
+    for the one that is missing. Readings straight from a stored table need no ``cache``: a second scan costs less.
     """
     is_rejected = F.isnotnull("reject_reason")
     classified = classify(readings)
     if "raw_payload" in readings.columns:
         classified = classified.withColumn("raw_payload", F.when(is_rejected, F.col("raw_payload")))
-    with cached(classified):
+    with cached(classified) if cache else nullcontext():
         run_concurrently(
             lake.spark,
             lambda: lake.bronze.append(classified.filter(~is_rejected), origin),

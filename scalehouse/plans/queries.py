@@ -123,7 +123,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, repairs: Mapping[str,
     lake = Lakehouse.scratch(spark)
     run_concurrently(
         spark,
-        lambda: bronze.land(lake, read_readings(spark, data_dir)),
+        lambda: bronze.land(lake, read_readings(spark, data_dir), cache=False),
         lambda: silver.build_from_readings(lake, read_readings(spark, data_dir)),
     )
     return dead_letters.replay_dead_letters(lake, repairs).select(

@@ -1,12 +1,14 @@
 """Tables whose files are sorted or partitioned, or whose columns may grow."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.functions.times import date_of
+from scalehouse.runtime import small_splits
 from scalehouse.schemas import SILVER, Schema
 from scalehouse.sources.files import literal_path
 from scalehouse.sources.table import Origin, Table, partition_name
@@ -127,6 +129,11 @@ class SilverTable(DatedTable):
         known = {**self.positions(), **plan["origins"]} if plan["mode"] == "dynamic" else plan["origins"]
         return {"mapreduce.output.basename": f"load{known[self.LOADS]}"} if self.LOADS in known else {}
 
+    def _write(self, rows: DataFrame, origins: Sequence[Origin | None], **plan) -> None:
+        # Grouped rows are written by the tasks that read them, and one large split would hold the busiest sites.
+        with small_splits(self.spark) if plan.get("grouped") and self.is_sparse() else nullcontext():
+            super()._write(rows, origins, **plan)
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # A site's statuses stay together, so that its folder is made once and committed whole.
         return rows.hint("rebalance", self.date_column, "site")
