@@ -43,7 +43,7 @@ def quality_audit_report(
             spark, lambda: build_silver(lake, silver), lambda: lake.fact.replace(Star.derive(stage(silver), as_of).fact)
         )
 
-    run_concurrently(spark, lambda: land(lake, read_readings(spark, data_dir)), silver_and_fact)
+    run_concurrently(spark, lambda: land(lake, read_readings(spark, data_dir), cache=False), silver_and_fact)
     return _enforced(audits.audit_lakehouse(lake, as_of), strict)
 
 
