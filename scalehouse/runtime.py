@@ -14,9 +14,11 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
 MAX_LISTING_TASKS = 48
+FILE_COST_BYTES = 512 * 1024
 SMALL_SPLIT_BYTES = 24 * 1024 * 1024
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 # Results never depend on these settings; speed does.
@@ -67,6 +69,12 @@ def list_folders_in_bulk(spark: SparkSession) -> None:
         spark.conf.set(_LISTING_TASKS_SETTING, MAX_LISTING_TASKS)
 
 
+def read_files_in_bulk(spark: SparkSession) -> None:
+    """Unless the session says otherwise, let a task read many small files: Spark would count each as 4 MB."""
+    if spark.conf.get(_FILE_COST_SETTING, None) is None:
+        spark.conf.set(_FILE_COST_SETTING, FILE_COST_BYTES)
+
+
 def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """Unless the session says otherwise, cut the scans that are planned inside the block into more, smaller tasks."""
     chosen = spark.conf.get(_SPLIT_SETTING, None) is not None

@@ -59,13 +59,13 @@ class Storage:
         """The names of the files and folders in ``folder``; none if it is missing."""
         if not self.exists(folder):
             return []
-        if (mounted := self._mounted(folder)) and os.path.isdir(mounted):
+        if (mounted := self.mounted(folder)) and os.path.isdir(mounted):
             return [name for name in os.listdir(mounted) if not (name.startswith(".") and name.endswith(".crc"))]
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path(folder))]
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        mounted = self._mounted(path)
+        mounted = self.mounted(path)
         return os.path.exists(mounted) if mounted else self._file_system.exists(self._path(path))
 
     def make_folder(self, folder: str) -> None:
@@ -85,7 +85,7 @@ class Storage:
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not in use."""
-        old, new = self._mounted(source), self._mounted(target)
+        old, new = self.mounted(source), self.mounted(target)
         if old and new:
             if os.path.lexists(new):
                 raise FileExistsError(f"Could not move {source} to {target}.")
@@ -103,7 +103,7 @@ class Storage:
                 move = self.move_contents if self.exists(f"{target}/{name}") else self.move
                 move(f"{source}/{name}", f"{target}/{name}")
 
-    def _mounted(self, path: str) -> str | None:
+    def mounted(self, path: str) -> str | None:
         """``path`` as the operating system knows it, if that is certain."""
         match = re.fullmatch(r"(?:file:(?://)?)?(/(?!/)[ -~]*)", path)
         return match[1] if match and self._is_mounted and "/.." not in path else None

@@ -4,17 +4,20 @@ from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.functions.times import date_of
-from scalehouse.runtime import small_splits
+from scalehouse.runtime import read_files_in_bulk, small_splits
 from scalehouse.schemas import SILVER, Schema
 from scalehouse.sources.files import literal_path
+from scalehouse.sources.small_files import can_write_small_files, write_small_files
 from scalehouse.sources.table import Origin, Table, partition_name
 
 Period = Literal["day", "week", "month"]
 
+_FILE_PREFIX_OPTION = "mapreduce.output.basename"
+
 
 class DatedTable(Table):
     """A table with one folder per UTC ``period`` of its ``time`` column, named ``date_column`` after its first day.
@@ -127,13 +130,28 @@ class SilverTable(DatedTable):
     def _file_options(self, plan: dict) -> dict[str, str]:
         """Name each file after the newest load that it can hold, where that is known."""
         known = {**self.positions(), **plan["origins"]} if plan["mode"] == "dynamic" else plan["origins"]
-        return {"mapreduce.output.basename": f"load{known[self.LOADS]}"} if self.LOADS in known else {}
+        return {_FILE_PREFIX_OPTION: f"load{known[self.LOADS]}"} if self.LOADS in known else {}
 
     def _write(self, rows: DataFrame, origins: Sequence[Origin | None], **plan) -> None:
         # Grouped rows are written by the tasks that read them, and one large split would hold the busiest sites.
         with small_splits(self.spark) if plan.get("grouped") and self.is_sparse() else nullcontext():
             super()._write(rows, origins, **plan)
 
+    def _write_files(self, rows: DataFrame, path: str, plan: dict) -> None:
+        if self.is_sparse() and can_write_small_files(self._storage, path):
+            # The hash tells folders apart without comparing their names.
+            in_order = rows.sortWithinPartitions(F.xxhash64(*self.partition_by), *self.partition_by, *self.sort_by)
+            prefix = self._file_options(plan).get(_FILE_PREFIX_OPTION, "part")
+            write_small_files(in_order, path, list(self.partition_by), prefix)
+        else:
+            super()._write_files(rows, path, plan)
+
+    def _reader(self) -> DataFrameReader:
+        if not self.is_sparse():
+            return super()._reader()
+        read_files_in_bulk(self.spark)
+        return super()._reader().option("parquet.page.verify-checksum.enabled", "true")
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         # A site's statuses stay together, so that its folder is made once and committed whole.
         return rows.hint("rebalance", self.date_column, "site")

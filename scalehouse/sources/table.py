@@ -15,7 +15,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from scalehouse.runtime import list_folders_in_bulk, run_concurrently
@@ -28,7 +28,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _ASIDE_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 # What Spark calls the folder of a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Origin(NamedTuple):
@@ -40,7 +40,7 @@ class Origin(NamedTuple):
 
 def partition_name(columns: Iterable[str]) -> Column:
     """The path of the folder that these partition columns put a row in."""
-    parts = (f"'{name}=' || coalesce(string(`{name}`), '{_NULL_FOLDER}')" for name in columns)
+    parts = (f"'{name}=' || coalesce(string(`{name}`), '{NULL_FOLDER}')" for name in columns)
     return F.expr(" || '/' || ".join(parts) or "''")
 
 
@@ -189,12 +189,14 @@ class Table:
             if plan["mode"] != "append":
                 rows.write.option("parquet.block.size", _ASIDE_ROW_GROUP_BYTES).parquet(f"{folder}/rows")
             else:
-                writer = self._writer(self._rebalanced(rows) if self.rebalance else rows)
-                writer.options(**self._file_options(plan)).parquet(f"{folder}/rows")
+                self._write_files(self._rebalanced(rows) if self.rebalance else rows, f"{folder}/rows", plan)
             self._storage.write(f"{folder}/draft.json", json.dumps(plan).encode())
             self._storage.move(f"{folder}/draft.json", f"{folder}/pending.json")
             self._publish(folder)
 
+    def _write_files(self, rows: DataFrame, path: str, plan: dict) -> None:
+        self._writer(rows).options(**self._file_options(plan)).parquet(path)
+
     def _publish(self, folder: str) -> None:
         plan = json.loads(self._storage.read(f"{folder}/pending.json"))
         if plan["mode"] == "append":
@@ -242,8 +244,10 @@ class Table:
 
     def _read_folders(self, base: str, folders: Sequence[str]) -> DataFrame:
         list_folders_in_bulk(self.spark)
-        reader = self.spark.read.schema(ddl(self.file_schema)).option("basePath", base)
-        return reader.parquet(*map(literal_path, folders))
+        return self._reader().option("basePath", base).parquet(*map(literal_path, folders))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(ddl(self.file_schema))
 
     def _no_rows(self, schema: Schema) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
