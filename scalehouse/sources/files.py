@@ -98,6 +98,10 @@ class Storage:
     def move_contents(self, source: str, target: str) -> None:
         """Move the data files under ``source`` to the same places under ``target``, beside those that are there."""
         self.make_folder(target)
+        old, new = self.mounted(source), self.mounted(target)
+        if old and new and os.path.isdir(old):
+            _move_mounted_contents(old, new)
+            return
         for name in self.names(source):
             if not name.startswith(("_", ".")):
                 move = self.move_contents if self.exists(f"{target}/{name}") else self.move
@@ -109,6 +113,20 @@ class Storage:
         return match[1] if match and self._is_mounted and "/.." not in path else None
 
 
+def _move_mounted_contents(source: str, target: str) -> None:
+    """All cores wait for this, so it lists each folder once rather than ask after every file and its checksums."""
+    arriving, present = set(os.listdir(source)), set(os.listdir(target))
+    for name in arriving:
+        if name.startswith(("_", ".")):
+            continue
+        if name in present:
+            _move_mounted_contents(f"{source}/{name}", f"{target}/{name}")
+            continue
+        shutil.move(f"{source}/{name}", f"{target}/{name}")
+        if (checksums := f".{name}.crc") in arriving:
+            shutil.move(f"{source}/{checksums}", f"{target}/{checksums}")
+
+
 def _checksum_file(path: str) -> str:
     """Where Hadoop keeps the checksums of a file on a mounted file system."""
     folder, name = os.path.split(path)

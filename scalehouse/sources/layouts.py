@@ -72,6 +72,7 @@ class SilverTable(DatedTable):
     LOADS = "load"
     FEW_FOLDERS = 256
     ROWS_WORTH_A_FOLDER = 100_000
+    LARGE_FILE_BYTES = 512 * 1024
 
     _CLOCK_SET_FROM = "2000-01-01"
     _PLAIN_ID = r"\A[A-Z][A-Z0-9_-]{0,63}\z"
@@ -119,14 +120,28 @@ class SilverTable(DatedTable):
             period = F.when(period >= self._CLOCK_SET_FROM, period).otherwise(self.period_of("ingest_ts", "timestamp"))
         return {self.date_column: period, "site": F.when(site.rlike(self._PLAIN_ID), site).otherwise("~other")}
 
+    def scan_evenly(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        """The large files of a sparse Silver get a scan of their own, which Spark spreads over all cores.
+
+        In one scan, the many small files would set the size of a split, and the busiest sites would share the first.
+        """
+        rows = self.scan(partitions)
+        if not (self.is_sparse() and self._has_any(partitions)):
+            return rows
+        is_large = F.col("_metadata.file_size") > self.LARGE_FILE_BYTES
+        return rows.filter(is_large).union(rows.filter(~is_large))
+
     def read_loads(self, first: int, last: int, partitions: Collection[str]) -> DataFrame:
         """The rows of the loads ``first`` to ``last``. Files that hold only earlier ones are skipped by their names."""
         newest = F.regexp_extract("_metadata.file_name", r"^load(\d+)-", 1).try_cast("int")
         rows = self.scan(partitions)
-        if any(self._storage.exists(f"{self.path}/{name}") for name in partitions):
+        if self._has_any(partitions):
             rows = rows.filter(F.coalesce(newest, F.lit(first)) >= first)
         return rows.filter(F.col("load_no").between(first, last)).select(*self.schema)
 
+    def _has_any(self, partitions: Collection[str]) -> bool:
+        return any(self._storage.exists(f"{self.path}/{name}") for name in partitions)
+
     def _file_options(self, plan: dict) -> dict[str, str]:
         """Name each file after the newest load that it can hold, where that is known."""
         known = {**self.positions(), **plan["origins"]} if plan["mode"] == "dynamic" else plan["origins"]
@@ -139,8 +154,9 @@ class SilverTable(DatedTable):
 
     def _write_files(self, rows: DataFrame, path: str, plan: dict) -> None:
         if self.is_sparse() and can_write_small_files(self._storage, path):
-            # The hash tells folders apart without comparing their names.
-            in_order = rows.sortWithinPartitions(F.xxhash64(*self.partition_by), *self.partition_by, *self.sort_by)
+            # The hash tells folders apart without comparing their names. As a column, it is computed only once.
+            hashed = rows.withColumn("_folder", F.xxhash64(*self.partition_by))
+            in_order = hashed.sortWithinPartitions("_folder", *self.partition_by, *self.sort_by).drop("_folder")
             prefix = self._file_options(plan).get(_FILE_PREFIX_OPTION, "part")
             write_small_files(in_order, path, list(self.partition_by), prefix)
         else:
@@ -172,6 +188,9 @@ class GatheredSilver(SilverTable):
             wanted |= partition_name(list(self.partition_by)[:depth]).isin(*partitions)
         return self._rows.filter(wanted)
 
+    def scan_evenly(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        return self.scan(partitions)
+
 
 class EvolvingTable(Table):
     """A table that gains the new columns of whatever is appended to it. Stored files are left alone.

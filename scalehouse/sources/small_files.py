@@ -35,6 +35,9 @@ def write_small_files(rows: DataFrame, path: str, partition_by: Sequence[str], p
     """
     storage, keys = Storage(rows.sparkSession, path), list(partition_by)
     root = storage.mounted(path)
+    # Weights, times and offsets hardly repeat within a small file, so a dictionary of them would only cost time.
+    coded = [name for name, kind in rows.dtypes if kind in ("string", "int")]
+    options = {"use_dictionary": coded, "store_schema": False, "write_page_checksum": True}
 
     # These are nested so that they travel with the job, and executors need not have this library.
     def folder_name(key: str, value: str | None) -> str:
@@ -61,7 +64,7 @@ def write_small_files(rows: DataFrame, path: str, partition_by: Sequence[str], p
             file.parent.mkdir(parents=True, exist_ok=True)
             contents = map(itemgetter(1), own)
             group = list(islice(contents, _BATCHES_PER_ROW_GROUP))
-            with ParquetWriter(str(file), group[0].schema, store_schema=False, write_page_checksum=True) as writer:
+            with ParquetWriter(str(file), group[0].schema, **options) as writer:
                 while group:
                     writer.write_table(pa.Table.from_batches(group))
                     group = list(islice(contents, _BATCHES_PER_ROW_GROUP))

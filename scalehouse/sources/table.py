@@ -83,9 +83,13 @@ class Table:
         folders = [folder for name in partitions if self._storage.exists(folder := f"{self.path}/{name}")]
         return self._read_folders(self.path, folders) if folders else self._no_rows(self.file_schema)
 
+    def scan_evenly(self, partitions: Collection[str] = ("",)) -> DataFrame:
+        """Like :meth:`scan`, in tasks of similar size, for readers that need no ``_metadata``; see ``layouts``."""
+        return self.scan(partitions)
+
     def read(self, where: Column | None = None, partitions: Collection[str] = ("",)) -> DataFrame:
         """Like :meth:`scan`, with the declared columns. ``where`` may also refer to the others."""
-        rows = self.scan(partitions)
+        rows = self.scan_evenly(partitions)
         return (rows if where is None else rows.filter(where)).select(*self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:

@@ -22,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A micro-batch is bounded and cached for a few passes only. Compressing it takes nearly as long as decoding it.
+CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 # A change log makes frequent micro-batches cheap, but each start replays it key by key. So a run that catches up and
 # stops checkpoints the store's new files instead, which the next one only has to fetch.
 _CHANGE_LOG_SETTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
@@ -51,7 +54,7 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with ExitStack() as settings:
-        for key, value in {**STATE_SETTINGS, _CHANGE_LOG_SETTING: "true" if every else "false"}.items():
+        for key, value in {**STATE_SETTINGS, **CACHE_SETTINGS, _CHANGE_LOG_SETTING: "true" if every else "false"}.items():
             settings.enter_context(setting(stream.sparkSession, key, value))
         query = writer.foreachBatch(handle_batch).start()
     query_id.set_result(query.id)
