@@ -22,6 +22,15 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.filter("row_count > 1")
 
 
+def hashes_repeat(tables: Sequence[DataFrame], column: str) -> bool:
+    """Whether two values of ``column`` share a hash within one of the ``tables``. If not, no value is repeated there.
+
+    Long random ids do not compress, so their hashes are much cheaper to shuffle and count.
+    """
+    hashes = (rows.filter(F.isnotnull(column)).select(F.xxhash64(column).alias("hash")) for rows in tables)
+    return union_all(repeated_values(rows, "hash") for rows in hashes).count() > 0
+
+
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
     """The rows in which ``column`` is null."""
     return rows.filter(F.isnull(column))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from scalehouse import schemas
 from scalehouse.functions.measures import total_weight
 from scalehouse.functions.times import instant_literal
-from scalehouse.operators.joins import broadcast_if_small, union_all
+from scalehouse.operators.joins import union_all
 from scalehouse.plans import rollups, star
 from scalehouse.plans.history import snapshot_devices
 from scalehouse.plans.silver import last_load
 from scalehouse.plans.staging import SILVER_SOURCE, STAGING_VIEW, StagedChanges, changes_in_silver, stage
-from scalehouse.quality.suite import SILVER_MODEL, run_data_tests, run_range_and_relationship_tests
+from scalehouse.quality.suite import SILVER_MODEL, run_data_tests, run_range_and_relationship_tests, suspect_event_ids
 from scalehouse.runtime import cached, run_concurrently
 from scalehouse.sources.lakehouse import Lakehouse
 from scalehouse.sources.table import Origin, Table
@@ -69,18 +69,17 @@ def check_gold(lake: Lakehouse, run_time: datetime, new_rows: DataFrame | None =
     """Run the data tests, and the range and relationship tests. Both are stored, and the former returned.
 
     ``new_rows`` may name all that was added since event ids were last found unique. Only their ids can have been
-    repeated since, so neither staging nor the fact is shuffled then, and the results still hold for all rows.
+    repeated since, so a small load shuffles neither staging nor the fact, and the results still hold for all rows.
     """
     silver = lake.silver.read()
     models = {SILVER_MODEL: silver, STAGING_VIEW: stage(silver), **stored_tables(lake)}
-    only = {} if new_rows is None else {"event_id": broadcast_if_small(new_rows.select("event_id"))}
 
     def store(table: Table, results: DataFrame) -> None:
         table.replace(results.withColumn("tested_at", instant_literal(run_time)))
 
     run_concurrently(
         lake.spark,
-        lambda: store(lake.test_results, run_data_tests(models, only)),
+        lambda: store(lake.test_results, run_data_tests(models, suspect_event_ids(models, new_rows))),
         lambda: store(lake.range_results, run_range_and_relationship_tests(models)),
     )
     results = lake.test_results.read().select(*schemas.TEST_RESULT)

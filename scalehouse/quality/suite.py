@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scalehouse import domain
 from scalehouse.operators import checks
 from scalehouse.operators.checks import Check, accepted_values, expression, not_null, unique
-from scalehouse.operators.joins import union_all
+from scalehouse.operators.joins import is_small, union_all
 from scalehouse.schemas import RANGE_RESULT
 
 Ranges = Mapping[str, Mapping[str, tuple[float, float]]]
@@ -64,6 +64,18 @@ def declared_checks() -> list[Check]:
     ]
 
 
+def suspect_event_ids(models: Mapping[str, DataFrame], new_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The ``only`` for :func:`run_data_tests` that spares its uniqueness tests a shuffle of all event ids, if any can.
+
+    That is the ids of ``new_rows``, all that was added since ids were last found unique, if they fit in a broadcast.
+    Otherwise it is no id at all if no hash repeats. If one does, the ids themselves are compared.
+    """
+    if new_rows is not None and is_small(ids := new_rows.select("event_id")):
+        return {"event_id": F.broadcast(ids)}
+    tested = [models[model] for model, columns in _IDENTIFIERS.items() if "event_id" in columns]
+    return {} if checks.hashes_repeat(tested, "event_id") else {"event_id": tested[0].select("event_id").limit(0)}
+
+
 def run_data_tests(models: Mapping[str, DataFrame], only: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The outcome of every declared test; see ``run_checks``. Pass it to ``require_passed`` to fail a run on it."""
     return checks.run_checks(models, declared_checks(), only)

@@ -16,6 +16,7 @@ MAX_CONCURRENT_ACTIONS = 16
 MAX_LISTING_TASKS = 48
 FILE_COST_BYTES = 512 * 1024
 SMALL_SPLIT_BYTES = 24 * 1024 * 1024
+CACHED_FILE_COST_BYTES = 128 * 1024
 
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_COST_SETTING = "spark.sql.files.openCostInBytes"
@@ -81,6 +82,15 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return nullcontext() if chosen else setting(spark, _SPLIT_SETTING, str(SMALL_SPLIT_BYTES))
 
 
+@contextmanager
+def splits_for_caching(spark: SparkSession) -> Iterator[None]:
+    """Small splits that hold more of the small files: a file is opened once, but every pass pays for each task."""
+    is_ours = spark.conf.get(_FILE_COST_SETTING, None) in (None, str(FILE_COST_BYTES))
+    with small_splits(spark):
+        with setting(spark, _FILE_COST_SETTING, str(CACHED_FILE_COST_BYTES)) if is_ours else nullcontext():
+            yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -8,7 +8,7 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +90,7 @@ class Storage:
             if os.path.lexists(new):
                 raise FileExistsError(f"Could not move {source} to {target}.")
             shutil.move(old, new)
-            if os.path.exists(_checksum_file(old)):
+            with suppress(FileNotFoundError):
                 shutil.move(_checksum_file(old), _checksum_file(new))
         elif not self._file_system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
@@ -100,33 +100,27 @@ class Storage:
         self.make_folder(target)
         old, new = self.mounted(source), self.mounted(target)
         if old and new and os.path.isdir(old):
-            _move_mounted_contents(old, new)
+            self._move_mounted_contents(old, new)
             return
         for name in self.names(source):
             if not name.startswith(("_", ".")):
                 move = self.move_contents if self.exists(f"{target}/{name}") else self.move
                 move(f"{source}/{name}", f"{target}/{name}")
 
+    def _move_mounted_contents(self, source: str, target: str) -> None:
+        """All cores wait for this, so it lists each pair of folders once to tell what to merge and what to move."""
+        present = set(os.listdir(target))
+        for name in os.listdir(source):
+            if not name.startswith(("_", ".")):
+                move = self._move_mounted_contents if name in present else self.move
+                move(f"{source}/{name}", f"{target}/{name}")
+
     def mounted(self, path: str) -> str | None:
         """``path`` as the operating system knows it, if that is certain."""
         match = re.fullmatch(r"(?:file:(?://)?)?(/(?!/)[ -~]*)", path)
         return match[1] if match and self._is_mounted and "/.." not in path else None
 
 
-def _move_mounted_contents(source: str, target: str) -> None:
-    """All cores wait for this, so it lists each folder once rather than ask after every file and its checksums."""
-    arriving, present = set(os.listdir(source)), set(os.listdir(target))
-    for name in arriving:
-        if name.startswith(("_", ".")):
-            continue
-        if name in present:
-            _move_mounted_contents(f"{source}/{name}", f"{target}/{name}")
-            continue
-        shutil.move(f"{source}/{name}", f"{target}/{name}")
-        if (checksums := f".{name}.crc") in arriving:
-            shutil.move(f"{source}/{checksums}", f"{target}/{checksums}")
-
-
 def _checksum_file(path: str) -> str:
     """Where Hadoop keeps the checksums of a file on a mounted file system."""
     folder, name = os.path.split(path)

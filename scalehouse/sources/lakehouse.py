@@ -7,7 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from scalehouse import schemas
-from scalehouse.runtime import cached, scratch_folder, small_splits
+from scalehouse.runtime import cached, scratch_folder, splits_for_caching
 from scalehouse.sources.layouts import DatedTable, GatheredSilver, Period, SilverTable
 from scalehouse.sources.table import Table
 
@@ -75,8 +75,8 @@ class Lakehouse:
             return
         with ExitStack() as cache:
             # Spark packs the largest files together, so one split would hold the busiest sites and hold up every pass.
-            with small_splits(self.spark):
-                rows = cache.enter_context(cached(self.silver.scan()))
+            with splits_for_caching(self.spark):
+                rows = cache.enter_context(cached(self.silver.scan_evenly()))
                 rows.count()
             lake = copy.copy(self)
             lake.silver = GatheredSilver(self.silver, rows)

@@ -191,6 +191,10 @@ class GatheredSilver(SilverTable):
     def scan_evenly(self, partitions: Collection[str] = ("",)) -> DataFrame:
         return self.scan(partitions)
 
+    def read_loads(self, first: int, last: int, partitions: Collection[str]) -> DataFrame:
+        # The cache holds no file names, so asking for them would open the files again.
+        return self.read(F.col("load_no").between(first, last), partitions)
+
 
 class EvolvingTable(Table):
     """A table that gains the new columns of whatever is appended to it. Stored files are left alone.
@@ -211,6 +215,3 @@ class EvolvingTable(Table):
         missing = {name: F.lit(None) for name in self.schema if name not in arriving}
         self.schema = {**self.schema, **arriving}
         super().append(rows.withColumns(missing), origin, *further)
-
-    def read_loads(self, first: int, last: int, partitions: Collection[str]) -> DataFrame:
-        return self.read(F.col("load_no").between(first, last), partitions)
